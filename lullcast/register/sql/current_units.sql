@@ -1,0 +1,7 @@
+-- uses: assessed_records
+select unit_id, technology, latitude, longitude, capacity_mw, outcome as location_source, changed_at
+from assessed_records
+where outcome <> 'unread'
+qualify outcome in ('exact', 'plz_centroid') and 1 = row_number() over (
+    partition by unit_id order by changed_at desc nulls last, update_id desc, record_id desc
+)

@@ -80,8 +80,10 @@ _OPTIONS = {
 }
 
 
-def _ingest_forecasts(spark, tables, landing, zones=None, documents=None, grids=None):
+def _ingest_forecasts(spark, landing, tables=None, documents=None, grids=None, zones=None):
     """Land the forecast pulls that are not landed yet."""
+    if not (tables or (documents and grids)):
+        raise SystemExit("give --tables, or both --documents and --grids")
     pulled = Tables(spark, tables)
     payloads = read_forecast_documents(spark, documents) if documents else pulled.forecast_payloads
     grid = read_grids(spark, grids) if grids else pulled.grid_cells

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 POSTCODE_LENGTH = 5
 
-_NUMBER = r"(?U)\A\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
+# Unicode has no white space beyond the ideographic space.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_NUMBER_CHARACTERS = "0123456789.+-eE"
 # Enough optional digits for the smallest double.
 _PLAIN_DECIMAL = "0.0" + "#" * 330
 
 
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends; `trim` removes only blanks."""
-    return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def non_empty(text: Column) -> Column:
@@ -22,15 +24,14 @@ def non_empty(text: Column) -> Column:
 
 def pad_postcode(code: Column) -> Column:
     """Restore lost leading zeros. Longer codes stay whole, where a bare `lpad` would cut them."""
-    return F.when(F.length(code) < POSTCODE_LENGTH, F.lpad(code, POSTCODE_LENGTH, "0")).otherwise(
-        code
-    )
+    return F.lpad(code, F.greatest(F.length(code), F.lit(POSTCODE_LENGTH)), "0")
 
 
 def parse_number(text: Column) -> Column:
     """A finite number with a decimal point; null for "1,5", "NaN", "1d" and the like."""
-    number = non_empty(F.regexp_extract(text, _NUMBER, 1)).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    number = strip(text).try_cast("double")
+    is_plain = F.btrim(text, F.lit(_NUMBER_CHARACTERS + _WHITE_SPACE)) == ""
+    return F.when(is_plain & (F.abs(number) < float("inf")), number)
 
 
 def plain_decimal(number: Column) -> Column:

@@ -13,9 +13,8 @@ from lullcast.schemas import KNOWN_HEADERS, STAGED_SERIES, STAMP_COLUMNS
 from lullcast.sources.landing import generation_landing
 
 REPORT_PULL_KEY = ["zone", "pulled_at"]
-# Unknown headers beyond this many in one batch are kept in the map column instead.
+# A faulty source must not be able to widen the files without bound.
 MAX_NEW_COLUMNS = 100
-OTHER_SERIES = "other_series"
 
 
 def header() -> Column:
@@ -50,7 +49,7 @@ def column_headers(readings: DataFrame, max_new_columns: int = MAX_NEW_COLUMNS)
     is_known = F.col("header").isin(*KNOWN_HEADERS)
     ranked = readings.groupBy("header").count().orderBy(is_known.desc(), F.desc("count"), "header")
     present = [row.header for row in ranked.take(len(KNOWN_HEADERS) + max_new_columns)]
-    reserved = {name.casefold() for name in (*KNOWN_HEADERS, *STAMP_COLUMNS, OTHER_SERIES)}
+    reserved = {name.casefold() for name in (*KNOWN_HEADERS, *STAMP_COLUMNS)}
     new: dict[str, str] = {}
     for name in present:
         if name.casefold() not in reserved:
@@ -59,25 +58,13 @@ def column_headers(readings: DataFrame, max_new_columns: int = MAX_NEW_COLUMNS)
 
 
 def wide_rows(readings: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """One row per pull and instant: a column for each of `headers`, the rest in `other_series`.
+    """One row per pull and instant with a column per header; of repeats the greatest is kept.
 
-    Where a series was reported twice, the greatest value is kept.
+    Unlike `pivot`, which first shuffles every reading, this shuffles the wide rows.
     """
-    key = [*REPORT_PULL_KEY, "valid_time"]
-    series = F.col(OTHER_SERIES)
-    return (
-        readings.groupBy(*key, "header")
-        .agg(F.max("mw").alias("mw"))
-        .groupBy(*key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("header", "mw"))).alias(OTHER_SERIES))
-        .select(
-            "zone",
-            "valid_time",
-            F.col("pulled_at").alias("ingest_ts"),
-            *(series[name].alias(name) for name in headers),
-            F.map_filter(series, lambda name, _: ~name.isin(*headers)).alias(OTHER_SERIES),
-        )
-    )
+    series = (F.max(F.when(F.col("header") == name, F.col("mw"))).alias(name) for name in headers)
+    key = ["zone", "valid_time", F.col("pulled_at").alias("ingest_ts")]
+    return readings.groupBy(*key).agg(*series) if headers else readings.select(*key).distinct()
 
 
 def ingest_generation(
@@ -87,8 +74,12 @@ def ingest_generation(
     zones: Collection[str] | None = None,
     window: DayWindow = DayWindow.ELAPSED,
 ) -> IngestReport:
-    """Land every pull that is not landed yet, and keep dropped rows aside with their reason."""
-    landing = generation_landing(reports.sparkSession, landing_root)
+    """Land every pull that is not landed yet, and keep dropped rows aside with their reason.
+
+    Readings whose header gets no column are kept aside too, as "no_column".
+    """
+    spark = reports.sparkSession
+    landing = generation_landing(spark, landing_root)
     fresh = landing.not_landed(in_zones(reports, zones), REPORT_PULL_KEY)
     checked = check_reports(fresh, bidding_zones, window).persist()
     try:
@@ -96,10 +87,12 @@ def ingest_generation(
         usable = checked.where(is_usable)
         pulls = checked.groupBy(*REPORT_PULL_KEY).agg(F.bool_or(is_usable).alias("is_accepted"))
         outcomes = dict(pulls.groupBy("is_accepted").count().collect())
+        headers = column_headers(usable)
+        reason = F.coalesce("reason", F.when(~F.col("header").isin(headers), "no_column"))
         written = landing.append_once(
-            wide_rows(usable, column_headers(usable)),
+            wide_rows(usable, headers),
             pulls=pulls.where("is_accepted").select(*REPORT_PULL_KEY),
-            rejected=checked.where(~is_usable).select(*reports.columns, "reason"),
+            rejected=checked.where(reason.isNotNull()).select(*reports.columns, reason.alias("reason")),
         )
     finally:
         checked.unpersist()

@@ -2,8 +2,8 @@
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +14,10 @@ from lullcast.schemas import VERSION_KEY
 
 log = logging.getLogger(__name__)
 
-# Trust in a forecast may fade with the lead at any mix of these time scales, in days.
-FADING_DAYS = (2, 6)
-RIDGE_PENALTY = 1e-4
-MAX_ITERATIONS = 30
+# The time scale, in lead days, on which trust in a forecast fades.
+FADING_DAYS = 5
+RIDGE_PENALTY = 1e-3
+TOLERANCE = 1e-2
 
 _FACTORS = ("capacity_factor", "solar_factor")
 
@@ -28,17 +28,19 @@ def lull_examples(pairs: DataFrame) -> DataFrame:
 
 
 def train_lull_model(examples: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression and store it at a new path."""
+    """Fit a logistic regression, which takes a handful of passes, and store it at a new path."""
     labelled = examples.select(_features(), F.col("was_low").cast("double").alias("label"))
-    regression = LogisticRegression(family="binomial", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS)
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=RIDGE_PENALTY, tol=TOLERANCE
+    )
     regression.fit(labelled).save(model_path)
 
 
 def predict_lulls(power: DataFrame, model_path: str) -> DataFrame:
     """Add the stored model's `low_probability` to power forecasts."""
-    scored = LogisticRegressionModel.load(model_path).transform(power.select("*", _features()))
-    probability = vector_to_array(F.col("probability"))[1]
-    return scored.select(*power.columns, probability.alias("low_probability"))
+    model = GeneralizedLinearRegressionModel.load(model_path)
+    scored = model.transform(power.select("*", _features()))
+    return scored.select(*power.columns, F.col("prediction").alias("low_probability"))
 
 
 def backtest_lull_model(examples: DataFrame, model_path: str) -> Backtest:
@@ -67,9 +69,7 @@ def _features() -> Column:
 
     Day and night are known at any lead, so the sun keeps its weight when the rest has faded.
     """
-    margin = F.ln(clamp(F.col("capacity_factor"), 0.005, 1.0) / LOW_FACTOR)
+    margin = F.ln(clamp(F.col("capacity_factor") / LOW_FACTOR, 1 / 3, 3.0))
     sun = clamp(F.coalesce("solar_factor", F.lit(0.0)), 0.0, 1.0)
-    signals = [margin, clamp(margin, -0.7, 0.7), sun, F.sqrt(sun)]
-    fades = [F.exp(-F.col("lead_day") / days) for days in FADING_DAYS]
-    faded = [signal * fade for signal in signals for fade in fades]
-    return array_to_vector(F.array(*signals, *fades, *faded)).alias("features")
+    trust = F.exp(-F.col("lead_day") / FADING_DAYS)
+    return array_to_vector(F.array(margin, sun, trust, margin * trust, sun * trust)).alias("features")

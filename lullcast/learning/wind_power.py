@@ -1,6 +1,7 @@
 """A learned curve from a zone's national wind forecast to its real wind capacity factor."""
 
 import logging
+from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -17,9 +18,9 @@ from lullcast.schemas import VERSION_KEY, WIND_SPEEDS
 log = logging.getLogger(__name__)
 
 LAST_LEAD_DAY = 1
-# The curve is linear between these speeds in km/h, and flat outside them.
-KNOTS = (0, 10, 15, 20, 25, 30, 35, 40, 45, 50, 60, 80, 100)
-RIDGE_PENALTY = 1e-4
+# The hub-height speeds, in km/h, at which the fitted curve may bend.
+KNOTS = (0, 10, 20, 30, 40, 50, 70, 100)
+RIDGE_PENALTY = 1e-5
 
 _SPEEDS = [f"{speed}_weighted" for speed in WIND_SPEEDS]
 
@@ -40,7 +41,7 @@ def train_wind_model(examples: DataFrame, model_path: str) -> None:
     """Fit the curve in one pass over the examples and store it at a new path."""
     # Reporting faults far beyond the installed capacity would dominate a least-squares fit.
     label = clamp(F.col("actual_factor"), 0.0, 1.0)
-    regression = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
+    regression = LinearRegression(regParam=RIDGE_PENALTY, standardization=False, solver="normal")
     regression.fit(examples.select(_features(), label.alias("label"))).save(model_path)
 
 
@@ -74,8 +75,8 @@ def backtest_wind_model(examples: DataFrame, model_path: str) -> Backtest:
 
 
 def _features() -> Column:
-    # The mean of the middle two heights survives a spike or missing cells in any one of them.
-    ordered = F.array_sort(F.array(*_SPEEDS))
-    speeds = (F.col("wind_speed_120m_weighted"), (ordered[1] + ordered[2]) / 2)
-    ramps = [clamp(speed, low, high) for speed in speeds for low, high in zip(KNOTS, KNOTS[1:])]
-    return array_to_vector(F.array(*ramps)).alias("features")
+    """The generic turbine curve at each height, and ramps with which the fit can bend it."""
+    curves = [turbine_share(F.col(speed)) for speed in _SPEEDS]
+    hub_speed = F.col("wind_speed_120m_weighted")
+    ramps = [clamp((hub_speed - low) / (high - low), 0.0, 1.0) for low, high in pairwise(KNOTS)]
+    return array_to_vector(F.array(*curves, *ramps)).alias("features")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullcast.schemas import VERSION_KEY
+from lullcast.session import side_by_side
 from lullcast.sources.landing import generation_landing, weather_landing
 from lullcast.warehouse.actuals import latest_actuals
 from lullcast.warehouse.matching import match_forecasts
@@ -36,8 +37,11 @@ def build_warehouse(
     """
     warehouse = Warehouse(spark, warehouse_root)
     staged = _staging_views(spark, landing_root)
-    national = warehouse.weather_national.replace(national_weather(staged["staging_weather"]))
-    actuals = warehouse.latest_actuals.replace(latest_actuals(staged["staging_generation"]))
+    national, actuals = side_by_side(
+        spark,
+        lambda: warehouse.weather_national.replace(national_weather(staged["staging_weather"])),
+        lambda: warehouse.latest_actuals.replace(latest_actuals(staged["staging_generation"])),
+    )
     warehouse.forecast_vs_actual.replace(match_forecasts(national, actuals))
     return staged | _table_views(warehouse)
 

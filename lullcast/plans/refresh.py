@@ -1,11 +1,13 @@
 """Updating the warehouse from new pulls alone, instead of rebuilding its whole history."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lullcast.operators.reuse import materialize
 from lullcast.operators.versions import greatest_per_key
 from lullcast.schemas import PULL_KEY, VERSION_KEY
+from lullcast.session import side_by_side
 from lullcast.sources.stored import StoredTable
+from lullcast.warehouse.staging import GENERATION_SOURCE, WEATHER_SOURCE, label_sources
 from lullcast.warehouse.store import Warehouse, weekly_table
 from lullcast.warehouse.weather import NATIONAL_VALUES, TOTALS, national_weather
 
@@ -18,22 +20,26 @@ def refresh_warehouse(weather: DataFrame, generation: DataFrame, warehouse_root:
     """
     spark = weather.sparkSession
     warehouse = Warehouse(spark, warehouse_root)
-    done_weather = weekly_table(spark, f"{warehouse_root}/done_weather_pulls", "ingest_ts")
-    done_generation = weekly_table(spark, f"{warehouse_root}/done_generation_pulls", "ingest_ts")
-
-    national = materialize(national_weather(_pending(weather, done_weather)))
-    reported = _pending(generation, done_generation)
-    weeks = warehouse.weather_national.merge(national, _one_per_version)
-    weeks |= warehouse.merge_actuals(reported)
-    warehouse.rematch(weeks)
-
-    done_weather.merge(national.select(*PULL_KEY), DataFrame.distinct)
-    done_generation.merge(reported.select(*PULL_KEY), DataFrame.distinct)
-    return weeks
-
-
-def _pending(rows: DataFrame, done: StoredTable) -> DataFrame:
-    return rows.join(done.read(), list(PULL_KEY), "left_anti") if done.exists() else rows
+    done = weekly_table(spark, f"{warehouse_root}/done_pulls", "ingest_ts")
+    weather = _pending(weather, done, WEATHER_SOURCE)
+    generation = _pending(generation, done, GENERATION_SOURCE)
+
+    forecast_weeks, reported_weeks = side_by_side(
+        spark,
+        lambda: warehouse.weather_national.merge(national_weather(weather), _one_per_version),
+        lambda: warehouse.merge_actuals(generation),
+    )
+    warehouse.rematch(forecast_weeks | reported_weeks)
+    pulls = label_sources(weather.select(*PULL_KEY), generation.select(*PULL_KEY))
+    done.merge(pulls, DataFrame.distinct)
+    return forecast_weeks | reported_weeks
+
+
+def _pending(rows: DataFrame, done: StoredTable, source_name: str) -> DataFrame:
+    if not done.exists():
+        return rows
+    pulls = done.read().where(F.col("source_name") == source_name)
+    return rows.join(pulls, list(PULL_KEY), "left_anti")
 
 
 def _one_per_version(national: DataFrame) -> DataFrame:

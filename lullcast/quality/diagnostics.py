@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from lullcast.functions.clock import WEEK, period
 from lullcast.functions.stats import sum_where
 from lullcast.operators.prefix import max_before
+from lullcast.operators.repeats import split_by_repeats
 from lullcast.operators.reuse import materialize
 from lullcast.quality.data_tests import ACCEPTED_ZONES
 from lullcast.schemas import CELL_VERSION_KEY, PULL_KEY, VARIABLES, quoted
-
-
-def label_sources(weather: DataFrame, generation: DataFrame) -> DataFrame:
-    """Rows about the two sources in one frame, told apart by `source_name`."""
-    of_weather = weather.select(F.lit("raw_weather").alias("source_name"), "*")
-    of_generation = generation.select(F.lit("raw_generation").alias("source_name"), "*")
-    return of_weather.unionByName(of_generation, allowMissingColumns=True)
+from lullcast.warehouse.staging import label_sources
 
 
 def check_sources(
@@ -29,8 +24,9 @@ def check_sources(
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur more than once. One `variants` means copies, more mean a conflict."""
+    _, suspects = split_by_repeats(rows, key)
     return (
-        rows.groupBy(*map(quoted, rows.columns))
+        suspects.groupBy(*map(quoted, rows.columns))
         .agg(F.count("*").alias("copies"))
         .groupBy(*key)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("variants"))

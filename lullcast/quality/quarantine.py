@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullcast.functions.clock import lead_seconds
+from lullcast.operators.repeats import split_by_repeats
+from lullcast.operators.reuse import materialize
 from lullcast.quality.data_tests import LEAD_FLOOR_SECONDS
 from lullcast.schemas import CELL_VERSION_KEY, FOLDER_KEY, RADIATIONS, WEATHER_COLUMNS, WIND_SPEEDS
 from lullcast.sources.stored import StoredTable
@@ -40,29 +42,27 @@ def split_weather(weather: DataFrame, bidding_zones: DataFrame, path: str) -> Sp
 
 def with_verdicts(weather: DataFrame, bidding_zones: DataFrame) -> DataFrame:
     """Each distinct row with the first `verdict` that applies and its `copies_dropped`."""
-    distinct = weather.groupBy(*WEATHER_COLUMNS).agg((F.count("*") - 1).alias("copies_dropped"))
-    # As one struct the key adds no null filter to this branch, so both share the shuffle above.
-    keyed = distinct.withColumn("key", F.struct(*CELL_VERSION_KEY))
-    conflicts = (
-        distinct.groupBy(*CELL_VERSION_KEY)
-        .agg(F.count("*").alias("variants"))
-        .where(F.col("variants") > 1)
-        .select(F.struct(*CELL_VERSION_KEY).alias("key"), "variants")
+    unique, suspects = split_by_repeats(weather, CELL_VERSION_KEY)
+    collapsed = materialize(
+        suspects.groupBy(*WEATHER_COLUMNS).agg((F.count("*") - 1).alias("copies_dropped"))
+    )
+    variants = collapsed.groupBy(*CELL_VERSION_KEY).agg(F.count("*").alias("variants"))
+    distinct = (
+        collapsed.join(variants, list(CELL_VERSION_KEY), "left")
+        .unionByName(unique, allowMissingColumns=True)
+        .fillna(0, ["copies_dropped"])
     )
     implausible = _outside(WIND_SPEEDS, MAX_WIND_KMH) | _outside(RADIATIONS, MAX_RADIATION_WM2)
     verdict = (
         F.when(F.col("area_code").isNull(), "unknown_zone")
         .when(F.col("valid_time").isNull(), "null_valid_time")
         .when(lead_seconds() < LEAD_FLOOR_SECONDS, "stale")
-        .when(F.col("variants").isNotNull(), "conflict")
+        .when(F.col("variants") > 1, "conflict")
         .when(implausible, "out_of_range")
         .otherwise("clean")
     )
-    return (
-        keyed.join(conflicts, "key", "left")
-        .join(bidding_zones.select("zone", "area_code"), "zone", "left")
-        .select(*WEATHER_COLUMNS, verdict.alias("verdict"), "copies_dropped")
-    )
+    configured = distinct.join(bidding_zones.select("zone", "area_code"), "zone", "left")
+    return configured.select(*WEATHER_COLUMNS, verdict.alias("verdict"), "copies_dropped")
 
 
 def _outside(variables: tuple[str, ...], limit: float) -> Column:

@@ -10,6 +10,7 @@ from lullcast.quality import coverage, data_tests, diagnostics, freshness, quara
 from lullcast.schemas import CELL_VERSION_KEY, VERSION_KEY
 from lullcast.sources.stored import StoredTable
 from lullcast.sources.workspace import fresh_folder
+from lullcast.warehouse.staging import label_sources
 
 # A fixed moment keeps the report repeatable; the `freshness` command checks against the clock.
 REPORT_AS_OF = datetime(2026, 10, 29, 2, tzinfo=UTC)
@@ -46,7 +47,7 @@ def lead_time_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that break uniqueness, telling copies from conflicts."""
     data = Derived(spark, data_dir)
-    return diagnostics.label_sources(
+    return label_sources(
         diagnostics.repeated_keys(data.raw_weather, CELL_VERSION_KEY),
         diagnostics.repeated_keys(data.raw_generation, VERSION_KEY),
     )

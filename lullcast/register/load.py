@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from lullcast.operators.reuse import materialize
 from lullcast.operators.versions import greatest_per_key
 from lullcast.register.capacity import by_location_source
 from lullcast.register.units import SET_ASIDE, UNIT_VALUES, assess_records, file_report, kept_units
+from lullcast.session import side_by_side
 from lullcast.sources.register_xml import parse_export, parse_records
 from lullcast.sources.stored import StoredTable
 
@@ -36,10 +38,7 @@ class UnitLoad:
 
 def load_units(records: DataFrame, centroids: DataFrame, folder: str) -> UnitLoad:
     """Replace the tables `units`, `set_aside` and `files` in a folder with those of an export."""
-
-    def table(name: str) -> StoredTable:
-        return StoredTable(records.sparkSession, f"{folder}/{name}")
-
+    spark = records.sparkSession
     is_faulty = F.col("outcome").isin(*SET_ASIDE)
     assessed = materialize(
         assess_records(parse_export(records), centroids).select(
@@ -51,14 +50,16 @@ def load_units(records: DataFrame, centroids: DataFrame, folder: str) -> UnitLoa
             F.when(is_faulty, F.col("xml_text")).alias("xml_text"),
         )
     )
-    units = table("units").replace(kept_units(assessed).select("record_id", "unit_id", *UNIT_VALUES))
-    faulty = assessed.where(is_faulty).select(*records.columns, F.col("outcome").alias("reason"))
-    load = UnitLoad(
-        units=units,
-        set_aside=table("set_aside").replace(faulty.hint("rebalance")),
-        files=table("files").replace(file_report(assessed)),
-        capacity=sorted(by_location_source(units).collect()),
+    outputs = {
+        "units": kept_units(assessed).select("record_id", "unit_id", *UNIT_VALUES),
+        "set_aside": assessed.where(is_faulty).selectExpr(*records.columns, "outcome as reason"),
+        "files": file_report(assessed),
+    }
+    writes = (
+        partial(StoredTable(spark, f"{folder}/{name}").replace, rows) for name, rows in outputs.items()
     )
+    units, set_aside, files = side_by_side(spark, *writes)
+    load = UnitLoad(units, set_aside, files, capacity=sorted(by_location_source(units).collect()))
     log.info("wrote %d units to %s: %s", load.units_written, folder, load.capacity)
     return load
 

@@ -1,8 +1,11 @@
-"""The Spark session that the command line and the tests run on."""
+"""Starting a Spark session, and controlling how jobs run on it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they make the jobs faster and their files easier to share.
@@ -35,12 +38,26 @@ def build_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside a block and put the earlier values back afterwards."""
-    earlier = {key: spark.conf.get(key) for key in settings}
+    """Apply session settings inside a block and put back those that it changed.
+
+    Other threads of the session see them too, so use this only for settings that tune speed.
+    """
+    current = {key: spark.conf.get(key) for key in settings}
+    earlier = {key: value for key, value in current.items() if value != settings[key]}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in earlier:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in earlier.items():
             spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps as concurrent Spark jobs, so that one's idle cores serve the others.
+
+    Returns their results in order. A failure is raised only after all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -4,27 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullcast.operators.prefix import sum_before
-from lullcast.schemas import CELL_COLUMNS, GRID_CSV, POSTCODE_CSV
+from lullcast.schemas import CELL_COLUMNS, GRID_CELLS, GRID_CSV, POSTCODE_CSV
 from lullcast.sources.files import Location
 from lullcast.sources.landing import single_listing_job
-from lullcast.sources.stored import Versions
+from lullcast.sources.stored import Versions, no_rows
 
 
 def read_postcodes(spark: SparkSession, path: str) -> DataFrame:
     """One postcode file as (line_no, plz, lat, lng), by position; the header's names are ignored."""
-    return _numbered_lines(spark, path, POSTCODE_CSV).select("line_no", "plz", "lat", "lng")
+    return _numbered_lines(spark, [path], POSTCODE_CSV).select("line_no", "plz", "lat", "lng")
 
 
 def read_grids(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells of all zones, from a folder with one file in each subfolder zone=<zone>."""
-    return _as_cells(_numbered_lines(spark, folder, f"{GRID_CSV}, zone string"))
+    """The cells of all zones. Each subfolder zone=<zone> has one file or is kept by `write_grid`."""
+    root = Location(spark, folder)
+    current = [_current_grid(root / name) for name in root.names()]
+    if not current and root.exists():
+        return no_rows(spark, GRID_CELLS)
+    schema = f"{GRID_CSV}, zone string"
+    return _as_cells(_numbered_lines(spark, current or [folder], schema, basePath=folder))
 
 
 def read_grid(spark: SparkSession, path: str, zone: str) -> DataFrame:
     """The cells of one zone, from a grid file or from a folder that `write_grid` keeps."""
-    location = Location(spark, path)
-    current = Versions(location).current_folder() or location
-    return _as_cells(_numbered_lines(spark, current.uri, GRID_CSV).withColumn("zone", F.lit(zone)))
+    lines = _numbered_lines(spark, [_current_grid(Location(spark, path))], GRID_CSV)
+    return _as_cells(lines.withColumn("zone", F.lit(zone)))
 
 
 def write_grid(cells: DataFrame, folder: str) -> str:
@@ -41,17 +45,23 @@ def write_grid(cells: DataFrame, folder: str) -> str:
     return target.uri
 
 
+def _current_grid(location: Location) -> str:
+    return (Versions(location).current_folder() or location).uri
+
+
 def _as_cells(lines: DataFrame) -> DataFrame:
     return lines.select("zone", F.col("line_no").cast("int").alias("cell_no"), *CELL_COLUMNS)
 
 
-def _numbered_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _numbered_lines(
+    spark: SparkSession, paths: list[str], schema: str, **options: str
+) -> DataFrame:
     """Data lines with their place in their file, from 0, however the files are split.
 
     The generated id only orders the lines of one split, which a task always reads front to back.
     """
     with single_listing_job(spark):
-        lines = spark.read.csv(path, schema=schema, header=True, mode="FAILFAST")
+        lines = spark.read.options(**options).csv(paths, schema, header=True, mode="FAILFAST")
     located = lines.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),

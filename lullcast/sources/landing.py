@@ -9,6 +9,7 @@ from collections.abc import Collection
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,11 +18,13 @@ from pyspark.sql.types import StructType, TimestampType
 
 from lullcast.functions.clock import instant_literal, slug, utc_date
 from lullcast.schemas import FOLDER_KEY, LANDED_GENERATION, LANDED_WEATHER
-from lullcast.session import temporary_settings
+from lullcast.session import side_by_side, temporary_settings
 from lullcast.sources.files import Location, StagingFolder
 from lullcast.sources.stored import Versions, no_rows
 
 _READY = "_READY"
+# How Spark writes an empty partition value, which it then reads back as null.
+_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class EmptyWriteError(ValueError):
@@ -76,7 +79,6 @@ class Landing:
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The landed rows under the declared schema: absent columns are null, others ignored."""
         rows = read_folders(self.location, self.schema, selection)
-        # Spark reads the folder of an empty partition value back as null.
         return rows.withColumn("zone", F.coalesce("zone", F.lit("")))
 
     def full_schema(self) -> StructType:
@@ -108,8 +110,8 @@ class Landing:
     def append_once(self, rows: DataFrame, pulls: DataFrame, rejected: DataFrame) -> int:
         """Land rows, record their pulls' keys and keep rejected input aside, all or nothing.
 
-        Without rows no pull is recorded, and only the rejected input is kept. A rejected pull may
-        be offered again, say after its zone was configured; it is kept aside only once.
+        Without rows the dataset's folders stay untouched. A rejected pull may be offered again,
+        say after its zone was configured; it is kept aside only once.
         """
         unseen = self._not_in("rejected", rejected, pulls.columns)
         return self._land(rows, {"pulls": pulls, "rejected": unseen})
@@ -155,10 +157,13 @@ class Landing:
             raise ValueError("ingest_ts must be a timezone-aware timestamp column")
         staging = StagingFolder(self._books / "staging", "batch")
         batch = staging.location
-        written = _write_folders(rows, batch / "rows")
-        for name, entries in books.items():
-            if written or name != "pulls":
-                entries.hint("rebalance").write.parquet((batch / name).uri)
+        book_writes = (
+            partial(entries.hint("rebalance").write.parquet, (batch / name).uri)
+            for name, entries in books.items()
+        )
+        written, *_ = side_by_side(
+            self.spark, partial(_write_folders, rows, batch / "rows"), *book_writes
+        )
         (batch / _READY).create_text("")
         self._publish(batch)
         staging.discard()
@@ -201,16 +206,21 @@ def single_listing_job(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def parallel_small_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Do not merge tasks for holding few bytes: the cost of a small write is its number of files."""
+    return temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+
+
 def folder_value(name: str) -> str:
     """The value in a folder name like zone=DE."""
-    return unquote(name.partition("=")[2])
+    value = name.partition("=")[2]
+    return "" if value == _EMPTY_FOLDER_VALUE else unquote(value)
 
 
 def _write_folders(rows: DataFrame, target: Location) -> int:
     """Write rows by zone and pull day and return their number.
 
-    Rebalancing gives a small folder one file and splits a large one over many tasks. The cost of a
-    small batch lies in its number of files, so its tasks are not merged for holding few bytes.
+    Rebalancing gives a small folder one file and splits a large one over many tasks.
     """
     counted = Observation()
     placed = (
@@ -218,7 +228,6 @@ def _write_folders(rows: DataFrame, target: Location) -> int:
         .hint("rebalance", *FOLDER_KEY)
         .observe(counted, F.count("*").alias("rows"))
     )
-    keep_small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-    with temporary_settings(rows.sparkSession, keep_small_tasks):
+    with parallel_small_writes(rows.sparkSession):
         placed.write.partitionBy(*FOLDER_KEY).parquet(target.uri)
     return counted.get["rows"]

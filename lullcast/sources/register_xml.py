@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lullcast.functions.text import non_empty
 from lullcast.operators.reuse import evaluate_once
 from lullcast.sources.files import Location
 from lullcast.sources.stored import no_rows
@@ -47,12 +48,10 @@ _UTF16_STARTS = {
     b"\0<": "UTF-16BE",
 }
 
-# A document is one element between declarations, comments and white space. Group 1 is the element.
+# A record is one element (group 1 its name, group 2 its inside) amid declarations and comments.
 _AROUND = r"(?:[\s\x{FEFF}]++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
-_DOCUMENT = rf"(?s)\A{_AROUND}(<([^\s/>]++)(?:[^>]*/>|.*</\2\s*>)){_AROUND}\z"
-# Spark matches elements to fields regardless of case, which XML does not.
-_NAMES = "|".join(FIELDS)
-_WRONG_CASE = rf"<(/?+)(?!(?:{_NAMES})[\s/>])((?i:{_NAMES})[\s/>])"
+_ROOT_TAG = rf"(?s)\A{_AROUND}<([^\s/>]++)"
+_RECORD = rf"{_ROOT_TAG}(?:[^>]*/>|(.*)</\1\s*>){_AROUND}\z"
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,18 +89,25 @@ def parse_records(records: DataFrame) -> DataFrame:
     A field is the first direct child of its name, untrimmed: null if absent, "" if empty.
     `technology` is null for a record that is ill-formed or of another kind.
     """
-    element = F.regexp_extract("xml_text", _DOCUMENT, 1)
-    elements = evaluate_once(records, _element=element)
-    parsed = evaluate_once(elements, _parsed=_parse_element(F.col("_element")))
-    well_formed = F.col("_parsed._broken").isNull() & F.size("_parsed.record").eqNullSafe(1)
-    tag = F.regexp_extract("_element", r"\A<([^\s/>]+)", 1)
-    technology = F.coalesce(*(F.when(tag == kind.tag, kind.technology) for kind in RECORD_KINDS))
-    record = F.get("_parsed.record", 0)
-    return parsed.select(
+    text, tag = F.col("xml_text"), F.col("_tag")
+    children = F.from_xml(
+        _single_element(text, tag),
+        ", ".join(f"{child} array<string>" for child in FIELDS) + ", _broken string",
+        {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_broken"},
+    )
+    tagged = evaluate_once(records, _tag=F.regexp_extract(text, _ROOT_TAG, 1))
+    well_formed = F.col("_children").isNotNull() & F.col("_children._broken").isNull()
+    technologies = (F.when(tag == kind.tag, kind.technology) for kind in RECORD_KINDS)
+    # Spark matches elements to fields regardless of case, which XML does not.
+    fields = (
+        F.when(text.contains(f"<{child}"), F.get(f"_children.{child}", 0)).alias(column)
+        for child, column in FIELDS.items()
+    )
+    return evaluate_once(tagged, _children=children).select(
         *records.columns,
         well_formed.alias("well_formed"),
-        F.when(well_formed, technology).alias("technology"),
-        *(F.get(record[child], 0).alias(column) for child, column in FIELDS.items()),
+        F.when(well_formed, F.coalesce(*technologies)).alias("technology"),
+        *fields,
     )
 
 
@@ -138,18 +144,15 @@ def _scan(spark: SparkSession, paths: list[str], tag: str, encoding: str) -> Dat
     )
 
 
-def _parse_element(element: Column) -> Column:
-    """Parse an element of any name as the list `record`.
+def _single_element(text: Column, tag: Column) -> Column:
+    """The text to parse, or null if something other than comments follows the root element.
 
-    The parser stops at the end of the first element, so it is given a wrapper; only then does it
-    notice whatever follows a record.
+    The parser stops at the end of the first element and would overlook a second. Unless the first
+    closing root tag ends the text, the outermost tags are renamed, which only one element survives.
     """
-    renamed = F.regexp_replace(element, r"(?s)\A<[^\s/>]++(.*)</[^>]*>\z", "<record$1</record>")
-    renamed = F.when(element.rlike(r"\A[^>]*/>\z"), "<record/>").otherwise(renamed)
-    exact_case = F.regexp_replace(renamed, _WRONG_CASE, "<$1other-$2")
-    children = ", ".join(f"{child} array<string>" for child in FIELDS)
-    return F.from_xml(
-        F.concat(F.lit("<wrapper>"), exact_case, F.lit("</wrapper>")),
-        f"record array<struct<{children}>>, _broken string",
-        {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_broken"},
-    )
+    opening, closing = (F.concat(F.lit(start), tag, F.lit(">")) for start in ("<", "</"))
+    inside = F.coalesce(non_empty(F.regexp_extract(text, _RECORD, 2)), F.lit(">"))
+    renamed = F.concat(F.lit("<_root"), inside, F.lit("</_root>"))
+    before_closing = F.call_function("substring_index", text, closing, F.lit(1))
+    is_bare = text.startswith(opening) & (F.concat(before_closing, closing) == text)
+    return F.when(is_bare, text).when(text.rlike(_RECORD), renamed)

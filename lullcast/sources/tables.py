@@ -45,7 +45,8 @@ class Tables:
     @property
     def generation_reports(self) -> DataFrame:
         """Generation responses that are not landed yet: a row per pull, instant and series."""
-        return self._read("generation_reports", schemas.GENERATION_REPORTS)
+        reports = self._read("generation_reports", schemas.GENERATION_REPORTS)
+        return self._on_all_cores(reports, "zone", "pulled_at")
 
     @property
     def register_records(self) -> DataFrame:
@@ -82,10 +83,10 @@ class Tables:
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._location(name).uri)
 
-    def _on_all_cores(self, scan: DataFrame, unique_key: str) -> DataFrame:
+    def _on_all_cores(self, scan: DataFrame, *key: str) -> DataFrame:
         """Spread text that compresses into a few splits but is costly to parse.
 
         An input with a split per core, as any large one has, is not shuffled.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, unique_key)
+        return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *key)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from lullcast.generation.hourly import hourly_actuals
 from lullcast.operators.reuse import materialize
-from lullcast.quality.diagnostics import label_sources
 from lullcast.schemas import VERSION_KEY
+from lullcast.session import side_by_side
 from lullcast.sources.stored import StoredTable
 from lullcast.streaming.job import StreamJob
 from lullcast.warehouse.actuals import ACTUAL_INPUTS
+from lullcast.warehouse.staging import WEATHER_SOURCE, label_sources
 from lullcast.warehouse.store import Warehouse, weekly_table
 from lullcast.warehouse.weather import NATIONAL_VALUES, SUMS, weighted_sums, with_means
 
@@ -66,10 +67,13 @@ class ForecastVsActualJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Update both sides, then join the weeks that either touched anew."""
-        is_weather = F.col("source_name") == "raw_weather"
-        weeks = _add_weather(self._warehouse.weather_national, batch.where(is_weather), batch_id)
-        weeks |= self._warehouse.merge_actuals(batch.where(~is_weather))
-        self._warehouse.rematch(weeks)
+        warehouse, is_weather = self._warehouse, F.col("source_name") == WEATHER_SOURCE
+        forecast_weeks, reported_weeks = side_by_side(
+            self.spark,
+            lambda: _add_weather(warehouse.weather_national, batch.where(is_weather), batch_id),
+            lambda: warehouse.merge_actuals(batch.where(~is_weather)),
+        )
+        warehouse.rematch(forecast_weeks | reported_weeks)
 
     def read(self) -> DataFrame:
         """The rows of `match_forecasts` over everything that has arrived."""

@@ -7,11 +7,11 @@ from lullcast.forecasts.power import ahead, power_forecast
 from lullcast.functions.clock import floor_div, utc_date
 from lullcast.generation.factors import is_below
 from lullcast.operators.reuse import materialize
-from lullcast.quality.diagnostics import label_sources
 from lullcast.quality.freshness import silences
 from lullcast.schemas import PULL_KEY
 from lullcast.sources.stored import StoredTable
 from lullcast.streaming.job import StreamJob
+from lullcast.warehouse.staging import label_sources
 from lullcast.warehouse.store import weekly_table
 
 # A pull has a say on a day only if it forecasts at least this many of its hours.

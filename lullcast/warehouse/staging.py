@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from lullcast.schemas import STAGED_SERIES, STAMP_COLUMNS, WEATHER_COLUMNS, quoted
 
+WEATHER_SOURCE = "raw_weather"
+GENERATION_SOURCE = "raw_generation"
+
 
 def stage_weather(landed: DataFrame) -> DataFrame:
     """Landed forecasts with their 15 columns."""
@@ -15,3 +18,10 @@ def stage_generation(landed: DataFrame) -> DataFrame:
     """Landed generation with its 17 staged series renamed from source headers to measures."""
     measures = (F.col(quoted(header)).alias(measure) for header, measure in STAGED_SERIES.items())
     return landed.select(*STAMP_COLUMNS, *measures)
+
+
+def label_sources(weather: DataFrame, generation: DataFrame) -> DataFrame:
+    """Rows of or about the two sources in one frame, told apart by `source_name`."""
+    of_weather = weather.select(F.lit(WEATHER_SOURCE).alias("source_name"), "*")
+    of_generation = generation.select(F.lit(GENERATION_SOURCE).alias("source_name"), "*")
+    return of_weather.unionByName(of_generation, allowMissingColumns=True)

@@ -62,7 +62,7 @@ def relief_dispatch(
     limit = F.least("installed_mw", "neighbour_mw") * link_share
     if "limit_mw" in links.columns:
         limit = F.coalesce("limit_mw", limit)
-    request = F.least(shortfall, limit, F.coalesce("spare_mw", F.lit(0.0)))
+    request = F.when(F.col("spare_mw").isNull(), 0.0).otherwise(F.least(shortfall, limit))
     # A neighbour that is asked for too much cuts every request by the same share.
     asked = F.sum("request_mw").over(Window.partitionBy("neighbour", "hour_start"))
     granted = F.col("request_mw") * F.least(F.try_divide("spare_mw", asked), F.lit(1.0))
@@ -74,7 +74,7 @@ def relief_dispatch(
         .groupBy("zone", *SPAN, "hour_start", shortfall)
         .agg(
             F.least(F.sum("granted_mw"), shortfall).alias("relief_mw"),
-            F.least(F.sum("request_mw"), shortfall).alias("ceiling_mw"),
+            F.least(F.sum(F.least("request_mw", "spare_mw")), shortfall).alias("ceiling_mw"),
         )
         .groupBy("zone", *SPAN)
         .agg(

@@ -1,8 +1,11 @@
 """Comparing Spark results with DuckDB statements and with rows written out by hand."""
 
+import itertools
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -68,6 +71,29 @@ def assert_rows(result: DataFrame, columns: str, expected: Iterable[tuple]) -> N
     assert rows_of(result, *columns.split()) == wanted
 
 
+def data_files(folder: Path) -> dict[Path, bytes]:
+    """The content of every Parquet file under a folder."""
+    return {file: file.read_bytes() for file in folder.rglob("*.parquet")}
+
+
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be cut short at a call of the method, once `after` calls are done."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def stopping(*arguments):
+        if next(calls) >= after:
+            raise Stop
+        return original(*arguments)
+
+    with patch.object(owner, method, stopping), pytest.raises(Stop):
+        yield
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 

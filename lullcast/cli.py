@@ -1,4 +1,4 @@
-"""The command line: one command per job. The exit status is 1 if a check fails or a write is refused."""
+"""One command per job. The exit status is 1 if a check fails or a write is refused."""
 
 import argparse
 import inspect
@@ -164,7 +164,8 @@ def _stream(spark, job, landing, out, every=None):
     """Keep a table current from the files that are landed."""
     job_class, sources = _STREAM_JOBS[job]
     streams = (
-        _STREAMS[source](spark, _LANDINGS[source](spark, landing).location.uri) for source in sources
+        _STREAMS[source](spark, _LANDINGS[source](spark, landing).location.uri)
+        for source in sources
     )
     job_class(spark, out).start(*streams, every=every).awaitTermination()
 

@@ -45,7 +45,7 @@ def revisions(power: DataFrame) -> DataFrame:
 
 
 def lagged_ensemble(power: DataFrame, members: int = ENSEMBLE_MEMBERS) -> DataFrame:
-    """Each forecast with those just before it as an ensemble: a range and a chance of low output."""
+    """Each forecast with those just before it as an ensemble: a range and a chance of a low."""
     ensemble = _by_pull().rowsBetween(1 - members, Window.currentRow)
     return ahead(power).select(
         *VERSION_KEY,

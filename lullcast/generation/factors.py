@@ -31,7 +31,7 @@ def installed_capacity(grid: DataFrame) -> DataFrame:
     """Each zone's installed wind, solar and combined capacity."""
     return (
         grid.groupBy("zone")
-        .agg(F.sum("wind_mw").alias("installed_wind_mw"), F.sum("solar_mw").alias("installed_solar_mw"))
+        .agg(*(F.sum(mw).alias(f"installed_{mw}") for mw in ("wind_mw", "solar_mw")))
         .withColumn("installed_mw", F.col("installed_wind_mw") + F.col("installed_solar_mw"))
     )
 

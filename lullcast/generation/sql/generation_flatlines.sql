@@ -9,7 +9,8 @@ with marked as (
     select *, sum(if(continues, 0, 1)) over (partition by zone order by valid_time) as run
     from marked
 )
-select zone, min(valid_time) as first_time, max(valid_time) as last_time, count(*) as readings, wind_mw
+select zone, min(valid_time) as first_time, max(valid_time) as last_time, count(*) as readings,
+    wind_mw
 from numbered
 where wind_mw > 0
 group by zone, run, wind_mw

@@ -6,7 +6,8 @@ with drops as (
     join capacity_factors as b on b.zone = a.zone and b.hour_start = a.hour_start + interval 3 hours
 )
 select zone,
-    row_number() over (partition by zone order by round(drop_mw, 6) desc, hour_start)::int as drop_rank,
+    row_number() over (partition by zone order by round(drop_mw, 6) desc, hour_start)::int
+        as drop_rank,
     hour_start, from_mw, to_mw, drop_mw
 from drops
 where round(drop_mw, 6) > 0

@@ -1,6 +1,7 @@
 -- uses: capacity_factors
 with windows as (
-    select zone, window_hours, date_trunc('month', timezone('UTC', hour_start))::date as month_start,
+    select zone, window_hours,
+        date_trunc('month', timezone('UTC', hour_start))::date as month_start,
         hour_start as start_time, avg(capacity_factor) over w as mean_factor
     from capacity_factors, (values (24), (48), (120)) as lengths (window_hours)
     window w as (

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from lullcast.functions.clock import parse_utc_minute
 from lullcast.ingest.report import IngestReport, in_zones
-from lullcast.operators.reuse import evaluate_once
+from lullcast.operators.reuse import evaluate_once, materialize
 from lullcast.schemas import CELL_COLUMNS, VARIABLES
 from lullcast.sources.landing import weather_landing
 
+PAYLOAD_KEY = ["pull_id"]
 MISMATCHED = ("short", "long")
 ACCEPTED = ("ok", *MISMATCHED)
 
@@ -43,7 +44,7 @@ def validate_payloads(payloads: DataFrame, grid: DataFrame) -> DataFrame:
 def check_documents(payloads: DataFrame, grid: DataFrame) -> DataFrame:
     """Each distinct pull with its parsed `locations`, its zone's `cells` and its `verdict`."""
     cells = grid.groupBy("zone").agg(F.count("*").cast("int").alias("cells"))
-    pulls = payloads.dropDuplicates(["pull_id"]).join(cells, "zone", "left").fillna(0, ["cells"])
+    pulls = payloads.dropDuplicates(PAYLOAD_KEY).join(cells, "zone", "left").fillna(0, ["cells"])
     series = ", ".join(f"{variable} array<double>" for variable in VARIABLES)
     parsed = evaluate_once(pulls, locations=_locations(f"time array<string>, {series}"))
     return evaluate_once(parsed, verdict=_verdict())
@@ -70,22 +71,24 @@ def hourly_rows(documents: DataFrame, grid: DataFrame) -> DataFrame:
 def ingest_forecasts(
     payloads: DataFrame, grid: DataFrame, landing_root: str, zones: Collection[str] | None = None
 ) -> IngestReport:
-    """Land every pull that is not landed yet, and keep the rejected ones aside with their body."""
+    """Land every pull that is not landed yet, and keep the rejected ones aside with their body.
+
+    The landing's `recorded_pulls` tell which pulls had more or fewer `locations` than `cells`.
+    """
     landing = weather_landing(payloads.sparkSession, landing_root)
-    fresh = landing.not_landed(in_zones(payloads, zones), ["pull_id"])
-    documents = check_documents(fresh, grid).persist()
-    try:
-        verdicts = Counter(dict(documents.groupBy("verdict").count().collect()))
-        accepted = F.col("verdict").isin(*ACCEPTED)
-        written = landing.append_once(
-            hourly_rows(documents, grid),
-            pulls=documents.where(accepted).select("pull_id"),
-            rejected=documents.where(~accepted).select(
-                *payloads.columns, F.col("verdict").alias("reason")
-            ),
-        )
-    finally:
-        documents.unpersist()
+    fresh = landing.not_landed(in_zones(payloads, zones), PAYLOAD_KEY)
+    accepted = F.col("verdict").isin(*ACCEPTED)
+    body_if_rejected = F.when(~accepted, F.col("body"))
+    documents = materialize(check_documents(fresh, grid).withColumn("body", body_if_rejected))
+    written = landing.append_once(
+        hourly_rows(documents, grid),
+        PAYLOAD_KEY,
+        pulls=documents.where(accepted).select(
+            *PAYLOAD_KEY, "zone", "pulled_at", "cells", F.size("locations").alias("locations")
+        ),
+        rejected=documents.where(~accepted).selectExpr(*payloads.columns, "verdict as reason"),
+    )
+    verdicts = Counter(dict(documents.groupBy("verdict").count().collect()))
     pulls_accepted = sum(verdicts[verdict] for verdict in ACCEPTED)
     return IngestReport(
         dataset=landing.dataset,

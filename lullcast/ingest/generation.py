@@ -88,11 +88,13 @@ def ingest_generation(
         pulls = checked.groupBy(*REPORT_PULL_KEY).agg(F.bool_or(is_usable).alias("is_accepted"))
         outcomes = dict(pulls.groupBy("is_accepted").count().collect())
         headers = column_headers(usable)
-        reason = F.coalesce("reason", F.when(~F.col("header").isin(headers), "no_column"))
+        no_column = F.when(~F.col("header").isin(headers), "no_column")
+        reason = F.coalesce("reason", no_column).alias("reason")
         written = landing.append_once(
             wide_rows(usable, headers),
+            REPORT_PULL_KEY,
             pulls=pulls.where("is_accepted").select(*REPORT_PULL_KEY),
-            rejected=checked.where(reason.isNotNull()).select(*reports.columns, reason.alias("reason")),
+            rejected=checked.select(*reports.columns, reason).dropna(subset="reason"),
         )
     finally:
         checked.unpersist()

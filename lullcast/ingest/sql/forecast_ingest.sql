@@ -1,7 +1,8 @@
 -- uses: payload_validation
 select
     l.zone,
-    timezone('UTC', strptime(unnest(location ->> '$.hourly.time[*]'), '%Y-%m-%dT%H:%M')) as valid_time,
+    timezone('UTC', strptime(unnest(location ->> '$.hourly.time[*]'), '%Y-%m-%dT%H:%M'))
+        as valid_time,
     pulled_at as ingest_ts,
     timezone('UTC', pulled_at)::date as ingest_date,
     lat, lon, wind_mw, solar_mw,

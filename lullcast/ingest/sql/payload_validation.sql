@@ -21,7 +21,8 @@ with lists as (
             and json_array_length(items) <> json_array_length(location, '$.hourly.time')
         ) as ragged,
         bool_or(name = 'time' and list_bool_or([
-            t is null or strftime(try_strptime(t, '%Y-%m-%dT%H:%M'), '%Y-%m-%dT%H:%M') is distinct from t
+            t is null or strftime(try_strptime(t, '%Y-%m-%dT%H:%M'), '%Y-%m-%dT%H:%M')
+                is distinct from t
             for t in json_extract_string(items, '$[*]')
         ])) as bad_time,
         count(*) filter (name = 'time') as found,

@@ -24,7 +24,8 @@ _FACTORS = ("capacity_factor", "solar_factor")
 
 def lull_examples(pairs: DataFrame) -> DataFrame:
     """Forecasts paired with their outcomes, reduced to the model's inputs and `was_low`."""
-    return pairs.select(*VERSION_KEY, "lead_day", *_FACTORS, F.col("actual.is_low").alias("was_low"))
+    was_low = F.col("actual.is_low").alias("was_low")
+    return pairs.select(*VERSION_KEY, "lead_day", *_FACTORS, was_low)
 
 
 def train_lull_model(examples: DataFrame, model_path: str) -> None:
@@ -72,4 +73,5 @@ def _features() -> Column:
     margin = F.ln(clamp(F.col("capacity_factor") / LOW_FACTOR, 1 / 3, 3.0))
     sun = clamp(F.coalesce("solar_factor", F.lit(0.0)), 0.0, 1.0)
     trust = F.exp(-F.col("lead_day") / FADING_DAYS)
-    return array_to_vector(F.array(margin, sun, trust, margin * trust, sun * trust)).alias("features")
+    features = F.array(margin, sun, trust, margin * trust, sun * trust)
+    return array_to_vector(features).alias("features")

@@ -103,13 +103,14 @@ def _day_patterns(daily: DataFrame) -> DataFrame:
         F.round(F.try_divide(F.col(name) - F.col(f"{name}_mean"), f"{name}_spread"), 6)
         for name in _VARIABLES
     )
+    entry = F.struct("zone", F.array(*anomalies))
     absent = F.array(*(F.lit(0.0) for _ in _VARIABLES))
     in_zone_order = F.transform("zones", lambda zone: F.coalesce(F.col("by_zone")[zone], absent))
     pattern = F.transform(F.flatten(in_zone_order), lambda value: F.coalesce(value, F.lit(0.0)))
     return materialize(
         daily.join(climate, "zone")
         .groupBy("day")
-        .agg(F.map_from_entries(F.collect_list(F.struct("zone", F.array(*anomalies)))).alias("by_zone"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_zone"))
         .withColumn("zones", climate.agg(F.sort_array(F.collect_list("zone"))).scalar())
         .select("day", array_to_vector(pattern).alias("features"))
         .repartition(_DAY_PARTITIONS, "day")

@@ -1,6 +1,7 @@
 -- uses: same_day_examples
 with examples as (
-    select zone, direct_radiation_weighted as x, diffuse_radiation_weighted as z, actual_solar_mw as y
+    select zone, direct_radiation_weighted as x, diffuse_radiation_weighted as z,
+        actual_solar_mw as y
     from same_day_examples
     where x + z + y is not null
 ), sums as (

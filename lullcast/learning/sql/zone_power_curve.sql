@@ -1,6 +1,7 @@
 -- uses: same_day_examples
 with bins as (
-    select zone, floor(round(wind_speed_120m_weighted, 6)) as bin, count(*) as n, avg(actual_wind_mw) as mw
+    select zone, floor(round(wind_speed_120m_weighted, 6)) as bin, count(*) as n,
+        avg(actual_wind_mw) as mw
     from same_day_examples
     where actual_wind_mw is not null and bin between 0 and 89
     group by all

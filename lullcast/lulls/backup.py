@@ -7,13 +7,12 @@ from lullcast.functions.clock import period
 from lullcast.generation.factors import firm_mw, output_mw
 from lullcast.generation.hourly import by_series
 from lullcast.lulls.events import lull_hours
-from lullcast.operators.reuse import materialize
 from lullcast.operators.runs import BLOCK
 
 
 def backup_mix(hourly: DataFrame, lulls: DataFrame) -> DataFrame:
     """Each series' output inside and outside lulls, for the zones that have had one."""
-    spells = materialize(lulls.select("zone", "start_time", "duration_hours"))
+    spells = lulls.select("zone", "start_time", "duration_hours")
     inside, mw = F.col("start_time").isNotNull(), F.col("mean_mw")
     marked = hourly.join(spells.select("zone").distinct(), "zone").join(
         lull_hours(spells), ["zone", "hour_start"], "left"
@@ -63,13 +62,14 @@ def storage_need(factors: DataFrame) -> DataFrame:
     )
     earlier = Window.partitionBy("zone").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     start, inherited = F.col("start"), F.col("inherited")
+    lowest_before = F.least(F.min(start + F.col("lowest")).over(earlier), zero)
     peak = F.greatest("own_peak", inherited + F.col("highest"))
     at_end = F.col("net") + F.greatest(inherited, -F.col("lowest"))
     # The same numbers are added in different orders, so their ranking is enforced.
     storage = F.least(F.max(peak), F.sum("shortfall"))
     return (
         blocks.withColumn("start", F.coalesce(F.sum("net").over(earlier), zero))
-        .withColumn("inherited", start - F.least(F.min(start + F.col("lowest")).over(earlier), zero))
+        .withColumn("inherited", start - lowest_before)
         .groupBy("zone")
         .agg(
             F.max("firm_mw").alias("firm_mw"),

@@ -23,11 +23,12 @@ def calm_regions(latest: DataFrame, calm_kmh: float = CALM_KMH) -> DataFrame:
     regions = connected_components(points, _touching(points))
 
     # One pass counts each region's points by hour and by cell, however large the region is.
+    by_hour, by_cell = ["component", "valid_time"], ["component", "lat", "lon"]
     is_hour = F.col("valid_time").isNotNull()
     first = F.min(F.when(is_hour, F.struct("valid_time", "corner")))
     return (
         regions.withColumn("corner", F.struct("lat", "lon"))
-        .groupingSets([["component", "valid_time"], ["component", "lat", "lon"]], "component", *_POINT)
+        .groupingSets([by_hour, by_cell], "component", *_POINT)
         .agg(F.count("*").alias("points"), F.min("corner").alias("corner"))
         .groupBy("component")
         .agg(

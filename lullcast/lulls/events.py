@@ -9,7 +9,6 @@ from lullcast.forecasts.power import ahead
 from lullcast.functions.clock import HOUR, elapsed, shift
 from lullcast.generation.factors import is_below
 from lullcast.operators.intervals import overlap_join
-from lullcast.operators.reuse import materialize
 from lullcast.operators.runs import find_runs
 from lullcast.schemas import PULL_KEY
 
@@ -45,7 +44,7 @@ def lull_hours(lulls: DataFrame) -> DataFrame:
 
 def warning_leads(observed: DataFrame, predicted: DataFrame) -> DataFrame:
     """For each real lull, how early and by how many pulls an overlapping one was announced."""
-    lulls = materialize(observed.select("zone", *SPAN))
+    lulls = observed.select("zone", *SPAN)
     announced = predicted.select(*PULL_KEY, *SPAN).toDF(*PULL_KEY, "from_time", "to_time")
     overlap = elapsed(F.greatest("start_time", "from_time"), F.least("end_time", "to_time"))
     warnings = (

@@ -39,7 +39,10 @@ def return_levels(factors: DataFrame, return_years: Sequence[int] = RETURN_YEARS
     tails = (
         observed_lulls(hours, min_hours=1)
         .groupBy("zone")
-        .agg(_tail(duration, TAIL_HOURS).alias("long"), _tail(depth, TAIL_FULL_LOAD_HOURS).alias("deep"))
+        .agg(
+            _tail(duration, TAIL_HOURS).alias("long"),
+            _tail(depth, TAIL_FULL_LOAD_HOURS).alias("deep"),
+        )
     )
     hours_level, hours_error = _level(F.col("long"), TAIL_HOURS)
     depth_level, depth_error = _level(F.col("deep"), TAIL_FULL_LOAD_HOURS)
@@ -75,4 +78,5 @@ def _level(tail: Column, threshold: float) -> tuple[Column, Column]:
     spells = F.when(tail["spells"] >= MIN_TAIL_SPELLS, tail["spells"])
     expected = spells / F.col("observed_years") * F.col("return_years")
     growth = F.when(expected >= 1, F.ln(expected))
-    return threshold + tail["scale"] * growth, tail["scale"] * F.sqrt((1 + growth * growth) / spells)
+    scale = tail["scale"]
+    return threshold + scale * growth, scale * F.sqrt((1 + growth * growth) / spells)

@@ -2,7 +2,8 @@
 with zones as (
     select zone, both_mw / 10 as firm_mw, count(*) as hour_count,
         list_reduce(
-            list({'now': both_mw / 10 - mean_wind_mw - mean_solar_mw, 'peak': 0e0} order by hour_start),
+            list({'now': both_mw / 10 - mean_wind_mw - mean_solar_mw, 'peak': 0e0}
+                order by hour_start),
             lambda so_far, step: {
                 'now': greatest(so_far.now + step.now, 0),
                 'peak': greatest(so_far.peak, so_far.now + step.now)

@@ -43,7 +43,7 @@ def _search_by_joins(states: DataFrame, links: DataFrame) -> DataFrame:
     key = ["snapshot", "node"]
     steps = materialize(links.union(links.select("b", "a")).toDF("node", "_next"))
     sources = states.where("is_source")
-    frontier = materialize(sources.select(*key, F.lit(0).alias("hops"), F.col("node").alias("source")))
+    frontier = materialize(sources.selectExpr(*key, "0 as hops", "node as source"))
     reached = recent = frontier
     while not frontier.isEmpty():
         arrivals = (

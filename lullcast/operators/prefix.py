@@ -60,5 +60,8 @@ def _scan(
         .agg(aggregate("_value").alias("_value"))
         .select(place, aggregate("_value").over(earlier_blocks).alias("_carried"))
     )
-    inside = blocked.select("*", place).withColumn("_inside", aggregate("_value").over(earlier_rows))
-    return inside.join(carried, "_place")
+    return (
+        blocked.select("*", place)
+        .withColumn("_inside", aggregate("_value").over(earlier_rows))
+        .join(carried, "_place")
+    )

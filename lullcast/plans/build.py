@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lullcast.functions.clock import lead_interval
 from lullcast.schemas import VERSION_KEY
 from lullcast.session import side_by_side
 from lullcast.sources.landing import generation_landing, weather_landing
@@ -76,11 +77,12 @@ def _staging_views(spark: SparkSession, landing_root: str) -> dict[str, DataFram
 
 
 def _table_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    tables = {
-        "weather_national": warehouse.weather_national,
-        "forecast_vs_actual": warehouse.forecast_vs_actual,
+    # Other engines read a stored interval as a bare number, so only the view has `lead_time`.
+    matched = warehouse.forecast_vs_actual.read().withColumn("lead_time", lead_interval())
+    return {
+        "weather_national": _offer("weather_national", warehouse.weather_national.read()),
+        "forecast_vs_actual": _offer("forecast_vs_actual", matched),
     }
-    return {name: _offer(name, table.read()) for name, table in tables.items()}
 
 
 def _offer(name: str, rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lullcast.operators.reuse import materialize
 from lullcast.operators.versions import greatest_per_key
 from lullcast.schemas import PULL_KEY, VERSION_KEY
 from lullcast.session import side_by_side
@@ -21,16 +22,17 @@ def refresh_warehouse(weather: DataFrame, generation: DataFrame, warehouse_root:
     spark = weather.sparkSession
     warehouse = Warehouse(spark, warehouse_root)
     done = weekly_table(spark, f"{warehouse_root}/done_pulls", "ingest_ts")
-    weather = _pending(weather, done, WEATHER_SOURCE)
-    generation = _pending(generation, done, GENERATION_SOURCE)
 
-    forecast_weeks, reported_weeks = side_by_side(
-        spark,
-        lambda: warehouse.weather_national.merge(national_weather(weather), _one_per_version),
-        lambda: warehouse.merge_actuals(generation),
+    def merge_weather() -> tuple[set[str], DataFrame]:
+        national = materialize(national_weather(_pending(weather, done, WEATHER_SOURCE)))
+        return warehouse.weather_national.merge(national, _one_per_version), national
+
+    reported = _pending(generation, done, GENERATION_SOURCE)
+    (forecast_weeks, national), reported_weeks = side_by_side(
+        spark, merge_weather, lambda: warehouse.merge_actuals(reported)
     )
     warehouse.rematch(forecast_weeks | reported_weeks)
-    pulls = label_sources(weather.select(*PULL_KEY), generation.select(*PULL_KEY))
+    pulls = label_sources(national.select(*PULL_KEY), reported.select(*PULL_KEY))
     done.merge(pulls, DataFrame.distinct)
     return forecast_weeks | reported_weeks
 

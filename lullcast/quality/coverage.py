@@ -16,7 +16,10 @@ def coverage_summaries(weather: DataFrame) -> DataFrame:
     return (
         weather.where(F.col("valid_time").isNotNull())
         .groupBy(*FOLDER_KEY)
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(cell_hour, SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg(cell_hour, SKETCH_BITS).alias("sketch"),
+        )
     )
 
 

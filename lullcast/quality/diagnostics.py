@@ -89,7 +89,8 @@ def pull_shapes(weather: DataFrame) -> DataFrame:
 def _lost_cells(cells: DataFrame) -> DataFrame:
     pull_time = F.col("ingest_ts")
     pulls = cells.select(*PULL_KEY).distinct()
-    chained = max_before(pulls, pull_time, "previous", ["zone"], period(pull_time, WEEK), [pull_time])
+    week = period(pull_time, WEEK)
+    chained = max_before(pulls, pull_time, "previous", ["zone"], week, [pull_time])
     expected = chained.join(cells.withColumnRenamed("ingest_ts", "previous"), ["zone", "previous"])
     return (
         expected.join(cells, cells.columns, "left_anti")

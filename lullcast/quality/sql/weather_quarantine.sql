@@ -4,7 +4,8 @@ with verdicts as (
             when zone not in (select zone from bidding_zones) then 'unknown_zone'
             when valid_time is null then 'null_valid_time'
             when valid_time < ingest_ts - interval 24 hours then 'stale'
-            when count(*) over (partition by zone, valid_time, ingest_ts, lat, lon) > 1 then 'conflict'
+            when count(*) over (partition by zone, valid_time, ingest_ts, lat, lon) > 1
+                then 'conflict'
             when wind_speed_10m not between 0 and 300 or wind_speed_80m not between 0 and 300
                 or wind_speed_120m not between 0 and 300 or wind_speed_180m not between 0 and 300
                 or shortwave_radiation not between 0 and 1400

@@ -20,7 +20,8 @@ def build_grid(units: DataFrame, folder: str) -> DataFrame:
     """Sum the units into half-degree cells and replace the grid CSV in `folder` with them."""
     cells = materialize(
         units.groupBy(
-            cell_centre(F.col("latitude")).alias("lat"), cell_centre(F.col("longitude")).alias("lon")
+            cell_centre(F.col("latitude")).alias("lat"),
+            cell_centre(F.col("longitude")).alias("lon"),
         ).agg(*_capacity_totals())
     )
     numbered = sum_before(cells, F.lit(1), "cell_no", [], F.col("lat"), ["lon"])

@@ -56,7 +56,8 @@ def load_units(records: DataFrame, centroids: DataFrame, folder: str) -> UnitLoa
         "files": file_report(assessed),
     }
     writes = (
-        partial(StoredTable(spark, f"{folder}/{name}").replace, rows) for name, rows in outputs.items()
+        partial(StoredTable(spark, f"{folder}/{name}").replace, rows)
+        for name, rows in outputs.items()
     )
     units, set_aside, files = side_by_side(spark, *writes)
     load = UnitLoad(units, set_aside, files, capacity=sorted(by_location_source(units).collect()))

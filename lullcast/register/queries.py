@@ -42,7 +42,8 @@ def postcode_fallback_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_cell_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capacity nearest to each forecast point, and the capacity that none covers."""
-    return grid.capacity_by_nearest_cell(_units(spark, data_dir), Tables(spark, data_dir).grid_cells)
+    cells = Tables(spark, data_dir).grid_cells
+    return grid.capacity_by_nearest_cell(_units(spark, data_dir), cells)
 
 
 def capacity_sampling_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,8 +73,8 @@ def _patches(sites: DataFrame) -> DataFrame:
 
     Sums are cut to single precision, so that the order of addition cannot move a point.
     """
-    north = F.col("latitude") - F.col("cell_lat")
-    east = F.col("longitude") - F.col("cell_lon")
+    lat, lon = F.col("latitude"), F.col("longitude")
+    north, east = lat - F.col("cell_lat"), lon - F.col("cell_lon")
     capacity = F.col("capacity_mw")
     patch_degrees = CELL_DEGREES / PATCHES_PER_CELL_SIDE
     tile_degrees = CELL_DEGREES * CELLS_PER_TILE_SIDE
@@ -83,10 +83,8 @@ def _patches(sites: DataFrame) -> DataFrame:
         return value.cast("float").cast("double")
 
     return (
-        sites.withColumns(
-            {"cell_lat": cell_centre(F.col("latitude")), "cell_lon": cell_centre(F.col("longitude"))}
-        )
-        .groupBy("cell_lat", "cell_lon", F.floor(north / patch_degrees), F.floor(east / patch_degrees))
+        sites.withColumns({"cell_lat": cell_centre(lat), "cell_lon": cell_centre(lon)})
+        .groupBy("cell_lat", "cell_lon", *(F.floor(axis / patch_degrees) for axis in (north, east)))
         .agg(
             (F.col("cell_lat") + stable(weighted_mean(north, capacity))).alias("lat"),
             (F.col("cell_lon") + stable(weighted_mean(east, capacity))).alias("lon"),
@@ -177,8 +175,15 @@ class _Tile:
             order = members[axis.argsort(kind="stable")]
             weights = self._weights[order, None]
             moments = weights * (self._places[order] - self._places[order[0]])
-            before, after = weights.cumsum(axis=0)[:-1], weights[::-1].cumsum(axis=0)[-2::-1]
-            apart = moments.cumsum(axis=0)[:-1] / before - moments[::-1].cumsum(axis=0)[-2::-1] / after
-            gains = (apart**2 * before * after / (before + after)).sum(axis=1)
+            left, right = _sums_beside_cuts(weights)
+            left_moment, right_moment = _sums_beside_cuts(moments)
+            apart = left_moment / left - right_moment / right
+            gains = (apart**2 * left * right / (left + right)).sum(axis=1)
             if gains.max() > self._gains[cluster]:
-                self._gains[cluster], self._cut_off[cluster] = gains.max(), order[gains.argmax() + 1 :]
+                self._gains[cluster] = gains.max()
+                self._cut_off[cluster] = order[gains.argmax() + 1 :]
+
+
+def _sums_beside_cuts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a cut after each row but the last, the sums of the rows on either side."""
+    return values.cumsum(axis=0)[:-1], values[::-1].cumsum(axis=0)[-2::-1]

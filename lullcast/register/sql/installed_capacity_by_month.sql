@@ -1,5 +1,6 @@
 -- uses: unit_register_load
-select *, sum(added_mw) over (partition by technology order by start_month nulls first) as installed_mw
+select *,
+    sum(added_mw) over (partition by technology order by start_month nulls first) as installed_mw
 from (
     select u.technology,
         case when regexp_full_match(start_text, '\d{4}-\d\d-\d\d')

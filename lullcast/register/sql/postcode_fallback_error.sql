@@ -14,6 +14,7 @@ with compared as (
 select
     technology, count(*) as units, sum(capacity_mw) as capacity_mw,
     avg(error_km) as mean_error_km, max(error_km) as max_error_km,
-    count(*) filter (misplaced) as misplaced_units, sum(if(misplaced, capacity_mw, 0)) as misplaced_mw
+    count(*) filter (misplaced) as misplaced_units,
+    sum(if(misplaced, capacity_mw, 0)) as misplaced_mw
 from compared
 group by technology

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default this has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets Spark delete checkpoints that are no longer in use, which a long-running stream needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -53,6 +55,21 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.set(key, value)
 
 
+def single_listing_job(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many folders in one job; by default Spark starts a job per zone and a task per day."""
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return temporary_settings(
+        spark, {f"{discovery}.threshold": "4", f"{discovery}.parallelism": tasks}
+    )
+
+
+def parallel_small_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Do not merge tasks for holding few bytes: a small write costs by its number of files."""
+    smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    return temporary_settings(spark, {smallest_task: "1k"})
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs, so that one's idle cores serve the others.
 

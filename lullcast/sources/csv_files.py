@@ -1,46 +1,46 @@
-"""The two CSV inputs. The order of their lines has meaning, so it is read along with the values."""
+"""The two CSV inputs. The order of their lines has meaning, so it is read along with the values.
+
+Where a folder holds several files, their lines count in the order of the files' names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullcast.operators.prefix import sum_before
 from lullcast.schemas import CELL_COLUMNS, GRID_CELLS, GRID_CSV, POSTCODE_CSV
+from lullcast.session import single_listing_job
 from lullcast.sources.files import Location
-from lullcast.sources.landing import single_listing_job
 from lullcast.sources.stored import Versions, no_rows
 
 
 def read_postcodes(spark: SparkSession, path: str) -> DataFrame:
-    """One postcode file as (line_no, plz, lat, lng), by position; the header's names are ignored."""
-    return _numbered_lines(spark, [path], POSTCODE_CSV).select("line_no", "plz", "lat", "lng")
+    """A postcode file as (line_no, plz, lat, lng), read by position and not by header."""
+    lines = _numbered(_read_lines(spark, [path], POSTCODE_CSV), within=[])
+    return lines.select("line_no", "plz", "lat", "lng")
 
 
 def read_grids(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells of all zones. Each subfolder zone=<zone> has one file or is kept by `write_grid`."""
+    """The cells of all zones, from subfolders zone=<zone>, plain or kept by `write_grid`."""
     root = Location(spark, folder)
-    current = [_current_grid(root / name) for name in root.names()]
-    if not current and root.exists():
+    if not root.exists():
+        raise FileNotFoundError(folder)
+    grids = [_current_grid(root / name) for name in root.names()]
+    if not grids:
         return no_rows(spark, GRID_CELLS)
-    schema = f"{GRID_CSV}, zone string"
-    return _as_cells(_numbered_lines(spark, current or [folder], schema, basePath=folder))
+    return _as_cells(_read_lines(spark, grids, f"{GRID_CSV}, zone string", basePath=folder))
 
 
 def read_grid(spark: SparkSession, path: str, zone: str) -> DataFrame:
     """The cells of one zone, from a grid file or from a folder that `write_grid` keeps."""
-    lines = _numbered_lines(spark, [_current_grid(Location(spark, path))], GRID_CSV)
+    lines = _read_lines(spark, [_current_grid(Location(spark, path))], GRID_CSV)
     return _as_cells(lines.withColumn("zone", F.lit(zone)))
 
 
 def write_grid(cells: DataFrame, folder: str) -> str:
-    """Replace the grid kept in `folder` and return the path of the folder with the new file.
-
-    A cell's line is its position in the forecast request, so the grid is one file. The whole globe
-    has 260,000 half-degree cells, which is some 10 MB.
-    """
+    """Replace the grid kept in `folder`, in `cell_no` order, and return where the new CSV lies."""
     versions = Versions(Location(cells.sparkSession, folder))
     target = versions.new_folder()
-    in_order = cells.repartition(1).sortWithinPartitions("cell_no")
-    in_order.select(*CELL_COLUMNS).write.csv(target.uri, header=True)
+    cells.orderBy("cell_no").select(*CELL_COLUMNS).write.csv(target.uri, header=True)
     versions.switch_to(target)
     return target.uri
 
@@ -50,22 +50,20 @@ def _current_grid(location: Location) -> str:
 
 
 def _as_cells(lines: DataFrame) -> DataFrame:
-    return lines.select("zone", F.col("line_no").cast("int").alias("cell_no"), *CELL_COLUMNS)
+    cell_no = F.col("line_no").cast("int").alias("cell_no")
+    return _numbered(lines, within=["zone"]).select("zone", cell_no, *CELL_COLUMNS)
 
 
-def _numbered_lines(
-    spark: SparkSession, paths: list[str], schema: str, **options: str
-) -> DataFrame:
-    """Data lines with their place in their file, from 0, however the files are split.
+def _read_lines(spark: SparkSession, paths: list[str], schema: str, **options: str) -> DataFrame:
+    with single_listing_job(spark):
+        lines = spark.read.options(**options).csv(paths, schema, header=True, mode="FAILFAST")
+    return lines.withColumn("_split", F.struct("_metadata.file_name", "_metadata.file_block_start"))
+
+
+def _numbered(lines: DataFrame, within: list[str]) -> DataFrame:
+    """Add `line_no`, from 0, whatever the splits of the files and the order of reading them.
 
     The generated id only orders the lines of one split, which a task always reads front to back.
     """
-    with single_listing_job(spark):
-        lines = spark.read.options(**options).csv(paths, schema, header=True, mode="FAILFAST")
-    located = lines.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_order"),
-    )
-    return sum_before(located, F.lit(1), "line_no", ["_file"], F.col("_split"), ["_order"])
+    in_order = lines.withColumn("_order", F.monotonically_increasing_id())
+    return sum_before(in_order, F.lit(1), "line_no", within, F.col("_split"), ["_order"])

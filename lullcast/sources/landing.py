@@ -6,7 +6,6 @@ batch's pulls travels with its rows, which is what lets a retry land no pull twi
 """
 
 from collections.abc import Collection
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from lullcast.functions.clock import instant_literal, slug, utc_date
 from lullcast.schemas import FOLDER_KEY, LANDED_GENERATION, LANDED_WEATHER
-from lullcast.session import side_by_side, temporary_settings
+from lullcast.session import parallel_small_writes, side_by_side, single_listing_job
 from lullcast.sources.files import Location, StagingFolder
 from lullcast.sources.stored import Versions, no_rows
 
@@ -107,15 +106,21 @@ class Landing:
         self.finish_interrupted()
         return self._not_in("pulls", pulled, pull_key)
 
-    def append_once(self, rows: DataFrame, pulls: DataFrame, rejected: DataFrame) -> int:
-        """Land rows, record their pulls' keys and keep rejected input aside, all or nothing.
+    def append_once(
+        self, rows: DataFrame, pull_key: list[str], pulls: DataFrame, rejected: DataFrame
+    ) -> int:
+        """Land rows, record their pulls and keep rejected input aside, all or nothing.
 
         Without rows the dataset's folders stay untouched. A rejected pull may be offered again,
         say after its zone was configured; it is kept aside only once.
         """
-        unseen = self._not_in("rejected", rejected, pulls.columns)
+        unseen = self._not_in("rejected", rejected, pull_key)
         return self._land(rows, {"pulls": pulls, "rejected": unseen})
 
+    def recorded_pulls(self) -> DataFrame:
+        """The pulls that `append_once` has landed, with whatever was recorded about each."""
+        return self.spark.read.parquet((self._books / "pulls").uri)
+
     def rejected(self) -> DataFrame:
         """The input that was kept aside, with its `reason`."""
         return self.spark.read.parquet((self._books / "rejected").uri)
@@ -197,20 +202,6 @@ def read_folders(
         return spark.read.schema(schema).option("basePath", dataset.uri).parquet(*folders)
 
 
-def single_listing_job(spark: SparkSession) -> AbstractContextManager[None]:
-    """List many folders in one job; by default Spark starts a job per zone and a task per day."""
-    discovery = "spark.sql.sources.parallelPartitionDiscovery"
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return temporary_settings(
-        spark, {f"{discovery}.threshold": "4", f"{discovery}.parallelism": tasks}
-    )
-
-
-def parallel_small_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Do not merge tasks for holding few bytes: the cost of a small write is its number of files."""
-    return temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
-
-
 def folder_value(name: str) -> str:
     """The value in a folder name like zone=DE."""
     value = name.partition("=")[2]

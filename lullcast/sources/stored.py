@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lullcast.session import parallel_small_writes
 from lullcast.sources.files import Location
 
 _PART = "part"
@@ -142,7 +143,8 @@ class StoredTable:
         placed = rows.withColumn(_PART, self._part)
         if self._rebalance:
             placed = placed.hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet(folder.uri)
+        with parallel_small_writes(rows.sparkSession):
+            placed.write.partitionBy(_PART).parquet(folder.uri)
         written = {name.partition("=")[2]: f"{folder.name}/{name}" for name in folder.names()}
         if written.keys() & kept.keys():
             raise ValueError("some rows lie outside the parts that are being replaced")
@@ -152,5 +154,5 @@ class StoredTable:
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    """A frame that the optimizer knows to be empty, so that joins and unions with it are free."""
     return spark.createDataFrame([], schema).where(F.lit(False))

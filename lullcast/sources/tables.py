@@ -45,14 +45,12 @@ class Tables:
     @property
     def generation_reports(self) -> DataFrame:
         """Generation responses that are not landed yet: a row per pull, instant and series."""
-        reports = self._read("generation_reports", schemas.GENERATION_REPORTS)
-        return self._on_all_cores(reports, "zone", "pulled_at")
+        return self._on_all_cores(self._read("generation_reports", schemas.GENERATION_REPORTS))
 
     @property
     def register_records(self) -> DataFrame:
         """An export of the plant register: a row per XML record."""
-        records = self._read("register_records", schemas.REGISTER_RECORDS)
-        return self._on_all_cores(records, "record_id")
+        return self._on_all_cores(self._read("register_records", schemas.REGISTER_RECORDS))
 
     @property
     def register_updates(self) -> DataFrame:
@@ -83,10 +81,10 @@ class Tables:
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._location(name).uri)
 
-    def _on_all_cores(self, scan: DataFrame, *key: str) -> DataFrame:
+    def _on_all_cores(self, scan: DataFrame) -> DataFrame:
         """Spread text that compresses into a few splits but is costly to parse.
 
         An input with a split per core, as any large one has, is not shuffled.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *key)
+        return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)

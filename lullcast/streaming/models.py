@@ -46,7 +46,8 @@ class HourlyActualsJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch into the latest actuals and average the weeks it touched anew."""
         weeks = self._warehouse.merge_actuals(batch)
-        self._hourly.replace_parts(hourly_actuals(self._warehouse.latest_actuals.read(weeks)), weeks)
+        actuals = self._warehouse.latest_actuals.read(weeks)
+        self._hourly.replace_parts(hourly_actuals(actuals), weeks)
 
     def read(self) -> DataFrame:
         """The rows of `hourly_actuals` over everything that has arrived."""
@@ -84,6 +85,7 @@ def _add_weather(national: StoredTable, weather: DataFrame, batch_id: int) -> se
     """Add rows to a table that keeps the sums beside the means. The id stops a second addition."""
 
     def add_up(sums: DataFrame) -> DataFrame:
-        return with_means(sums.groupBy(*VERSION_KEY).agg(*(F.sum(name).alias(name) for name in SUMS)))
+        totals = (F.sum(name).alias(name) for name in SUMS)
+        return with_means(sums.groupBy(*VERSION_KEY).agg(*totals))
 
     return national.merge(materialize(weighted_sums(weather)), add_up, batch_id)

@@ -34,8 +34,8 @@ def current_generation(generation: DataFrame) -> DataFrame:
 
     It picks the same row as `latest_actuals`.
     """
-    newest = greatest_per_key(_readings(generation), INSTANT_KEY, ["ingest_ts", *ACTUALS, *MEASURES])
-    return newest.drop(*ACTUALS)
+    ranking = ["ingest_ts", *ACTUALS, *MEASURES]
+    return greatest_per_key(_readings(generation), INSTANT_KEY, ranking).drop(*ACTUALS)
 
 
 def version_history(generation: DataFrame) -> DataFrame:

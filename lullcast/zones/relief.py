@@ -66,6 +66,7 @@ def relief_dispatch(
     # A neighbour that is asked for too much cuts every request by the same share.
     asked = F.sum("request_mw").over(Window.partitionBy("neighbour", "hour_start"))
     granted = F.col("request_mw") * F.least(F.try_divide("spare_mw", asked), F.lit(1.0))
+    unmet = shortfall - F.col("relief_mw")
     return (
         needs.join(both_directions(links), "zone", "left")
         .join(spare, ["neighbour", "hour_start"], "left")
@@ -81,8 +82,8 @@ def relief_dispatch(
             F.sum(shortfall).alias("shortfall_mwh"),
             F.sum("relief_mw").alias("relief_mwh"),
             F.sum("ceiling_mw").alias("ceiling_mwh"),
-            F.sum(shortfall - F.col("relief_mw")).alias("unmet_mwh"),
+            F.sum(unmet).alias("unmet_mwh"),
             F.try_divide(F.sum("relief_mw"), F.sum(shortfall)).alias("relief_share"),
-            F.count_if(shortfall - F.col("relief_mw") < _COVERED_TOLERANCE_MW).alias("covered_hours"),
+            F.count_if(unmet < _COVERED_TOLERANCE_MW).alias("covered_hours"),
         )
     )

@@ -86,7 +86,8 @@ def _weather(rng: random.Random) -> list[dict]:
     rows = []
     for place, zone in enumerate((*ZONES, "XX")):
         for day in range(20, 28):
-            pulled = at(day * 24 + rng.choice([0, 0, 2.5, 10, 25])) + rng.choice([0, 1]) * MICROSECOND
+            pulled = at(day * 24 + rng.choice([0, 0, 2.5, 10, 25]))
+            pulled += rng.choice([0, 1]) * MICROSECOND
             hours = [*range(day * 24, day * 24 + 80), day * 24 + 70.5, None]
             for hour in rng.sample(hours, 81) + rng.sample(hours, 2):
                 for lat in rng.choice([(50.0, 50.5)] * 4 + [(50.0, 51.0)])[: 1 + day % 3]:
@@ -95,7 +96,8 @@ def _weather(rng: random.Random) -> list[dict]:
                     for name in schemas.VARIABLES:
                         usual = _wind(zone, hour or 0) if "wind" in name else _sun(hour or 0)
                         odd = rng.choice([None, -5.0, 500.0])
-                        row[name] = odd if rng.random() < 0.01 else round(usual * rng.gauss(1, 0.1), 1)
+                        is_odd = rng.random() < 0.01
+                        row[name] = odd if is_odd else round(usual * rng.gauss(1, 0.1), 1)
                     rows.append(row)
     return rows
 
@@ -169,11 +171,12 @@ def _file_name(rng: random.Random) -> str:
 
 
 def _record(rng: random.Random) -> str | None:
+    odd_latitudes = ["50.25", "-0.25", "95", "5N", "", None]
     text = unit_xml(
         tag=rng.choice(["EinheitSolar"] * 4 + ["EinheitWind"] * 2 + ["EinheitBiomasse"]),
         status=rng.choice(["35"] * 12 + [" 35", "31", None]),
         kw=rng.choice([f"{rng.uniform(1, 3000):.3f}"] * 12 + ["0", " 7.5 ", "1,5", "", None]),
-        lat=rng.choice([f"{rng.uniform(49, 52):.5f}"] * 5 + ["50.25", "-0.25", "95", "5N", "", None]),
+        lat=rng.choice([f"{rng.uniform(49, 52):.5f}"] * 5 + odd_latitudes),
         lon=rng.choice([f"{rng.uniform(7, 10):.5f}"] * 6 + ["368.0", None]),
         plz=rng.choice(["1067", " 01067 ", "123456", "77777", "555", "", None]),
     )

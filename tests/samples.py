@@ -102,7 +102,8 @@ def unit_xml(tag="EinheitSolar", status="35", kw="1000", lat=None, lon=None, plz
         "Laengengrad": lon,
         "Postleitzahl": plz,
     }
-    inside = "".join(f"<{name}>{text}</{name}>" for name, text in children.items() if text is not None)
+    given = ((name, text) for name, text in children.items() if text is not None)
+    inside = "".join(f"<{name}>{text}</{name}>" for name, text in given)
     return f"<{tag}>{inside}</{tag}>"
 
 

@@ -16,7 +16,8 @@ def utc(*parts: int) -> datetime:
 
 def assert_maps(spark, function, input_type: str, cases: dict) -> None:
     inputs = frame(spark, f"value {input_type}", [(value,) for value in cases])
-    assert_rows(inputs.withColumn("result", function(F.col("value"))), "value result", cases.items())
+    results = inputs.withColumn("result", function(F.col("value")))
+    assert_rows(results, "value result", cases.items())
 
 
 def test_leads_go_toward_minus_infinity(spark):
@@ -49,7 +50,10 @@ def test_report_times_need_an_offset(spark):
 
 
 def test_market_days_follow_the_clock_change(spark):
-    midnights = {date(2026, 10, 25): utc(2026, 10, 24, 22), date(2026, 10, 26): utc(2026, 10, 25, 23)}
+    midnights = {
+        date(2026, 10, 25): utc(2026, 10, 24, 22),
+        date(2026, 10, 26): utc(2026, 10, 25, 23),
+    }
     assert_maps(spark, clock.market_instant, "date", midnights)
     days = {utc(2026, 10, 24, 22): date(2026, 10, 25), utc(2026, 10, 25, 22): date(2026, 10, 25)}
     assert_maps(spark, clock.market_date, "timestamp", days)

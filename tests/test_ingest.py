@@ -63,7 +63,7 @@ def test_each_document_gets_the_first_verdict_that_applies(spark, grid):
         validate_payloads(payloads(spark, *rows, *rows, (-1, "de", at(0), None)), grid),
         "pull_id cells verdict locations time_entries",
         [(-1, 0, "unknown_zone", None, None)]
-        + [(n, 2, verdict, *sizes.get(verdict, (None, None))) for n, (verdict, _) in enumerate(cases)],
+        + [(n, 2, kind, *sizes.get(kind, (None, None))) for n, (kind, _) in enumerate(cases)],
     )
 
 
@@ -88,6 +88,7 @@ def test_locations_pair_with_cells_by_position(spark, grid, tmp_path):
             (at(6), at(0), 50.5, 2.0, None, None),
         ],
     )
+    assert_rows(landing.recorded_pulls(), "pull_id cells locations", [(1, 2, 3), (2, 2, 1)])
     assert_rows(landing.rejected(), "pull_id body reason", [(3, "[]", "empty")])
 
 
@@ -129,7 +130,9 @@ def test_requests_list_cells_in_matching_order(grid):
     )
 
 
-def report_row(local_time, production_type="Solar", direction="Actual Aggregated", mw=1.0, zone="DE"):
+def report_row(
+    local_time, production_type="Solar", direction="Actual Aggregated", mw=1.0, zone="DE"
+):
     """A row of the pull that reports the 25-hour day."""
     return zone, datetime(2026, 10, 26, 5, tzinfo=UTC), local_time, production_type, direction, mw
 

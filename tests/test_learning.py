@@ -26,7 +26,8 @@ def data(spark):
 
 def with_other_test_labels(examples, backtest, label, other):
     ((split,),) = rows_of(backtest.predictions.agg(F.min("valid_time")))
-    return examples.withColumn(label, F.when(F.col("valid_time") < split, F.col(label)).otherwise(other))
+    is_training = F.col("valid_time") < split
+    return examples.withColumn(label, F.when(is_training, F.col(label)).otherwise(other))
 
 
 def test_split_lies_three_quarters_through_the_time(spark):

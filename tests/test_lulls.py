@@ -65,7 +65,8 @@ def test_return_levels_recover_a_known_climate(spark):
         if level.zone == "windy":
             assert (level.long_spells, level.duration_hours, level.deficit_mwh) == (0, None, None)
             continue
-        true_hours = TAIL_HOURS + mean_excess * math.log(level.return_years * HOURS_PER_YEAR / spacing)
+        spells_in_period = level.return_years * HOURS_PER_YEAR / spacing
+        true_hours = TAIL_HOURS + mean_excess * math.log(spells_in_period)
         assert level.duration_hours == pytest.approx(true_hours, rel=0.03)
         assert level.deficit_mwh == pytest.approx(5 * true_hours, rel=0.03)
         assert level.duration_error_hours < 0.1 * true_hours
@@ -118,7 +119,8 @@ def test_nearest_relief_on_the_tables(spark):
     data = Derived(spark, data_folder("sf0.01"))
     states = rows_of(data.factors.selectExpr("hour_start", "zone", "not is_low"))
     expected = brute_force.nearest_sources(states, rows_of(data.links, "zone_a", "zone_b"))
-    assert_rows(nearest_relief_zone(spark, data.folder), "hour_start zone hops relief_zone", expected)
+    relief = nearest_relief_zone(spark, data.folder)
+    assert_rows(relief, "hour_start zone hops relief_zone", expected)
 
 
 def test_systems_chain_through_shared_hours_only(spark):
@@ -136,9 +138,10 @@ def test_systems_chain_through_shared_hours_only(spark):
 def test_neighbour_shares_out_what_it_can_spare(spark):
     levels = {"a": 0.06, "b": 0.0, "hub": 0.13, "c": 0.09, "rich": 0.9, "island": 0.05}
     hours = factors(spark, {zone: [factor] * 24 for zone, factor in levels.items()})
+    link_schema = "zone_a string, zone_b string, limit_mw double"
     links = [("a", "hub", None), ("b", "hub", 2.0), ("a", "b", None), ("c", "rich", None)]
     assert_rows(
-        relief_dispatch(hours, frame(spark, "zone_a string, zone_b string, limit_mw double", links)),
+        relief_dispatch(hours, frame(spark, link_schema, links)),
         "zone shortfall_mwh relief_mwh ceiling_mwh covered_hours",
         [
             ("a", 24 * 4.0, 24 * 2.0, 24 * 3.0, 0),

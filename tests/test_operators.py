@@ -44,7 +44,8 @@ def test_running_aggregates_carry_over_blocks(spark, rng):
     ]
     scanned = frame(spark, "key string, place int, value int", rows)
     for scan, name in ((sum_before, "total"), (max_before, "peak")):
-        scanned = scan(scanned, F.col("value"), name, ["key"], F.floor(F.col("place") / 9), ["place"])
+        block = F.floor(F.col("place") / 9)
+        scanned = scan(scanned, F.col("value"), name, ["key"], block, ["place"])
 
     def expected(key, place, _):
         earlier = [v for k, p, v in rows if k == key and p < place and v is not None]
@@ -180,7 +181,8 @@ def test_nearest_neighbours_are_exact(spark, rng, count):
     )
 
     def nearest(key, *place):
-        ranked = sorted((round(math.dist(place, c[2:]), 9), c[1]) for c in candidates if c[0] == key)
+        own = (candidate[1:] for candidate in candidates if candidate[0] == key)
+        ranked = sorted((round(math.dist(place, spot), 9), number) for number, *spot in own)
         return [number for _, number in ranked[:count]]
 
     expected = [(key, n, number) for key, n, x, y in targets for number in nearest(key, x, y)]
@@ -191,7 +193,8 @@ def test_nearest_neighbours_are_exact(spark, rng, count):
 def test_every_repeated_key_is_a_suspect(spark, rng, max_broadcast_hashes):
     rows = [(rng.choice([None, 0, rng.randrange(200)]), number) for number in range(300)]
     copies = Counter(key for key, _ in rows)
-    unique, suspects = split_by_repeats(frame(spark, "k int, n int", rows), ["k"], max_broadcast_hashes)
+    keyed = frame(spark, "k int, n int", rows)
+    unique, suspects = split_by_repeats(keyed, ["k"], max_broadcast_hashes)
     assert_rows(unique, "k n", [row for row in rows if copies[row[0]] == 1])
     assert_rows(suspects, "k n", [row for row in rows if copies[row[0]] > 1])
 

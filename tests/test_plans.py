@@ -33,7 +33,8 @@ def roots(spark, tmp_path):
     """A landing root with one forecast and its actual, and an unused warehouse root."""
     landing_root = f"{tmp_path}/landing"
     weather_landing(spark, landing_root).append(weather(spark, [cell_hour(5)]))
-    generation_landing(spark, landing_root).append(landed_generation(spark, [reading(5, pulled=24)]))
+    reported = landed_generation(spark, [reading(5, pulled=24)])
+    generation_landing(spark, landing_root).append(reported)
     return landing_root, f"{tmp_path}/warehouse"
 
 
@@ -56,8 +57,10 @@ def test_failed_build_skips_the_join_and_can_be_run_again(spark, roots):
     assert not Warehouse(spark, roots[1]).forecast_vs_actual.exists()
     build_warehouse(spark, *roots)
     models = build_warehouse(spark, *roots)
-    assert_rows(summarize_models(models), "model row_count pulls", [(name, 1, 1) for name in models])
-    assert_rows(spark.sql("select * from forecast_vs_actual"), "lead_seconds", [(18000,)])
+    summary = summarize_models(models)
+    assert_rows(summary, "model row_count pulls", [(name, 1, 1) for name in models])
+    queried = spark.sql("select * from forecast_vs_actual where lead_time = interval 5 hours")
+    assert_rows(queried, "lead_seconds", [(18000,)])
     assert all("/landing/" in file for file in spark.table("staging_weather").inputFiles())
 
 

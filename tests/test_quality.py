@@ -75,7 +75,7 @@ def test_copies_are_told_from_conflicts(spark):
 
 
 def test_pull_shapes_count_holes_repeats_and_lost_cells(spark):
-    first = [cell_hour(0), cell_hour(0), cell_hour(1, lat=51.0), cell_hour(None, lat=52.0, sun=None)]
+    first = [*[cell_hour(0)] * 2, cell_hour(1, lat=51.0), cell_hour(None, lat=52.0, sun=None)]
     assert_rows(
         pull_shapes(weather(spark, [*first, cell_hour(0, pulled=900)])),
         "ingest_ts cells hour_count missing_slots surplus_rows null_values lost_cells",

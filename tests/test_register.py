@@ -173,7 +173,8 @@ def test_sampling_points_beat_the_grid_and_repeat(spark):
     register = queries.unit_register_load(spark, data_folder("sf0.01"))
     points = queries.capacity_sampling_points(spark, data_folder("sf0.01"))
     chosen = np.array(rows_of(points, "lat", "lon", "units", "capacity_mw", "spread"))
-    sites = np.array(rows_of(register.where("capacity_mw > 0"), "latitude", "longitude", "capacity_mw"))
+    producing = register.where("capacity_mw > 0")
+    sites = np.array(rows_of(producing, "latitude", "longitude", "capacity_mw"))
     places, capacity = sites[:, :2], sites[:, 2]
     cells = np.floor(places * 2 + 0.5) / 2
 

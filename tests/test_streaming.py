@@ -62,14 +62,14 @@ def run_with_a_replay(job, streams, monkeypatch):
         (FreshnessGapJob, ["raw_weather", "raw_generation"], "silences"),
     ],
 )
-def test_stream_ends_with_the_batch_result(tables, tmp_path, monkeypatch, job_class, inputs, result):
+def test_stream_gives_the_batch_result(tables, tmp_path, monkeypatch, job_class, inputs, result):
     job = job_class(tables.spark, f"{tmp_path}/job")
     run_with_a_replay(job, scattered_streams(tables, inputs, tmp_path), monkeypatch)
     assert_same_rows(job.read(), sql_tables(tables.folder), statement(result))
 
 
 def test_pull_delivered_in_every_batch_lands_once(tables, tmp_path, monkeypatch):
-    job = ForecastIngestJob(tables.spark, f"{tmp_path}/job", tables.grid_cells, f"{tmp_path}/landing")
+    job = ForecastIngestJob(tables.spark, f"{tmp_path}/job", tables.grid_cells, str(tmp_path))
     run_with_a_replay(job, scattered_streams(tables, ["forecast_payloads"], tmp_path), monkeypatch)
     landed = stage_weather(job.read())
     assert_same_rows(landed, sql_tables(tables.folder), statement("forecast_ingest"))

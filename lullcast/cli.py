@@ -27,8 +27,9 @@ from lullcast.register.load import load_units
 from lullcast.register.units import postcode_centroids
 from lullcast.session import build_session
 from lullcast.sources.csv_files import read_grids, read_postcodes
+from lullcast.sources.folders import Selection
 from lullcast.sources.json_files import read_forecast_documents
-from lullcast.sources.landing import Selection, generation_landing, weather_landing
+from lullcast.sources.landing import generation_landing, weather_landing
 from lullcast.sources.register_xml import read_records
 from lullcast.sources.stored import StoredTable
 from lullcast.sources.tables import Tables
@@ -155,9 +156,9 @@ def _daily(
     return run_daily(pulled, landing, warehouse, zones, accepted_zones, retry_delay).succeeded
 
 
-def _compact(spark, landing, dataset):
-    """Rewrite a landed dataset into few large files."""
-    print(compact(_LANDINGS[dataset](spark, landing)))
+def _compact(spark, landing, dataset, first_day=None, last_day=None):
+    """Rewrite the pull days of a landed dataset that have too many small files."""
+    print(compact(_LANDINGS[dataset](spark, landing), first_day, last_day))
 
 
 def _stream(spark, job, landing, out, every=None):

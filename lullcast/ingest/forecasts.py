@@ -73,7 +73,7 @@ def ingest_forecasts(
 ) -> IngestReport:
     """Land every pull that is not landed yet, and keep the rejected ones aside with their body.
 
-    The landing's `recorded_pulls` tell which pulls had more or fewer `locations` than `cells`.
+    The landing's book of `pulls` tells which had more or fewer `locations` than `cells`.
     """
     landing = weather_landing(payloads.sparkSession, landing_root)
     fresh = landing.not_landed(in_zones(payloads, zones), PAYLOAD_KEY)

@@ -9,6 +9,7 @@ from lullcast.functions.clock import parse_offset_time
 from lullcast.functions.text import join_levels
 from lullcast.ingest.report import IngestReport, in_zones
 from lullcast.ingest.requests import DayWindow
+from lullcast.operators.reuse import materialize
 from lullcast.schemas import KNOWN_HEADERS, STAGED_SERIES, STAMP_COLUMNS
 from lullcast.sources.landing import generation_landing
 
@@ -40,6 +41,20 @@ def check_reports(
     )
 
 
+def rejections(reports: DataFrame, bidding_zones: DataFrame) -> DataFrame:
+    """What an ingest would drop from each pull and why, without landing anything."""
+    return (
+        check_reports(reports, bidding_zones)
+        .where(F.col("reason").isNotNull())
+        .groupBy(*REPORT_PULL_KEY, "reason")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("valid_time").alias("first_valid_time"),
+            F.max("valid_time").alias("last_valid_time"),
+        )
+    )
+
+
 def column_headers(readings: DataFrame, max_new_columns: int = MAX_NEW_COLUMNS) -> list[str]:
     """The headers that get a column: the known ones present and the most frequent of the others.
 
@@ -108,17 +123,18 @@ def ingest_generation(
 
 def schema_drift(reports: DataFrame) -> DataFrame:
     """Per zone, how many pulls bring or lack each staged header and each other one seen."""
-    present = reports.select(*REPORT_PULL_KEY, header().alias("header")).distinct()
-    seen = (
-        present.where(F.col("header") != "")
-        .groupBy("zone", "header")
+    # The rows with a null header count all of a zone's pulls.
+    counts = materialize(
+        reports.withColumn("header", header())
+        .groupingSets([["zone", "header"], ["zone"]], "zone", "header")
         .agg(
-            F.count("*").alias("pulls_with"),
+            F.count_distinct("pulled_at").alias("pulls_with"),
             F.min("pulled_at").alias("first_seen"),
             F.max("pulled_at").alias("last_seen"),
         )
     )
-    pulls = reports.groupBy("zone").agg(F.count_distinct("pulled_at").alias("pulls"))
+    seen = counts.where(F.col("header") != "")
+    pulls = counts.where(F.col("header").isNull()).selectExpr("zone", "pulls_with as pulls")
     expected = pulls.select("zone", F.explode(F.lit(list(STAGED_SERIES))).alias("header"))
     return (
         seen.join(expected, ["zone", "header"], "full")

@@ -32,6 +32,12 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.validate_payloads(tables.forecast_payloads, tables.grid_cells)
 
 
+def generation_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that an ingest would drop from each generation pull, by reason."""
+    tables = Tables(spark, data_dir)
+    return generation.rejections(tables.generation_reports, tables.bidding_zones)
+
+
 def forecast_request_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of each zone's forecast request."""
     return requests.forecast_requests(Tables(spark, data_dir).grid_cells)

@@ -1,6 +1,6 @@
 """Areas of still air, followed across the grid and through time regardless of zone borders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullcast.functions.clock import HOUR, WEEK, period, shift
@@ -15,11 +15,9 @@ _POINT = ["valid_time", "lat", "lon"]
 _FORWARD_STEPS = ((HOUR, 0.0, 0.0), (0, CELL_DEGREES, 0.0), (0, 0.0, CELL_DEGREES))
 
 
-def calm_regions(latest: DataFrame, calm_kmh: float = CALM_KMH) -> DataFrame:
+def calm_regions(weather: DataFrame, calm_kmh: float = CALM_KMH) -> DataFrame:
     """One row per connected set of calm cell hours in the latest forecast of every cell."""
-    points = number_nodes(
-        latest.where(F.col("wind_speed_120m") < calm_kmh).select(*_POINT).distinct()
-    )
+    points = number_nodes(_calm_points(weather, calm_kmh))
     regions = connected_components(points, _touching(points))
 
     # One pass counts each region's points by hour and by cell, however large the region is.
@@ -44,6 +42,23 @@ def calm_regions(latest: DataFrame, calm_kmh: float = CALM_KMH) -> DataFrame:
     )
 
 
+def _calm_points(weather: DataFrame, calm_kmh: float) -> DataFrame:
+    """The cell hours whose newest pull, in some zone, has a calm speed and no other speed."""
+    is_calm, pull = F.col("wind_speed_120m") < calm_kmh, F.col("ingest_ts")
+
+    def in_newest_pull(condition: Column) -> Column:
+        return F.max(F.when(condition, pull)).eqNullSafe(F.max(pull))
+
+    return (
+        weather.where(F.col("valid_time").isNotNull())
+        .groupBy("zone", *_POINT)
+        .agg((in_newest_pull(is_calm) & ~in_newest_pull(~is_calm)).alias("is_calm"))
+        .where("is_calm")
+        .select(*_POINT)
+        .distinct()
+    )
+
+
 def _touching(points: DataFrame) -> DataFrame:
     lat, lon = F.col("lat"), F.col("lon")
     steps = (

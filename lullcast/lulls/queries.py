@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lullcast.derived import Derived
-from lullcast.forecasts.cells import latest_by_cell
 from lullcast.lulls import backup, calm, events, return_periods
 
 
@@ -47,4 +46,4 @@ def lull_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calm_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected areas of still air in space and time."""
-    return calm.calm_regions(latest_by_cell(Derived(spark, data_dir).weather))
+    return calm.calm_regions(Derived(spark, data_dir).weather)

@@ -2,16 +2,21 @@
 
 import math
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullcast.operators.reuse import materialize
 from lullcast.schemas import FOLDER_KEY
-from lullcast.sources.landing import Landing, read_folders
+from lullcast.sources.folders import Selection, scan_folders
+from lullcast.sources.landing import Landing
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+_FILE_COLUMNS = ("_folder", "_file_name", "_file_size", "_row_index")
+
 
 class CompactionError(RuntimeError):
     """The rewritten files do not hold the same rows, so the old ones stay in use."""
@@ -19,71 +24,97 @@ class CompactionError(RuntimeError):
 
 @dataclass(frozen=True)
 class Compaction:
-    """What a compaction did. `superseded` is the old folder, left for a retention policy."""
+    """The pull days that were rewritten, whose earlier folders a retention policy may expire."""
 
-    rows: int
-    files_before: int
-    files_after: int
-    superseded: str | None
+    days: tuple[date, ...] = ()
+    rows: int = 0
+    files_before: int = 0
+    files_after: int = 0
 
 
-def compact(landing: Landing, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Copy the dataset into files of about the target size, check the copy and switch to it.
+def compact(
+    landing: Landing,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> Compaction:
+    """Copy the pull days that have too many files, check the copy and switch to it.
 
     The copy has the same folders and every column that any file had. Until the switch, which is
-    the creation of one small file, readers and writers know only the old files. No ingest may run
-    on the dataset meanwhile.
+    the creation of one small file, readers and writers know only the old files. Days that are
+    compact already are left alone. No ingest may run on the dataset meanwhile.
     """
-    spark = landing.spark
     landing.finish_interrupted()
-    old = landing.location
-    if not old.names():
-        return Compaction(0, 0, 0, None)
-    schema = landing.full_schema()
-    rows = read_folders(old, schema)
-    before = materialize(_folder_sizes(rows))
-    total = before.agg(*(F.sum(size).alias(size) for size in ("rows", "files", "bytes"))).first()
-
-    files_wanted = F.least(F.ceil(F.col("bytes") / target_bytes), "files")
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total.bytes / target_bytes))
-    # A folder's files go to successive tasks. Rows are dealt out by their old place, not by their
-    # values, so that even a mass of identical rows is split.
-    task = F.pmod(F.hash("_folder") + F.pmod("_place", files_wanted), F.lit(tasks)).cast("int")
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    new = landing.compactions.new_folder()
-    (
-        rows.select("*", F.struct(*FOLDER_KEY).alias("_folder"), place.alias("_place"))
-        .join(before, "_folder")
-        .withColumn("_task", task)
-        .repartitionById(tasks, "_task")
-        .drop("_place", "_task", *before.columns)
-        .sortWithinPartitions(*FOLDER_KEY, "ingest_ts", "valid_time")
-        .write.partitionBy(*FOLDER_KEY)
-        .parquet(new.uri)
-    )
-
-    after = materialize(_folder_sizes(read_folders(new, schema)))
+    selection = Selection(None, first_day, last_day)
+    scans = landing.scans(landing.full_schema(selection), selection)
+    if not scans:
+        return Compaction()
+    rows = reduce(DataFrame.unionByName, map(_with_file_columns, scans))
+    files_wanted = F.least(F.ceil(F.col("_bytes") / target_bytes), "_files")
+    sizes = materialize(_folder_sizes(rows).withColumn("_wanted", files_wanted))
+    day = F.col("_folder.ingest_date")
+    (days,) = sizes.where("_files > _wanted").agg(F.sort_array(F.collect_set(day))).first()
+    if not days:
+        return Compaction()
+
+    before = sizes.where(day.isin(days))
+    row_count, files_before, size = before.agg(*map(F.sum, ("_rows", "_files", "_bytes"))).first()
+    tasks = max(landing.spark.sparkContext.defaultParallelism, math.ceil(size / target_bytes))
+    copy = landing.compacted.new_tree()
+    regrouped = _regroup(rows.where(F.col("ingest_date").isin(days)), before, tasks)
+    regrouped.write.partitionBy(*FOLDER_KEY).parquet(copy.uri)
+
+    copied = scan_folders(copy, [copy.uri], landing.schema)
+    after = materialize(_folder_sizes(_with_file_columns(copied)))
     check_same_rows(before, after)
-    landing.compactions.switch_to(new)
-    return Compaction(total.rows, total.files, after.agg(F.sum("files")).first()[0], old.uri)
+    landing.compacted.switch(map(str, days), copy)
+    return Compaction(tuple(days), row_count, files_before, after.agg(F.sum("_files")).first()[0])
 
 
 def check_same_rows(before: DataFrame, after: DataFrame) -> None:
     """Raise unless every folder has as many rows after the rewrite as before it."""
-    changes = before.select("_folder", -F.col("rows")).union(after.select("_folder", "rows"))
+    changes = before.select("_folder", -F.col("_rows")).union(after.select("_folder", "_rows"))
     differing = changes.toDF("folder", "rows").groupBy("folder").agg(F.sum("rows").alias("gained"))
     if example := differing.where(F.col("gained") != 0).first():
         raise CompactionError(f"row counts differ after compaction: {example}")
 
 
+def _regroup(rows: DataFrame, folders: DataFrame, tasks: int) -> DataFrame:
+    """Give each folder as many successive tasks as it should have files.
+
+    Rows are dealt out by their old place, not by their values, so even identical ones are split.
+    """
+    file_no = F.pmod(F.xxhash64("_file_name", "_row_index"), "_wanted")
+    task = F.pmod(F.hash("_folder") + file_no, F.lit(tasks)).cast("int")
+    return (
+        rows.join(folders.select("_folder", "_wanted"), "_folder")
+        .withColumn("_task", task)
+        .drop("_wanted", *_FILE_COLUMNS)
+        .repartitionById(tasks, "_task")
+        .drop("_task")
+        .sortWithinPartitions(*FOLDER_KEY, "ingest_ts", "valid_time")
+    )
+
+
+def _with_file_columns(scan: DataFrame) -> DataFrame:
+    # As a struct, a folder can be joined on even if its zone is read as null.
+    return scan.select(
+        "*",
+        F.struct(*FOLDER_KEY).alias("_folder"),
+        F.col("_metadata.file_name").alias("_file_name"),
+        F.col("_metadata.file_size").alias("_file_size"),
+        F.col("_metadata.row_index").alias("_row_index"),
+    )
+
+
 def _folder_sizes(rows: DataFrame) -> DataFrame:
     return (
-        rows.groupBy(*FOLDER_KEY, "_metadata.file_name", "_metadata.file_size")
-        .agg(F.count("*").alias("rows"))
+        rows.groupBy(*FOLDER_KEY, "_file_name", "_file_size")
+        .agg(F.count("*").alias("_rows"))
         .groupBy(F.struct(*FOLDER_KEY).alias("_folder"))
         .agg(
-            F.sum("rows").alias("rows"),
-            F.count("*").alias("files"),
-            F.sum("file_size").alias("bytes"),
+            F.sum("_rows").alias("_rows"),
+            F.count("*").alias("_files"),
+            F.sum("_file_size").alias("_bytes"),
         )
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullcast.functions.clock import WEEK, period
@@ -86,6 +86,28 @@ def pull_shapes(weather: DataFrame) -> DataFrame:
     )
 
 
+def weight_drift(weather: DataFrame, grid: DataFrame) -> DataFrame:
+    """The cells in which a zone's newest pull differs from today's grid, as after a grid update."""
+    cell = ["zone", "lat", "lon"]
+
+    def weights(side: str) -> list[Column]:
+        return [F.max(weight).alias(f"{side}_{weight}") for weight in ("wind_mw", "solar_mw")]
+
+    newest = materialize(weather.groupBy("zone").agg(F.max("ingest_ts").alias("ingest_ts")))
+    per_pull = weather.groupBy(*cell, "ingest_ts").agg(*weights("pulled"))
+    pulled = per_pull.join(newest, list(PULL_KEY))
+    current = grid.groupBy(*cell).agg(*weights("grid")).join(newest, "zone", "left_semi")
+    drift = (
+        F.when(F.col("grid_wind_mw").isNull(), "not_in_grid")
+        .when(F.col("pulled_wind_mw").isNull(), "not_pulled")
+        .when(F.col("pulled_wind_mw") != F.col("grid_wind_mw"), "other_weights")
+        .when(F.col("pulled_solar_mw") != F.col("grid_solar_mw"), "other_weights")
+    )
+    compared = pulled.drop("ingest_ts").join(current, cell, "full")
+    values = [column for column in compared.columns if column not in cell]
+    return compared.select(*cell, drift.alias("drift"), *values).dropna(subset="drift")
+
+
 def _lost_cells(cells: DataFrame) -> DataFrame:
     pull_time = F.col("ingest_ts")
     pulls = cells.select(*PULL_KEY).distinct()

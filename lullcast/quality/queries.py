@@ -64,6 +64,12 @@ def pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.pull_shapes(Derived(spark, data_dir).weather)
 
 
+def grid_weight_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells in which a zone's newest forecast pull does not match the current grid."""
+    data = Derived(spark, data_dir)
+    return diagnostics.weight_drift(data.weather, data.grid_cells)
+
+
 def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the landed forecasts into clean and quarantined rows and count both."""
     data = Derived(spark, data_dir)

@@ -159,7 +159,8 @@ class _Tile:
         for _ in range(REFINEMENTS):
             moments = [np.bincount(cluster, self._weights * axis) for axis in self._places.T]
             centres = np.column_stack(moments) / np.bincount(cluster, self._weights)[:, None]
-            nearest = ((self._places[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            offsets = (some[:, None] - centres for some in np.array_split(self._places, 16))
+            nearest = np.concatenate([(offset**2).sum(axis=2).argmin(axis=1) for offset in offsets])
             if np.array_equal(nearest, cluster):
                 break
             cluster = np.unique(nearest, return_inverse=True)[1]

@@ -51,7 +51,7 @@ def _current_grid(location: Location) -> str:
 
 def _as_cells(lines: DataFrame) -> DataFrame:
     cell_no = F.col("line_no").cast("int").alias("cell_no")
-    return _numbered(lines, within=["zone"]).select("zone", cell_no, *CELL_COLUMNS)
+    return _numbered(lines, within=["zone"]).select("zone", cell_no, *CELL_COLUMNS).fillna("")
 
 
 def _read_lines(spark: SparkSession, paths: list[str], schema: str, **options: str) -> DataFrame:

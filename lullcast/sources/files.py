@@ -45,17 +45,22 @@ class Location:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def head(self, length: int) -> bytes:
-        """The file's first bytes."""
+    def size(self) -> int:
+        """The file's length in bytes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
+    def read_bytes(self, start: int, length: int) -> bytes:
+        """Up to `length` bytes of the file."""
         stream = self._fs.open(self._path)
         try:
+            stream.seek(start)
             return bytes(stream.readNBytes(length))
         finally:
             stream.close()
 
     def read_text(self) -> str:
         """The content of a small bookkeeping file."""
-        return self.head(self._fs.getFileStatus(self._path).getLen()).decode()
+        return self.read_bytes(0, self.size()).decode()
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing one is an error."""

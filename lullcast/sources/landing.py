@@ -3,62 +3,32 @@
 A batch is written to a staging folder, marked as ready and only then moved into place. A stop
 before the mark leaves nothing visible; after it, the next writer finishes the move. The list of a
 batch's pulls travels with its rows, which is what lets a retry land no pull twice.
+
+Beside each dataset, <dataset>.books holds those lists, the rejected input and the compacted days.
 """
 
-from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import UTC, date, datetime
-from functools import partial
-from urllib.parse import unquote
+from datetime import UTC, datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from lullcast.functions.clock import instant_literal, slug, utc_date
+from lullcast.functions.clock import instant_literal, slug
 from lullcast.schemas import FOLDER_KEY, LANDED_GENERATION, LANDED_WEATHER
-from lullcast.session import parallel_small_writes, side_by_side, single_listing_job
+from lullcast.session import side_by_side, single_listing_job
+from lullcast.sources.books import CompactedDays, PullBook
 from lullcast.sources.files import Location, StagingFolder
-from lullcast.sources.stored import Versions, no_rows
+from lullcast.sources.folders import EVERYTHING, Selection, scan_folders, write_folders
+from lullcast.sources.stored import no_rows
 
 _READY = "_READY"
-# How Spark writes an empty partition value, which it then reads back as null.
-_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class EmptyWriteError(ValueError):
     """There was nothing to land, which points to a failed pull."""
 
 
-@dataclass(frozen=True)
-class Selection:
-    """Which folders to read. Both days are included, and None sets no limit."""
-
-    zones: Collection[str] | None = None
-    first_day: date | None = None
-    last_day: date | None = None
-
-    def folders(self, dataset: Location) -> list[Location]:
-        """The chosen folders, found without listing the files of any other."""
-        zones = [
-            dataset / name
-            for name in dataset.names()
-            if self.zones is None or folder_value(name) in self.zones
-        ]
-        if self.first_day is None and self.last_day is None:
-            return zones
-        first, last = str(self.first_day or date.min), str(self.last_day or date.max)
-        return [
-            zone / name
-            for zone in zones
-            for name in zone.names()
-            if first <= folder_value(name) <= last
-        ]
-
-
-EVERYTHING = Selection()
-
-
 class Landing:
     """One dataset of the landing folders. It expects one writer at a time."""
 
@@ -66,26 +36,37 @@ class Landing:
         self.spark = spark
         self.dataset = dataset
         self.schema = schema
-        self._original = Location(spark, root) / source / dataset
-        self._books = Location(spark, root) / source / f"{dataset}.books"
-        self.compactions = Versions(self._books / "compacted")
-
-    @property
-    def location(self) -> Location:
-        """The folder that holds the zone folders; a compaction replaces it with a new one."""
-        return self.compactions.current_folder() or self._original
+        self.location = Location(spark, root) / source / dataset
+        books = Location(spark, root) / source / f"{dataset}.books"
+        self.pulls = PullBook(books / "pulls")
+        self.rejected = PullBook(books / "rejected")
+        self.compacted = CompactedDays(books / "compacted")
+        self._staging = books / "staging"
 
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The landed rows under the declared schema: absent columns are null, others ignored."""
-        rows = read_folders(self.location, self.schema, selection)
-        return rows.withColumn("zone", F.coalesce("zone", F.lit("")))
-
-    def full_schema(self) -> StructType:
-        """Every column that any landed file has, declared or not. This reads all file footers."""
+        scans = self.scans(self.schema, selection) or [no_rows(self.spark, self.schema)]
+        return reduce(DataFrame.unionByName, scans).fillna("", ["zone"])
+
+    def scans(self, schema: StructType | str, selection: Selection) -> list[DataFrame]:
+        """Up to two file scans that make up the selection: compacted days, and days as landed."""
+        compacted_days = self.compacted.days(selection)
+        scans = []
+        if folders := self.compacted.folders(compacted_days, selection):
+            scans.append(self.compacted.scan(compacted_days, folders, schema))
+        if folders := selection.folders(self.location):
+            is_replaced = F.col("ingest_date").cast("string").isin(list(compacted_days))
+            scans.append(scan_folders(self.location, folders, schema).where(~is_replaced))
+        return scans
+
+    def full_schema(self, selection: Selection) -> StructType | str:
+        """Every column that any of the chosen files has, declared or not, from their footers."""
+        folders = selection.folders(self.location)
+        folders += self.compacted.folders(self.compacted.days(selection), selection)
+        if not folders:
+            return self.schema
         with single_listing_job(self.spark):
-            files = self.spark.read.parquet(
-                self.location.uri, mergeSchema=True, recursiveFileLookup=True
-            )
+            files = self.spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True)
         return files.schema.add("zone", "string").add("ingest_date", "date")
 
     def append_pull(self, rows: DataFrame, zone: str, ingest_ts: datetime | None = None) -> int:
@@ -104,7 +85,7 @@ class Landing:
     def not_landed(self, pulled: DataFrame, pull_key: list[str]) -> DataFrame:
         """The rows of those pulls that `append_once` has not landed yet."""
         self.finish_interrupted()
-        return self._not_in("pulls", pulled, pull_key)
+        return self.pulls.unrecorded(pulled, pull_key)
 
     def append_once(
         self, rows: DataFrame, pull_key: list[str], pulls: DataFrame, rejected: DataFrame
@@ -114,23 +95,14 @@ class Landing:
         Without rows the dataset's folders stay untouched. A rejected pull may be offered again,
         say after its zone was configured; it is kept aside only once.
         """
-        unseen = self._not_in("rejected", rejected, pull_key)
-        return self._land(rows, {"pulls": pulls, "rejected": unseen})
-
-    def recorded_pulls(self) -> DataFrame:
-        """The pulls that `append_once` has landed, with whatever was recorded about each."""
-        return self.spark.read.parquet((self._books / "pulls").uri)
-
-    def rejected(self) -> DataFrame:
-        """The input that was kept aside, with its `reason`."""
-        return self.spark.read.parquet((self._books / "rejected").uri)
+        unseen = self.rejected.unrecorded(rejected, pull_key)
+        return self._land(rows, {self.pulls: pulls, self.rejected: unseen})
 
     def finish_interrupted(self) -> None:
         """Move into place what a stopped writer had staged completely."""
-        staging = self._books / "staging"
-        for name in staging.names():
-            if (staging / name / _READY).exists():
-                self._publish(staging / name)
+        for name in self._staging.names():
+            if (self._staging / name / _READY).exists():
+                self._publish(self._staging / name)
 
     def pull_inventory(self) -> DataFrame:
         """One row per landed pull, with its folder, its name and its size."""
@@ -150,24 +122,15 @@ class Landing:
             )
         )
 
-    def _not_in(self, book: str, rows: DataFrame, key: list[str]) -> DataFrame:
-        folder = self._books / book
-        if not folder.names():
-            return rows
-        recorded = self.spark.read.schema(rows.select(*key).schema).parquet(folder.uri)
-        return rows.join(recorded, key, "left_anti")
-
-    def _land(self, rows: DataFrame, books: dict[str, DataFrame]) -> int:
+    def _land(self, rows: DataFrame, entries: dict[PullBook, DataFrame]) -> int:
         if not isinstance(rows.schema["ingest_ts"].dataType, TimestampType):
             raise ValueError("ingest_ts must be a timezone-aware timestamp column")
-        staging = StagingFolder(self._books / "staging", "batch")
+        staging = StagingFolder(self._staging, "batch")
         batch = staging.location
-        book_writes = (
-            partial(entries.hint("rebalance").write.parquet, (batch / name).uri)
-            for name, entries in books.items()
-        )
         written, *_ = side_by_side(
-            self.spark, partial(_write_folders, rows, batch / "rows"), *book_writes
+            self.spark,
+            partial(write_folders, rows, batch / "rows"),
+            *(partial(book.stage, new, batch) for book, new in entries.items()),
         )
         (batch / _READY).create_text("")
         self._publish(batch)
@@ -175,9 +138,10 @@ class Landing:
         return written
 
     def _publish(self, batch: Location) -> None:
+        self.compacted.take_late_rows(batch / "rows")
         (batch / "rows").merge_into(self.location)
-        (batch / "rejected").merge_into(self._books / "rejected")
-        (batch / "pulls").merge_into(self._books / "pulls")
+        self.rejected.publish(batch)
+        self.pulls.publish(batch)
 
 
 def weather_landing(spark: SparkSession, root: str) -> Landing:
@@ -188,37 +152,3 @@ def weather_landing(spark: SparkSession, root: str) -> Landing:
 def generation_landing(spark: SparkSession, root: str) -> Landing:
     """The landed generation under a landing root; its columns are named by source header."""
     return Landing(spark, root, "entsoe", "generation", LANDED_GENERATION)
-
-
-def read_folders(
-    dataset: Location, schema: StructType | str, selection: Selection = EVERYTHING
-) -> DataFrame:
-    """The rows of a dataset's chosen zone and day folders."""
-    spark = dataset.spark
-    folders = [folder.uri for folder in selection.folders(dataset)]
-    if not folders:
-        return no_rows(spark, schema)
-    with single_listing_job(spark):
-        return spark.read.schema(schema).option("basePath", dataset.uri).parquet(*folders)
-
-
-def folder_value(name: str) -> str:
-    """The value in a folder name like zone=DE."""
-    value = name.partition("=")[2]
-    return "" if value == _EMPTY_FOLDER_VALUE else unquote(value)
-
-
-def _write_folders(rows: DataFrame, target: Location) -> int:
-    """Write rows by zone and pull day and return their number.
-
-    Rebalancing gives a small folder one file and splits a large one over many tasks.
-    """
-    counted = Observation()
-    placed = (
-        rows.withColumn("ingest_date", utc_date("ingest_ts"))
-        .hint("rebalance", *FOLDER_KEY)
-        .observe(counted, F.count("*").alias("rows"))
-    )
-    with parallel_small_writes(rows.sparkSession):
-        placed.write.partitionBy(*FOLDER_KEY).parquet(target.uri)
-    return counted.get["rows"]

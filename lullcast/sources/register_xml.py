@@ -47,11 +47,12 @@ _UTF16_STARTS = {
     b"<\0": "UTF-16LE",
     b"\0<": "UTF-16BE",
 }
+_PEEK_BYTES = 4096
 
 # A record is one element (group 1 its name, group 2 its inside) amid declarations and comments.
 _AROUND = r"(?:[\s\x{FEFF}]++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
 _ROOT_TAG = rf"(?s)\A{_AROUND}<([^\s/>]++)"
-_RECORD = rf"{_ROOT_TAG}(?:[^>]*/>|(.*)</\1\s*>){_AROUND}\z"
+_RECORD = rf"{_ROOT_TAG}(?>[^>]*/>|(.*)</\1\s*>){_AROUND}\z"
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +73,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         for kind in RECORD_KINDS:
             if re.fullmatch(kind.file_pattern, name):
                 file = location / name
-                files[kind.tag, _UTF16_STARTS.get(file.head(2), "UTF-8")].append(file.uri)
+                files[kind.tag, _checked_encoding(file)].append(file.uri)
     scans = (_scan(spark, paths, tag, encoding) for (tag, encoding), paths in files.items())
     records = reduce(DataFrame.union, scans, no_rows(spark, "file_name string, xml_text string"))
     return records.select(
@@ -130,6 +131,18 @@ def scan_export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _checked_encoding(file: Location) -> str:
+    """The file's encoding. A file that never closes its root was cut off, and is refused."""
+    start = file.read_bytes(0, _PEEK_BYTES)
+    end = file.read_bytes(max(0, file.size() - _PEEK_BYTES), _PEEK_BYTES)
+    encoding = _UTF16_STARTS.get(start[:2], "UTF-8")
+    root = re.search(r"<(\w[^\s/>]*)", start.decode(encoding, "ignore"))
+    name = re.escape(root[1]) if root else ""
+    if not re.search(rf"</{name}\s*>|<{name}(\s[^>]*)?/>", end.decode(encoding, "ignore")):
+        raise ValueError(f"{file.uri} is not a complete XML document")
+    return encoding
+
+
 def _scan(spark: SparkSession, paths: list[str], tag: str, encoding: str) -> DataFrame:
     closing = f"</{tag}>"
     chunks = spark.read.option("encoding", encoding).text(paths, lineSep=closing)

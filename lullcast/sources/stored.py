@@ -6,6 +6,7 @@ numbered JSON file, created last, says which folders make up the table. Nothing
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +25,11 @@ class Versions:
 
     def __init__(self, root: Location):
         self.root = root
-        self._log = root / "_versions"
 
     def current(self) -> dict | None:
         """What the newest commit recorded, or None before the first."""
-        names = self._log.names()
-        return json.loads((self._log / names[-1]).read_text()) if names else None
+        count = self._count()
+        return json.loads(self._file(count).read_text()) if count else None
 
     def new_folder(self) -> Location:
         """A place to write to, which readers ignore until a commit names it."""
@@ -37,9 +37,7 @@ class Versions:
 
     def commit(self, record: dict) -> None:
         """Make `record` the current one."""
-        names = self._log.names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        (self._log / f"{number:012d}.json").create_text(json.dumps(record))
+        self._file(self._count() + 1).create_text(json.dumps(record))
 
     def switch_to(self, folder: Location) -> None:
         """Commit one of the new folders as the whole content."""
@@ -50,6 +48,17 @@ class Versions:
         record = self.current()
         return self.root / record["folder"] if record else None
 
+    def _file(self, number: int) -> Location:
+        return self.root / f"_versions/{number}.json"
+
+    def _count(self) -> int:
+        """Commits are numbered from 1 without gaps, so a few probes count even a stream's many."""
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        unsure = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unsure, True, key=lambda n: not self._file(n).exists())
+
 
 class StoredTable:
     """A table that an expression may split into parts, so that a merge rewrites only some.
@@ -115,16 +124,11 @@ class StoredTable:
         parts = self.parts_of(changes)
         if not self.exists():
             self.replace_parts(resolve(changes), parts, batch)
-        elif parts and not self.has_applied(batch):
+        elif parts and not self._is_replay(batch):
             stored = self.read(parts).select(*changes.columns)
             self.replace_parts(resolve(stored.unionByName(changes)), parts, batch)
         return parts
 
-    def has_applied(self, batch: int | None) -> bool:
-        """Whether the table already holds the batch with this number."""
-        applied = (self._versions.current() or {}).get("batch")
-        return batch is not None and applied is not None and batch <= applied
-
     def superseded(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to expire."""
         root = self._versions.root
@@ -132,6 +136,14 @@ class StoredTable:
         written = (f"{name}/{part}" for name in root.names() for part in (root / name).names())
         return [(root / folder).uri for folder in written if folder not in used]
 
+    def _is_replay(self, batch: int | None) -> bool:
+        applied = self._state()["batch"]
+        if batch is None or applied is None:
+            return False
+        if batch < applied:
+            raise ValueError(f"batch {batch} follows batch {applied}; was the checkpoint lost?")
+        return batch == applied
+
     def _state(self) -> dict:
         state = self._versions.current()
         if state is None:

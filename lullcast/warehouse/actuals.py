@@ -7,7 +7,7 @@ that every run, batch split and arrival order picks the same one.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lullcast.functions.clock import WEEK, period
+from lullcast.functions.clock import HOUR, WEEK, elapsed, period
 from lullcast.operators.prefix import max_before
 from lullcast.operators.versions import greatest_per_key
 from lullcast.schemas import INSTANT_KEY, MEASURES, PULL_KEY, VERSION_KEY
@@ -61,6 +61,37 @@ def version_history(generation: DataFrame) -> DataFrame:
     )
 
 
+def settling(history: DataFrame) -> DataFrame:
+    """Per zone, how often first reports were revised, by how much and how long afterwards."""
+
+    def change(column: str) -> Column:
+        return F.abs(F.max_by(column, "version_no") - F.min_by(column, "version_no"))
+
+    def if_revised(column: str) -> Column:
+        return F.when(F.col("is_revised"), F.col(column))
+
+    return (
+        history.groupBy(*INSTANT_KEY)
+        .agg(
+            F.sum("pulls").alias("pulls"),
+            (F.count("*") > 1).alias("is_revised"),
+            change("actual_wind_mw").alias("wind_change"),
+            change("actual_solar_mw").alias("solar_change"),
+            (elapsed(F.min("known_from"), F.max("known_from")) / HOUR).alias("hours"),
+        )
+        .groupBy("zone")
+        .agg(
+            F.count("*").alias("instants"),
+            F.count_if(F.col("pulls") > 1).alias("pulled_again"),
+            F.count_if("is_revised").alias("revised"),
+            F.avg(if_revised("wind_change")).alias("mean_wind_change_mw"),
+            F.avg(if_revised("solar_change")).alias("mean_solar_change_mw"),
+            F.avg(if_revised("hours")).alias("mean_settling_hours"),
+            F.max(if_revised("hours")).alias("max_settling_hours"),
+        )
+    )
+
+
 def known_at_pull(weather: DataFrame, generation: DataFrame) -> DataFrame:
     """For each forecast pull, the most recent reading that had both happened and been pulled.
 

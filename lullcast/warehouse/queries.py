@@ -44,6 +44,11 @@ def actuals_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return actuals.version_history(Derived(spark, data_dir).generation)
 
 
+def actuals_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how late each zone revises its generation, and so how long to keep pulling."""
+    return actuals.settling(actuals_version_history(spark, data_dir))
+
+
 def actuals_known_at_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent generation reading known at each forecast pull."""
     data = Derived(spark, data_dir)

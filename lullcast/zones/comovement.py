@@ -49,9 +49,11 @@ def lag_correlation(
     unfold after the join and are summed up in the same task, so they are never shuffled.
     """
     hour = F.col("hour")
-    wind = factors.select(
-        "zone", period("hour_start", HOUR).alias("hour"), F.col("wind_factor").alias("factor")
-    ).dropna()
+    wind = materialize(
+        factors.select(
+            "zone", period("hour_start", HOUR).alias("hour"), F.col("wind_factor").alias("factor")
+        ).dropna()
+    )
     blocks_in_reach = F.sequence(
         floor_div(hour - max_lag_hours, _HOURS_PER_BLOCK),
         floor_div(hour + max_lag_hours, _HOURS_PER_BLOCK),

@@ -53,7 +53,7 @@ def test_checks_signal_failure(spark, tmp_path, run):
     assert run(f"refresh {roots} --first-day 2026-10-27") == 0
     assert run(f"test {roots} --accepted-zones DE,FR") == 0
 
-    landed = Tables(spark, str(tmp_path))
+    landed = Tables(spark, f"{tmp_path}/landing")
     sources = (landed.raw_weather, landed.raw_generation)
     (older_last_pull,) = min(max(rows_of(source, "ingest_ts")) for source in sources)
     for age_hours, status in ((50, 0), (51, 1)):

@@ -88,8 +88,8 @@ def test_locations_pair_with_cells_by_position(spark, grid, tmp_path):
             (at(6), at(0), 50.5, 2.0, None, None),
         ],
     )
-    assert_rows(landing.recorded_pulls(), "pull_id cells locations", [(1, 2, 3), (2, 2, 1)])
-    assert_rows(landing.rejected(), "pull_id body reason", [(3, "[]", "empty")])
+    assert_rows(landing.pulls.read(), "pull_id cells locations", [(1, 2, 3), (2, 2, 1)])
+    assert_rows(landing.rejected.read(), "pull_id body reason", [(3, "[]", "empty")])
 
 
 def test_rejected_pull_lands_once_its_zone_has_a_grid(spark, grid, tmp_path):
@@ -111,7 +111,7 @@ def test_retry_after_a_stop_lands_every_pull_once(spark, grid, tmp_path, moves_d
     landing = weather_landing(spark, str(tmp_path))
     expected = [(zone, at(hour)) for zone in ("DE", "FR") for hour in (0, 1)]
     assert_rows(landing.read(), "zone valid_time", expected)
-    assert_rows(landing.rejected(), "pull_id", [(3,)])
+    assert_rows(landing.rejected.read(), "pull_id", [(3,)])
 
 
 def test_saved_responses_are_read_as_payloads(spark, tmp_path):
@@ -157,7 +157,7 @@ def test_reports_land_wide_and_dropped_rows_are_kept_aside(spark, zones, tmp_pat
     landed = files.select("valid_time", SOLAR, "`Tidal.Wave`").toDF("time", "solar", "tidal")
     assert_rows(landed, "time solar tidal", [(at(576), 5.0, 6.0), (at(577), None, None)])
     reasons = ["no_column", "empty_header", "unknown_zone", "bad_time", "outside_window"]
-    assert_rows(landing.rejected(), "reason", zip(reasons))
+    assert_rows(landing.rejected.read(), "reason", zip(reasons))
 
 
 @pytest.mark.parametrize(("window", "rows"), [(DayWindow.ELAPSED, 0), (DayWindow.CALENDAR, 1)])

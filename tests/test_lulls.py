@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 
 from lullcast.derived import Derived
+from lullcast.forecasts.cells import latest_by_cell
 from lullcast.forecasts.queries import latest_cell_forecast
 from lullcast.lulls import queries
 from lullcast.lulls.backup import storage_need
@@ -99,14 +100,14 @@ def regions_by_brute_force(latest):
 def test_calm_regions_on_a_patchy_map(spark):
     rng = random.Random(2)
     rows = [
-        cell_hour(hour, zone=zone, lat=lat, lon=lon, wind=rng.choice([3.0, 15.0, 30.0, 40.0, None]))
-        for zone in ("DE", "FR")
+        cell_hour(hour, rng.randrange(2), zone, rng.choice([3.0, 15.0, None]), lat=lat, lon=lon)
+        for zone in ("DE", "DE", "DE", "FR")
         for hour in (*range(-12, 12), 0.5)
         for lat in (47.5, 47.75, 48.0, 48.5)
         for lon in (-0.5, 0.0, 0.5, 1.5)
     ]
-    latest = weather(spark, rows)
-    assert rows_of(calm_regions(latest)) == regions_by_brute_force(latest)
+    landed = weather(spark, rows)
+    assert rows_of(calm_regions(landed)) == regions_by_brute_force(latest_by_cell(landed))
 
 
 def test_calm_regions_on_the_tables(spark):

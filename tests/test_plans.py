@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lullcast.plans import compaction, daily
 from lullcast.plans.build import build_warehouse, summarize_models
 from lullcast.plans.refresh import refresh_warehouse
+from lullcast.sources.folders import Selection
 from lullcast.sources.landing import generation_landing, weather_landing
 from lullcast.sources.stored import Versions
 from lullcast.sources.tables import Tables
@@ -116,28 +117,48 @@ def fragmented(spark, tmp_path):
     return landing
 
 
+def files_read(landing) -> set[str]:
+    scans = landing.scans(landing.schema, Selection())
+    return {path for scan in scans for (path,) in rows_of(scan, "_metadata.file_path")}
+
+
 def test_compaction_keeps_every_row_and_column(spark, fragmented, tmp_path):
     rows, old_files = rows_of(fragmented.read()), data_files(tmp_path)
     with stop_at(Versions, "commit"):
         compaction.compact(fragmented)
-    assert len(fragmented.read().inputFiles()) == 8
+    assert len(files_read(fragmented)) == 8
 
     done = compaction.compact(fragmented)
     assert (done.rows, done.files_before, done.files_after) == (204, 8, 2)
     assert rows_of(fragmented.read()) == rows
-    assert spark.read.parquet(*fragmented.read().inputFiles()).where("rain > 0").count() == 51
+    assert spark.read.parquet(*files_read(fragmented)).where("rain > 0").count() == 51
     assert old_files.items() < data_files(tmp_path).items()
-    fragmented.append(weather(spark, [cell_hour(2)]))
-    assert fragmented.read().count() == 205
+
+
+def test_only_days_with_late_pulls_are_compacted_again(spark, fragmented):
+    second_day = weather(spark, [cell_hour(30, pulled=24)])
+    for _ in range(2):
+        fragmented.append(second_day)
+    assert compaction.compact(fragmented).days == (at(0).date(), at(24).date())
+    assert compaction.compact(fragmented) == compaction.Compaction()
+
+    late = [cell_hour(30, pulled=25), cell_hour(30, pulled=25, zone="FR"), cell_hour(60, pulled=48)]
+    fragmented.append(weather(spark, late))
+    rows = rows_of(fragmented.read())
+    assert len(rows) == 209
+    assert compaction.compact(fragmented, last_day=at(0).date()) == compaction.Compaction()
+    assert compaction.compact(fragmented) == compaction.Compaction((at(24).date(),), 4, 3, 2)
+    assert rows_of(fragmented.read()) == rows
+    assert fragmented.read(Selection(["DE"], first_day=at(24).date())).count() == 4
 
 
 def test_large_folder_of_identical_rows_is_split(fragmented, tmp_path):
     size = sum(file.stat().st_size for file in data_files(tmp_path) if "zone=DE" in str(file))
     compaction.compact(fragmented, target_bytes=size // 3 + 1)
-    assert sum("zone=DE" in file for file in fragmented.read().inputFiles()) == 3
+    assert sum("zone=DE" in file for file in files_read(fragmented)) == 3
 
 
 def test_compaction_check_notices_rows_in_the_wrong_folder(spark):
-    before = frame(spark, "_folder string, rows bigint", [("a", 2), ("b", 1)])
+    before = frame(spark, "_folder string, _rows bigint", [("a", 2), ("b", 1)])
     with pytest.raises(compaction.CompactionError):
-        compaction.check_same_rows(before, frame(spark, "_folder string, rows bigint", [("a", 3)]))
+        compaction.check_same_rows(before, frame(spark, "_folder string, _rows bigint", [("a", 3)]))

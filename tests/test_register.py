@@ -72,6 +72,14 @@ def test_split_files_give_every_record_once(spark, tmp_path, encoding):
         assert read_records(spark, str(tmp_path)).select("record_id").distinct().count() == 27
 
 
+def test_cut_off_file_is_refused_and_an_empty_one_is_not(spark, tmp_path):
+    (tmp_path / WIND_FILE).write_text("<?xml version='1.0'?><All />")
+    assert scan_export(spark, str(tmp_path)).isEmpty()
+    (tmp_path / SOLAR_FILE).write_text("<All>" + unit_xml() * 99, encoding="utf-16")
+    with pytest.raises(ValueError, match="not a complete"):
+        scan_export(spark, str(tmp_path))
+
+
 def test_load_keeps_locates_and_counts(spark, centroids, tmp_path):
     solar = [
         unit_xml(kw="5", plz=" 1067\n"),

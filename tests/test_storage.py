@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullcast.sources.files import Location
-from lullcast.sources.landing import EmptyWriteError, Selection, generation_landing, weather_landing
-from lullcast.sources.stored import StoredTable
+from lullcast.sources.folders import Selection
+from lullcast.sources.landing import EmptyWriteError, generation_landing, weather_landing
+from lullcast.sources.stored import StoredTable, Versions
 from lullcast.sources.tables import Tables
 from lullcast.sources.workspace import shared_folder
 from lullcast.warehouse.staging import stage_generation
@@ -132,6 +133,16 @@ def test_numbered_batch_is_applied_once(spark, table):
     for batch in (0, 0, 1, 1):
         assert table.merge(numbers(spark, batch), lambda rows: rows, batch) == {"0"}
     assert_rows(table.read(), "n", zip([0, 1]))
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.merge(numbers(spark, 2), lambda rows: rows, 0)
+
+
+def test_newest_of_many_commits_is_found(spark, tmp_path):
+    versions = Versions(Location(spark, str(tmp_path)))
+    assert versions.current() is None
+    for number in range(20):
+        versions.commit({"number": number})
+        assert versions.current() == {"number": number}
 
 
 def test_stopped_write_leaves_the_earlier_table(spark, table):

@@ -23,7 +23,7 @@ from lullcast.quality.data_tests import ACCEPTED_ZONES, run_data_tests
 from lullcast.quality.diagnostics import check_sources
 from lullcast.quality.freshness import freshness
 from lullcast.register.grid import build_grid, load_grids
-from lullcast.register.load import load_units
+from lullcast.register.load import CurrentUnits, load_units
 from lullcast.register.units import postcode_centroids
 from lullcast.session import build_session
 from lullcast.sources.csv_files import read_grids, read_postcodes
@@ -38,6 +38,7 @@ from lullcast.streaming.job import generation_stream, payload_stream, weather_st
 from lullcast.streaming.models import ForecastVsActualJob, HourlyActualsJob, NationalWeatherJob
 from lullcast.streaming.monitors import FreshnessGapJob, LullAlertJob
 from lullcast.warehouse.staging import stage_generation, stage_weather
+from lullcast.warehouse.store import Warehouse
 
 Report = Callable[[SparkSession, str], DataFrame]
 # A command returns False to signal failure.
@@ -100,8 +101,22 @@ def _ingest_generation(spark, tables, landing, zones=None, window=DayWindow.ELAP
 
 def _load_register(spark, xml_dir, postcodes, out):
     """Replace the unit table with the operating wind and solar units of an XML export."""
+    records = read_records(spark, xml_dir)
+    if records.isEmpty():
+        print(f"No wind or solar records in {xml_dir}; the unit table is left as it is.")
+        return False
     centroids = postcode_centroids(read_postcodes(spark, postcodes))
-    _show(load_units(read_records(spark, xml_dir), centroids, out).files.orderBy("file_order"))
+    _show(load_units(records, centroids, out).files.orderBy("file_order"))
+    return True
+
+
+def _merge_register(spark, tables, out):
+    """Merge register updates into a table of current units, which starts from the export."""
+    given, units = Tables(spark, tables), CurrentUnits(spark, out)
+    centroids = postcode_centroids(given.postcode_centroids)
+    if not units.exists():
+        units.reset(given.register_records, centroids)
+    units.merge(given.register_updates, centroids)
 
 
 def _build_grid(spark, units, out):
@@ -127,6 +142,12 @@ def _refresh(spark, landing, warehouse, first_day=None, last_day=None, zones=Non
     refresh_warehouse(weather, generation, warehouse)
 
 
+def _merge_generation(spark, landing, warehouse, first_day=None, last_day=None, zones=None):
+    """Merge the generation of some pull days into the table of all 17 current series."""
+    landed = generation_landing(spark, landing).read(Selection(zones, first_day, last_day))
+    Warehouse(spark, warehouse).merge_generation(stage_generation(landed))
+
+
 def _test(spark, landing, warehouse, accepted_zones=ACCEPTED_ZONES):
     """Run the data tests on the built warehouse."""
     results = run_data_tests(open_warehouse(spark, landing, warehouse), accepted_zones).collect()
@@ -195,10 +216,12 @@ COMMANDS: dict[str, Command] = {
     "ingest-forecasts": _ingest_forecasts,
     "ingest-generation": _ingest_generation,
     "load-register": _load_register,
+    "merge-register": _merge_register,
     "build-grid": _build_grid,
     "load-grids": _load_grids,
     "build": _build,
     "refresh": _refresh,
+    "merge-generation": _merge_generation,
     "test": _test,
     "freshness": _freshness,
     "daily": _daily,

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lullcast.functions.stats import sum_where
 from lullcast.generation.factors import LOW_FACTOR
-from lullcast.lulls.events import observed_lulls
 from lullcast.operators.reuse import materialize
+from lullcast.operators.runs import find_runs
 
 RETURN_YEARS = (10, 50)
 HOURS_PER_YEAR = 8766
@@ -15,7 +16,8 @@ HOURS_PER_YEAR = 8766
 TAIL_HOURS = 18
 # The same for depth: one hour of the zone's full capacity missing below the low-output line.
 TAIL_FULL_LOAD_HOURS = 1.0
-MIN_TAIL_SPELLS = 3
+# What all zones have seen together counts for each zone as this many spells of its own.
+POOLED_SPELLS = 3
 
 
 def return_levels(factors: DataFrame, return_years: Sequence[int] = RETURN_YEARS) -> DataFrame:
@@ -23,60 +25,61 @@ def return_levels(factors: DataFrame, return_years: Sequence[int] = RETURN_YEARS
 
     This is a peaks-over-threshold estimate: low spells beyond a threshold arrive at a steady rate
     and exceed it by an exponential amount. The level passed once in T years is then the threshold
-    plus the mean excess times the log of the number of such spells in T years. Each level comes
-    with its standard error, and is null with fewer than three spells or if the period is too short
-    to expect one. Seasons are not modelled, so read `observed_years` before trusting a level.
+    plus the mean excess times the log of the number of such spells in T years. A zone with few
+    spells borrows rate and excess from all zones, and its standard error shows it.
+
+    A level is null if no zone has such a spell, or none is expected within the period. Seasons are
+    not modelled, so read `observed_years` before trusting a level.
     """
-    hours = materialize(
-        factors.select("zone", "hour_start", "capacity_factor", "is_low", "installed_mw")
-    )
-    zones = hours.groupBy("zone").agg(
-        (F.count("*") / HOURS_PER_YEAR).alias("observed_years"),
-        F.max("installed_mw").alias("installed_mw"),
-    )
-    duration = F.col("duration_hours")
-    depth = (LOW_FACTOR - F.col("mean_factor")) * duration
-    tails = (
-        observed_lulls(hours, min_hours=1)
-        .groupBy("zone")
-        .agg(
-            _tail(duration, TAIL_HOURS).alias("long"),
-            _tail(depth, TAIL_FULL_LOAD_HOURS).alias("deep"),
-        )
-    )
-    hours_level, hours_error = _level(F.col("long"), TAIL_HOURS)
-    depth_level, depth_error = _level(F.col("deep"), TAIL_FULL_LOAD_HOURS)
+    zones = materialize(_tails(factors))
+    hours_level, hours_error = _level(zones, "long", TAIL_HOURS)
+    depth_level, depth_error = _level(zones, "deep", TAIL_FULL_LOAD_HOURS)
     installed = F.col("installed_mw")
-    return (
-        zones.join(tails, "zone", "left")
-        .withColumn("return_years", F.explode(F.lit(list(return_years))))
-        .select(
-            "zone",
-            "return_years",
-            "observed_years",
-            F.coalesce("long.spells", F.lit(0)).alias("long_spells"),
-            F.coalesce("long.worst", F.lit(0)).alias("longest_seen_hours"),
-            hours_level.alias("duration_hours"),
-            hours_error.alias("duration_error_hours"),
-            F.coalesce("deep.spells", F.lit(0)).alias("deep_spells"),
-            (F.coalesce("deep.worst", F.lit(0.0)) * installed).alias("deepest_seen_mwh"),
-            (depth_level * installed).alias("deficit_mwh"),
-            (depth_error * installed).alias("deficit_error_mwh"),
-        )
+    return zones.withColumn("return_years", F.explode(F.lit(list(return_years)))).select(
+        "zone",
+        "return_years",
+        "observed_years",
+        "long_spells",
+        F.col("long_worst").alias("longest_seen_hours"),
+        hours_level.alias("duration_hours"),
+        hours_error.alias("duration_error_hours"),
+        "deep_spells",
+        (F.col("deep_worst") * installed).alias("deepest_seen_mwh"),
+        (depth_level * installed).alias("deficit_mwh"),
+        (depth_error * installed).alias("deficit_error_mwh"),
     )
 
 
-def _tail(size: Column, threshold: float) -> Column:
-    excess = F.when(size > threshold, size - threshold)
-    return F.struct(
-        F.count(excess).alias("spells"), F.avg(excess).alias("scale"), F.max(size).alias("worst")
+def _tails(factors: DataFrame) -> DataFrame:
+    """Per zone, the time observed and the low spells beyond each threshold."""
+    keys = ["zone", "installed_mw"]
+    runs = find_runs(factors, keys, "hour_start", F.col("is_low"), F.col("capacity_factor"))
+    hours = F.when(F.col("state"), F.col("readings")).otherwise(0)
+    depth = F.greatest(LOW_FACTOR - F.col("mean_value"), F.lit(0.0)) * hours
+
+    def tail(name: str, size: Column, threshold: float) -> list[Column]:
+        return [
+            F.count_if(size > threshold).alias(f"{name}_spells"),
+            sum_where(size > threshold, size - threshold).alias(f"{name}_excess"),
+            F.max(size).alias(f"{name}_worst"),
+        ]
+
+    return runs.groupBy(*keys).agg(
+        (F.sum("readings") / HOURS_PER_YEAR).alias("observed_years"),
+        *tail("long", hours, TAIL_HOURS),
+        *tail("deep", depth, TAIL_FULL_LOAD_HOURS),
     )
 
 
-def _level(tail: Column, threshold: float) -> tuple[Column, Column]:
-    """The return level, and its standard error from the uncertainty of both rate and scale."""
-    spells = F.when(tail["spells"] >= MIN_TAIL_SPELLS, tail["spells"])
-    expected = spells / F.col("observed_years") * F.col("return_years")
+def _level(zones: DataFrame, name: str, threshold: float) -> tuple[Column, Column]:
+    """The return level, and its standard error from the uncertainty of both rate and excess."""
+    spells = F.col(f"{name}_spells") + POOLED_SPELLS
+
+    def per_spell(total: str) -> Column:
+        pooled = zones.agg(F.try_divide(F.sum(total), F.sum(f"{name}_spells"))).scalar()
+        return (F.col(total) + POOLED_SPELLS * pooled) / spells
+
+    excess = per_spell(f"{name}_excess")
+    expected = F.col("return_years") / per_spell("observed_years")
     growth = F.when(expected >= 1, F.ln(expected))
-    scale = tail["scale"]
-    return threshold + scale * growth, scale * F.sqrt((1 + growth * growth) / spells)
+    return threshold + excess * growth, excess * F.sqrt((1 + growth * growth) / spells)

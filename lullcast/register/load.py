@@ -77,6 +77,10 @@ class CurrentUnits:
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, F.pmod(F.xxhash64("unit_id"), F.lit(UNIT_BUCKETS)))
 
+    def exists(self) -> bool:
+        """Whether an export has been stored."""
+        return self._table.exists()
+
     def reset(self, records: DataFrame, centroids: DataFrame) -> None:
         """Start again from an export, whose records are older than any update."""
         parsed = parse_export(records).withColumns(

@@ -45,6 +45,11 @@ class Location:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob; quick even among very many."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        return matches[-1].getPath().getName() if matches else None
+
     def size(self) -> int:
         """The file's length in bytes."""
         return self._fs.getFileStatus(self._path).getLen()

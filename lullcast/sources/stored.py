@@ -6,7 +6,6 @@ numbered JSON file, created last, says which folders make up the table. Nothing
 """
 
 import json
-from bisect import bisect_left
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +24,12 @@ class Versions:
 
     def __init__(self, root: Location):
         self.root = root
+        self._log = root / "_versions"
 
     def current(self) -> dict | None:
         """What the newest commit recorded, or None before the first."""
-        count = self._count()
-        return json.loads(self._file(count).read_text()) if count else None
+        newest = self._log.last_name("*.json")
+        return json.loads((self._log / newest).read_text()) if newest else None
 
     def new_folder(self) -> Location:
         """A place to write to, which readers ignore until a commit names it."""
@@ -37,7 +37,9 @@ class Versions:
 
     def commit(self, record: dict) -> None:
         """Make `record` the current one."""
-        self._file(self._count() + 1).create_text(json.dumps(record))
+        newest = self._log.last_name("*.json") or "0.json"
+        number = int(newest.removesuffix(".json")) + 1
+        (self._log / f"{number:012d}.json").create_text(json.dumps(record))
 
     def switch_to(self, folder: Location) -> None:
         """Commit one of the new folders as the whole content."""
@@ -48,17 +50,6 @@ class Versions:
         record = self.current()
         return self.root / record["folder"] if record else None
 
-    def _file(self, number: int) -> Location:
-        return self.root / f"_versions/{number}.json"
-
-    def _count(self) -> int:
-        """Commits are numbered from 1 without gaps, so a few probes count even a stream's many."""
-        beyond = 1
-        while self._file(beyond).exists():
-            beyond *= 2
-        unsure = range(beyond // 2 + 1, beyond)
-        return beyond // 2 + bisect_left(unsure, True, key=lambda n: not self._file(n).exists())
-
 
 class StoredTable:
     """A table that an expression may split into parts, so that a merge rewrites only some.

@@ -1,0 +1,34 @@
+-- uses: zone_links, lull_events
+with hours as (
+    select zone, hour_start, both_mw, both_mw / 10 - mean_wind_mw - mean_solar_mw as shortfall
+    from capacity_factors
+    join zone_capacity using (zone)
+), needs as (
+    select h.*, start_time, end_time
+    from hours as h
+    join lull_events as e on e.zone = h.zone and hour_start >= start_time and hour_start < end_time
+), requests as (
+    select n.zone, n.hour_start, s.zone as supplier, -s.shortfall as spare,
+        least(n.shortfall, 0.05 * n.both_mw, 0.05 * s.both_mw) as mw
+    from needs as n
+    join hours as s on s.hour_start = n.hour_start and s.shortfall < 0
+    join zone_links on zone_a = least(n.zone, s.zone) and zone_b = greatest(n.zone, s.zone)
+), grants as (
+    select zone, hour_start, least(mw, spare) as alone,
+        mw * least(1, spare / sum(mw) over (partition by supplier, hour_start)) as shared
+    from requests
+), covered as (
+    select zone, start_time, end_time, shortfall,
+        least(shortfall, ifnull(sum(shared), 0)) as relief,
+        least(shortfall, ifnull(sum(alone), 0)) as ceiling
+    from needs
+    left join grants using (zone, hour_start)
+    group by zone, start_time, end_time, hour_start, shortfall
+)
+select
+    zone, start_time, end_time,
+    sum(shortfall) as shortfall_mwh, sum(relief) as relief_mwh, sum(ceiling) as ceiling_mwh,
+    shortfall_mwh - relief_mwh as unmet_mwh, relief_mwh / shortfall_mwh as relief_share,
+    count(*) filter (shortfall - relief < 1e-6) as covered_hours
+from covered
+group by zone, start_time, end_time

@@ -5,12 +5,15 @@ from datetime import timedelta
 import pytest
 
 from lullcast.cli import main
+from lullcast.register.load import CurrentUnits
 from lullcast.sources.csv_files import read_grid
+from lullcast.sources.landing import generation_landing
 from lullcast.sources.stored import StoredTable
 from lullcast.sources.tables import Tables
 from lullcast.streaming.models import NationalWeatherJob
+from lullcast.warehouse.store import Warehouse
 from tests.awkward import write_tables
-from tests.samples import at, document, location, unit_xml
+from tests.samples import at, document, landed_generation, location, reading, unit_xml
 from tests.support import assert_rows, data_folder, rows_of
 
 
@@ -61,8 +64,24 @@ def test_checks_signal_failure(spark, tmp_path, run):
         assert run(f"freshness --landing ~/landing --as-of {as_of.isoformat()}") == status
 
 
+def test_merges_can_be_repeated(spark, tmp_path, run):
+    record = unit_xml("EinheitWind", lat="50", lon="8")
+    tables = {
+        "register_records": [(1, 1, "EinheitenWind.xml", record)],
+        "register_updates": [(1, 2, at(0), record)],
+    }
+    write_tables(tmp_path / "tables", tables)
+    generation_landing(spark, str(tmp_path)).append(landed_generation(spark, [reading(0)]))
+    for _ in range(2):
+        assert run("merge-register --tables ~/tables --out ~/units") == 0
+        assert run("merge-generation --landing ~ --warehouse ~") == 0
+    assert_rows(CurrentUnits(spark, f"{tmp_path}/units").read(), "unit_id", [(1,), (2,)])
+    assert_rows(Warehouse(spark, str(tmp_path)).current_generation.read(), "solar_mw", [(5.0,)])
+
+
 def test_refused_write_and_unknown_report_signal_failure(tmp_path, run, capsys):
     write_tables(tmp_path / "tables", {"generation_reports": [("XX", at(0))]})
     assert run("ingest-generation --tables ~/tables --landing ~/landing --window calendar") == 1
+    assert run("load-register --xml-dir ~/tables --postcodes ~/none.csv --out ~/units") == 1
     assert run("report --name unheard_of --tables ~/tables") == 1
     assert "lull_events" in capsys.readouterr().out

@@ -60,17 +60,22 @@ def test_return_levels_recover_a_known_climate(spark):
     for spell in range(spells):
         hours = TAIL_HOURS + round(-mean_excess * math.log((spell + 0.5) / spells))
         series += [LOW] * hours + [NORMAL] * (spacing - hours)
-    levels = return_levels(factors(spark, {"DE": series, "windy": [NORMAL] * 50})).collect()
+    levels = return_levels(factors(spark, {"DE": series, "new": [NORMAL] * 50})).collect()
     assert len(levels) == 4
     for level in levels:
-        if level.zone == "windy":
-            assert (level.long_spells, level.duration_hours, level.deficit_mwh) == (0, None, None)
-            continue
         spells_in_period = level.return_years * HOURS_PER_YEAR / spacing
         true_hours = TAIL_HOURS + mean_excess * math.log(spells_in_period)
         assert level.duration_hours == pytest.approx(true_hours, rel=0.03)
         assert level.deficit_mwh == pytest.approx(5 * true_hours, rel=0.03)
-        assert level.duration_error_hours < 0.1 * true_hours
+        if level.zone == "DE":
+            assert level.duration_error_hours < 0.1 * true_hours
+        else:
+            assert level.long_spells == 0 and level.duration_error_hours > 0.4 * true_hours
+
+
+def test_return_levels_are_null_without_any_long_spell(spark):
+    levels = return_levels(factors(spark, {"DE": [LOW] * TAIL_HOURS + [None, LOW, NORMAL]}))
+    assert_rows(levels, "longest_seen_hours duration_hours", [(TAIL_HOURS, None)] * 2)
 
 
 def regions_by_brute_force(latest):

@@ -1,5 +1,7 @@
 """Every report that SQL can state gives the same rows as its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lullcast.cli import find_reports
@@ -12,17 +14,28 @@ STATED = sorted(REPORTS.keys() & statement_files().keys())
 ALL_PAIRS_OR_ROW_BY_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture(scope="module", params=["awkward", "sf0.001"])
-def tables(request, spark, tmp_path_factory):
-    if request.param == "awkward":
-        return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
-    return data_folder(request.param)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tmp_path_factory):
+    """The selected comparisons, several at a time, since one small query leaves most cores idle."""
+    folders = {
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "sample": data_folder("sf0.001"),
+    }
+
+    def compare(name, tables):
+        result = REPORTS[name](spark, folders[tables])
+        assert_same_rows(result, sql_tables(folders[tables]), statement(name))
+        return result
+
+    selected = [test for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
 @pytest.mark.parametrize("name", STATED)
-def test_report_matches_its_statement(spark, tables, name, capsys):
-    result = REPORTS[name](spark, tables)
-    assert_same_rows(result, sql_tables(tables), statement(name))
-    result.explain()
+def test_report_matches_its_statement(request, comparisons, capsys, name, tables):
+    comparisons[request.node.name].result().explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in ALL_PAIRS_OR_ROW_BY_ROW if operator in plan]

@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 # The time scale, in lead days, on which trust in a forecast fades.
 FADING_DAYS = 5
 RIDGE_PENALTY = 1e-3
+# The fit ends when no coefficient moves by more than this.
 TOLERANCE = 1e-2
 
 _FACTORS = ("capacity_factor", "solar_factor")

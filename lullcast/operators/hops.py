@@ -103,12 +103,15 @@ class _Network:
         cost = np.full((len(snapshots), nodes), unreached, dtype=np.int64)
         rows, sources = self._places(snapshots["sources"])
         cost[rows, sources] = sources
-        while True:
-            nearby = np.minimum.reduceat(cost[:, self._neighbours], self._first_neighbour, axis=1)
-            if not (nearby + nodes < cost).any():
-                break
-            cost = np.minimum(cost, nearby + nodes)
         rows, seekers = self._places(snapshots["seekers"])
+        # A snapshot is finished once all its seekers are reached or the search stops spreading.
+        unfinished = np.arange(len(snapshots))
+        while len(unfinished):
+            known = cost[unfinished]
+            nearby = np.minimum.reduceat(known[:, self._neighbours], self._first_neighbour, axis=1)
+            cost[unfinished] = np.minimum(known, nearby + nodes)
+            spreading = unfinished[(nearby + nodes < known).any(axis=1)]
+            unfinished = np.intersect1d(spreading, rows[cost[rows, seekers] == unreached])
         hops, source = np.divmod(cost[rows, seekers], nodes)
         found = {
             "snapshot": snapshots["snapshot"].to_numpy()[rows],

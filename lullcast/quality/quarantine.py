@@ -33,7 +33,10 @@ class SplitWeather:
 
 
 def split_weather(weather: DataFrame, bidding_zones: DataFrame, path: str) -> SplitWeather:
-    """Replace the clean table and the quarantine under `path`, in one pass and one commit."""
+    """Replace the clean table and the quarantine under `path`, both in one commit.
+
+    They are the parts "clean" and "quarantine" of a stored table, each in a folder of its own.
+    """
     output = F.when(F.col("verdict") == "clean", "clean").otherwise("quarantine")
     outputs = StoredTable(weather.sparkSession, path, output, rebalance=False)
     outputs.replace(with_verdicts(weather, bidding_zones))

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Time series grow about tenfold when read; allow for that before Spark decides to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Unlike the INT96 default this has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets Spark delete checkpoints that are no longer in use, which a long-running stream needs.

@@ -72,6 +72,16 @@ def test_split_files_give_every_record_once(spark, tmp_path, encoding):
         assert read_records(spark, str(tmp_path)).select("record_id").distinct().count() == 27
 
 
+def test_scan_agrees_with_sparks_xml_source(spark, tmp_path):
+    odd = ["<!-- a note -->", unit_xml("EinheitWind"), unit_xml(plz="a &amp; <![CDATA[<b>]]>")]
+    records = [*(unit_xml(plz=code) for code in (" 01 ", "", None, "Köln")), *odd]
+    file = tmp_path / SOLAR_FILE
+    file.write_text(f"<All>{''.join(records)}</All>", encoding="utf-8")
+    reader = spark.read.options(rowTag="EinheitSolar", ignoreSurroundingSpaces=False)
+    expected = rows_of(reader.schema("Postleitzahl string").format("xml").load(str(file)))
+    assert_rows(scan_export(spark, str(tmp_path)), "plz_text", expected)
+
+
 def test_cut_off_file_is_refused_and_an_empty_one_is_not(spark, tmp_path):
     (tmp_path / WIND_FILE).write_text("<?xml version='1.0'?><All />")
     assert scan_export(spark, str(tmp_path)).isEmpty()

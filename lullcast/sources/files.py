@@ -1,11 +1,15 @@
 """Folder bookkeeping on whatever file system Spark itself reads from. No rows pass through here."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# A move mostly waits for the file system, above all on an object store.
+_PARALLEL_MOVES = 8
+
 
 @dataclass(frozen=True)
 class Location:
@@ -87,13 +91,16 @@ class Location:
 
     def merge_into(self, target: "Location") -> None:
         """Move this folder's files to the same places under `target`. Safe to repeat."""
-        present = set(target.names())
-        for name in self.names():
-            child = self / name
-            if name not in present:
-                child.move_to(target / name)
-            elif self._fs.getFileStatus(child._path).isDirectory():
-                child.merge_into(target / name)
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(lambda name: (self / name)._merge_as(target / name), self.names()))
+
+    def _merge_as(self, target: "Location") -> None:
+        try:
+            self.move_to(target)
+        except FileExistsError:
+            if self._fs.getFileStatus(self._path).isDirectory():
+                for name in self.names():
+                    (self / name)._merge_as(target / name)
 
 
 class StagingFolder:

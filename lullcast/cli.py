@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 from functools import partial
 from importlib import import_module
@@ -41,6 +41,7 @@ from lullcast.warehouse.staging import stage_generation, stage_weather
 from lullcast.warehouse.store import Warehouse
 
 Report = Callable[[SparkSession, str], DataFrame]
+Zones = Collection[str] | None
 # A command returns False to signal failure.
 Command = Callable[..., bool | None]
 
@@ -82,7 +83,14 @@ _OPTIONS = {
 }
 
 
-def _ingest_forecasts(spark, landing, tables=None, documents=None, grids=None, zones=None):
+def _ingest_forecasts(
+    spark: SparkSession,
+    landing: str,
+    tables: str | None = None,
+    documents: str | None = None,
+    grids: str | None = None,
+    zones: Zones = None,
+) -> bool:
     """Land the forecast pulls that are not landed yet."""
     if not (tables or (documents and grids)):
         raise SystemExit("give --tables, or both --documents and --grids")
@@ -92,14 +100,20 @@ def _ingest_forecasts(spark, landing, tables=None, documents=None, grids=None, z
     return not ingest_forecasts(payloads, grid, landing, zones).refused
 
 
-def _ingest_generation(spark, tables, landing, zones=None, window=DayWindow.ELAPSED):
+def _ingest_generation(
+    spark: SparkSession,
+    tables: str,
+    landing: str,
+    zones: Zones = None,
+    window: DayWindow = DayWindow.ELAPSED,
+) -> bool:
     """Land the generation pulls that are not landed yet."""
     pulled = Tables(spark, tables)
     reports, configured = pulled.generation_reports, pulled.bidding_zones
     return not ingest_generation(reports, configured, landing, zones, window).refused
 
 
-def _load_register(spark, xml_dir, postcodes, out):
+def _load_register(spark: SparkSession, xml_dir: str, postcodes: str, out: str) -> bool:
     """Replace the unit table with the operating wind and solar units of an XML export."""
     records = read_records(spark, xml_dir)
     if records.isEmpty():
@@ -110,7 +124,7 @@ def _load_register(spark, xml_dir, postcodes, out):
     return True
 
 
-def _merge_register(spark, tables, out):
+def _merge_register(spark: SparkSession, tables: str, out: str) -> None:
     """Merge register updates into a table of current units, which starts from the export."""
     given, units = Tables(spark, tables), CurrentUnits(spark, out)
     centroids = postcode_centroids(given.postcode_centroids)
@@ -119,22 +133,29 @@ def _merge_register(spark, tables, out):
     units.merge(given.register_updates, centroids)
 
 
-def _build_grid(spark, units, out):
+def _build_grid(spark: SparkSession, units: str, out: str) -> None:
     """Replace the capacity grid CSV with one summed from the unit table."""
     _show(build_grid(StoredTable(spark, f"{units}/units").read(), out).orderBy("cell_no"))
 
 
-def _load_grids(spark, grids, out):
+def _load_grids(spark: SparkSession, grids: str, out: str) -> None:
     """Replace the stored grid table with the zones' CSV files."""
     load_grids(spark, grids, out)
 
 
-def _build(spark, landing, warehouse):
+def _build(spark: SparkSession, landing: str, warehouse: str) -> None:
     """Rebuild the warehouse from the landing folders."""
     build_warehouse(spark, landing, warehouse)
 
 
-def _refresh(spark, landing, warehouse, first_day=None, last_day=None, zones=None):
+def _refresh(
+    spark: SparkSession,
+    landing: str,
+    warehouse: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    zones: Zones = None,
+) -> None:
     """Update the warehouse with the new pulls of some pull days."""
     chosen = Selection(zones, first_day, last_day)
     weather = stage_weather(weather_landing(spark, landing).read(chosen))
@@ -142,20 +163,32 @@ def _refresh(spark, landing, warehouse, first_day=None, last_day=None, zones=Non
     refresh_warehouse(weather, generation, warehouse)
 
 
-def _merge_generation(spark, landing, warehouse, first_day=None, last_day=None, zones=None):
+def _merge_generation(
+    spark: SparkSession,
+    landing: str,
+    warehouse: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    zones: Zones = None,
+) -> None:
     """Merge the generation of some pull days into the table of all 17 current series."""
     landed = generation_landing(spark, landing).read(Selection(zones, first_day, last_day))
     Warehouse(spark, warehouse).merge_generation(stage_generation(landed))
 
 
-def _test(spark, landing, warehouse, accepted_zones=ACCEPTED_ZONES):
+def _test(
+    spark: SparkSession,
+    landing: str,
+    warehouse: str,
+    accepted_zones: Collection[str] = ACCEPTED_ZONES,
+) -> bool:
     """Run the data tests on the built warehouse."""
     results = run_data_tests(open_warehouse(spark, landing, warehouse), accepted_zones).collect()
     _show(spark.createDataFrame(results))
     return all(result.passed for result in results)
 
 
-def _freshness(spark, landing, as_of=None):
+def _freshness(spark: SparkSession, landing: str, as_of: datetime | None = None) -> bool:
     """Check that both sources were loaded recently; fails if a whole source is in error."""
     sources = (dataset(spark, landing).read() for dataset in _LANDINGS.values())
     report = check_sources(partial(freshness, as_of=as_of), *sources).persist()
@@ -164,25 +197,33 @@ def _freshness(spark, landing, as_of=None):
 
 
 def _daily(
-    spark,
-    tables,
-    landing,
-    warehouse,
-    zones=None,
-    accepted_zones=ACCEPTED_ZONES,
-    retry_delay=RETRY_DELAY_SECONDS,
-):
+    spark: SparkSession,
+    tables: str,
+    landing: str,
+    warehouse: str,
+    zones: Zones = None,
+    accepted_zones: Collection[str] = ACCEPTED_ZONES,
+    retry_delay: float = RETRY_DELAY_SECONDS,
+) -> bool:
     """Land both sources, rebuild the warehouse and test it."""
     pulled = Tables(spark, tables)
     return run_daily(pulled, landing, warehouse, zones, accepted_zones, retry_delay).succeeded
 
 
-def _compact(spark, landing, dataset, first_day=None, last_day=None):
+def _compact(
+    spark: SparkSession,
+    landing: str,
+    dataset: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> None:
     """Rewrite the pull days of a landed dataset that have too many small files."""
     print(compact(_LANDINGS[dataset](spark, landing), first_day, last_day))
 
 
-def _stream(spark, job, landing, out, every=None):
+def _stream(
+    spark: SparkSession, job: str, landing: str, out: str, every: str | None = None
+) -> None:
     """Keep a table current from the files that are landed."""
     job_class, sources = _STREAM_JOBS[job]
     streams = (
@@ -192,13 +233,15 @@ def _stream(spark, job, landing, out, every=None):
     job_class(spark, out).start(*streams, every=every).awaitTermination()
 
 
-def _stream_forecasts(spark, inbox, tables, landing, out, every=None):
+def _stream_forecasts(
+    spark: SparkSession, inbox: str, tables: str, landing: str, out: str, every: str | None = None
+) -> None:
     """Land forecast payloads as their files arrive."""
     job = ForecastIngestJob(spark, out, Tables(spark, tables).grid_cells, landing)
     job.start(payload_stream(spark, inbox), every=every).awaitTermination()
 
 
-def _report(spark, name, tables, out=None):
+def _report(spark: SparkSession, name: str, tables: str, out: str | None = None) -> bool:
     """Run a report on the input tables, and show it or write it to a new Parquet folder."""
     reports = find_reports()
     if name not in reports:

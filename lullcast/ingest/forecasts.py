@@ -30,14 +30,13 @@ _STRICT_JSON = {
 def validate_payloads(payloads: DataFrame, grid: DataFrame) -> DataFrame:
     """One verdict per pull, with the size of each document that can be landed."""
     accepted = F.col("verdict").isin(*ACCEPTED)
-    entries = F.size(F.flatten("locations.hourly.time")).cast("bigint")
     return check_documents(payloads, grid).select(
         "pull_id",
         "zone",
         "cells",
         "verdict",
         F.when(accepted, F.size("locations")).alias("locations"),
-        F.when(accepted, entries).alias("time_entries"),
+        F.when(accepted, _time_entries()).alias("time_entries"),
     )
 
 
@@ -76,14 +75,15 @@ def ingest_forecasts(
     The landing's book of `pulls` tells which had more or fewer `locations` than `cells`.
     """
     landing = weather_landing(payloads.sparkSession, landing_root)
-    fresh = landing.not_landed(in_zones(payloads, zones), PAYLOAD_KEY)
+    offered = in_zones(payloads, zones)
+    fresh = landing.not_landed(offered, PAYLOAD_KEY)
     accepted = F.col("verdict").isin(*ACCEPTED)
     body_if_rejected = F.when(~accepted, F.col("body"))
     documents = materialize(check_documents(fresh, grid).withColumn("body", body_if_rejected))
     written = landing.append_once(
         hourly_rows(documents, grid),
         PAYLOAD_KEY,
-        pulls=documents.where(accepted).select(
+        pulls=documents.where(accepted & (_time_entries() > 0)).select(
             *PAYLOAD_KEY, "zone", "pulled_at", "cells", F.size("locations").alias("locations")
         ),
         rejected=documents.where(~accepted).selectExpr(*payloads.columns, "verdict as reason"),
@@ -96,9 +96,14 @@ def ingest_forecasts(
         pulls_accepted=pulls_accepted,
         pulls_rejected=verdicts.total() - pulls_accepted,
         pulls_mismatched=sum(verdicts[verdict] for verdict in MISMATCHED),
+        refused=not written and not landing.pulls.has_any(offered, PAYLOAD_KEY),
     ).logged()
 
 
+def _time_entries() -> Column:
+    return F.size(F.flatten("locations.hourly.time")).cast("bigint")
+
+
 def _locations(hourly_fields: str) -> Column:
     """The body's locations, or null unless the body is exactly one array of the declared shape.
 

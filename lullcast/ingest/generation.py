@@ -93,9 +93,9 @@ def ingest_generation(
 
     Readings whose header gets no column are kept aside too, as "no_column".
     """
-    spark = reports.sparkSession
-    landing = generation_landing(spark, landing_root)
-    fresh = landing.not_landed(in_zones(reports, zones), REPORT_PULL_KEY)
+    landing = generation_landing(reports.sparkSession, landing_root)
+    offered = in_zones(reports, zones)
+    fresh = landing.not_landed(offered, REPORT_PULL_KEY)
     checked = check_reports(fresh, bidding_zones, window).persist()
     try:
         is_usable = F.col("reason").isNull()
@@ -118,6 +118,7 @@ def ingest_generation(
         rows_written=written,
         pulls_accepted=outcomes.get(True, 0),
         pulls_rejected=outcomes.get(False, 0),
+        refused=not written and not landing.pulls.has_any(offered, REPORT_PULL_KEY),
     ).logged()
 
 

@@ -20,11 +20,8 @@ class IngestReport:
     pulls_rejected: int
     # Forecast pulls with more or fewer locations than their grid; the paired ones are landed.
     pulls_mismatched: int = 0
-
-    @property
-    def refused(self) -> bool:
-        """Whether new pulls were offered, but none gave a row, so that nothing was written."""
-        return not self.rows_written and self.pulls_accepted + self.pulls_rejected > 0
+    # Nothing was written, and not because an earlier run had already landed this input.
+    refused: bool = False
 
     def logged(self) -> "IngestReport":
         """Write the report to the log, as a warning if the write was refused, and return it."""

@@ -3,76 +3,107 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lullcast.functions.clock import HOUR, hour_start, period
 from lullcast.functions.stats import mean_square
+from lullcast.generation.factors import installed_capacity
+from lullcast.generation.faults import flatlines
 from lullcast.operators.reuse import materialize
 from lullcast.operators.versions import greatest_per_key
 from lullcast.schemas import INSTANT_KEY
 
-LAST_LEAD_DAY = 0
 MIN_FIT_HOURS = 24
 TRIM_SCORE = 3.0
 FLAG_SCORE = 4.0
 # Departures below this share of capacity are not worth a look, however unusual they are.
 MIN_DEPARTURE = 0.03
-# Reports this far outside 0..1 of capacity cannot be true.
-IMPOSSIBLE_MARGIN = 0.05
+# The grid lags behind new plants, so output a little above its capacity can still be true.
+MAX_POSSIBLE_FACTOR = 1.05
 OUTAGE_SHARE = 0.1
 
+_TECHNOLOGIES = ("wind", "solar")
 _SERIES = ["zone", "technology"]
-_FACTORS = ("wind_factor", "solar_factor")
+_HOUR = ["zone", "hour_start"]
 
 
-def find_anomalies(power: DataFrame, factors: DataFrame) -> DataFrame:
+def find_anomalies(power: DataFrame, actuals: DataFrame, grid: DataFrame) -> DataFrame:
     """The flagged hours of each zone and technology, with what was expected and how far off it is.
 
     The weather of an hour is its newest forecast of at most a day's lead. Each series gets its own
     yield (real over forecast output) and noise, fitted once and then again without the outliers,
     so that faults do not hide behind the noise they add. `score` is the departure in standard
-    deviations of that noise, null for a series too short to fit.
+    deviations of that noise, null without weather or for a series too short to fit.
 
-    `kind` is "impossible" (negative or above capacity), "outage" (next to nothing), "shortfall"
-    (as in curtailment) or "excess".
+    Two kinds are faults whatever the weather: "impossible" (a reading below 0 or above capacity)
+    and "stuck" (part of a flatline). The others are "outage" (next to nothing), "shortfall" (as in
+    curtailment) and "excess"; a badly wrong forecast can cause these too.
     """
-    weather = greatest_per_key(
-        power.where(F.col("lead_day") <= LAST_LEAD_DAY), INSTANT_KEY, ["ingest_ts", *_FACTORS]
-    ).select("zone", F.col("valid_time").alias("hour_start"), F.struct(*_FACTORS).alias("weather"))
-    series = (
-        F.struct(
-            F.lit(factor.removesuffix("_factor")).alias("technology"),
-            F.col("weather")[factor].alias("forecast"),
-            F.col(factor).alias("actual_factor"),
-        )
-        for factor in _FACTORS
-    )
-    actual = F.col("actual_factor")
-    hours = materialize(
-        factors.join(weather, ["zone", "hour_start"], "left")
-        .select("zone", "hour_start", F.inline(F.array(*series)))
-        .where(actual.isNotNull())
-    )
-    is_possible = actual.between(-IMPOSSIBLE_MARGIN, 1 + IMPOSSIBLE_MARGIN)
-    usable = hours.where(is_possible & (F.col("forecast") > 0))
+    hours = materialize(_series_hours(power, actuals, grid))
+    usable = hours.where(F.col("fault").isNull() & (F.col("forecast") > 0))
     typical = usable.join(_fit(usable), _SERIES).where(F.abs(_score()) <= TRIM_SCORE)
 
+    actual = F.col("actual_factor")
     is_unusual = (F.abs(_score()) > FLAG_SCORE) & (F.abs(actual - _expected()) > MIN_DEPARTURE)
-    kind = (
-        F.when(~is_possible, "impossible")
-        .when(actual < _expected() * OUTAGE_SHARE, "outage")
+    departure = (
+        F.when(actual < _expected() * OUTAGE_SHARE, "outage")
         .when(actual < _expected(), "shortfall")
         .otherwise("excess")
     )
     return (
         hours.join(_fit(typical), _SERIES, "left")
-        .where(~is_possible | is_unusual)
         .select(
             *_SERIES,
             "hour_start",
             actual,
             _expected().alias("expected_factor"),
             _score().alias("score"),
-            kind.alias("kind"),
+            F.coalesce("fault", F.when(is_unusual, departure)).alias("kind"),
+        )
+        .dropna(subset="kind")
+    )
+
+
+def _series_hours(power: DataFrame, actuals: DataFrame, grid: DataFrame) -> DataFrame:
+    """Each series' reported hours with their `forecast` and any `fault` that needs no weather."""
+    readings = materialize(actuals)
+    reported = readings.groupBy("zone", hour_start("valid_time").alias("hour_start")).agg(
+        *(
+            aggregate(f"actual_{technology}_mw").alias(f"{name}_{technology}")
+            for technology in _TECHNOLOGIES
+            for name, aggregate in (("mean", F.avg), ("least", F.min), ("most", F.max))
         )
     )
+    recent = power.where(F.col("lead_day") <= 0)
+    weather = greatest_per_key(recent, INSTANT_KEY, ["ingest_ts", "wind_factor", "solar_factor"])
+
+    def series(technology: str) -> Column:
+        installed = F.col(f"installed_{technology}_mw")
+        too_high = F.col(f"most_{technology}") > installed * MAX_POSSIBLE_FACTOR
+        fault = F.when((F.col(f"least_{technology}") < 0) | too_high, "impossible")
+        return F.struct(
+            F.lit(technology).alias("technology"),
+            F.col(f"{technology}_factor").alias("forecast"),
+            F.try_divide(f"mean_{technology}", installed).alias("actual_factor"),
+            fault.when(F.col("stuck") == technology, "stuck").alias("fault"),
+        )
+
+    return (
+        reported.join(installed_capacity(grid), "zone")
+        .join(weather.withColumnRenamed("valid_time", "hour_start"), _HOUR, "left")
+        .join(_stuck_hours(readings), _HOUR, "left")
+        .select(*_HOUR, F.inline(F.array(*map(series, _TECHNOLOGIES))))
+        .dropna(subset="actual_factor")
+    )
+
+
+def _stuck_hours(actuals: DataFrame) -> DataFrame:
+    hours = F.sequence(period("first_time", HOUR), period("last_time", HOUR))
+    return (
+        flatlines(actuals)
+        .withColumn("hour", F.explode(hours))
+        .select("zone", F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"))
+        .distinct()
+        .withColumn("stuck", F.lit("wind"))
+    )
 
 
 def _noise_shape() -> Column:

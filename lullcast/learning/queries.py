@@ -40,7 +40,7 @@ def analog_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def generation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which reported wind or solar output departs from the weather."""
     data = Derived(spark, data_dir)
-    return anomalies.find_anomalies(data.power, data.factors)
+    return anomalies.find_anomalies(data.power, data.actuals, data.grid_cells)
 
 
 def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

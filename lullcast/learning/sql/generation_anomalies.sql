@@ -1,22 +1,39 @@
--- uses: power_forecast, capacity_factors
+-- uses: power_forecast, zone_capacity, generation_flatlines
 with weather as (
     select distinct on (zone, valid_time) zone, valid_time as hour_start, wind_factor, solar_factor
     from power_forecast
     where lead_day <= 0
     order by ingest_ts desc
-), hours as (
-    select zone, technology, hour_start,
-        if(technology = 'wind', a.wind_factor, a.solar_factor) as y,
-        if(technology = 'wind', w.wind_factor, w.solar_factor) as x,
-        abs(x) + 0.02 as variance, y between -0.05 and 1.05 as is_possible
-    from capacity_factors as a
-    left join weather as w using (zone, hour_start)
+), readings as (
+    select zone, technology, date_trunc('hour', valid_time) as hour_start,
+        if(technology = 'wind', actual_wind_mw, actual_solar_mw)
+            / nullif(if(technology = 'wind', wind_mw, solar_mw), 0) as factor
+    from latest_actuals
+    join zone_capacity using (zone)
     cross join (values ('wind'), ('solar')) as technologies (technology)
-    where y is not null
+    where factor is not null
+), reported as (
+    select zone, technology, hour_start, avg(factor) as y,
+        bool_and(factor between 0 and 1.05) as is_possible
+    from readings
+    group by all
+), hours as (
+    select zone, technology, hour_start, y,
+        if(technology = 'wind', wind_factor, solar_factor) as x, abs(x) + 0.02 as variance,
+        case
+            when not is_possible then 'impossible'
+            when technology = 'wind' and exists (
+                from generation_flatlines as f
+                where f.zone = r.zone
+                    and r.hour_start between date_trunc('hour', first_time) and last_time
+            ) then 'stuck'
+        end as fault
+    from reported as r
+    left join weather using (zone, hour_start)
 ), first_fit as (
     select *, sum(x * y / variance) over series / sum(x * x / variance) over series as slope
     from hours
-    where is_possible and x > 0
+    where fault is null and x > 0
     window series as (partition by zone, technology)
     qualify count(*) over series >= 24
 ), typical as (
@@ -36,11 +53,11 @@ select
     zone, technology, hour_start, y as actual_factor, slope * x as expected_factor,
     (y - expected_factor) / (noise * sqrt(variance)) as score,
     case
-        when not is_possible then 'impossible'
+        when fault is not null then fault
         when y < 0.1 * expected_factor then 'outage'
         when y < expected_factor then 'shortfall'
         else 'excess'
     end as kind
 from hours
 left join second_fit using (zone, technology)
-where not is_possible or (abs(score) > 4 and abs(y - expected_factor) > 0.03)
+where fault is not null or (abs(score) > 4 and abs(y - expected_factor) > 0.03)

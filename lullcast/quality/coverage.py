@@ -1,10 +1,10 @@
-"""How much of the map and the calendar the landed forecasts cover."""
+"""What the landing folders hold: their pulls, and how much of map and calendar these cover."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullcast.operators.subtotals import subtotals
-from lullcast.schemas import FOLDER_KEY
+from lullcast.schemas import FOLDER_KEY, PULL_KEY, WEATHER_COLUMNS
 
 # 2**14 registers: at most 16 KB per sketch, and a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -40,3 +40,36 @@ def pull_spans(landed: DataFrame) -> DataFrame:
         F.min("valid_time").alias("first_valid_time"),
         F.max("valid_time").alias("last_valid_time"),
     )
+
+
+def pull_totals(weather: DataFrame) -> DataFrame:
+    """Each landed forecast pull's size, span and control sums, to reconcile it with its source."""
+    return weather.groupBy(*PULL_KEY).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("lat", "lon").alias("cells"),
+        F.min("valid_time").alias("first_valid_time"),
+        F.max("valid_time").alias("last_valid_time"),
+        F.sum("wind_speed_120m").alias("wind_speed_120m_sum"),
+        F.sum("shortwave_radiation").alias("shortwave_radiation_sum"),
+    )
+
+
+def folder_totals(weather: DataFrame) -> DataFrame:
+    """Per folder of weather read from its landing: the files, and what no rewrite may change."""
+    files = (
+        weather.select(*FOLDER_KEY, F.input_file_name().alias("file"))
+        .groupBy(*FOLDER_KEY)
+        .agg(F.count_distinct("file").alias("file_count"))
+    )
+    return (
+        weather.groupBy(*WEATHER_COLUMNS)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*FOLDER_KEY)
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            F.count_distinct("ingest_ts").alias("pulls"),
+            F.sum(F.col("wind_speed_120m") * F.col("copies")).alias("wind_speed_120m_sum"),
+        )
+        .join(files, list(FOLDER_KEY))
+    )

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from lullcast.functions.clock import WEEK, period
 from lullcast.sources.files import Location
 from lullcast.sources.folders import EVERYTHING, Selection, folder_value, scan_folders
-from lullcast.sources.stored import Versions
+from lullcast.sources.stored import Versions, no_rows
 
 
 class PullBook:
@@ -29,11 +29,11 @@ class PullBook:
 
     def unrecorded(self, rows: DataFrame, pull_key: list[str]) -> DataFrame:
         """The rows of those pulls that have no entry."""
-        folders = self._folders_for(rows)
-        if not folders:
-            return rows
-        recorded = rows.sparkSession.read.schema(rows.select(*pull_key).schema).parquet(*folders)
-        return rows.join(recorded, pull_key, "left_anti")
+        return rows.join(self._keys_near(rows, pull_key), pull_key, "left_anti")
+
+    def has_any(self, rows: DataFrame, pull_key: list[str]) -> bool:
+        """Whether any pull of these rows has an entry."""
+        return not rows.join(self._keys_near(rows, pull_key), pull_key, "left_semi").isEmpty()
 
     def stage(self, entries: DataFrame, batch: Location) -> None:
         """Write new entries into a batch's staging folder."""
@@ -44,11 +44,14 @@ class PullBook:
         """Move a batch's staged entries into the book."""
         (batch / self._location.name).merge_into(self._location)
 
-    def _folders_for(self, rows: DataFrame) -> list[str]:
+    def _keys_near(self, rows: DataFrame, pull_key: list[str]) -> DataFrame:
+        """The keys that are recorded for the weeks in which these rows were pulled."""
+        spark, schema = rows.sparkSession, rows.select(*pull_key).schema
         filed = set(self._location.names())
         if filed:
             filed &= {f"week={week}" for (week,) in rows.select(_pull_week()).distinct().collect()}
-        return [(self._location / name).uri for name in filed]
+        folders = [(self._location / name).uri for name in filed]
+        return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
 
 class CompactedDays:

@@ -46,6 +46,7 @@ class Landing:
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The landed rows under the declared schema: absent columns are null, others ignored."""
         scans = self.scans(self.schema, selection) or [no_rows(self.spark, self.schema)]
+        # Spark reads the folder of a zone with an empty name back as null.
         return reduce(DataFrame.unionByName, scans).fillna("", ["zone"])
 
     def scans(self, schema: StructType | str, selection: Selection) -> list[DataFrame]:
@@ -55,7 +56,8 @@ class Landing:
         if folders := self.compacted.folders(compacted_days, selection):
             scans.append(self.compacted.scan(compacted_days, folders, schema))
         if folders := selection.folders(self.location):
-            is_replaced = F.col("ingest_date").cast("string").isin(list(compacted_days))
+            day = F.col("ingest_date").cast("string")
+            is_replaced = day.isNotNull() & day.isin(list(compacted_days))
             scans.append(scan_folders(self.location, folders, schema).where(~is_replaced))
         return scans
 

@@ -9,6 +9,7 @@ from lullcast.ingest.forecasts import ingest_forecasts, validate_payloads
 from lullcast.ingest.generation import column_headers, ingest_generation
 from lullcast.ingest.report import IngestReport
 from lullcast.ingest.requests import DayWindow, backfill_plan, forecast_requests, generation_windows
+from lullcast.quality.coverage import pull_totals
 from lullcast.sources.files import Location
 from lullcast.sources.json_files import read_forecast_documents
 from lullcast.sources.landing import generation_landing, weather_landing
@@ -88,6 +89,8 @@ def test_locations_pair_with_cells_by_position(spark, grid, tmp_path):
             (at(6), at(0), 50.5, 2.0, None, None),
         ],
     )
+    totals = pull_totals(landing.read())
+    assert_rows(totals, "row_count cells last_valid_time", [(3, 2, at(1)), (1, 1, at(0))])
     assert_rows(landing.pulls.read(), "pull_id cells locations", [(1, 2, 3), (2, 2, 1)])
     assert_rows(landing.rejected.read(), "pull_id body reason", [(3, "[]", "empty")])
 
@@ -99,6 +102,8 @@ def test_rejected_pull_lands_once_its_zone_has_a_grid(spark, grid, tmp_path):
     assert ingest_forecasts(pulled, grid, root).rows_written == 2
     again = ingest_forecasts(pulled, grid, root)
     assert (again.rows_written, again.refused) == (0, False)
+    hourless = payloads(spark, (2, "FR", at(1), document(location())))
+    assert ingest_forecasts(hourless, grid, root).refused
 
 
 @pytest.mark.parametrize("moves_done", [0, 2, 4])
@@ -107,7 +112,7 @@ def test_retry_after_a_stop_lands_every_pull_once(spark, grid, tmp_path, moves_d
     pulled = payloads(spark, (1, "DE", at(0), body), (2, "FR", at(0), body), (3, "DE", at(1), None))
     with stop_at(Location, "move_to", after=moves_done):
         ingest_forecasts(pulled, grid, str(tmp_path))
-    ingest_forecasts(pulled, grid, str(tmp_path))
+    assert not ingest_forecasts(pulled, grid, str(tmp_path)).refused
     landing = weather_landing(spark, str(tmp_path))
     expected = [(zone, at(hour)) for zone in ("DE", "FR") for hour in (0, 1)]
     assert_rows(landing.read(), "zone valid_time", expected)
@@ -150,7 +155,7 @@ def test_reports_land_wide_and_dropped_rows_are_kept_aside(spark, zones, tmp_pat
     ]
     reports, root = frame(spark, schemas.GENERATION_REPORTS, rows), str(tmp_path)
     assert ingest_generation(reports, zones, root) == IngestReport("generation", 2, 1, 1)
-    assert ingest_generation(reports, zones, root).rows_written == 0
+    assert ingest_generation(reports, zones, root) == IngestReport("generation", 0, 0, 1)
 
     landing = generation_landing(spark, root)
     files = spark.read.parquet(landing.location.uri)

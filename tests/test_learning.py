@@ -12,8 +12,9 @@ from lullcast.learning.anomalies import find_anomalies
 from lullcast.learning.holdout import hold_out_last_quarter
 from lullcast.learning.lull_probability import backtest_lull_model, lull_examples
 from lullcast.learning.wind_power import backtest_wind_model, wind_examples
+from lullcast.warehouse.actuals import latest_actuals
 from lullcast.warehouse.weather import national_weather
-from tests.samples import MICROSECOND, at, cell_hour, factors, frame, weather
+from tests.samples import MICROSECOND, at, cell_hour, factors, frame, generation, reading, weather
 from tests.support import assert_rows, data_folder, rows_of
 
 KEY = "zone valid_time ingest_ts"
@@ -86,17 +87,20 @@ def test_planted_faults_are_the_only_anomalies(spark):
     rng = random.Random(4)
     forecast = [0.5] * 4 + [rng.uniform(0, 0.9) for _ in range(500)]
     reported = [0.8 * factor * rng.uniform(0.95, 1.05) for factor in forecast]
-    reported[:4] = [0.0, 0.25, 0.6, 7.0]
+    reported[:9] = [0.0, 0.25, 0.6, 7.0, *[0.3] * 5]
     power = frame(
         spark,
         "zone string, valid_time timestamp, ingest_ts timestamp, lead_day int, "
         "wind_factor double, solar_factor double",
         [("DE", at(hour), at(hour), 0, factor) for hour, factor in enumerate(forecast)],
     )
-    found = find_anomalies(power, factors(spark, {"DE": reported, "no weather": [0.4, -0.3]}))
-    kinds = ["outage", "shortfall", "excess", "impossible"]
+    rows = [reading(hour, onshore=factor * 100) for hour, factor in enumerate(reported)]
+    rows += [reading(0, zone="no weather"), reading(0.25, zone="no weather", onshore=-0.1)]
+    grid = frame(spark, schemas.GRID_CELLS, [(z, 0, 50, 8, 100, 0) for z in ("DE", "no weather")])
+    found = find_anomalies(power, latest_actuals(generation(spark, rows)), grid)
+    kinds = ["outage", "shortfall", "excess", "impossible", *["stuck"] * 5]
     expected = [("DE", at(hour), kind) for hour, kind in enumerate(kinds)]
-    assert_rows(found, "zone hour_start kind", [*expected, ("no weather", at(1), "impossible")])
+    assert_rows(found, "zone hour_start kind", [*expected, ("no weather", at(0), "impossible")])
 
 
 def test_regimes_separate_planted_patterns(spark):

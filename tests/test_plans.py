@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lullcast.plans import compaction, daily
 from lullcast.plans.build import build_warehouse, summarize_models
 from lullcast.plans.refresh import refresh_warehouse
+from lullcast.quality.coverage import folder_totals
 from lullcast.sources.folders import Selection
 from lullcast.sources.landing import generation_landing, weather_landing
 from lullcast.sources.stored import Versions
@@ -131,6 +132,11 @@ def test_compaction_keeps_every_row_and_column(spark, fragmented, tmp_path):
     done = compaction.compact(fragmented)
     assert (done.rows, done.files_before, done.files_after) == (204, 8, 2)
     assert rows_of(fragmented.read()) == rows
+    assert_rows(
+        folder_totals(fragmented.read()),
+        "zone row_count distinct_rows wind_speed_120m_sum file_count",
+        [("01", 4, 1, 80.0, 1), ("DE", 200, 1, 4000.0, 1)],
+    )
     assert spark.read.parquet(*files_read(fragmented)).where("rain > 0").count() == 51
     assert old_files.items() < data_files(tmp_path).items()
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lullcast.quality.coverage import pull_spans
 from lullcast.sources.files import Location
 from lullcast.sources.folders import Selection
 from lullcast.sources.landing import EmptyWriteError, generation_landing, weather_landing
@@ -85,7 +86,8 @@ def test_selection_opens_no_other_folder(spark, landing, tmp_path):
     landing.append(weather(spark, rows))
     chosen = landing.read(Selection(["DE", "NL"], date(2026, 10, 2), date(2026, 10, 3)))
     assert len(chosen.inputFiles()) == 2
-    assert_rows(chosen, "zone ingest_ts", [("DE", at(24)), ("DE", at(48))])
+    spans = pull_spans(chosen)
+    assert_rows(spans, "zone ingest_ts row_count", [("DE", at(24), 1), ("DE", at(48), 1)])
     assert Tables(spark, str(tmp_path)).raw_weather.count() == len(rows)
 
 

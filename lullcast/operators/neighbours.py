@@ -31,6 +31,11 @@ class Pyramid:
         position = F.col(coordinate) if isinstance(coordinate, str) else coordinate
         return F.floor(clamp((position - self.origin) / self.side * squares, 0.0, squares - 1))
 
+    def level_for(self, reach: Column) -> Column:
+        """The finest level at which a search this far covers only a few squares per side."""
+        fitting = (F.when(reach <= 3 * self.side / 2**level, level) for level in self.levels)
+        return F.greatest(F.lit(0), *fitting)
+
     def place(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """One row per point and level, with the square that holds it. Level 0 is always there."""
         levels = F.array(*map(F.lit, sorted({0, *self.levels})))
@@ -113,7 +118,8 @@ def _squares_in_reach(
         pyramid.place(targets, "x", "y")
         .join(boxes, [*keys, *_SQUARE])
         .groupBy(*targets.columns)
-        .agg((F.min(far_corner) + _MARGIN).alias("_reach"), F.max("_level").alias("_level"))
+        .agg((F.min(far_corner) + _MARGIN).alias("_reach"))
+        .withColumn("_level", pyramid.level_for(reach))
         .withColumn("_column", within_reach(x))
         .withColumn("_row", within_reach(y))
     )

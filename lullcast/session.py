@@ -18,6 +18,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Time series grow about tenfold when read; allow for that before Spark decides to broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # For the same reason, a few megabytes are already worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The default of 100 generated classes makes a long-lived session compile its plans anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike the INT96 default this has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets Spark delete checkpoints that are no longer in use, which a long-running stream needs.

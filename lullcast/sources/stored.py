@@ -90,16 +90,22 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
-        self._commit(rows, kept={}, batch=None)
+        self._commit(rows.schema, self._write(rows), batch=None)
         return self.read()
 
     def replace_parts(
         self, rows: DataFrame, parts: Collection[str], batch: int | None = None
     ) -> None:
         """Make `rows` the whole content of `parts`, leaving the files of other parts alone."""
-        earlier = (self._versions.current() or {}).get("parts", {})
-        kept = {part: folder for part, folder in earlier.items() if part not in parts}
-        self._commit(rows, kept, batch)
+        earlier = self._versions.current()
+        folders = earlier["parts"] if earlier else {}
+        kept = {part: folder for part, folder in folders.items() if part not in parts}
+        written = self._write(rows)
+        if written.keys() & kept.keys():
+            raise ValueError("some rows lie outside the parts that are being replaced")
+        if self._versions.current() != earlier:
+            raise RuntimeError(f"another writer has changed {self._versions.root.uri} meanwhile")
+        self._commit(rows.schema, kept | written, batch)
 
     def merge(
         self,
@@ -141,19 +147,17 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been stored at {self._versions.root.uri}")
         return state
 
-    def _commit(self, rows: DataFrame, kept: dict[str, str], batch: int | None) -> None:
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = self._versions.new_folder()
         placed = rows.withColumn(_PART, self._part)
         if self._rebalance:
             placed = placed.hint("rebalance", _PART)
         with parallel_small_writes(rows.sparkSession):
             placed.write.partitionBy(_PART).parquet(folder.uri)
-        written = {name.partition("=")[2]: f"{folder.name}/{name}" for name in folder.names()}
-        if written.keys() & kept.keys():
-            raise ValueError("some rows lie outside the parts that are being replaced")
-        self._versions.commit(
-            {"schema": rows.schema.jsonValue(), "parts": kept | written, "batch": batch}
-        )
+        return {name.partition("=")[2]: f"{folder.name}/{name}" for name in folder.names()}
+
+    def _commit(self, schema: StructType, parts: dict[str, str], batch: int | None) -> None:
+        self._versions.commit({"schema": schema.jsonValue(), "parts": parts, "batch": batch})
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

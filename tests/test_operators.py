@@ -170,13 +170,14 @@ def test_nearest_neighbours_are_exact(spark, rng, count):
     sizes = {"many": 500, "few": 3, "none": 0}
     candidates = [(key, n, *point()) for key, size in sizes.items() for n in range(size)]
     targets = [(key, n, *point()) for key in sizes for n in range(80)]
+    targets.append(("many", -1, -1e6, -1e6))
     found = nearest_neighbours(
         frame(spark, "key string, target int, x double, y double", targets),
         frame(spark, "key string, id int, candidate_x double, candidate_y double", candidates),
         ["key"],
         count,
         ["id"],
-        Pyramid(0.0, 1.0, (1, 3, 6)),
+        Pyramid(0.0, 1.0, (1, 3, 6, 20)),
         decimals=9,
     )
 

@@ -154,6 +154,21 @@ def test_stopped_write_leaves_the_earlier_table(spark, table):
     assert_rows(table.read(), "n", [(1,)])
 
 
+def test_merge_does_not_undo_another_writer(spark, table, tmp_path, monkeypatch):
+    new_folder = Versions.new_folder
+
+    def after_another_write(versions):
+        monkeypatch.undo()
+        StoredTable(spark, str(tmp_path)).replace(numbers(spark, 7))
+        return new_folder(versions)
+
+    table.replace(numbers(spark, 1))
+    monkeypatch.setattr(Versions, "new_folder", after_another_write)
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.merge(numbers(spark, 2), DataFrame.distinct)
+    assert_rows(table.read(), "n", [(7,)])
+
+
 def test_rows_outside_the_replaced_parts_are_refused(spark, table):
     table.replace(numbers(spark, 1, 25))
     with pytest.raises(ValueError, match="outside"):

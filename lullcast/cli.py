@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 from functools import partial
@@ -46,6 +45,17 @@ Zones = Collection[str] | None
 Command = Callable[..., bool | None]
 
 SHOWN_ROWS = 200
+REPORT_PACKAGES = (
+    "ingest",
+    "register",
+    "warehouse",
+    "quality",
+    "forecasts",
+    "generation",
+    "lulls",
+    "zones",
+    "learning",
+)
 
 _LANDINGS = {"weather": weather_landing, "generation": generation_landing}
 _STREAMS = {"weather": weather_stream, "generation": generation_stream}
@@ -275,10 +285,11 @@ COMMANDS: dict[str, Command] = {
 }
 
 
-def find_reports(package: str = "lullcast") -> dict[str, Report]:
-    """The public functions of all `queries` modules in a package, by name."""
-    found = pkgutil.walk_packages(import_module(package).__path__, f"{package}.")
-    modules = [import_module(info.name) for info in found if info.name.endswith(".queries")]
+def find_reports(
+    root: str = "lullcast", packages: Sequence[str] = REPORT_PACKAGES
+) -> dict[str, Report]:
+    """The public functions of the packages' `queries` modules, by name."""
+    modules = [import_module(f"{root}.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules

@@ -1,12 +1,14 @@
 """What the operators share: reading texts, naming rows and keeping intermediate tables."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lullcast.operators.reuse import materialize
 from lullcast.sources.files import Location, StagingFolder
 from lullcast.sources.workspace import shared_folder
 
@@ -23,6 +25,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """The same for Python code, which needs valid UTF-8: other bytes become U+FFFD."""
+    return F.make_valid_utf8(whole_text(column))
+
+
 def document_key() -> Column:
     """`key`, which stands for a row while its text is left behind.
 
@@ -39,6 +46,19 @@ def attach(documents: DataFrame, facts: DataFrame) -> DataFrame:
     return keyed.join(facts.withColumnRenamed("key", key), key, "left").drop(key)
 
 
+def keeping_columns(
+    documents: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    uses: Collection[str] = ("doc_id", "text"),
+) -> DataFrame:
+    """Apply a step that sees only the columns it `uses`, and return exactly the columns given.
+
+    The others travel along under hidden names, so no result of the step can replace them.
+    """
+    names = [name if name in uses else unused_name() for name in documents.columns]
+    return step(documents.toDF(*names)).select(*names).toDF(*documents.columns)
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with any of the caller's."""
     return f"_{uuid.uuid4().int}"
@@ -49,27 +69,41 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_per_label: int) -> DataFrame:
-    """The distinct `text` and `label` of at most `max_per_label` documents of each label, 0 and 1.
+def hash_sample(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """The `size` rows with the least hash, so that the choice does not depend on their order.
 
-    `labels` has `doc_id` and `label`. Ids with no label or with both are left out. The choice goes
-    by a hash of the id, so it does not depend on the order of rows. Only the chosen ids, at most
-    twice `max_per_label`, are broadcast, and only their texts are shuffled.
+    A filter first leaves about twice as many, so the task that picks them stays small.
+    """
+    scale = 1 << 52
+    lot = F.pmod(hashed, F.lit(scale))
+    share = min((2 * size + 64) / max(rows.count(), 1), 1)
+    return rows.where(lot < int(share * scale)).orderBy(lot).limit(size)
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """The distinct `text` and `label` of at most `sizes[label]` documents for each label.
+
+    `labels` has `doc_id` and `label`. Ids with no label or with several are left out. Only the
+    chosen ids, no more than the sizes add up to, are broadcast, and only their texts are shuffled.
     """
     label = F.col("label").cast("int")
-    agreed = (
+    agreed = materialize(
         labels.groupBy("doc_id")
         .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
         .where("label = highest")
     )
-    zeros, ones = (
-        agreed.where(label == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_label)
-        for value in (0, 1)
+    chosen = (
+        hash_sample(agreed.where(label == value), F.xxhash64("doc_id"), size)
+        for value, size in sizes.items()
+    )
+    return (
+        documents.select("doc_id", valid_text().alias("text"))
+        .join(F.broadcast(reduce(DataFrame.union, chosen)), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text"))
+        .select("text", "label")
+        .distinct()
     )
-    texts = documents.select("doc_id", whole_text().alias("text"))
-    chosen = texts.join(F.broadcast(zeros.union(ones)), "doc_id")
-    one_per_id = chosen.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    return one_per_id.select("text", "label").distinct()
 
 
 @contextmanager

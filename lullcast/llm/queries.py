@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lullcast.llm import bpe
 from lullcast.llm.documents import read_table, whole_text
 from lullcast.llm.exact_dedup import mark_exact_duplicates
 from lullcast.llm.line_dedup import remove_boilerplate_lines
+from lullcast.llm.main_text import extract_main_text, train_labeller
+from lullcast.llm.near_dedup import mark_near_duplicates
+from lullcast.llm.packing import cut_into_pieces, pack
+from lullcast.llm.quality import good_examples, mark_quality
+from lullcast.llm.token_files import read_token_files, write_token_files
+from lullcast.llm.tokenizing import RANKS_FILE, TOKENIZER_FILE, vocabulary_path
+from lullcast.llm.toxicity import score_toxicity, train_toxicity
+from lullcast.sources.workspace import fresh_folder
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +29,59 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_boilerplate_lines(read_table(spark, data_dir, "documents"))
     n_chars = F.length(whole_text()).cast("bigint").alias("n_chars")
     return cleaned.select("doc_id", "source", "text", n_chars, "removed_lines")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts linked by sharing 85 percent of their five-word shingles."""
+    marked = mark_near_duplicates(read_table(spark, data_dir, "documents"), min_percent=85)
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2048 tokens, with its checksum."""
+    documents = read_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(documents, vocabulary_path(TOKENIZER_FILE))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    ranks = bpe.read_ranks(vocabulary_path(RANKS_FILE))
+    restored = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return restored.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files in a new folder, and report what those files hold."""
+    documents, folder = read_table(spark, data_dir, "documents"), fresh_folder(spark, "tokens")
+    write_token_files(documents, folder, vocabulary_path(TOKENIZER_FILE))
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity by a model that has not seen the labels of the held-out fifth."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = train_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles those labelled good, and whether resampling keeps it."""
+    documents = read_table(spark, data_dir, "documents")
+    target = good_examples(documents, read_table(spark, data_dir, "labels"))
+    return mark_quality(documents, target).select("doc_id", "kept", "log_weight", "sampling_key")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the menus, adverts and comments around it."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_labeller(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")

@@ -17,8 +17,8 @@ from lullcast.llm.documents import let, whole_text
 WORDS = r"[^\s\x{2E80}-\x{9FFF}]+|\S"
 CHARACTERS = r"\S"
 
-# Appending to an array copies it, so the hash is rolled in stretches, each started afresh.
-_STRETCH = 24
+# Spark has no running fold over an array, so the hash is rolled in short, spelt-out stretches.
+_STRETCH = 8
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Winnowing:
     """The settings: k-grams of `k` matches of `tokens`, and windows of `window` k-grams."""
 
     k: int = 3
-    window: int = 10
+    window: int = 8
     tokens: str = WORDS
 
     def __post_init__(self):
@@ -47,42 +47,48 @@ class Winnowing:
         return let(F.transform(found, lambda token: F.xxhash64(token)), self._roll)
 
     def _roll(self, codes: Column) -> Column:
-        last = F.greatest(F.size(codes) - self.k, F.lit(0))
+        grams = F.greatest(F.size(codes) - (self.k - 1), F.least(F.size(codes), F.lit(1)))
 
-        def afresh(start: Column) -> Column:
+        def afresh(first: Column) -> Column:
             terms = (
-                _rotate(F.coalesce(F.get(codes, start + step), F.lit(0)), self.k - 1 - step)
+                _rotate(F.coalesce(F.get(codes, first + step), F.lit(0)), self.k - 1 - step)
                 for step in range(self.k)
             )
             return reduce(lambda so_far, term: so_far.bitwiseXOR(term), terms)
 
-        def advance(hashes: Column, start: Column) -> Column:
-            leaving, entering = _rotate(codes[start - 1], self.k), codes[start + (self.k - 1)]
-            rolled = _rotate(F.element_at(hashes, -1), 1).bitwiseXOR(leaving).bitwiseXOR(entering)
-            return F.concat(hashes, F.array(rolled))
+        def onward(first: Column, hashes: list[Column]) -> Column:
+            if len(hashes) == _STRETCH:
+                return F.array(*hashes)
+            leaving, entering = (F.get(codes, first + (len(hashes) - 1 + at)) for at in (0, self.k))
+            rolled = _rotate(hashes[-1], 1).bitwiseXOR(_rotate(leaving, self.k)).bitwiseXOR(entering)
+            return let(rolled, lambda latest: onward(first, [*hashes, latest]))
 
-        def stretch(first: Column) -> Column:
-            starts = F.sequence(first, F.least(first + (_STRETCH - 1), last))
-            return F.aggregate(F.slice(starts, 2, _STRETCH), F.array(afresh(first)), advance)
-
-        hashes = F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_STRETCH)), stretch))
-        return F.when(F.size(codes) > 0, hashes).otherwise(codes)
+        stretches = F.transform(
+            F.sequence(F.lit(0), grams, F.lit(_STRETCH)),
+            lambda first: let(afresh(first), lambda latest: onward(first, [latest])),
+        )
+        return F.slice(F.flatten(stretches), 1, grams)
 
 
 def window_minima(hashes: Column, window: int) -> Column:
-    """The `hash` and `position` of each window's minimum, the rightmost of equals, each once."""
+    """The `hash` and `position` of each window's minimum, the rightmost of equals, each once.
+
+    Each pass joins windows with later ones of the same size, so log2(window) passes suffice.
+    """
     count = F.size(hashes)
+    sizes = (1 << bit for bit in range((window - 1).bit_length()))
+    shifts = F.lit([min(size, window - size) for size in sizes]).cast("array<int>")
 
-    def from_the_right(backwards: Column) -> Column:
-        def chosen(start: Column) -> Column:
-            members = F.slice(backwards, start, window)
-            return count + 1 - start - F.array_position(members, F.array_min(members)).cast("int")
+    def lesser(left: Column, right: Column) -> Column:
+        return F.when(hashes[right] <= hashes[left], right).otherwise(left)
 
-        starts = F.sequence(F.greatest(count - (window - 1), F.lit(1)), F.lit(1))
-        return F.array_compact(F.array_distinct(F.transform(starts, chosen)))
+    def widen(chosen: Column, shift: Column) -> Column:
+        return F.zip_with(chosen, F.slice(chosen, shift + 1, count), lesser)
 
+    chosen = F.aggregate(shifts, F.transform(hashes, lambda _, position: position), widen)
+    of_whole_windows = F.slice(chosen, 1, F.greatest(count - (window - 1), F.lit(1)))
     return F.transform(
-        let(F.reverse(hashes), from_the_right),
+        F.array_distinct(of_whole_windows),
         lambda position: F.struct(hashes[position].alias("hash"), position.alias("position")),
     )
 

@@ -6,7 +6,8 @@ piece of n bytes takes O(n log n) steps, where scanning for each merge would tak
 """
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lullcast.llm.arrays import binary_array, flat_bytes
 from lullcast.llm.documents import valid_text
-from lullcast.llm.tokenizing import ID_TYPE, WordMemo
+from lullcast.llm.tokenizing import ID_TYPE, Encode, WordMemo, per_worker
 
 # The pieces within which bytes may merge, as the published rank files expect them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,14 +45,12 @@ def encode(documents: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
     leftmost merges first. Bytes that are not UTF-8 count as U+FFFD. Repeated rows stay repeated.
     Other columns pass through or, if named `ids`, are replaced; no rows give no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(dict(ranks))
+    encoder = per_worker(documents.sparkSession, _text_encoder, dict(ranks))
 
     @F.arrow_udf("array<int>")
-    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = WordMemo(lambda words: _encode_words(words, shared.value))
-        for texts in batches:
-            ids, bounds = flat_bytes(memo.encode(texts))
-            yield pa.ListArray.from_arrays(bounds // ID_TYPE.itemsize, ids.view("<i4"))
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        ids, bounds = flat_bytes(encoder()(texts))
+        return pa.ListArray.from_arrays(bounds // ID_TYPE.itemsize, ids.view("<i4"))
 
     return documents.withColumn("ids", encode_texts(valid_text(text)))
 
@@ -126,7 +125,8 @@ def _update(tree: list[int], node: int, rank: int) -> None:
         node >>= 1
 
 
-def _encode_words(words: pa.Array, ranks: Ranks) -> pa.Array:
+def encode_words(words: pa.Array, ranks: Ranks) -> pa.Array:
+    """The ids of each word as binary; every match of the split pattern is merged on its own."""
     split = regex.compile(SPLIT_PATTERN).findall
     ids, bounds = [], [0]
     for word in words.cast(pa.large_string()).to_pylist():
@@ -134,3 +134,7 @@ def _encode_words(words: pa.Array, ranks: Ranks) -> pa.Array:
             ids += merge_piece(piece.encode(), ranks)
         bounds.append(len(ids))
     return binary_array(np.array(ids, ID_TYPE), np.array(bounds))
+
+
+def _text_encoder(ranks: Ranks) -> Encode:
+    return WordMemo(partial(encode_words, ranks=ranks)).encode

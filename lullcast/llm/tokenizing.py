@@ -1,4 +1,4 @@
-"""Token ids for whole corpora, encoding each distinct word once per task.
+"""Token ids for whole corpora, encoding each distinct word about once per worker.
 
 Ids travel as binary columns of little-endian unsigned 32-bit integers, which Spark can cut, join
 and checksum without decoding them, and which a trainer reads with `numpy.frombuffer`.
@@ -6,8 +6,9 @@ and checksum without decoding them, and which a trainer reads with `numpy.frombu
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,12 @@ END_ID = 0
 Encode = Callable[[pa.Array], pa.Array]
 
 _SLICE_BYTES = 1 << 23
-_MAX_REMEMBERED_BYTES = 1 << 25
-_WORD_BYTES_PER_CALL = 1 << 14
+_MAX_REMEMBERED_BYTES = 1 << 26
 
 # Whether a character that starts with this byte can be white space, in ASCII or beyond.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# One match of the split pattern under any version of Unicode: Latin, Greek or Cyrillic letters.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏα-ωА-я]+$"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -46,19 +48,31 @@ def token_ids(spark: SparkSession, tokenizer_path: str, end_id: int = END_ID) ->
     A null or empty text has only the end id. The strings of special tokens are ordinary text, and
     truncation and padding are off. The file is read once and sent to the executors.
     """
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = per_worker(spark, text_encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
 
     @F.arrow_udf("binary")
-    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = None
-        for texts in batches:
-            encode = encode or text_encoder(definition.value)
-            yield encode(texts).cast(pa.binary())
+    def tokenize(texts: pa.Array) -> pa.Array:
+        return encoder()(texts).cast(pa.binary())
 
     ending = F.lit(np.array(end_id, ID_TYPE).tobytes())
     return F.concat(tokenize(valid_text()), ending)
 
 
+def per_worker(spark: SparkSession, build: Callable[[Any], Encode], source: Any) -> Callable[[], Encode]:
+    """Broadcast `source`, and give tasks the encoder built from it, once per Python worker.
+
+    A worker keeps a broadcast value from task to task, and with it the words that it has learnt.
+    """
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def encoder() -> Encode:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = build(shared.value["source"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 def text_encoder(definition: str) -> Encode:
     """The encoder of a `tokenizers` definition; word by word where that gives the same ids."""
     tokenizer = Tokenizer.from_str(definition)
@@ -78,9 +92,9 @@ def text_encoder(definition: str) -> Encode:
 class WordMemo:
     """Encodes texts word by word and remembers the words, up to a fixed amount of memory.
 
-    A word here starts at a blank that is followed by something other than white space. The usual
-    split pattern of byte-level BPE always starts a new match there, so the ids are those of the
-    whole text.
+    A word here starts at a blank that is followed by something other than white space, and where a
+    sign or digit follows a letter. The usual split pattern of byte-level BPE always starts a new
+    match in both places, so the ids are those of the whole text.
     """
 
     def __init__(self, encode_words: Encode, max_bytes: int = _MAX_REMEMBERED_BYTES):
@@ -97,6 +111,7 @@ class WordMemo:
         content, text_bounds = flat_bytes(texts)
         is_bound = np.zeros(len(content) + 1, bool)
         is_bound[text_bounds] = True
+        is_bound[1:-1] |= ((content[:-1] | 0x20) - ord("a") < 26) & (content[1:] < ord("A"))
         following = np.flatnonzero(content[:-1] == ord(" ")) + 1
         is_bound[following[~_MAY_START_SPACE[content[following]] & ~is_bound[following]] - 1] = True
         word_bounds = np.flatnonzero(is_bound)
@@ -110,7 +125,9 @@ class WordMemo:
             # The words met first tend to be the common ones.
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        places = np.array(pc.index_in(words, value_set=self._words).fill_null(-1))
+        found = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))])
@@ -135,18 +152,26 @@ def _keeps_words_apart(definition: dict) -> bool:
 
 
 def _word_encoder(tokenizer: Tokenizer) -> Encode:
-    """Encode many words per call, and tell their ids apart by the bytes that each token spells."""
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    """Hand plain words straight to the tokenizer's model; only the others need its splitter."""
+    tokenize, split = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
+    # Byte-level vocabularies spell each byte that is not printable with a character from U+0100 on.
+    hidden = (byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable())
+    characters = np.arange(256, dtype="<u2")
+    for place, byte in enumerate(hidden):
+        characters[byte] = 256 + place
 
     def encode_words(words: pa.Array) -> pa.Array:
-        found = []
-        for part in slices(words.cast(pa.large_string()), _WORD_BYTES_PER_CALL):
-            found += tokenizer.encode_batch_fast(
-                [part.to_pylist()], is_pretokenized=True, add_special_tokens=False
-            )[0].ids
-        ids = np.array(found, ID_TYPE)
-        return binary_array(ids, np.searchsorted(bounds_of(token_bytes[ids]), flat_bytes(words)[1]))
+        content, edges = flat_bytes(words)
+        spelt, edges = characters[content].tobytes().decode("utf-16-le"), edges.tolist()
+        are_plain = pc.match_substring_regex(words.cast(pa.large_string()), _PLAIN_WORD)
+        ids, bounds = [], [0]
+        for start, stop, is_plain in zip(edges, edges[1:], np.asarray(are_plain).tolist()):
+            if is_plain:
+                ids += [token.id for token in tokenize(spelt[start:stop])]
+            else:
+                pieces = split(content[start:stop].tobytes().decode())
+                ids += [token.id for piece, _ in pieces for token in tokenize(piece)]
+            bounds.append(len(ids))
+        return binary_array(np.array(ids, ID_TYPE), np.array(bounds))
 
     return encode_words

@@ -6,7 +6,7 @@ piece of n bytes takes O(n log n) steps, where scanning for each merge would tak
 """
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
@@ -17,9 +17,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullcast.llm.arrays import binary_array, flat_bytes
-from lullcast.llm.documents import valid_text
-from lullcast.llm.tokenizing import ID_TYPE, Encode, WordMemo, per_worker
+from lullcast.llm.arrays import binary_array, flat_bytes, slices
+from lullcast.llm.documents import unused_name, valid_text
+from lullcast.llm.tokenizing import ENCODED_SLICE_BYTES, ID_TYPE, Encode, WordMemo, per_worker
 
 # The pieces within which bytes may merge, as the published rank files expect them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,9 +48,8 @@ def encode(documents: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
     encoder = per_worker(documents.sparkSession, _text_encoder, dict(ranks))
 
     @F.arrow_udf("array<int>")
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        ids, bounds = flat_bytes(encoder()(texts))
-        return pa.ListArray.from_arrays(bounds // ID_TYPE.itemsize, ids.view("<i4"))
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _id_lists(batches, encoder)
 
     return documents.withColumn("ids", encode_texts(valid_text(text)))
 
@@ -60,24 +59,30 @@ def decode(rows: DataFrame, ranks: Ranks, ids: str = "ids") -> DataFrame:
 
     The result is binary, because a stretch of ids may end inside a character.
     """
-    spellings = [None] * (max(ranks.values()) + 2)
-    for token, rank in ranks.items():
-        spellings[rank] = token
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array(spellings, pa.binary()))
+    spellings = rows.sparkSession.sparkContext.broadcast(_spellings(ranks))
 
     @F.arrow_udf("binary")
     def decode_ids(lists: pa.Array) -> pa.Array:
-        unknown = len(shared.value) - 1
-        found = lists.flatten().fill_null(unknown).to_numpy().view(np.uint32)
-        tokens = shared.value.take(np.minimum(found, unknown))
-        offsets = pc.subtract(lists.offsets, lists.offsets[0])
-        return pc.binary_join(
-            pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b""
-        )
+        return _spell(lists, spellings.value)
 
     return rows.withColumn("decoded", decode_ids(F.col(ids).cast("array<int>")))
 
 
+def round_trip(documents: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
+    """The result of `encode` and then `decode`, with one Python worker per task instead of two."""
+    spark, both = documents.sparkSession, unused_name()
+    encoder = per_worker(spark, _text_encoder, dict(ranks))
+    spellings = spark.sparkContext.broadcast(_spellings(ranks))
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _id_lists(batches, encoder):
+            yield pa.StructArray.from_arrays([ids, _spell(ids, spellings.value)], ["ids", "decoded"])
+
+    results = {name: F.col(both)[name] for name in ("ids", "decoded")}
+    return documents.withColumn(both, there_and_back(valid_text(text))).withColumns(results).drop(both)
+
+
 def merge_piece(piece: bytes, ranks: Ranks) -> list[int]:
     """The ids of one match of the split pattern."""
     if piece in ranks:
@@ -138,3 +143,24 @@ def encode_words(words: pa.Array, ranks: Ranks) -> pa.Array:
 
 def _text_encoder(ranks: Ranks) -> Encode:
     return WordMemo(partial(encode_words, ranks=ranks)).encode
+
+
+def _id_lists(batches: Iterator[pa.Array], encoder: Callable[[], Encode]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for texts in slices(batch, ENCODED_SLICE_BYTES):
+            ids, bounds = flat_bytes(encoder()(texts))
+            yield pa.ListArray.from_arrays(bounds // ID_TYPE.itemsize, ids.view("<i4"))
+
+
+def _spellings(ranks: Ranks) -> pa.Array:
+    """Each id's bytes, and then a null that stands for all unknown ids."""
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
+
+
+def _spell(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    unknown = len(spellings) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy().view(np.uint32)
+    tokens = spellings.take(np.minimum(ids, unknown))
+    offsets = pc.subtract(lists.offsets, lists.offsets[0])
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lullcast.llm.documents import valid_text
 from lullcast.llm.packing_plan import Pattern, plan_sequences
-from lullcast.llm.tokenizing import END_ID, ID_TYPE, token_ids
+from lullcast.llm.tokenizing import END_ID, ID_TYPE, batch_tokenizer
 from lullcast.operators.reuse import materialize
 
 CAPACITY = 2048
@@ -34,7 +35,6 @@ def cut_into_pieces(
     if capacity < 1:
         raise ValueError("capacity must be positive")
     width = ID_TYPE.itemsize
-    ids = token_ids(documents.sparkSession, tokenizer_path, end_id)
     total = (F.octet_length("ids") / width).cast("int")
 
     def piece_until(stop: Column, number: Column) -> Column:
@@ -47,7 +47,9 @@ def cut_into_pieces(
         )
 
     stops = F.sequence((total - 1) % capacity + 1, total, F.lit(capacity))
-    encoded = documents.select("doc_id", ids.alias("ids"))
+    tokenize = batch_tokenizer(documents.sparkSession, tokenizer_path, end_id)
+    texts = documents.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
+    encoded = texts.mapInArrow(tokenize, "doc_id bigint, ids binary")
     return encoded.select("doc_id", F.inline(F.transform(stops, piece_until)))
 
 

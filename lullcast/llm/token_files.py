@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullcast.llm.arrays import binary_array, flat_bytes
-from lullcast.llm.documents import whole_text
+from lullcast.llm.documents import valid_text
 from lullcast.llm.elias_fano import EliasFano
-from lullcast.llm.tokenizing import END_ID, ID_TYPE, token_ids
+from lullcast.llm.tokenizing import END_ID, ID_TYPE, batch_tokenizer
 from lullcast.operators.prefix import sum_before
 from lullcast.operators.reuse import materialize
 
@@ -50,7 +50,7 @@ class Shard:
 
     @classmethod
     def of(cls, number: int, doc_ids: pa.Array, ids: pa.Array) -> "Shard":
-        """The shard of some documents, whose `ids` are binary as `token_ids` gives them."""
+        """The shard of some documents, whose `ids` are binary as `batch_tokenizer` gives them."""
         content, bounds = flat_bytes(ids)
         wide = content.view(ID_TYPE)
         narrowest = wide.astype("<u2") if wide.max(initial=0) < 1 << 16 else wide
@@ -107,15 +107,15 @@ def write_token_files(
         raise ValueError("shard_tokens must be positive")
     spark = documents.sparkSession
     ordered = (
-        documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+        documents.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .select("doc_id", token_ids(spark, tokenizer_path, end_id).alias("ids"))
     )
+    tokenize = batch_tokenizer(spark, tokenizer_path, end_id)
 
     def as_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, rows in enumerate(_shard_rows(batches, shard_tokens), first):
+        for number, rows in enumerate(_shard_rows(tokenize(batches), shard_tokens), first):
             shard = Shard.of(number, rows["doc_id"], rows["ids"])
             yield pa.record_batch({"content": [shard.to_bytes()]})
 

@@ -6,19 +6,17 @@ and checksum without decoding them, and which a trainer reads with `numpy.frombu
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lullcast.llm.arrays import binary_array, bounds_of, flat_bytes, slices
-from lullcast.llm.documents import valid_text
+from lullcast.llm.arrays import binary_array, flat_bytes, slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -27,9 +25,10 @@ END_ID = 0
 
 # Turns an array of UTF-8 texts into an array of their ids.
 Encode = Callable[[pa.Array], pa.Array]
+MapBatches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-_SLICE_BYTES = 1 << 23
-_MAX_REMEMBERED_BYTES = 1 << 26
+ENCODED_SLICE_BYTES = 1 << 22
+_MAX_REMEMBERED_BYTES = 48 << 20
 
 # Whether a character that starts with this byte can be white space, in ASCII or beyond.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -42,20 +41,23 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def token_ids(spark: SparkSession, tokenizer_path: str, end_id: int = END_ID) -> Column:
-    """The ids that a `tokenizers` file gives the column `text`, followed by `end_id`.
+def batch_tokenizer(spark: SparkSession, tokenizer_path: str, end_id: int = END_ID) -> MapBatches:
+    """A step for `mapInArrow` from `doc_id` and `valid_text` as `text` to `doc_id` and `ids`.
 
-    A null or empty text has only the end id. The strings of special tokens are ordinary text, and
-    truncation and padding are off. The file is read once and sent to the executors.
+    The ids are those of a `tokenizers` file, followed by `end_id`. The strings of special tokens are
+    ordinary text, and truncation and padding are off. The file is read once and broadcast.
     """
     encoder = per_worker(spark, text_encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
+    ending = np.array(end_id, ID_TYPE).tobytes()
 
-    @F.arrow_udf("binary")
-    def tokenize(texts: pa.Array) -> pa.Array:
-        return encoder()(texts).cast(pa.binary())
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch["text"], ENCODED_SLICE_BYTES):
+                ids = pc.binary_join_element_wise(encoder()(texts).cast(pa.binary()), ending, b"")
+                yield pa.record_batch({"doc_id": batch["doc_id"][: len(texts)], "ids": ids})
+                batch = batch[len(texts) :]
 
-    ending = F.lit(np.array(end_id, ID_TYPE).tobytes())
-    return F.concat(tokenize(valid_text()), ending)
+    return tokenize
 
 
 def per_worker(spark: SparkSession, build: Callable[[Any], Encode], source: Any) -> Callable[[], Encode]:
@@ -104,10 +106,6 @@ class WordMemo:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        parts = [self._encode_slice(part) for part in slices(texts, _SLICE_BYTES)]
-        return pa.chunked_array(parts, pa.large_binary()).combine_chunks()
-
-    def _encode_slice(self, texts: pa.Array) -> pa.Array:
         content, text_bounds = flat_bytes(texts)
         is_bound = np.zeros(len(content) + 1, bool)
         is_bound[text_bounds] = True

@@ -47,7 +47,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     ranks = bpe.read_ranks(vocabulary_path(RANKS_FILE))
-    restored = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    restored = bpe.round_trip(read_table(spark, data_dir, "documents"), ranks)
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return restored.select(
         "doc_id",

@@ -87,9 +87,8 @@ def train_toxicity(
         sizes = dict.fromkeys((0, 1), max_examples_per_label)
         examples = store(labelled_sample(documents, wanted, sizes))
         features = _telling_features(examples)
-        describe = _describer(features)
-        described = examples.select("label", describe("text").alias("x")).select("label", "x.*")
-        changes = _changes_by_swaps(examples, describe, Swapper(identity_terms))
+        described = _described(examples, features)
+        changes = _changes_by_swaps(examples, features, Swapper(identity_terms))
         return _fit(features, described.toArrow(), changes.toArrow(), counterfactual_weight)
 
 
@@ -145,38 +144,38 @@ def _telling_features(examples: DataFrame) -> np.ndarray:
     return np.sort(np.array([row.feature for row in best.collect()], np.int64))
 
 
-def _describer(features: np.ndarray):
-    """A function from a text column to the `places` of its known features and its `length`."""
+def _described(examples: DataFrame, features: np.ndarray) -> DataFrame:
+    """Per example: its `label`, the `places` in `features` of those it has, and its `length`."""
 
     def describe_slice(texts: pa.Array) -> pa.Array:
         owners, places, lengths = _known_features(texts, features)
-        bounds = bounds_of(np.bincount(owners, minlength=len(texts)))
-        lists = pa.ListArray.from_arrays(bounds, places.astype(np.int16))
+        lists = _lists(owners, places, len(texts))
         return pa.StructArray.from_arrays([lists, lengths], ["places", "length"])
 
     @F.arrow_udf("places array<smallint>, length double")
     def describe(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([describe_slice(texts) for texts in slices(batch)])
 
-    return describe
+    return examples.select("label", describe("text").alias("found")).select("label", "found.*")
 
 
-def _changes_by_swaps(examples: DataFrame, describe, swapper: Swapper) -> DataFrame:
+def _changes_by_swaps(examples: DataFrame, features: np.ndarray, swapper: Swapper) -> DataFrame:
     """The features that swaps take from a sentence (`lost`) and give it (`gained`), and how often."""
 
-    def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in slices(batch["text"]):
-                if pairs := [pair for text in texts.to_pylist() for pair in swapper.pairs(text)]:
-                    yield pa.record_batch(list(zip(*pairs)), ["original", "swapped"])
+    def entries(sentences: Sequence[str]) -> np.ndarray:
+        owners, places, _ = _known_features(pa.array(sentences), features)
+        return (owners << 32) | places
 
-    def only_in(first: str, second: str) -> Column:
-        return F.array_except(describe(first)["places"], describe(second)["places"])
+    def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (part for batch in batches for part in slices(batch["text"])):
+            if pairs := [pair for text in texts.to_pylist() for pair in swapper.pairs(text)]:
+                before, after = map(entries, zip(*pairs))
+                changes = np.setdiff1d(before, after), np.setdiff1d(after, before)
+                lists = [_lists(found >> 32, found & 0xFFFFFFFF, len(pairs)) for found in changes]
+                yield pa.record_batch(lists, ["lost", "gained"])
 
-    pairs = examples.select("text").mapInArrow(swap, "original string, swapped string")
-    lost, gained = only_in("original", "swapped"), only_in("swapped", "original")
     return (
-        pairs.select(lost.alias("lost"), gained.alias("gained"))
+        examples.mapInArrow(swap, "lost array<smallint>, gained array<smallint>")
         .groupBy("lost", "gained")
         .count()
         .orderBy(F.desc("count"), "lost", "gained")
@@ -184,6 +183,11 @@ def _changes_by_swaps(examples: DataFrame, describe, swapper: Swapper) -> DataFr
     )
 
 
+def _lists(owners: np.ndarray, places: np.ndarray, count: int) -> pa.Array:
+    bounds = bounds_of(np.bincount(owners, minlength=count))
+    return pa.ListArray.from_arrays(bounds, places.astype(np.int16))
+
+
 class _Indicators:
     """A sparse matrix of ones, given as the list of columns that each row has them in."""
 

@@ -18,8 +18,8 @@ BLOCK_BYTES = 1024
 
 # Values are sorted in this many separate runs, so that no task has to rank them all.
 _SORT_RUNS = 1 << 24
-# The most values that are broadcast at a level, and the share of rows from which they are picked.
-# Both only balance the load: the names are the same whichever values are picked.
+# A value is frequent if it holds more than one part in so many of a sample, which bounds what is
+# broadcast. Both only balance the load: the names are the same whichever values are picked.
 _MAX_FREQUENT_VALUES = 4096
 _SAMPLED_SHARE = 1 / 64
 
@@ -109,15 +109,10 @@ def _name_values(items: DataFrame, store: Store) -> DataFrame:
     A frequent value would flood one task. So a single stand-in is sorted in its place, while its
     rows pass by without it, spread evenly, and then take the stand-in's name.
     """
-    frequent = store(
-        items.sample(_SAMPLED_SHARE, seed=0)
-        .groupBy("value")
-        .count()
-        .where("count > 1")
-        .orderBy(F.desc("count"))
-        .limit(_MAX_FREQUENT_VALUES)
-        .select("value", F.monotonically_increasing_id().alias("stand_in"))
-    )
+    counted = items.sample(_SAMPLED_SHARE, seed=0).groupBy("value").count()
+    sampled = store(counted.withColumn("stand_in", F.monotonically_increasing_id()))
+    total = sampled.agg(F.sum("count")).first()[0] or 0
+    frequent = sampled.where(F.col("count") > max(total // _MAX_FREQUENT_VALUES, 1)).drop("count")
     value = F.col("value")
     route = F.when(value.isNull(), F.xxhash64("key", "place")).otherwise(F.xxhash64(value))
     rank = F.dense_rank().over(Window.partitionBy("run").orderBy(value.asc_nulls_last()))

@@ -66,7 +66,7 @@ def unused_name() -> str:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even where a lambda uses it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def hash_sample(rows: DataFrame, hashed: Column, size: int) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullcast.operators.reuse import materialize
+from lullcast.session import temporary_settings
 from lullcast.sources.files import Location, StagingFolder
 from lullcast.sources.workspace import shared_folder
 
@@ -106,6 +107,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, sizes: Mapping[int,
     )
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, send texts to Python a few megabytes at a time and not 10,000 at a time."""
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Give a function that writes rows to the shared folder and reads them back.
@@ -121,6 +127,7 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         return spark.read.schema(rows.schema).parquet(path)
 
     try:
-        yield store
+        with small_batches(spark):
+            yield store
     finally:
         folder.discard()

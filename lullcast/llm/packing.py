@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lullcast.llm.documents import valid_text
+from lullcast.llm.documents import small_batches, valid_text
 from lullcast.llm.packing_plan import Pattern, plan_sequences
 from lullcast.llm.tokenizing import END_ID, ID_TYPE, batch_tokenizer
 from lullcast.operators.reuse import materialize
@@ -61,12 +61,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     repeated rows each get a place. The pieces are computed once and shuffled once. Other columns
     pass through or, if named like a result, are replaced; no rows give no rows.
     """
-    rows = materialize(
-        pieces.drop("sequence_id", "offset").select(
-            F.coalesce(F.col("length").cast("bigint"), F.lit(0)).alias("length"),
-            F.struct("*").alias("row"),
-        )
-    )
+    length = F.coalesce(F.col("length").cast("bigint"), F.lit(0)).alias("length")
+    wrapped = pieces.drop("sequence_id", "offset").select(length, F.struct("*").alias("row"))
+    with small_batches(pieces.sparkSession):
+        rows = materialize(wrapped)
     counts = dict(rows.groupBy("length").count().collect())
     slots = _slots_by_length(pieces.sparkSession, plan_sequences(counts, capacity))
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullcast.llm.arrays import binary_array, flat_bytes
-from lullcast.llm.documents import valid_text
+from lullcast.llm.documents import small_batches, valid_text
 from lullcast.llm.elias_fano import EliasFano
 from lullcast.llm.tokenizing import END_ID, ID_TYPE, batch_tokenizer
 from lullcast.operators.prefix import sum_before
@@ -120,8 +120,9 @@ def write_token_files(
             yield pa.record_batch({"content": [shard.to_bytes()]})
 
     contents = ordered.mapInArrow(as_shards, "content binary")
-    writer = contents.select(F.col("content").cast("string")).write
-    writer.option("maxRecordsPerFile", 1).text(f"{folder}/shards", compression="none", lineSep="\n")
+    writer = contents.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
+    with small_batches(spark):
+        writer.text(f"{folder}/shards", compression="none", lineSep="\n")
     _manifest(_shard_files(spark, folder)).write.parquet(f"{folder}/manifest")
 
 
@@ -158,8 +159,8 @@ def _shard_rows(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterato
             held.append(batch[:taken])
             batch, held_bytes = batch[taken:], held_bytes + bounds[taken]
             if held_bytes >= full:
-                yield pa.concat_batches(held)
-                held, held_bytes = [], 0
+                rows, held, held_bytes = pa.concat_batches(held), [], 0
+                yield rows
     if held:
         yield pa.concat_batches(held)
 

@@ -28,7 +28,7 @@ Encode = Callable[[pa.Array], pa.Array]
 MapBatches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 ENCODED_SLICE_BYTES = 1 << 22
-_MAX_REMEMBERED_BYTES = 48 << 20
+_MAX_REMEMBERED_BYTES = 24 << 20
 
 # Whether a character that starts with this byte can be white space, in ASCII or beyond.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -102,10 +102,12 @@ class WordMemo:
     def __init__(self, encode_words: Encode, max_bytes: int = _MAX_REMEMBERED_BYTES):
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
+        # The growing memo leaves freed blocks of ever other sizes, which Arrow would hold on to.
+        pa.default_memory_pool().release_unused()
         content, text_bounds = flat_bytes(texts)
         is_bound = np.zeros(len(content) + 1, bool)
         is_bound[text_bounds] = True
@@ -114,7 +116,7 @@ class WordMemo:
         is_bound[following[~_MAY_START_SPACE[content[following]] & ~is_bound[following]] - 1] = True
         word_bounds = np.flatnonzero(is_bound)
 
-        words = binary_array(content, word_bounds).dictionary_encode()
+        words = binary_array(content, word_bounds).cast(pa.binary()).dictionary_encode()
         ids, id_bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return binary_array(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)])
 
@@ -128,7 +130,8 @@ class WordMemo:
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))])
+        new_ids = self._encode_words(words.take(new)).cast(pa.binary())
+        self._ids = pa.concat_arrays([self._ids, new_ids])
         self._words = pa.concat_arrays([self._words, words.take(new)])
         return self._ids.take(places)
 

@@ -10,6 +10,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lullcast.derived import Derived
 from lullcast.functions.text import parse_list
 from lullcast.ingest.forecasts import ingest_forecasts
 from lullcast.ingest.generation import ingest_generation
@@ -17,7 +18,9 @@ from lullcast.ingest.requests import DayWindow
 from lullcast.plans.build import build_warehouse, open_warehouse
 from lullcast.plans.compaction import compact
 from lullcast.plans.daily import RETRY_DELAY_SECONDS, run_daily
-from lullcast.plans.refresh import refresh_warehouse
+from lullcast.plans.publish import publish_warehouse, refresh_grids
+from lullcast.plans.refresh import refresh_from_landing
+from lullcast.plans.withdrawal import WITHDRAWN_PULLS, failing_pulls, withdraw_pulls
 from lullcast.quality.data_tests import ACCEPTED_ZONES, run_data_tests
 from lullcast.quality.diagnostics import check_sources
 from lullcast.quality.freshness import freshness
@@ -25,18 +28,18 @@ from lullcast.register.grid import build_grid, load_grids
 from lullcast.register.load import CurrentUnits, load_units
 from lullcast.register.units import postcode_centroids
 from lullcast.session import build_session
-from lullcast.sources.csv_files import read_grids, read_postcodes
+from lullcast.sources.csv_files import read_postcodes
 from lullcast.sources.folders import Selection
 from lullcast.sources.json_files import read_forecast_documents
-from lullcast.sources.landing import generation_landing, weather_landing
-from lullcast.sources.register_xml import read_records
-from lullcast.sources.stored import StoredTable
-from lullcast.sources.tables import Tables
+from lullcast.sources.landing import EmptyWriteError, generation_landing, weather_landing
+from lullcast.sources.register_files import IncompleteExportError, read_export
+from lullcast.sources.stored import StoredTable, no_rows
+from lullcast.sources.tables import PulledFiles, Tables
 from lullcast.streaming.ingest import ForecastIngestJob
 from lullcast.streaming.job import generation_stream, payload_stream, weather_stream
 from lullcast.streaming.models import ForecastVsActualJob, HourlyActualsJob, NationalWeatherJob
 from lullcast.streaming.monitors import FreshnessGapJob, LullAlertJob
-from lullcast.warehouse.staging import stage_generation, stage_weather
+from lullcast.warehouse.staging import stage_generation
 from lullcast.warehouse.store import Warehouse
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -44,7 +47,7 @@ Zones = Collection[str] | None
 # A command returns False to signal failure.
 Command = Callable[..., bool | None]
 
-SHOWN_ROWS = 200
+PREVIEW_ROWS = 200
 REPORT_PACKAGES = (
     "ingest",
     "register",
@@ -81,6 +84,7 @@ _OPTIONS = {
     "xml_dir": {"help": "folder of the register's XML files"},
     "postcodes": {"help": "CSV file of postcode, latitude and longitude"},
     "units": {"help": "folder that load-register wrote to"},
+    "pulls": {"help": "CSV file of source_name, zone, ingest_ts and reason"},
     "first_day": {"type": date.fromisoformat, "help": "first pull day to read"},
     "last_day": {"type": date.fromisoformat, "help": "last pull day to read"},
     "as_of": {"type": datetime.fromisoformat, "help": "ISO time with offset; now by default"},
@@ -104,10 +108,8 @@ def _ingest_forecasts(
     """Land the forecast pulls that are not landed yet."""
     if not (tables or (documents and grids)):
         raise SystemExit("give --tables, or both --documents and --grids")
-    pulled = Tables(spark, tables)
-    payloads = read_forecast_documents(spark, documents) if documents else pulled.forecast_payloads
-    grid = read_grids(spark, grids) if grids else pulled.grid_cells
-    return not ingest_forecasts(payloads, grid, landing, zones).refused
+    pulled = PulledFiles(spark, tables, documents, grids)
+    return not ingest_forecasts(pulled.forecast_payloads, pulled.grid_cells, landing, zones).refused
 
 
 def _ingest_generation(
@@ -123,15 +125,9 @@ def _ingest_generation(
     return not ingest_generation(reports, configured, landing, zones, window).refused
 
 
-def _load_register(spark: SparkSession, xml_dir: str, postcodes: str, out: str) -> bool:
+def _load_register(spark: SparkSession, xml_dir: str, postcodes: str, out: str) -> None:
     """Replace the unit table with the operating wind and solar units of an XML export."""
-    records = read_records(spark, xml_dir)
-    if records.isEmpty():
-        print(f"No wind or solar records in {xml_dir}; the unit table is left as it is.")
-        return False
-    centroids = postcode_centroids(read_postcodes(spark, postcodes))
-    _show(load_units(records, centroids, out).files.orderBy("file_order"))
-    return True
+    _show(load_units(*_export(spark, xml_dir, postcodes), out).files.orderBy("file_order"))
 
 
 def _merge_register(spark: SparkSession, tables: str, out: str) -> None:
@@ -158,6 +154,28 @@ def _build(spark: SparkSession, landing: str, warehouse: str) -> None:
     build_warehouse(spark, landing, warehouse)
 
 
+def _publish(
+    spark: SparkSession, xml_dir: str, postcodes: str, landing: str, warehouse: str
+) -> None:
+    """Replace units, grid and models at their fixed paths in the warehouse, and offer the views."""
+    publish_warehouse(*_export(spark, xml_dir, postcodes), landing, warehouse)
+
+
+def _refresh_grids(
+    spark: SparkSession,
+    xml_dir: str,
+    postcodes: str,
+    grids: str,
+    documents: str,
+    landing: str,
+    warehouse: str,
+) -> None:
+    """Give the grid files a new export's capacities, and land the new pulls with them."""
+    records, centroids = _export(spark, xml_dir, postcodes)
+    payloads = read_forecast_documents(spark, documents)
+    refresh_grids(records, centroids, payloads, grids, landing, warehouse)
+
+
 def _refresh(
     spark: SparkSession,
     landing: str,
@@ -166,11 +184,26 @@ def _refresh(
     last_day: date | None = None,
     zones: Zones = None,
 ) -> None:
-    """Update the warehouse with the new pulls of some pull days."""
-    chosen = Selection(zones, first_day, last_day)
-    weather = stage_weather(weather_landing(spark, landing).read(chosen))
-    generation = stage_generation(generation_landing(spark, landing).read(chosen))
-    refresh_warehouse(weather, generation, warehouse)
+    """Update the warehouse from the landed files that it has not read yet."""
+    refresh_from_landing(spark, landing, warehouse, Selection(zones, first_day, last_day))
+
+
+def _withdraw(
+    spark: SparkSession,
+    landing: str,
+    warehouse: str,
+    tables: str | None = None,
+    pulls: str | None = None,
+) -> None:
+    """Withdraw the pulls named in --pulls and, given --tables with the zones, all that fail a test."""
+    landed = Derived(spark, landing)
+    chosen = no_rows(spark, WITHDRAWN_PULLS)
+    if pulls:
+        chosen = spark.read.csv(pulls, WITHDRAWN_PULLS, header=True, mode="FAILFAST")
+    if tables:
+        zones = Tables(spark, tables).bidding_zones
+        chosen = chosen.unionByName(failing_pulls(landed.weather, landed.generation, zones))
+    _show(withdraw_pulls(chosen, landed.generation, warehouse).groupBy("change").count())
 
 
 def _merge_generation(
@@ -198,11 +231,15 @@ def _test(
     return all(result.passed for result in results)
 
 
-def _freshness(spark: SparkSession, landing: str, as_of: datetime | None = None) -> bool:
-    """Check that both sources were loaded recently; fails if a whole source is in error."""
+def _freshness(
+    spark: SparkSession, landing: str, as_of: datetime | None = None, out: str | None = None
+) -> bool:
+    """Show both sources and every zone that is overdue; fails if a whole source is in error."""
     sources = (dataset(spark, landing).read() for dataset in _LANDINGS.values())
     report = check_sources(partial(freshness, as_of=as_of), *sources).persist()
-    _show(report.orderBy("zone", "source_name"))
+    if out:
+        StoredTable(spark, out).replace(report)
+    _show(report.where("zone is null or status != 'pass'").orderBy("zone", "source_name"))
     return report.where("zone is null and status = 'error'").isEmpty()
 
 
@@ -211,13 +248,17 @@ def _daily(
     tables: str,
     landing: str,
     warehouse: str,
+    documents: str | None = None,
+    grids: str | None = None,
     zones: Zones = None,
     accepted_zones: Collection[str] = ACCEPTED_ZONES,
     retry_delay: float = RETRY_DELAY_SECONDS,
+    window: DayWindow = DayWindow.ELAPSED,
 ) -> bool:
     """Land both sources, rebuild the warehouse and test it."""
-    pulled = Tables(spark, tables)
-    return run_daily(pulled, landing, warehouse, zones, accepted_zones, retry_delay).succeeded
+    pulled = PulledFiles(spark, tables, documents, grids)
+    run = run_daily(pulled, landing, warehouse, zones, accepted_zones, retry_delay, window)
+    return run.succeeded
 
 
 def _compact(
@@ -227,7 +268,7 @@ def _compact(
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> None:
-    """Rewrite the pull days of a landed dataset that have too many small files."""
+    """Rewrite the folders of a landed dataset that have too many small files."""
     print(compact(_LANDINGS[dataset](spark, landing), first_day, last_day))
 
 
@@ -244,15 +285,23 @@ def _stream(
 
 
 def _stream_forecasts(
-    spark: SparkSession, inbox: str, tables: str, landing: str, out: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    landing: str,
+    out: str,
+    tables: str | None = None,
+    grids: str | None = None,
+    every: str | None = None,
 ) -> None:
     """Land forecast payloads as their files arrive."""
-    job = ForecastIngestJob(spark, out, Tables(spark, tables).grid_cells, landing)
+    if not (tables or grids):
+        raise SystemExit("give --tables or --grids")
+    job = ForecastIngestJob(spark, out, PulledFiles(spark, tables, grids=grids), landing)
     job.start(payload_stream(spark, inbox), every=every).awaitTermination()
 
 
 def _report(spark: SparkSession, name: str, tables: str, out: str | None = None) -> bool:
-    """Run a report on the input tables, and show it or write it to a new Parquet folder."""
+    """Run a report on the input tables, and preview it or write it to a new Parquet folder."""
     reports = find_reports()
     if name not in reports:
         print("Unknown report. Choose one of:", *sorted(reports), sep="\n  ")
@@ -261,7 +310,7 @@ def _report(spark: SparkSession, name: str, tables: str, out: str | None = None)
     if out:
         result.write.parquet(out)
     else:
-        _show(result)
+        result.show(PREVIEW_ROWS, truncate=False)
     return True
 
 
@@ -272,8 +321,11 @@ COMMANDS: dict[str, Command] = {
     "merge-register": _merge_register,
     "build-grid": _build_grid,
     "load-grids": _load_grids,
+    "refresh-grids": _refresh_grids,
     "build": _build,
+    "publish": _publish,
     "refresh": _refresh,
+    "withdraw": _withdraw,
     "merge-generation": _merge_generation,
     "test": _test,
     "freshness": _freshness,
@@ -304,7 +356,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lullcast").setLevel(logging.INFO)
     command = COMMANDS[options.pop("command")]
-    return 1 if command(build_session(), **options) is False else 0
+    try:
+        return 1 if command(build_session(), **options) is False else 0
+    except (EmptyWriteError, IncompleteExportError) as refusal:
+        print(refusal)
+        return 1
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -322,5 +378,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _export(spark: SparkSession, xml_dir: str, postcodes: str) -> tuple[DataFrame, DataFrame]:
+    return read_export(spark, xml_dir), postcode_centroids(read_postcodes(spark, postcodes))
+
+
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+    """Print a whole summary: one with a row per zone, file, cell or test at most."""
+    rows.show(rows.count(), truncate=False)

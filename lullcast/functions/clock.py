@@ -13,6 +13,8 @@ WEEK = 7 * DAY
 # The electricity market's delivery days are calendar days in this zone.
 MARKET_TIME_ZONE = "Europe/Brussels"
 
+LEAD_INTERVAL_SQL = "interval 1 microsecond * (unix_micros(valid_time) - unix_micros(ingest_ts))"
+
 _DATE = r"\d{4}-\d\d-\d\d"
 
 
@@ -79,7 +81,7 @@ def lead_day() -> Column:
 
 def lead_interval() -> Column:
     """The exact lead as a day-time interval."""
-    return F.expr("interval 1 microsecond") * lead_micros()
+    return F.expr(LEAD_INTERVAL_SQL)
 
 
 def slug(instant: Column | str) -> Column:

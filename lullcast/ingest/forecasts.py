@@ -80,15 +80,19 @@ def ingest_forecasts(
     accepted = F.col("verdict").isin(*ACCEPTED)
     body_if_rejected = F.when(~accepted, F.col("body"))
     documents = materialize(check_documents(fresh, grid).withColumn("body", body_if_rejected))
+    has_rows = accepted & (_time_entries() > 0)
+    outcomes = documents.groupBy("verdict").agg(F.count("*"), F.count_if(has_rows)).collect()
+    verdicts = Counter({verdict: pulls for verdict, pulls, _ in outcomes})
+    with_rows = sum(pulls for _, _, pulls in outcomes)
     written = landing.append_once(
         hourly_rows(documents, grid),
         PAYLOAD_KEY,
-        pulls=documents.where(accepted & (_time_entries() > 0)).select(
+        pulls=documents.where(has_rows).select(
             *PAYLOAD_KEY, "zone", "pulled_at", "cells", F.size("locations").alias("locations")
         ),
         rejected=documents.where(~accepted).selectExpr(*payloads.columns, "verdict as reason"),
+        excused=documents.where(~has_rows) if 0 < with_rows < verdicts.total() else None,
     )
-    verdicts = Counter(dict(documents.groupBy("verdict").count().collect()))
     pulls_accepted = sum(verdicts[verdict] for verdict in ACCEPTED)
     return IngestReport(
         dataset=landing.dataset,
@@ -96,7 +100,7 @@ def ingest_forecasts(
         pulls_accepted=pulls_accepted,
         pulls_rejected=verdicts.total() - pulls_accepted,
         pulls_mismatched=sum(verdicts[verdict] for verdict in MISMATCHED),
-        refused=not written and not landing.pulls.has_any(offered, PAYLOAD_KEY),
+        refused=not written and not landing.is_replay(offered, PAYLOAD_KEY),
     ).logged()
 
 

@@ -1,6 +1,6 @@
 """Generation reports: from a row per instant and series to landed rows with a column per series."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,10 @@ from lullcast.functions.text import join_levels
 from lullcast.ingest.report import IngestReport, in_zones
 from lullcast.ingest.requests import DayWindow
 from lullcast.operators.reuse import materialize
-from lullcast.schemas import KNOWN_HEADERS, STAGED_SERIES, STAMP_COLUMNS
+from lullcast.schemas import STAGED_SERIES
 from lullcast.sources.landing import generation_landing
 
 REPORT_PULL_KEY = ["zone", "pulled_at"]
-# A faulty source must not be able to widen the files without bound.
-MAX_NEW_COLUMNS = 100
 
 
 def header() -> Column:
@@ -55,31 +53,17 @@ def rejections(reports: DataFrame, bidding_zones: DataFrame) -> DataFrame:
     )
 
 
-def column_headers(readings: DataFrame, max_new_columns: int = MAX_NEW_COLUMNS) -> list[str]:
-    """The headers that get a column: the known ones present and the most frequent of the others.
-
-    Spark compares column names regardless of case, so a header that differs only in case from a
-    known one gets none: it would be read back as that series.
-    """
-    is_known = F.col("header").isin(*KNOWN_HEADERS)
-    ranked = readings.groupBy("header").count().orderBy(is_known.desc(), F.desc("count"), "header")
-    present = [row.header for row in ranked.take(len(KNOWN_HEADERS) + max_new_columns)]
-    reserved = {name.casefold() for name in (*KNOWN_HEADERS, *STAMP_COLUMNS)}
-    new: dict[str, str] = {}
-    for name in present:
-        if name.casefold() not in reserved:
-            new.setdefault(name.casefold(), name)
-    return [name for name in KNOWN_HEADERS if name in present] + [*new.values()][:max_new_columns]
-
-
-def wide_rows(readings: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """One row per pull and instant with a column per header; of repeats the greatest is kept.
+def wide_rows(readings: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One row per pull and instant with the given column for each header; the greatest repeat wins.
 
     Unlike `pivot`, which first shuffles every reading, this shuffles the wide rows.
     """
-    series = (F.max(F.when(F.col("header") == name, F.col("mw"))).alias(name) for name in headers)
+    series = (
+        F.max(F.when(F.col("header") == header, F.col("mw"))).alias(name)
+        for header, name in columns.items()
+    )
     key = ["zone", "valid_time", F.col("pulled_at").alias("ingest_ts")]
-    return readings.groupBy(*key).agg(*series) if headers else readings.select(*key).distinct()
+    return readings.groupBy(*key).agg(*series) if columns else readings.select(*key).distinct()
 
 
 def ingest_generation(
@@ -91,35 +75,32 @@ def ingest_generation(
 ) -> IngestReport:
     """Land every pull that is not landed yet, and keep dropped rows aside with their reason.
 
-    Readings whose header gets no column are kept aside too, as "no_column".
+    Every header gets a column, named as `Landing.column_names` says.
     """
     landing = generation_landing(reports.sparkSession, landing_root)
     offered = in_zones(reports, zones)
     fresh = landing.not_landed(offered, REPORT_PULL_KEY)
     checked = check_reports(fresh, bidding_zones, window).persist()
     try:
-        is_usable = F.col("reason").isNull()
-        usable = checked.where(is_usable)
-        pulls = checked.groupBy(*REPORT_PULL_KEY).agg(F.bool_or(is_usable).alias("is_accepted"))
-        outcomes = dict(pulls.groupBy("is_accepted").count().collect())
-        headers = column_headers(usable)
-        no_column = F.when(~F.col("header").isin(headers), "no_column")
-        reason = F.coalesce("reason", no_column).alias("reason")
+        is_usable, is_accepted = F.col("reason").isNull(), F.size("headers") > 0
+        usable_headers = F.collect_set(F.when(is_usable, F.col("header"))).alias("headers")
+        pulls = materialize(checked.groupBy(*REPORT_PULL_KEY).agg(usable_headers))
+        headers, accepted, rejected = (
+            pulls.select(F.posexplode_outer("headers"))
+            .agg(F.collect_set("col"), F.count_if(F.col("pos") == 0), F.count_if(F.isnull("pos")))
+            .first()
+        )
         written = landing.append_once(
-            wide_rows(usable, headers),
+            wide_rows(checked.where(is_usable), landing.column_names(sorted(headers))),
             REPORT_PULL_KEY,
-            pulls=pulls.where("is_accepted").select(*REPORT_PULL_KEY),
-            rejected=checked.select(*reports.columns, reason).dropna(subset="reason"),
+            pulls=pulls.where(is_accepted).select(*REPORT_PULL_KEY),
+            rejected=checked.where(~is_usable).select(*reports.columns, "reason"),
+            excused=pulls.where(~is_accepted) if accepted and rejected else None,
         )
     finally:
         checked.unpersist()
-    return IngestReport(
-        dataset=landing.dataset,
-        rows_written=written,
-        pulls_accepted=outcomes.get(True, 0),
-        pulls_rejected=outcomes.get(False, 0),
-        refused=not written and not landing.pulls.has_any(offered, REPORT_PULL_KEY),
-    ).logged()
+    refused = not written and not landing.is_replay(offered, REPORT_PULL_KEY)
+    return IngestReport(landing.dataset, written, accepted, rejected, refused=refused).logged()
 
 
 def schema_drift(reports: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lullcast.sources.landing import EmptyWriteError
+
 log = logging.getLogger(__name__)
 
 
@@ -20,7 +22,7 @@ class IngestReport:
     pulls_rejected: int
     # Forecast pulls with more or fewer locations than their grid; the paired ones are landed.
     pulls_mismatched: int = 0
-    # Nothing was written, and not because an earlier run had already landed this input.
+    # Nothing was written, and not because this input only repeats batches that had landed.
     refused: bool = False
 
     def logged(self) -> "IngestReport":
@@ -31,6 +33,12 @@ class IngestReport:
             log.info("%s", self)
         return self
 
+    def unless_refused(self) -> "IngestReport":
+        """Return the report, or raise if the write was refused."""
+        if self.refused:
+            raise EmptyWriteError(f"nothing was fit to land: {self}")
+        return self
+
 
 def in_zones(rows: DataFrame, zones: Collection[str] | None) -> DataFrame:
     """The rows of the given zones, or all rows if none are given."""

@@ -6,26 +6,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lullcast.functions.clock import lead_interval
-from lullcast.schemas import VERSION_KEY
+from lullcast.functions.clock import LEAD_INTERVAL_SQL
+from lullcast.schemas import STAGED_SERIES, STAMP_COLUMNS, VERSION_KEY, WEATHER_COLUMNS
 from lullcast.session import side_by_side
 from lullcast.sources.landing import generation_landing, weather_landing
 from lullcast.warehouse.actuals import latest_actuals
 from lullcast.warehouse.matching import match_forecasts
-from lullcast.warehouse.staging import stage_generation, stage_weather
+from lullcast.warehouse.staging import GENERATION_SOURCE, WEATHER_SOURCE
 from lullcast.warehouse.store import Warehouse
 from lullcast.warehouse.weather import national_weather
 
 
 def staging_weather_view(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Offer the forecasts landed so far as the view `staging_weather`, without copying them."""
-    return _offer("staging_weather", stage_weather(weather_landing(spark, landing_root).read()))
+    """Offer the landed forecasts, later ones too, as the view `staging_weather`, without a copy."""
+    columns = {name: name for name in WEATHER_COLUMNS}
+    return weather_landing(spark, landing_root).offer("staging_weather", columns)
 
 
 def staging_generation_view(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Offer the generation landed so far as the view `staging_generation`, without copying it."""
-    landed = generation_landing(spark, landing_root).read()
-    return _offer("staging_generation", stage_generation(landed))
+    """Offer the landed generation in the same way, as the view `staging_generation`."""
+    columns = {name: name for name in STAMP_COLUMNS} | STAGED_SERIES
+    return generation_landing(spark, landing_root).offer("staging_generation", columns)
 
 
 def build_warehouse(
@@ -33,18 +34,31 @@ def build_warehouse(
 ) -> dict[str, DataFrame]:
     """Build the four models in dependency order, offer each as a view and return them by name.
 
-    A failure ends the build. Every table is then either wholly old or wholly new, and the build
-    can simply be run again.
+    Withdrawn pulls stay out of the tables. A failure ends the build. Every table is then either
+    wholly old or wholly new, and the build can simply be run again.
     """
-    warehouse = Warehouse(spark, warehouse_root)
     staged = _staging_views(spark, landing_root)
+    warehouse = build_tables(staged["staging_weather"], staged["staging_generation"], warehouse_root)
+    return staged | _table_views(warehouse)
+
+
+def build_tables(weather: DataFrame, generation: DataFrame, warehouse_root: str) -> Warehouse:
+    """Replace the warehouse's tables with those of the staged sources."""
+    warehouse = Warehouse(weather.sparkSession, warehouse_root)
+    reported = warehouse.not_withdrawn(generation, GENERATION_SOURCE)
     national, actuals = side_by_side(
-        spark,
-        lambda: warehouse.weather_national.replace(national_weather(staged["staging_weather"])),
-        lambda: warehouse.latest_actuals.replace(latest_actuals(staged["staging_generation"])),
+        weather.sparkSession,
+        lambda: _replace_national(warehouse, weather),
+        lambda: warehouse.latest_actuals.replace(latest_actuals(reported)),
     )
     warehouse.forecast_vs_actual.replace(match_forecasts(national, actuals))
-    return staged | _table_views(warehouse)
+    return warehouse
+
+
+def build_national_weather(spark: SparkSession, landing_root: str, warehouse_root: str) -> DataFrame:
+    """Replace only the table `weather_national`, and return it."""
+    weather = weather_landing(spark, landing_root).read()
+    return _replace_national(Warehouse(spark, warehouse_root), weather)
 
 
 def open_warehouse(
@@ -69,6 +83,11 @@ def summarize_models(models: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _replace_national(warehouse: Warehouse, weather: DataFrame) -> DataFrame:
+    national = warehouse.not_withdrawn(national_weather(weather), WEATHER_SOURCE)
+    return warehouse.weather_national.replace(national)
+
+
 def _staging_views(spark: SparkSession, landing_root: str) -> dict[str, DataFrame]:
     return {
         "staging_weather": staging_weather_view(spark, landing_root),
@@ -78,13 +97,8 @@ def _staging_views(spark: SparkSession, landing_root: str) -> dict[str, DataFram
 
 def _table_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     # Other engines read a stored interval as a bare number, so only the view has `lead_time`.
-    matched = warehouse.forecast_vs_actual.read().withColumn("lead_time", lead_interval())
+    lead = f"{LEAD_INTERVAL_SQL} as lead_time"
     return {
-        "weather_national": _offer("weather_national", warehouse.weather_national.read()),
-        "forecast_vs_actual": _offer("forecast_vs_actual", matched),
+        "weather_national": warehouse.weather_national.offer("weather_national"),
+        "forecast_vs_actual": warehouse.forecast_vs_actual.offer("forecast_vs_actual", [lead]),
     }
-
-
-def _offer(name: str, rows: DataFrame) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)

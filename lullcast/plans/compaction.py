@@ -3,19 +3,22 @@
 import math
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lullcast.operators.reuse import materialize
 from lullcast.schemas import FOLDER_KEY
+from lullcast.session import single_listing_job
+from lullcast.sources.files import named_writer
 from lullcast.sources.folders import Selection, scan_folders
-from lullcast.sources.landing import Landing
+from lullcast.sources.landing import COMPACTED, Landing
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_FILE_COLUMNS = ("_folder", "_file_name", "_file_size", "_row_index")
+_FILE_COLUMNS = ("_folder", "_file", "_file_size", "_row_index")
 
 
 class CompactionError(RuntimeError):
@@ -24,9 +27,9 @@ class CompactionError(RuntimeError):
 
 @dataclass(frozen=True)
 class Compaction:
-    """The pull days that were rewritten, whose earlier folders a retention policy may expire."""
+    """Totals over the folders that were rewritten."""
 
-    days: tuple[date, ...] = ()
+    folders: int = 0
     rows: int = 0
     files_before: int = 0
     files_after: int = 0
@@ -38,37 +41,42 @@ def compact(
     last_day: date | None = None,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> Compaction:
-    """Copy the pull days that have too many files, check the copy and switch to it.
+    """Rewrite the folders that have too many files, check the new files and swap them in.
 
-    The copy has the same folders and every column that any file had. Until the switch, which is
-    the creation of one small file, readers and writers know only the old files. Days that are
-    compact already are left alone. No ingest may run on the dataset meanwhile.
+    The new files lie in the same folders and have every column that any old one had. Exactly the
+    files that were read are retired, so one that another tool adds meanwhile stays. After a stop,
+    the next reader or writer of this library finishes the swap. Compact folders are left alone.
     """
     landing.finish_interrupted()
-    selection = Selection(None, first_day, last_day)
-    scans = landing.scans(landing.full_schema(selection), selection)
-    if not scans:
+    folders = Selection(None, first_day, last_day).folders(landing.location)
+    if not folders:
         return Compaction()
-    rows = reduce(DataFrame.unionByName, map(_with_file_columns, scans))
+    rows = _with_file_columns(scan_folders(landing.location, folders, _full_schema(landing, folders)))
     files_wanted = F.least(F.ceil(F.col("_bytes") / target_bytes), "_files")
-    sizes = materialize(_folder_sizes(rows).withColumn("_wanted", files_wanted))
-    day = F.col("_folder.ingest_date")
-    (days,) = sizes.where("_files > _wanted").agg(F.sort_array(F.collect_set(day))).first()
+    sizes = _folder_sizes(rows).withColumn("_wanted", files_wanted)
+    before = materialize(sizes.where("_files > _wanted"))
+    days, row_count, files_before, size = before.agg(
+        F.collect_set("_folder.ingest_date"), *map(F.sum, ("_rows", "_files", "_bytes"))
+    ).first()
     if not days:
         return Compaction()
 
-    before = sizes.where(day.isin(days))
-    row_count, files_before, size = before.agg(*map(F.sum, ("_rows", "_files", "_bytes"))).first()
     tasks = max(landing.spark.sparkContext.defaultParallelism, math.ceil(size / target_bytes))
-    copy = landing.compacted.new_tree()
     regrouped = _regroup(rows.where(F.col("ingest_date").isin(days)), before, tasks)
-    regrouped.write.partitionBy(*FOLDER_KEY).parquet(copy.uri)
-
-    copied = scan_folders(copy, [copy.uri], landing.schema)
-    after = materialize(_folder_sizes(_with_file_columns(copied)))
-    check_same_rows(before, after)
-    landing.compacted.switch(map(str, days), copy)
-    return Compaction(tuple(days), row_count, files_before, after.agg(F.sum("_files")).first()[0])
+    with landing.compactions.staging() as staged:
+        named_writer(regrouped, COMPACTED).partitionBy(*FOLDER_KEY).parquet(staged.uri)
+        copied = scan_folders(staged, [staged.uri], landing.schema)
+        after = materialize(_folder_sizes(_with_file_columns(copied)))
+        check_same_rows(before, after)
+        places = after.select("_folder", F.col("_path").alias("_staged")).join(before, "_folder")
+        replaced = {}
+        for new, old, names in places.select("_staged", "_path", "_names").collect():
+            # Another tool may have spelt the folder's name with other escapes than Spark does.
+            if new != old:
+                (staged / unquote(new)).move_to(staged / unquote(old))
+            replaced[unquote(old)] = [unquote(name) for name in names]
+        landing.compactions.commit(staged, replaced)
+    return Compaction(len(replaced), row_count, files_before, after.agg(F.sum("_files")).first()[0])
 
 
 def check_same_rows(before: DataFrame, after: DataFrame) -> None:
@@ -84,7 +92,7 @@ def _regroup(rows: DataFrame, folders: DataFrame, tasks: int) -> DataFrame:
 
     Rows are dealt out by their old place, not by their values, so even identical ones are split.
     """
-    file_no = F.pmod(F.xxhash64("_file_name", "_row_index"), "_wanted")
+    file_no = F.pmod(F.xxhash64("_file", "_row_index"), "_wanted")
     task = F.pmod(F.hash("_folder") + file_no, F.lit(tasks)).cast("int")
     return (
         rows.join(folders.select("_folder", "_wanted"), "_folder")
@@ -96,25 +104,37 @@ def _regroup(rows: DataFrame, folders: DataFrame, tasks: int) -> DataFrame:
     )
 
 
+def _full_schema(landing: Landing, folders: list[str]) -> StructType:
+    """Every column that any of the files has, declared or not, from their footers."""
+    with single_listing_job(landing.spark):
+        files = landing.spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True)
+    return files.drop(*FOLDER_KEY).schema.add("zone", "string").add("ingest_date", "date")
+
+
 def _with_file_columns(scan: DataFrame) -> DataFrame:
     # As a struct, a folder can be joined on even if its zone is read as null.
     return scan.select(
         "*",
         F.struct(*FOLDER_KEY).alias("_folder"),
-        F.col("_metadata.file_name").alias("_file_name"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_size").alias("_file_size"),
         F.col("_metadata.row_index").alias("_row_index"),
     )
 
 
 def _folder_sizes(rows: DataFrame) -> DataFrame:
+    """Per zone and day with one folder: its `_path`, its files' `_names`, and their totals."""
+    path = F.substring_index(F.substring_index("_file", "/", -3), "/", 2)
     return (
-        rows.groupBy(*FOLDER_KEY, "_file_name", "_file_size")
+        rows.groupBy(*FOLDER_KEY, "_file", "_file_size")
         .agg(F.count("*").alias("_rows"))
         .groupBy(F.struct(*FOLDER_KEY).alias("_folder"))
         .agg(
             F.sum("_rows").alias("_rows"),
             F.count("*").alias("_files"),
             F.sum("_file_size").alias("_bytes"),
+            F.when(F.min(path) == F.max(path), F.min(path)).alias("_path"),
+            F.collect_list(F.substring_index("_file", "/", -1)).alias("_names"),
         )
+        .dropna(subset="_path")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from lullcast.ingest.forecasts import ingest_forecasts
 from lullcast.ingest.generation import ingest_generation
 from lullcast.ingest.report import IngestReport
+from lullcast.ingest.requests import DayWindow
 from lullcast.plans.build import build_warehouse
 from lullcast.quality.data_tests import ACCEPTED_ZONES, run_data_tests
 from lullcast.sources.tables import Tables
@@ -31,9 +32,8 @@ class DailyRun:
 
     @property
     def succeeded(self) -> bool:
-        """Whether neither write was refused and every data test passed."""
-        refused = self.weather.refused or self.generation.refused
-        return not refused and all(result.passed for result in self.test_results)
+        """Whether every data test passed."""
+        return all(result.passed for result in self.test_results)
 
 
 def run_daily(
@@ -43,9 +43,11 @@ def run_daily(
     zones: Collection[str] | None = None,
     accepted_zones: Collection[str] = ACCEPTED_ZONES,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+    window: DayWindow = DayWindow.ELAPSED,
 ) -> DailyRun:
     """Run the four steps in order. A step that fails for good raises, and the rest do not run.
 
+    An ingest that finds nothing fit to land has failed, and each attempt reads its input anew.
     Ingests skip what is landed and the build replaces its tables, so after a stop at any point the
     job is simply started again. Failed data tests are reported and leave the tables in place.
     """
@@ -55,7 +57,7 @@ def run_daily(
     )
     generation = _with_retries(
         lambda: ingest_generation(
-            pulled.generation_reports, pulled.bidding_zones, landing_root, zones
+            pulled.generation_reports, pulled.bidding_zones, landing_root, zones, window
         ),
         retry_delay_seconds,
     )
@@ -69,8 +71,8 @@ def run_daily(
 def _with_retries(ingest: Callable[[], IngestReport], delay_seconds: float) -> IngestReport:
     for attempt in range(1, INGEST_RETRIES + 1):
         try:
-            return ingest()
+            return ingest().unless_refused()
         except Exception:
             log.exception("ingest attempt %d failed; retrying in %g s", attempt, delay_seconds)
             time.sleep(delay_seconds)
-    return ingest()
+    return ingest().unless_refused()

@@ -1,20 +1,52 @@
 """Updating the warehouse from new pulls alone, instead of rebuilding its whole history."""
 
-from pyspark.sql import DataFrame
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullcast.operators.reuse import materialize
 from lullcast.operators.versions import greatest_per_key
 from lullcast.schemas import PULL_KEY, VERSION_KEY
 from lullcast.session import side_by_side
+from lullcast.sources.folders import EVERYTHING, Selection
+from lullcast.sources.landing import Landing, generation_landing, weather_landing
 from lullcast.sources.stored import StoredTable
-from lullcast.warehouse.staging import GENERATION_SOURCE, WEATHER_SOURCE, label_sources
-from lullcast.warehouse.store import Warehouse, weekly_table
+from lullcast.warehouse.staging import (
+    GENERATION_SOURCE,
+    WEATHER_SOURCE,
+    label_sources,
+    stage_generation,
+    stage_weather,
+)
+from lullcast.warehouse.store import Warehouse, weekly_table, without_pulls
 from lullcast.warehouse.weather import NATIONAL_VALUES, TOTALS, national_weather
 
 
+def refresh_from_landing(
+    spark: SparkSession, landing_root: str, warehouse_root: str, selection: Selection = EVERYTHING
+) -> set[str]:
+    """Apply the landed files that no refresh has read yet; returns the parts changed.
+
+    Folders are only listed, so a late pull is found on any day and no file that is done is opened.
+    A compacted file is new, and so is read once, but its pulls are known to be done.
+    """
+    pull_month = F.regexp_extract("file", r"ingest_date=(\d+-\d+)", 1)
+    done = StoredTable(spark, f"{warehouse_root}/done_files", pull_month)
+    landings = weather_landing(spark, landing_root), generation_landing(spark, landing_root)
+    weather_files, generation_files = (_new_files(landing, selection, done) for landing in landings)
+    changed = refresh_warehouse(
+        stage_weather(landings[0].read_paths(weather_files)),
+        stage_generation(landings[1].read_paths(generation_files)),
+        warehouse_root,
+    )
+    done.merge(_as_rows(spark, weather_files + generation_files), DataFrame.distinct)
+    return changed
+
+
 def refresh_warehouse(weather: DataFrame, generation: DataFrame, warehouse_root: str) -> set[str]:
-    """Apply a load of whole staged pulls, skipping those already done; returns the weeks changed.
+    """Apply a load of whole staged pulls, except done or withdrawn ones; returns the parts changed.
 
     Loads may come in any order. Every step can be repeated without harm and pulls are recorded as
     done last, so a load that was stopped is finished by applying it again.
@@ -23,25 +55,34 @@ def refresh_warehouse(weather: DataFrame, generation: DataFrame, warehouse_root:
     warehouse = Warehouse(spark, warehouse_root)
     done = weekly_table(spark, f"{warehouse_root}/done_pulls", "ingest_ts")
 
+    def pending(rows: DataFrame, source_name: str) -> DataFrame:
+        return warehouse.not_withdrawn(without_pulls(rows, done, source_name), source_name)
+
     def merge_weather() -> tuple[set[str], DataFrame]:
-        national = materialize(national_weather(_pending(weather, done, WEATHER_SOURCE)))
+        national = materialize(national_weather(pending(weather, WEATHER_SOURCE)))
         return warehouse.weather_national.merge(national, _one_per_version), national
 
-    reported = _pending(generation, done, GENERATION_SOURCE)
-    (forecast_weeks, national), reported_weeks = side_by_side(
+    reported = pending(generation, GENERATION_SOURCE)
+    (forecast_parts, national), reported_parts = side_by_side(
         spark, merge_weather, lambda: warehouse.merge_actuals(reported)
     )
-    warehouse.rematch(forecast_weeks | reported_weeks)
+    warehouse.rematch(forecast_parts | reported_parts)
     pulls = label_sources(national.select(*PULL_KEY), reported.select(*PULL_KEY))
     done.merge(pulls, DataFrame.distinct)
-    return forecast_weeks | reported_weeks
+    return forecast_parts | reported_parts
 
 
-def _pending(rows: DataFrame, done: StoredTable, source_name: str) -> DataFrame:
+def _new_files(landing: Landing, selection: Selection, done: StoredTable) -> list[str]:
+    landing.finish_interrupted()
+    listed = [unquote(uri) for uri in landing.read(selection).inputFiles()]
     if not done.exists():
-        return rows
-    pulls = done.read().where(F.col("source_name") == source_name)
-    return rows.join(pulls, list(PULL_KEY), "left_anti")
+        return listed
+    unread = _as_rows(landing.spark, listed).join(done.read(), "file", "left_anti")
+    return [row.file for row in unread.collect()]
+
+
+def _as_rows(spark: SparkSession, files: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))
 
 
 def _one_per_version(national: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The data tests of the warehouse models."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from lullcast.functions.clock import lead_seconds
 from lullcast.functions.stats import sum_where
+from lullcast.operators.reuse import materialize
 from lullcast.schemas import CELL_VERSION_KEY, INSTANT_KEY, VERSION_KEY
+from lullcast.session import side_by_side
 
 ACCEPTED_ZONES = ("DE",)
 REQUIRED_COLUMNS = VERSION_KEY
@@ -39,10 +41,38 @@ def run_data_tests(
 ) -> DataFrame:
     """One row per test of the given models with its `failures`; no failure stops another test.
 
-    All tests of a model share one scan and one shuffle of its key columns.
+    All tests of a model share one scan of its key columns.
     """
-    results = (_test_model(name, rows, accepted_zones) for name, rows in models.items())
-    return reduce(DataFrame.union, results).withColumn("passed", F.col("failures") == 0)
+    counts = {name: key_counts(rows, MODEL_TESTS[name].unique_key) for name, rows in models.items()}
+    return _test_counts(counts, accepted_zones)
+
+
+def run_data_tests_before_build(
+    weather: DataFrame, generation: DataFrame, accepted_zones: Collection[str] = ACCEPTED_ZONES
+) -> DataFrame:
+    """The same for the four models that the staged sources would give, scanning each source once.
+
+    The tests look only at keys, so the two derived models are made from the sources' key counts.
+    """
+    forecast, reported = side_by_side(
+        weather.sparkSession,
+        lambda: materialize(key_counts(weather, CELL_VERSION_KEY)),
+        lambda: materialize(key_counts(generation, VERSION_KEY)),
+    )
+    national = forecast.withColumns({"copies": F.lit(1), "repeated_keys": F.lit(0)})
+    matched = national.join(reported, list(INSTANT_KEY), "left_semi")
+    counts = dict(zip(MODEL_TESTS, (forecast, reported, national, matched), strict=True))
+    return _test_counts(counts, accepted_zones)
+
+
+def key_counts(rows: DataFrame, unique_key: Sequence[str]) -> DataFrame:
+    """Per zone, instant and pull: its `copies`, which are all its rows, and its `repeated_keys`."""
+    return (
+        rows.groupBy(*unique_key)
+        .count()
+        .groupBy(*VERSION_KEY)
+        .agg(F.sum("count").alias("copies"), F.count_if(F.col("count") > 1).alias("repeated_keys"))
+    )
 
 
 def lead_time_violations(weather: DataFrame, generation: DataFrame) -> DataFrame:
@@ -55,22 +85,26 @@ def lead_time_violations(weather: DataFrame, generation: DataFrame) -> DataFrame
     )
 
 
-def _test_model(model: str, rows: DataFrame, accepted_zones: Collection[str]) -> DataFrame:
+def _test_counts(counts: Mapping[str, DataFrame], accepted_zones: Collection[str]) -> DataFrame:
+    results = (_test_model(name, rows, accepted_zones) for name, rows in counts.items())
+    return reduce(DataFrame.union, results).withColumn("passed", F.col("failures") == 0)
+
+
+def _test_model(model: str, counts: DataFrame, accepted_zones: Collection[str]) -> DataFrame:
     tests = MODEL_TESTS[model]
     copies = F.col("copies")
-    per_key = [F.count("*").alias("copies")]
     # Each entry counts a test's failures within one zone.
     failures: dict[tuple[str, str], Column] = {
         ("not_null", column): sum_where(F.col(column).isNull(), copies)
         for column in REQUIRED_COLUMNS
     }
-    failures["unique_combination", ",".join(tests.unique_key)] = F.count_if(copies > 1)
+    failures["unique_combination", ",".join(tests.unique_key)] = F.sum("repeated_keys")
     if tests.checks_zones:
         is_unaccepted = ~F.col("zone").isin(list(accepted_zones))
         failures["accepted_values", "zone"] = is_unaccepted.cast("bigint")
     if tests.checks_lead:
-        per_key.append(F.count_if(F.col("lead_seconds") < LEAD_FLOOR_SECONDS).alias("too_early"))
-        failures["lead_time_floor", "lead_seconds"] = F.sum("too_early")
+        is_too_early = lead_seconds() < LEAD_FLOOR_SECONDS
+        failures["lead_time_floor", "lead_seconds"] = sum_where(is_too_early, copies)
 
     results = (
         F.struct(
@@ -82,9 +116,7 @@ def _test_model(model: str, rows: DataFrame, accepted_zones: Collection[str]) ->
         for place, (test, column) in enumerate(failures)
     )
     return (
-        rows.groupBy(*tests.unique_key)
-        .agg(*per_key)
-        .groupBy("zone")
+        counts.groupBy("zone")
         .agg(F.array(*failures.values()).alias("failures"))
         .agg(F.array(*results).alias("results"))
         .select(F.inline("results"))

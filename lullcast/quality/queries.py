@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lullcast.derived import Derived
+from lullcast.plans.build import build_tables
+from lullcast.plans.withdrawal import failing_pulls, withdraw_pulls
 from lullcast.quality import coverage, data_tests, diagnostics, freshness, quarantine
 from lullcast.schemas import CELL_VERSION_KEY, VERSION_KEY
 from lullcast.sources.stored import StoredTable
@@ -19,14 +21,7 @@ REPORT_AS_OF = datetime(2026, 10, 29, 2, tzinfo=UTC)
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the 19 data tests on the four warehouse models."""
     data = Derived(spark, data_dir)
-    return data_tests.run_data_tests(
-        {
-            "staging_weather": data.weather,
-            "staging_generation": data.generation,
-            "weather_national": data.national,
-            "forecast_vs_actual": data.matched,
-        }
-    )
+    return data_tests.run_data_tests_before_build(data.weather, data.generation)
 
 
 def source_freshness(
@@ -82,3 +77,11 @@ def landing_coverage_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Derived(spark, data_dir)
     summaries = StoredTable(spark, fresh_folder(spark, "coverage"))
     return coverage.coverage_estimates(summaries.replace(coverage.coverage_summaries(data.weather)))
+
+
+def pull_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse, withdraw the pulls that fail a data test, and return what that changes."""
+    data, root = Derived(spark, data_dir), fresh_folder(spark, "warehouse")
+    build_tables(data.weather, data.generation, root)
+    failing = failing_pulls(data.weather, data.generation, data.bidding_zones)
+    return withdraw_pulls(failing, data.generation, root)

@@ -7,7 +7,7 @@ from lullcast.functions.geo import cell_centre, great_circle_km, on_globe, posit
 from lullcast.functions.stats import sum_where
 from lullcast.operators.prefix import sum_before
 from lullcast.operators.reuse import materialize
-from lullcast.sources.csv_files import read_grids, write_grid
+from lullcast.sources.csv_files import read_grids, write_grid, write_grids
 from lullcast.sources.stored import StoredTable
 
 REACH_KM = 50.0
@@ -30,6 +30,17 @@ def build_grid(units: DataFrame, folder: str) -> DataFrame:
     return grid
 
 
+def reweigh_grids(capacity: DataFrame, folder: str) -> None:
+    """Give every line of the zones' grid files the weights of its cell in `capacity`, or else 0.
+
+    Lines keep their place and coordinates, since forecast documents are matched to them by place.
+    """
+    weights = ["wind_mw", "solar_mw"]
+    cells = read_grids(capacity.sparkSession, folder).drop(*weights)
+    weighed = cells.join(capacity.select("lat", "lon", *weights), ["lat", "lon"], "left")
+    write_grids(weighed.fillna(0.0, weights), folder)
+
+
 def load_grids(spark: SparkSession, csv_folder: str, table_path: str) -> DataFrame:
     """Replace the stored grid table with the zones' CSV files, keeping each cell's position."""
     cells = read_grids(spark, csv_folder).withColumnRenamed("cell_no", "cell_position")

@@ -17,7 +17,7 @@ from lullcast.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
-UNIT_BUCKETS = 16
+MAX_LAYERS = 30
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,15 @@ class CurrentUnits:
     """A unit table that later register records are merged into, in any order and any batches.
 
     It keeps every unit's newest record, even one that takes the unit out of operation. That is
-    what stops a late, older update from bringing the unit back.
+    what stops a late, older update from bringing the unit back. A batch only adds a layer of its own
+    records; once there are `max_layers`, they are folded into the bottom one.
     """
 
     _VERSION = ("changed_at", "sequence_no", "outcome", *UNIT_VALUES)
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, F.pmod(F.xxhash64("unit_id"), F.lit(UNIT_BUCKETS)))
+    def __init__(self, spark: SparkSession, path: str, max_layers: int = MAX_LAYERS):
+        self._table = StoredTable(spark, path, F.col("layer"), rebalance=False)
+        self._max_layers = max_layers
 
     def exists(self) -> bool:
         """Whether an export has been stored."""
@@ -86,16 +88,29 @@ class CurrentUnits:
         parsed = parse_export(records).withColumns(
             {"changed_at": F.lit(None).cast("timestamp"), "sequence_no": F.col("record_id")}
         )
-        self._table.replace(self._newest(self._versions(parsed, centroids)))
+        self._replace(self._newest(self._versions(parsed, centroids)))
 
     def merge(self, updates: DataFrame, centroids: DataFrame) -> None:
-        """Apply a batch of updates. Applying it again changes nothing."""
+        """Apply a batch of updates. Applying it again changes no unit."""
         parsed = parse_records(updates).withColumn("sequence_no", F.col("update_id"))
-        self._table.merge(materialize(self._versions(parsed, centroids)), self._newest)
+        layer = max(map(int, self._table.parts()), default=0) + 1
+        changes = self._newest(self._versions(parsed, centroids))
+        self._table.replace_parts(changes.withColumn("layer", F.lit(layer)), [str(layer)])
+        if layer >= self._max_layers:
+            self._replace(self._current())
 
     def read(self) -> DataFrame:
         """The units in operation; `changed_at` is null for those unchanged since the export."""
-        return kept_units(self._table.read()).select("unit_id", *UNIT_VALUES, "changed_at")
+        return kept_units(self._current()).select("unit_id", *UNIT_VALUES, "changed_at")
+
+    def _current(self) -> DataFrame:
+        rows = self._table.read()
+        updated = self._table.read(self._table.parts() - {"0"}).select("unit_id")
+        as_before = rows.join(updated, "unit_id", "left_anti").drop("layer")
+        return as_before.unionByName(self._newest(rows.join(updated, "unit_id", "left_semi")))
+
+    def _replace(self, units: DataFrame) -> None:
+        self._table.replace(units.withColumn("layer", F.lit(0)))
 
     def _versions(self, parsed: DataFrame, centroids: DataFrame) -> DataFrame:
         readable = parsed.where(F.col("technology").isNotNull())

@@ -76,5 +76,11 @@ REGISTER_UPDATES = "update_id bigint, unit_id bigint, changed_at timestamp, xml_
 GRID_CSV = _doubles(CELL_COLUMNS)
 GRID_CELLS = f"zone string, cell_no int, {GRID_CSV}"
 BIDDING_ZONES = "zone string, area_code string, neighbours string"
+INTERCONNECTORS = "line_id bigint, zone_a string, zone_b string, limit_mw double"
+_HOURLY_VERSION = "zone string, valid_time timestamp, ingest_ts timestamp"
+ZONE_DEMAND = f"{_HOURLY_VERSION}, load_mw double, dispatchable_mw double"
+GENERATION_HISTORY = (
+    f"{_HOURLY_VERSION}, actual_wind_mw double, actual_solar_mw double, installed_mw double"
+)
 POSTCODE_CSV = "plz string, lat double, lng double"
 POSTCODE_LINES = f"line_no bigint, {POSTCODE_CSV}"

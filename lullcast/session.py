@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets Spark delete checkpoints that are no longer in use, which a long-running stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets the warehouse's views show within a minute what other applications have written.
+    "spark.sql.metadataCacheTTLSeconds": "60",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,15 +1,10 @@
-"""What is kept beside a landed dataset: entries about its pulls, and its compacted days."""
-
-from collections.abc import Iterable
+"""The entries about pulls that are kept beside a landed dataset."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lullcast.functions.clock import WEEK, period
 from lullcast.sources.files import Location
-from lullcast.sources.folders import EVERYTHING, Selection, folder_value, scan_folders
-from lullcast.sources.stored import Versions, no_rows
+from lullcast.sources.stored import no_rows
 
 
 class PullBook:
@@ -31,10 +26,6 @@ class PullBook:
         """The rows of those pulls that have no entry."""
         return rows.join(self._keys_near(rows, pull_key), pull_key, "left_anti")
 
-    def has_any(self, rows: DataFrame, pull_key: list[str]) -> bool:
-        """Whether any pull of these rows has an entry."""
-        return not rows.join(self._keys_near(rows, pull_key), pull_key, "left_semi").isEmpty()
-
     def stage(self, entries: DataFrame, batch: Location) -> None:
         """Write new entries into a batch's staging folder."""
         filed = entries.withColumn("week", _pull_week()).hint("rebalance", "week")
@@ -54,50 +45,5 @@ class PullBook:
         return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
 
-class CompactedDays:
-    """The pull days whose landed folders have been replaced by a compacted copy.
-
-    Each compaction writes one tree of zone and day folders, and a commit says which tree holds
-    which day. A day is read from there alone, so the landed folders can be expired at leisure.
-    """
-
-    def __init__(self, location: Location):
-        self._location = location
-        self._versions = Versions(location)
-
-    def days(self, selection: Selection = EVERYTHING) -> dict[str, Location]:
-        """The tree that holds each compacted day of the selection."""
-        trees = self._versions.current() or {}
-        return {day: self._location / name for day, name in trees.items() if selection.has_day(day)}
-
-    def folders(self, days: dict[str, Location], selection: Selection) -> list[str]:
-        """The chosen folders of the trees that hold some `days`."""
-        return [folder for tree in set(days.values()) for folder in selection.folders(tree)]
-
-    def scan(
-        self, days: dict[str, Location], folders: list[str], schema: StructType | str
-    ) -> DataFrame:
-        """The rows of some `folders`, without older copies of a day that was compacted twice."""
-        place = F.concat(F.lit("copy="), "copy", F.lit("/"), F.col("ingest_date").cast("string"))
-        current = [f"{tree.name}/{day}" for day, tree in days.items()]
-        return scan_folders(self._location, folders, schema).where(place.isin(current)).drop("copy")
-
-    def new_tree(self) -> Location:
-        """A place to write a copy to, which readers ignore until `switch` names it."""
-        return self._location.fresh_child("copy=run")
-
-    def switch(self, days: Iterable[str], tree: Location) -> None:
-        """Let a new tree take over some days, all at once."""
-        self._versions.commit((self._versions.current() or {}) | dict.fromkeys(days, tree.name))
-
-    def take_late_rows(self, staged: Location) -> None:
-        """Move those staged folders whose day is already compacted to where that day is read."""
-        trees = self.days()
-        for zone in staged.names() if trees else ():
-            for day in (staged / zone).names():
-                if tree := trees.get(folder_value(day)):
-                    (staged / zone / day).merge_into(tree / zone / day)
-
-
 def _pull_week() -> Column:
     return period("pulled_at", WEEK)

@@ -3,50 +3,62 @@
 Where a folder holds several files, their lines count in the order of the files' names.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullcast.operators.prefix import sum_before
 from lullcast.schemas import CELL_COLUMNS, GRID_CELLS, GRID_CSV, POSTCODE_CSV
 from lullcast.session import single_listing_job
-from lullcast.sources.files import Location
-from lullcast.sources.stored import Versions, no_rows
+from lullcast.sources.files import Location, named_writer
+from lullcast.sources.stored import no_rows
+from lullcast.sources.swap import Swap, finish_swaps_in
 
 
 def read_postcodes(spark: SparkSession, path: str) -> DataFrame:
     """A postcode file as (line_no, plz, lat, lng), read by position and not by header."""
-    lines = _numbered(_read_lines(spark, [path], POSTCODE_CSV), within=[])
+    lines = _numbered(_read_lines(spark, path, POSTCODE_CSV), within=[])
     return lines.select("line_no", "plz", "lat", "lng")
 
 
 def read_grids(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells of all zones, from subfolders zone=<zone>, plain or kept by `write_grid`."""
+    """The cells of all zones, from the CSV files in subfolders zone=<zone>."""
     root = Location(spark, folder)
+    finish_swaps_in(root)
     if not root.exists():
         raise FileNotFoundError(folder)
-    grids = [_current_grid(root / name) for name in root.names()]
-    if not grids:
+    if not root.names():
         return no_rows(spark, GRID_CELLS)
-    return _as_cells(_read_lines(spark, grids, f"{GRID_CSV}, zone string", basePath=folder))
+    return _as_cells(_read_lines(spark, folder, f"{GRID_CSV}, zone string"))
 
 
 def read_grid(spark: SparkSession, path: str, zone: str) -> DataFrame:
-    """The cells of one zone, from a grid file or from a folder that `write_grid` keeps."""
-    lines = _read_lines(spark, [_current_grid(Location(spark, path))], GRID_CSV)
-    return _as_cells(lines.withColumn("zone", F.lit(zone)))
+    """The cells of one zone, from a grid file or from a folder that holds it."""
+    Swap(Location(spark, path)).finish()
+    return _as_cells(_read_lines(spark, path, GRID_CSV).withColumn("zone", F.lit(zone)))
+
+
+def write_grid(cells: DataFrame, folder: str) -> None:
+    """Replace the grid CSV in `folder`; lines follow `cell_no`."""
+    _replace_csv(cells.orderBy("cell_no").select(*CELL_COLUMNS), folder, r".*\.csv")
 
 
-def write_grid(cells: DataFrame, folder: str) -> str:
-    """Replace the grid kept in `folder`, in `cell_no` order, and return where the new CSV lies."""
-    versions = Versions(Location(cells.sparkSession, folder))
-    target = versions.new_folder()
-    cells.orderBy("cell_no").select(*CELL_COLUMNS).write.csv(target.uri, header=True)
-    versions.switch_to(target)
-    return target.uri
+def write_grids(cells: DataFrame, folder: str) -> None:
+    """Replace the grids of all zones in `folder` with one CSV each; lines follow `cell_no`."""
+    tasks = cells.sparkSession.sparkContext.defaultParallelism
+    in_order = cells.repartition(tasks, "zone").sortWithinPartitions("zone", "cell_no")
+    lines = in_order.select("zone", *CELL_COLUMNS)
+    _replace_csv(lines, folder, "zone=.*", "zone")
 
 
-def _current_grid(location: Location) -> str:
-    return (Versions(location).current_folder() or location).uri
+def _replace_csv(lines: DataFrame, folder: str, expected_names: str, *partitions: str) -> None:
+    swap = Swap(Location(lines.sparkSession, folder))
+    with swap.staging() as staged:
+        if not all(re.fullmatch(expected_names, name) for name in swap.target.names()):
+            raise FileExistsError(f"{folder} holds something other than a grid")
+        named_writer(lines).partitionBy(*partitions).csv(staged.uri, header=True)
+        swap.commit(staged)
 
 
 def _as_cells(lines: DataFrame) -> DataFrame:
@@ -54,9 +66,9 @@ def _as_cells(lines: DataFrame) -> DataFrame:
     return _numbered(lines, within=["zone"]).select("zone", cell_no, *CELL_COLUMNS).fillna("")
 
 
-def _read_lines(spark: SparkSession, paths: list[str], schema: str, **options: str) -> DataFrame:
+def _read_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     with single_listing_job(spark):
-        lines = spark.read.options(**options).csv(paths, schema, header=True, mode="FAILFAST")
+        lines = spark.read.csv(path, schema, header=True, mode="FAILFAST")
     return lines.withColumn("_split", F.struct("_metadata.file_name", "_metadata.file_block_start"))
 
 

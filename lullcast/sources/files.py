@@ -1,14 +1,17 @@
 """Folder bookkeeping on whatever file system Spark itself reads from. No rows pass through here."""
 
 import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # A move mostly waits for the file system, above all on an object store.
 _PARALLEL_MOVES = 8
+# Starts the names of the table files that this process writes, and of no others.
+THIS_RUN = f"run-{uuid.uuid4().hex[:16]}"
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,16 @@ class Location:
         """The last part of the path."""
         return self.uri.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> "Location":
+        """The folder around this location."""
+        return Location(self.spark, self.qualified.rpartition("/")[0])
+
+    @cached_property
+    def qualified(self) -> str:
+        """The absolute URI, which is the same however the location was spelt."""
+        return self._fs.makeQualified(self._path).toString()
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -49,31 +62,26 @@ class Location:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a glob; quick even among very many."""
-        matches = self._fs.globStatus((self / pattern)._path)
-        return matches[-1].getPath().getName() if matches else None
-
-    def size(self) -> int:
-        """The file's length in bytes."""
-        return self._fs.getFileStatus(self._path).getLen()
+    def matches(self, pattern: str) -> list["Location"]:
+        """What a glob finds below this folder."""
+        found = self._fs.globStatus((self / pattern)._path) or ()
+        return [Location(self.spark, status.getPath().toString()) for status in found]
 
-    def read_bytes(self, start: int, length: int) -> bytes:
-        """Up to `length` bytes of the file."""
+    def read_start(self, length: int) -> bytes:
+        """The first bytes of the file."""
         stream = self._fs.open(self._path)
         try:
-            stream.seek(start)
             return bytes(stream.readNBytes(length))
         finally:
             stream.close()
 
     def read_text(self) -> str:
         """The content of a small bookkeeping file."""
-        return self.read_bytes(0, self.size()).decode()
+        return self.read_start(self._fs.getFileStatus(self._path).getLen()).decode()
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing one is an error."""
-        draft = Location(self.spark, self.uri.rpartition("/")[0]).fresh_child("_draft")
+        draft = self.parent.fresh_child("_draft")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -91,20 +99,20 @@ class Location:
 
     def merge_into(self, target: "Location") -> None:
         """Move this folder's files to the same places under `target`. Safe to repeat."""
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(lambda name: (self / name)._merge_as(target / name), self.names()))
+        in_parallel(lambda name: (self / name).merge_as(target / name), self.names())
 
-    def _merge_as(self, target: "Location") -> None:
+    def merge_as(self, target: "Location") -> None:
+        """Become `target` in one move or, if that folder exists, add these files to it."""
         try:
             self.move_to(target)
         except FileExistsError:
             if self._fs.getFileStatus(self._path).isDirectory():
                 for name in self.names():
-                    (self / name)._merge_as(target / name)
+                    (self / name).merge_as(target / name)
 
 
 class StagingFolder:
-    """A new folder for work in progress, and the only kind of folder the library ever removes."""
+    """A new folder for work in progress, which whoever named it may remove again."""
 
     def __init__(self, parent: Location, prefix: str):
         self.location = parent.fresh_child(prefix)
@@ -112,3 +120,25 @@ class StagingFolder:
     def discard(self) -> None:
         """Remove the folder that this object named."""
         self.location._fs.delete(self.location._path, True)
+
+
+def named_writer(rows: DataFrame, prefix: str = THIS_RUN) -> DataFrameWriter:
+    """A writer that starts its files' names with `prefix` and leaves no marker beside them."""
+    return rows.write.option("mapreduce.output.basename", prefix).option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
+
+
+def remove_own_files(folder: Location) -> None:
+    """Remove the files that this run wrote below a folder, and the folders that this empties."""
+    own = [file for depth in ("", "*/") for file in folder.matches(f"{depth}{THIS_RUN}-*")]
+    in_parallel(lambda file: file._fs.delete(file._path, False), own)
+    for holder in [*{file.parent for file in own}, folder] if own else ():
+        if holder.exists() and not holder._fs.listStatus(holder._path):
+            holder._fs.delete(holder._path, False)
+
+
+def in_parallel(step: Callable, items: Iterable) -> None:
+    """Do a step that mostly waits for the file system for each item, several at a time."""
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(step, items))

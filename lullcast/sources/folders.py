@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from os.path import commonprefix
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation
@@ -30,8 +31,10 @@ class Selection:
         """The chosen folders of a tree, found without listing the files of any other."""
         zones = [tree / name for name in tree.names() if self.has_zone(folder_value(name))]
         if self.first_day or self.last_day:
-            days = (zone / name for zone in zones for name in zone.names())
-            return [day.uri for day in days if self.has_day(folder_value(day.name))]
+            # One glob for all zones, narrowed to what the first and the last day have in common.
+            stem = commonprefix([str(self.first_day or date.min), str(self.last_day or date.max)])
+            days = tree.matches(f"zone=*/ingest_date={stem}*") if zones else []
+            return [day.uri for day in days if self._has_folder(day.uri)]
         return [tree.uri] if zones and self.zones is None else [zone.uri for zone in zones]
 
     def has_zone(self, zone: str) -> bool:
@@ -42,6 +45,10 @@ class Selection:
         """Whether a pull day is in the range."""
         return str(self.first_day or date.min) <= iso_day <= str(self.last_day or date.max)
 
+    def _has_folder(self, uri: str) -> bool:
+        zone, day = map(folder_value, uri.split("/")[-2:])
+        return self.has_zone(zone) and self.has_day(day)
+
 
 EVERYTHING = Selection()
 

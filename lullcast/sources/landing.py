@@ -4,23 +4,32 @@ A batch is written to a staging folder, marked as ready and only then moved into
 before the mark leaves nothing visible; after it, the next writer finishes the move. The list of a
 batch's pulls travels with its rows, which is what lets a retry land no pull twice.
 
-Beside each dataset, <dataset>.books holds those lists, the rejected input and the compacted days.
+Beside each dataset, <dataset>.books holds those lists, the rejected input and the files that
+compaction has replaced.
 """
 
+import hashlib
+import zlib
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from lullcast.functions.clock import instant_literal, slug
-from lullcast.schemas import FOLDER_KEY, LANDED_GENERATION, LANDED_WEATHER
-from lullcast.session import side_by_side, single_listing_job
-from lullcast.sources.books import CompactedDays, PullBook
+from lullcast.schemas import FOLDER_KEY, LANDED_GENERATION, LANDED_WEATHER, STAMP_COLUMNS, quoted
+from lullcast.session import side_by_side
+from lullcast.sources.books import PullBook
+from lullcast.sources.catalog import offer_view, refresh_views
 from lullcast.sources.files import Location, StagingFolder
 from lullcast.sources.folders import EVERYTHING, Selection, scan_folders, write_folders
 from lullcast.sources.stored import no_rows
+from lullcast.sources.swap import Swap
+
+# Starts the name of a file that holds again the rows of files that it has replaced.
+COMPACTED = "compacted"
 
 _READY = "_READY"
 
@@ -40,36 +49,49 @@ class Landing:
         books = Location(spark, root) / source / f"{dataset}.books"
         self.pulls = PullBook(books / "pulls")
         self.rejected = PullBook(books / "rejected")
-        self.compacted = CompactedDays(books / "compacted")
+        self.compactions = Swap(self.location, books)
+        self._excused = PullBook(books / "excused")
+        self._spellings = books / "columns"
         self._staging = books / "staging"
 
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The landed rows under the declared schema: absent columns are null, others ignored."""
-        scans = self.scans(self.schema, selection) or [no_rows(self.spark, self.schema)]
+        self.compactions.finish()
+        return self.read_paths(selection.folders(self.location))
+
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        """The same for some of the dataset's folders or files."""
+        if not paths:
+            return no_rows(self.spark, self.schema)
         # Spark reads the folder of a zone with an empty name back as null.
-        return reduce(DataFrame.unionByName, scans).fillna("", ["zone"])
-
-    def scans(self, schema: StructType | str, selection: Selection) -> list[DataFrame]:
-        """Up to two file scans that make up the selection: compacted days, and days as landed."""
-        compacted_days = self.compacted.days(selection)
-        scans = []
-        if folders := self.compacted.folders(compacted_days, selection):
-            scans.append(self.compacted.scan(compacted_days, folders, schema))
-        if folders := selection.folders(self.location):
-            day = F.col("ingest_date").cast("string")
-            is_replaced = day.isNotNull() & day.isin(list(compacted_days))
-            scans.append(scan_folders(self.location, folders, schema).where(~is_replaced))
-        return scans
-
-    def full_schema(self, selection: Selection) -> StructType | str:
-        """Every column that any of the chosen files has, declared or not, from their footers."""
-        folders = selection.folders(self.location)
-        folders += self.compacted.folders(self.compacted.days(selection), selection)
-        if not folders:
-            return self.schema
-        with single_listing_job(self.spark):
-            files = self.spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True)
-        return files.schema.add("zone", "string").add("ingest_date", "date")
+        return scan_folders(self.location, paths, self.schema).fillna("", ["zone"])
+
+    def offer(self, name: str, columns: Mapping[str, str]) -> DataFrame:
+        """Offer some columns, under new names, as a view that also shows the pulls landed later."""
+        self.compactions.finish()
+        sources = {column: quoted(column) for column in columns} | {"zone": "coalesce(zone, '')"}
+        selected = [f"{sources[column]} as {alias}" for column, alias in columns.items()]
+        return offer_view(name, self.location, self.schema, FOLDER_KEY, selected)
+
+    def column_names(self, headers: Iterable[str]) -> dict[str, str]:
+        """The column for each source header: the header itself, unless that name is taken.
+
+        Spark compares column names regardless of case. So a name belongs to its declared or first
+        spelling, which is recorded, and any other spelling gets "~" and its checksum added.
+        """
+        declared = {name.casefold(): name for name in StructType.fromDDL(self.schema).names}
+
+        def column(header: str) -> str:
+            owner = declared.get(header.casefold())
+            if owner is None:
+                entry = self._spellings / hashlib.sha256(header.casefold().encode()).hexdigest()
+                if not entry.exists():
+                    entry.create_text(header)
+                owner = entry.read_text()
+            is_free = header == owner and header not in STAMP_COLUMNS
+            return header if is_free else f"{header}~{zlib.crc32(header.encode()):08x}"
+
+        return {header: column(header) for header in headers}
 
     def append_pull(self, rows: DataFrame, zone: str, ingest_ts: datetime | None = None) -> int:
         """Land one pull, with one `ingest_ts` (by default now) on all its rows."""
@@ -90,18 +112,33 @@ class Landing:
         return self.pulls.unrecorded(pulled, pull_key)
 
     def append_once(
-        self, rows: DataFrame, pull_key: list[str], pulls: DataFrame, rejected: DataFrame
+        self,
+        rows: DataFrame,
+        pull_key: list[str],
+        pulls: DataFrame,
+        rejected: DataFrame,
+        excused: DataFrame | None,
     ) -> int:
         """Land rows, record their pulls and keep rejected input aside, all or nothing.
 
         Without rows the dataset's folders stay untouched. A rejected pull may be offered again,
-        say after its zone was configured; it is kept aside only once.
+        say after its zone was configured; it is kept aside only once. `excused` has the pulls that
+        give no rows in a batch in which others do.
         """
-        unseen = self.rejected.unrecorded(rejected, pull_key)
-        return self._land(rows, {self.pulls: pulls, self.rejected: unseen})
+        entries = {self.pulls: pulls, self.rejected: self.rejected.unrecorded(rejected, pull_key)}
+        if excused is not None:
+            keys = excused.select(*dict.fromkeys([*pull_key, "pulled_at"]))
+            entries[self._excused] = self._excused.unrecorded(keys, pull_key)
+        return self._land(rows, entries)
+
+    def is_replay(self, offered: DataFrame, pull_key: list[str]) -> bool:
+        """Whether there are pulls, and each was part of an earlier batch that landed rows."""
+        unsettled = self._excused.unrecorded(self.pulls.unrecorded(offered, pull_key), pull_key)
+        return unsettled.isEmpty() and not offered.isEmpty()
 
     def finish_interrupted(self) -> None:
         """Move into place what a stopped writer had staged completely."""
+        self.compactions.finish()
         for name in self._staging.names():
             if (self._staging / name / _READY).exists():
                 self._publish(self._staging / name)
@@ -140,10 +177,10 @@ class Landing:
         return written
 
     def _publish(self, batch: Location) -> None:
-        self.compacted.take_late_rows(batch / "rows")
         (batch / "rows").merge_into(self.location)
-        self.rejected.publish(batch)
-        self.pulls.publish(batch)
+        for book in (self.rejected, self._excused, self.pulls):
+            book.publish(batch)
+        refresh_views(self.location)
 
 
 def weather_landing(spark: SparkSession, root: str) -> Landing:

@@ -1,18 +1,12 @@
-"""The plant register's XML export: finding its records and reading their fields."""
+"""Reading the fields of the plant register's XML records."""
 
-import codecs
-import re
-from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullcast.functions.text import non_empty
 from lullcast.operators.reuse import evaluate_once
-from lullcast.sources.files import Location
-from lullcast.sources.stored import no_rows
 
 
 @dataclass(frozen=True)
@@ -38,16 +32,9 @@ FIELDS = {
     "Postleitzahl": "plz_text",
     "Inbetriebnahmedatum": "start_text",
 }
-_UNIT_NUMBER = r"<EinheitMastrNummer>\s*[A-Z]*(\d+)\s*<"
-
-# How a UTF-16 file begins: with a byte order mark, or with "<" in two bytes.
-_UTF16_STARTS = {
-    codecs.BOM_UTF16_LE: "UTF-16LE",
-    codecs.BOM_UTF16_BE: "UTF-16BE",
-    b"<\0": "UTF-16LE",
-    b"\0<": "UTF-16BE",
-}
-_PEEK_BYTES = 4096
+
+# Spark matches children to fields regardless of case, which XML does not. These get another name.
+_OTHER_CASE = r"(</?)(?=(?i:{0})[\s/>])(?!{0})".format("|".join(FIELDS))
 
 # A record is one element (group 1 its name, group 2 its inside) amid declarations and comments.
 _AROUND = r"(?:[\s\x{FEFF}]++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
@@ -55,35 +42,6 @@ _ROOT_TAG = rf"(?s)\A{_AROUND}<([^\s/>]++)"
 _RECORD = rf"{_ROOT_TAG}(?>[^>]*/>|(.*)</\1\s*>){_AROUND}\z"
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The wind and solar records of an export as (record_id, unit_id, file_name, xml_text).
-
-    Spark's XML source reads each file in one task and gives up at a broken record. Here the
-    record's closing tag serves as a line separator, so a large file is split over many tasks, in
-    UTF-8 and UTF-16 alike, and a broken record spoils only itself. The price is that the closing
-    tag must not also occur inside a comment or CDATA section.
-
-    `record_id` is unique within the result. `unit_id` is the record's register number, if any.
-    """
-    location = Location(spark, folder)
-    if not location.exists():
-        raise FileNotFoundError(folder)
-    files = defaultdict(list)
-    for name in location.names():
-        for kind in RECORD_KINDS:
-            if re.fullmatch(kind.file_pattern, name):
-                file = location / name
-                files[kind.tag, _checked_encoding(file)].append(file.uri)
-    scans = (_scan(spark, paths, tag, encoding) for (tag, encoding), paths in files.items())
-    records = reduce(DataFrame.union, scans, no_rows(spark, "file_name string, xml_text string"))
-    return records.select(
-        F.monotonically_increasing_id().alias("record_id"),
-        F.regexp_extract("xml_text", _UNIT_NUMBER, 1).try_cast("bigint").alias("unit_id"),
-        "file_name",
-        "xml_text",
-    )
-
-
 def parse_records(records: DataFrame) -> DataFrame:
     """Add `well_formed`, `technology` (by root tag) and the raw field texts to rows of `xml_text`.
 
@@ -92,18 +50,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     text, tag = F.col("xml_text"), F.col("_tag")
     children = F.from_xml(
-        _single_element(text, tag),
+        F.regexp_replace(_single_element(text, tag), _OTHER_CASE, "$1_"),
         ", ".join(f"{child} array<string>" for child in FIELDS) + ", _broken string",
         {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_broken"},
     )
     tagged = evaluate_once(records, _tag=F.regexp_extract(text, _ROOT_TAG, 1))
     well_formed = F.col("_children").isNotNull() & F.col("_children._broken").isNull()
     technologies = (F.when(tag == kind.tag, kind.technology) for kind in RECORD_KINDS)
-    # Spark matches elements to fields regardless of case, which XML does not.
-    fields = (
-        F.when(text.contains(f"<{child}"), F.get(f"_children.{child}", 0)).alias(column)
-        for child, column in FIELDS.items()
-    )
+    fields = (F.get(f"_children.{child}", 0).alias(column) for child, column in FIELDS.items())
     return evaluate_once(tagged, _children=children).select(
         *records.columns,
         well_formed.alias("well_formed"),
@@ -123,40 +77,6 @@ def parse_export(records: DataFrame) -> DataFrame:
     return parsed.withColumn("technology", F.when(technology == expected, technology))
 
 
-def scan_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw field texts of every wind and solar record in a folder of XML files."""
-    parsed = parse_export(read_records(spark, folder))
-    return parsed.where(F.col("technology").isNotNull()).select(
-        "file_name", "technology", *FIELDS.values()
-    )
-
-
-def _checked_encoding(file: Location) -> str:
-    """The file's encoding. A file that never closes its root was cut off, and is refused."""
-    start = file.read_bytes(0, _PEEK_BYTES)
-    end = file.read_bytes(max(0, file.size() - _PEEK_BYTES), _PEEK_BYTES)
-    encoding = _UTF16_STARTS.get(start[:2], "UTF-8")
-    root = re.search(r"<(\w[^\s/>]*)", start.decode(encoding, "ignore"))
-    name = re.escape(root[1]) if root else ""
-    if not re.search(rf"</{name}\s*>|<{name}(\s[^>]*)?/>", end.decode(encoding, "ignore")):
-        raise ValueError(f"{file.uri} is not a complete XML document")
-    return encoding
-
-
-def _scan(spark: SparkSession, paths: list[str], tag: str, encoding: str) -> DataFrame:
-    closing = f"</{tag}>"
-    chunks = spark.read.option("encoding", encoding).text(paths, lineSep=closing)
-    text = F.concat(F.decode(F.col("value").cast("binary"), encoding), F.lit(closing))
-    # Besides its record a chunk may hold the file's root tag, other kinds and cut-off records.
-    content = rf"(?:[^<]++|<!\[CDATA\[.*?\]\]>|<!--.*?-->|<(?!/?{tag}[\s/>]))*+"
-    record = rf"<{tag}(?:\s[^>]*)?/>|<{tag}[\s>]{content}(?:</{tag}\s*>)?"
-    found = F.regexp_extract_all(text, F.lit(rf"(?s)<!--.*?(?:-->|\z)|({record})"), 1)
-    return chunks.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.explode(F.array_remove(found, "")).alias("xml_text"),
-    )
-
-
 def _single_element(text: Column, tag: Column) -> Column:
     """The text to parse, or null if something other than comments follows the root element.
 

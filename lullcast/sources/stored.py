@@ -1,88 +1,66 @@
-"""Parquet tables that are replaced all at once or not at all.
-
-Spark's overwrite mode deletes a table before it writes the new one, so a stop in between loses it,
-and a job cannot rewrite a table that it reads. Here every write goes to a new folder, and a small
-numbered JSON file, created last, says which folders make up the table. Nothing is deleted.
-"""
+"""Plain Parquet tables at fixed paths, replaced or merged into without being lost in a stop."""
 
 import json
-from collections.abc import Callable, Collection
+import uuid
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lullcast.session import parallel_small_writes
-from lullcast.sources.files import Location
+from lullcast.session import parallel_small_writes, single_listing_job
+from lullcast.sources.catalog import offer_view
+from lullcast.sources.files import THIS_RUN, Location, named_writer
+from lullcast.sources.swap import Swap
 
 _PART = "part"
 _NULL_PART = "none"
-
-
-class Versions:
-    """The numbered commits of one folder. It expects one writer at a time."""
-
-    def __init__(self, root: Location):
-        self.root = root
-        self._log = root / "_versions"
-
-    def current(self) -> dict | None:
-        """What the newest commit recorded, or None before the first."""
-        newest = self._log.last_name("*.json")
-        return json.loads((self._log / newest).read_text()) if newest else None
-
-    def new_folder(self) -> Location:
-        """A place to write to, which readers ignore until a commit names it."""
-        return self.root.fresh_child("data")
-
-    def commit(self, record: dict) -> None:
-        """Make `record` the current one."""
-        newest = self._log.last_name("*.json") or "0.json"
-        number = int(newest.removesuffix(".json")) + 1
-        (self._log / f"{number:012d}.json").create_text(json.dumps(record))
-
-    def switch_to(self, folder: Location) -> None:
-        """Commit one of the new folders as the whole content."""
-        self.commit({"folder": folder.name})
-
-    def current_folder(self) -> Location | None:
-        """The folder that was last switched to, if any."""
-        record = self.current()
-        return self.root / record["folder"] if record else None
+# Holds the schema and the last batch number. Parquet readers skip names that start like this.
+_STATE = "_state"
 
 
 class StoredTable:
-    """A table that an expression may split into parts, so that a merge rewrites only some.
+    """A table that an expression may split into folders part=<value>, so a merge rewrites only some.
 
-    The values of `part` name folders and pass through the application, so they must be plain and
-    modest in number: calendar weeks or hash buckets, not keys. A part may hold any number of
-    files. `rebalance` shuffles rows by part before a write, which many parts need to get few files.
+    The values of `part` pass through the application, so they must be plain and modest in number:
+    calendar weeks or hash buckets, not keys. A part may hold any number of files. `rebalance`
+    shuffles rows by part before a write, which many parts need to get few files.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, part: Column | None = None, rebalance: bool = True
     ):
         self._spark = spark
-        self._versions = Versions(Location(spark, path))
-        self._rebalance = rebalance and part is not None
+        self._root = Location(spark, path)
+        self._swap = Swap(self._root)
+        self._is_split = part is not None
+        self._rebalance = rebalance
         self._part = F.coalesce(F.lit(part).cast("string"), F.lit(_NULL_PART))
 
     def exists(self) -> bool:
         """Whether the table has been written at least once."""
-        return self._versions.current() is not None
+        return self._state() is not None
+
+    def parts(self) -> set[str]:
+        """The parts that are stored."""
+        self._swap.finish()
+        return _parts_in(self._root)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some parts. Later writes do not change the result."""
-        state = self._state()
-        folders = [
-            (self._versions.root / folder).uri
-            for part, folder in state["parts"].items()
-            if parts is None or part in parts
-        ]
-        schema = StructType.fromJson(state["schema"])
+        """The current rows, or those of some parts. Use the result before those are rewritten."""
+        schema = self._schema()
+        folders = [self._root.uri]
+        if parts is not None and self._is_split:
+            folders = [(self._root / _folder(part)).uri for part in self.parts() & set(parts)]
         if not folders:
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*folders)
+        with single_listing_job(self._spark):
+            return self._spark.read.schema(schema).parquet(*folders).drop(_PART)
+
+    def offer(self, name: str, more_columns: Sequence[str] = ()) -> DataFrame:
+        """Offer a split table as a view, with some SQL expressions added, and return its rows."""
+        schema = self._schema().add(_PART, "string").toDDL()
+        return offer_view(name, self._root, schema, [_PART], [f"* except ({_PART})", *more_columns])
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that these rows belong to."""
@@ -90,22 +68,14 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
-        self._commit(rows.schema, self._write(rows), batch=None)
+        self._write(rows, None, None)
         return self.read()
 
     def replace_parts(
         self, rows: DataFrame, parts: Collection[str], batch: int | None = None
     ) -> None:
         """Make `rows` the whole content of `parts`, leaving the files of other parts alone."""
-        earlier = self._versions.current()
-        folders = earlier["parts"] if earlier else {}
-        kept = {part: folder for part, folder in folders.items() if part not in parts}
-        written = self._write(rows)
-        if written.keys() & kept.keys():
-            raise ValueError("some rows lie outside the parts that are being replaced")
-        if self._versions.current() != earlier:
-            raise RuntimeError(f"another writer has changed {self._versions.root.uri} meanwhile")
-        self._commit(rows.schema, kept | written, batch)
+        self._write(rows, parts if self._is_split else None, batch)
 
     def merge(
         self,
@@ -126,13 +96,6 @@ class StoredTable:
             self.replace_parts(resolve(stored.unionByName(changes)), parts, batch)
         return parts
 
-    def superseded(self) -> list[str]:
-        """Folders that the current version does not use, for a retention policy to expire."""
-        root = self._versions.root
-        used = set(self._state()["parts"].values())
-        written = (f"{name}/{part}" for name in root.names() for part in (root / name).names())
-        return [(root / folder).uri for folder in written if folder not in used]
-
     def _is_replay(self, batch: int | None) -> bool:
         applied = self._state()["batch"]
         if batch is None or applied is None:
@@ -141,25 +104,56 @@ class StoredTable:
             raise ValueError(f"batch {batch} follows batch {applied}; was the checkpoint lost?")
         return batch == applied
 
-    def _state(self) -> dict:
-        state = self._versions.current()
-        if state is None:
-            raise FileNotFoundError(f"no table has been stored at {self._versions.root.uri}")
-        return state
+    def _state(self) -> dict | None:
+        self._swap.finish()
+        folder = self._root / _STATE
+        return next((json.loads((folder / name).read_text()) for name in folder.names()), None)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = self._versions.new_folder()
+    def _schema(self) -> StructType:
+        state = self._state()
+        if state is None:
+            raise FileNotFoundError(f"no table has been stored at {self._root.uri}")
+        return StructType.fromJson(state["schema"]).toNullable()
+
+    def _write(self, rows: DataFrame, parts: Collection[str] | None, batch: int | None) -> None:
+        earlier = self._state()
+        if earlier is None and self._root.names():
+            raise FileExistsError(f"{self._root.uri} holds something other than a stored table")
+        with self._swap.staging() as staged:
+            self._write_files(rows, staged)
+            state = {"schema": rows.schema.jsonValue(), "batch": batch, "id": uuid.uuid4().hex}
+            (staged / _STATE / f"{THIS_RUN}-table.json").create_text(json.dumps(state))
+            if self._state() != earlier:
+                raise RuntimeError(f"another writer has changed {self._root.uri} meanwhile")
+            if earlier is None or parts is None:
+                self._swap.commit(staged)
+                return
+            stored, written = self.parts(), _parts_in(staged)
+            if written & stored.difference(parts):
+                raise ValueError("some rows lie outside the parts that are being replaced")
+            emptied = map(_folder, stored.intersection(parts) - written)
+            self._swap.commit(staged, dict.fromkeys([*map(_folder, written), _STATE]), [*emptied])
+
+    def _write_files(self, rows: DataFrame, folder: Location) -> None:
+        if not self._is_split:
+            named_writer(rows).parquet(folder.uri)
+            return
         placed = rows.withColumn(_PART, self._part)
         if self._rebalance:
             placed = placed.hint("rebalance", _PART)
         with parallel_small_writes(rows.sparkSession):
-            placed.write.partitionBy(_PART).parquet(folder.uri)
-        return {name.partition("=")[2]: f"{folder.name}/{name}" for name in folder.names()}
-
-    def _commit(self, schema: StructType, parts: dict[str, str], batch: int | None) -> None:
-        self._versions.commit({"schema": schema.jsonValue(), "parts": parts, "batch": batch})
+            named_writer(placed).partitionBy(_PART).parquet(folder.uri)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it are free."""
     return spark.createDataFrame([], schema).where(F.lit(False))
+
+
+def _folder(part: str) -> str:
+    return f"{_PART}={part}"
+
+
+def _parts_in(table: Location) -> set[str]:
+    prefix = _folder("")
+    return {name.removeprefix(prefix) for name in table.names() if name.startswith(prefix)}

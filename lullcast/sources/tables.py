@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lullcast import schemas
+from lullcast.sources.csv_files import read_grids
 from lullcast.sources.files import Location
+from lullcast.sources.json_files import read_forecast_documents
 from lullcast.sources.landing import Landing, generation_landing, weather_landing
 
 
@@ -72,6 +74,21 @@ class Tables:
         """The numbered lines of the postcode file."""
         return self._read("postcode_centroids", schemas.POSTCODE_LINES)
 
+    @property
+    def interconnectors(self) -> DataFrame:
+        """The power lines between zones, with the most that each carries."""
+        return self._read("interconnectors", schemas.INTERCONNECTORS)
+
+    @property
+    def zone_demand(self) -> DataFrame:
+        """Landed demand, and what plants other than wind and solar could give: a row per pull and hour."""
+        return self._read("zone_demand", schemas.ZONE_DEMAND)
+
+    @property
+    def generation_history(self) -> DataFrame:
+        """The archive of wind and solar generation of past years: a row per pull and hour."""
+        return self._read("generation_history", schemas.GENERATION_HISTORY)
+
     def _location(self, name: str) -> Location:
         return Location(self.spark, self.folder) / f"{name}.parquet"
 
@@ -88,3 +105,23 @@ class Tables:
         """
         cores = self.spark.sparkContext.defaultParallelism
         return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
+@dataclass(frozen=True)
+class PulledFiles(Tables):
+    """Input tables, of which folders of saved responses and of grid CSV files may replace two."""
+
+    documents: str | None = None
+    grids: str | None = None
+
+    @property
+    def forecast_payloads(self) -> DataFrame:
+        """The saved responses, or else the table."""
+        if self.documents:
+            return read_forecast_documents(self.spark, self.documents)
+        return super().forecast_payloads
+
+    @property
+    def grid_cells(self) -> DataFrame:
+        """The grid files as they are just now, or else the table."""
+        return read_grids(self.spark, self.grids) if self.grids else super().grid_cells

@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lullcast.ingest.forecasts import ingest_forecasts
 from lullcast.sources.landing import weather_landing
+from lullcast.sources.tables import Tables
 from lullcast.streaming.job import StreamJob
 
 
 class ForecastIngestJob(StreamJob):
     """Lands each pull of a payload stream once, however often and however late it is delivered."""
 
-    def __init__(self, spark: SparkSession, folder: str, grid: DataFrame, landing_root: str):
+    def __init__(self, spark: SparkSession, folder: str, tables: Tables, landing_root: str):
         super().__init__(spark, folder)
-        self._grid = grid
+        self._tables = tables
         self._landing_root = landing_root
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Land the batch's new pulls; the landing's own record of pulls covers replays too."""
-        ingest_forecasts(batch, self._grid, self._landing_root)
+        """Land new pulls with the grid as it is now; the landing's record of pulls covers replays."""
+        ingest_forecasts(batch, self._tables.grid_cells, self._landing_root)
 
     def read(self) -> DataFrame:
         """All landed weather."""

@@ -2,16 +2,18 @@
 
 Pulls may arrive weeks late and none may be dropped, so no watermark could ever free Spark's own
 state. The jobs keep their state in stored tables instead, where a batch reads and rewrites only
-the weeks that it touches. Spark repeats the last batch after a stop, and every job allows that.
+the parts that it touches. Spark repeats the last batch after a stop, and a compaction delivers the
+rows of its folders again; every job allows both.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lullcast import schemas
-from lullcast.warehouse.staging import stage_generation, stage_weather
+from lullcast.warehouse.staging import stage_generation
 
 
 def payload_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -20,8 +22,9 @@ def payload_stream(spark: SparkSession, folder: str, max_files: int | None = Non
 
 
 def weather_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Staged weather from the files that are landed in a folder, partitioned or flat."""
-    return stage_weather(_file_stream(spark, folder, schemas.LANDED_WEATHER, max_files))
+    """Staged weather, and the `file` of each row, as files are landed in a folder of any layout."""
+    landed = _file_stream(spark, folder, schemas.LANDED_WEATHER, max_files)
+    return landed.select(*schemas.WEATHER_COLUMNS, F.col("_metadata.file_path").alias("file"))
 
 
 def generation_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -66,7 +69,8 @@ class StreamJob(ABC):
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    # A file may be compacted after it was listed; its rows then arrive with the compacted file.
+    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)

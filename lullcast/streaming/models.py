@@ -1,5 +1,7 @@
 """Keeping warehouse models current from streams of landed rows."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from lullcast.generation.hourly import hourly_actuals
 from lullcast.operators.reuse import materialize
 from lullcast.schemas import VERSION_KEY
 from lullcast.session import side_by_side
+from lullcast.sources.landing import COMPACTED
 from lullcast.sources.stored import StoredTable
 from lullcast.streaming.job import StreamJob
 from lullcast.warehouse.actuals import ACTUAL_INPUTS
@@ -44,10 +47,10 @@ class HourlyActualsJob(StreamJob):
         return super().combine(*streams).select(*ACTUAL_INPUTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the batch into the latest actuals and average the weeks it touched anew."""
-        weeks = self._warehouse.merge_actuals(batch)
-        actuals = self._warehouse.latest_actuals.read(weeks)
-        self._hourly.replace_parts(hourly_actuals(actuals), weeks)
+        """Merge the batch into the latest actuals and average the parts it touched anew."""
+        parts = self._warehouse.merge_actuals(batch)
+        actuals = self._warehouse.latest_actuals.read(parts)
+        self._hourly.replace_parts(hourly_actuals(actuals), parts)
 
     def read(self) -> DataFrame:
         """The rows of `hourly_actuals` over everything that has arrived."""
@@ -67,14 +70,14 @@ class ForecastVsActualJob(StreamJob):
         return label_sources(weather, generation.select(*ACTUAL_INPUTS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Update both sides, then join the weeks that either touched anew."""
+        """Update both sides, then join the parts that either touched anew."""
         warehouse, is_weather = self._warehouse, F.col("source_name") == WEATHER_SOURCE
-        forecast_weeks, reported_weeks = side_by_side(
+        forecast_parts, reported_parts = side_by_side(
             self.spark,
             lambda: _add_weather(warehouse.weather_national, batch.where(is_weather), batch_id),
             lambda: warehouse.merge_actuals(batch.where(~is_weather)),
         )
-        warehouse.rematch(forecast_weeks | reported_weeks)
+        warehouse.rematch(forecast_parts | reported_parts)
 
     def read(self) -> DataFrame:
         """The rows of `match_forecasts` over everything that has arrived."""
@@ -82,10 +85,32 @@ class ForecastVsActualJob(StreamJob):
 
 
 def _add_weather(national: StoredTable, weather: DataFrame, batch_id: int) -> set[str]:
-    """Add rows to a table that keeps the sums beside the means. The id stops a second addition."""
+    """Add rows to a table that keeps, beside the means, each file's `shares` of the sums.
 
-    def add_up(sums: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in SUMS)
-        return with_means(sums.groupBy(*VERSION_KEY).agg(*totals))
+    When a compacted file arrives, the shares of the files that it replaced are taken back. So a row
+    counts once whether the stream had seen none, some or all of them. The id stops a second addition.
+    """
+    sums = materialize(weighted_sums(weather, by=["file"]))
+    share = F.struct("file", *SUMS)
 
-    return national.merge(materialize(weighted_sums(weather)), add_up, batch_id)
+    def add_up(versions: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in SUMS)
+        shares = _without_replaced(versions.select(*VERSION_KEY, F.inline("shares")), sums)
+        summed = shares.groupBy(*VERSION_KEY).agg(*totals, F.collect_list(share).alias("shares"))
+        return with_means(summed).select(*VERSION_KEY, *NATIONAL_VALUES, "shares")
+
+    return national.merge(sums.select(*VERSION_KEY, F.array(share).alias("shares")), add_up, batch_id)
+
+
+def _without_replaced(shares: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Drop each `file` that is gone from a folder whose compacted file has arrived."""
+    name = F.substring_index("file", "/", -1)
+    folder = F.left(F.col("file"), F.length("file") - F.length(name)).alias("folder")
+    compacted = arrived.where(name.startswith(COMPACTED)).select(folder).distinct()
+    folders = [unquote(row.folder) for row in compacted.collect()]
+    if not folders:
+        return shares
+    listing = arrived.sparkSession.read.format("binaryFile").load(folders)
+    present = listing.select(F.col("_metadata.file_path").alias("file"))
+    nearby = shares.select("file", folder).distinct().join(compacted, "folder", "left_semi")
+    return shares.join(nearby.join(present, "file", "left_anti"), "file", "left_anti")

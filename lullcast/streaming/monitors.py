@@ -12,7 +12,7 @@ from lullcast.schemas import PULL_KEY
 from lullcast.sources.stored import StoredTable
 from lullcast.streaming.job import StreamJob
 from lullcast.warehouse.staging import label_sources
-from lullcast.warehouse.store import weekly_table
+from lullcast.warehouse.store import week_and_zone, weekly_table
 
 # A pull has a say on a day only if it forecasts at least this many of its hours.
 MIN_OUTLOOK_HOURS = 20
@@ -28,7 +28,7 @@ class LullAlertJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         week = floor_div(F.unix_date("target_day"), 7)
-        self._log = StoredTable(spark, f"{folder}/alert_log", week)
+        self._log = StoredTable(spark, f"{folder}/alert_log", week_and_zone(week))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Log the outlooks of the batch that change their day's verdict."""

@@ -2,30 +2,45 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lullcast.functions.clock import WEEK, period
+from lullcast.schemas import PULL_KEY
 from lullcast.sources.stored import StoredTable
 from lullcast.warehouse.actuals import current_generation, latest_actuals, newest_actuals
 from lullcast.warehouse.matching import match_forecasts
 
+# Part of the stored layout: after changing it, build the tables anew.
+ZONE_BUCKETS = 4
+
+
+def week_and_zone(week: Column) -> Column:
+    """A part's name, so that a pull rewrites a few weeks of a few zones and not the history."""
+    return F.concat_ws("_", week, F.pmod(F.xxhash64("zone"), F.lit(ZONE_BUCKETS)))
+
 
 def weekly_table(spark: SparkSession, path: str, time: str = "valid_time") -> StoredTable:
-    """A table split by week, so that a day's pulls rewrite a few weeks and not the history."""
-    return StoredTable(spark, path, period(time, WEEK))
+    """A table split by the week of a time column and by a hash of the zone."""
+    return StoredTable(spark, path, week_and_zone(period(time, WEEK)))
 
 
 class Warehouse:
-    """The tables under one root. All are split by the week described, so their parts line up."""
+    """The tables under one root. The models are all split alike, so their parts line up."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.weather_national = weekly_table(spark, f"{root}/weather_national")
         self.latest_actuals = weekly_table(spark, f"{root}/latest_actuals")
         self.forecast_vs_actual = weekly_table(spark, f"{root}/forecast_vs_actual")
         self.current_generation = weekly_table(spark, f"{root}/current_generation")
+        self.withdrawn_pulls = StoredTable(spark, f"{root}/withdrawn_pulls")
+
+    def not_withdrawn(self, rows: DataFrame, source_name: str) -> DataFrame:
+        """The rows of a source that belong to no withdrawn pull."""
+        return without_pulls(rows, self.withdrawn_pulls, source_name)
 
     def merge_actuals(self, generation: DataFrame) -> set[str]:
-        """Merge staged pulls, in any order, into `latest_actuals`; returns the weeks touched."""
+        """Merge staged pulls, in any order, into `latest_actuals`; returns the parts touched."""
         return self.latest_actuals.merge(latest_actuals(generation), newest_actuals)
 
     def merge_generation(self, generation: DataFrame) -> set[str]:
@@ -33,8 +48,16 @@ class Warehouse:
         pulled = generation.where("valid_time is not null").drop("ingest_date")
         return self.current_generation.merge(pulled, current_generation)
 
-    def rematch(self, weeks: Collection[str]) -> None:
-        """Bring some weeks of `forecast_vs_actual` in line with the two tables that it joins."""
-        if weeks or not self.forecast_vs_actual.exists():
-            national, actuals = self.weather_national.read(weeks), self.latest_actuals.read(weeks)
-            self.forecast_vs_actual.replace_parts(match_forecasts(national, actuals), weeks)
+    def rematch(self, parts: Collection[str]) -> None:
+        """Bring some parts of `forecast_vs_actual` in line with the two tables that it joins."""
+        if parts or not self.forecast_vs_actual.exists():
+            national, actuals = self.weather_national.read(parts), self.latest_actuals.read(parts)
+            self.forecast_vs_actual.replace_parts(match_forecasts(national, actuals), parts)
+
+
+def without_pulls(rows: DataFrame, listed: StoredTable, source_name: str) -> DataFrame:
+    """The rows of a source except those of the pulls that a table lists, if it exists."""
+    if not listed.exists():
+        return rows
+    pulls = listed.read().where(F.col("source_name") == source_name)
+    return rows.join(pulls, list(PULL_KEY), "left_anti").select(*rows.columns)

@@ -1,5 +1,7 @@
 """A zone's weather as its plants feel it: means over cells, weighted by installed capacity."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +22,14 @@ def national_weather(weather: DataFrame) -> DataFrame:
     return with_means(weighted_sums(weather)).select(*VERSION_KEY, *NATIONAL_VALUES)
 
 
-def weighted_sums(weather: DataFrame, *also: Column) -> DataFrame:
+def weighted_sums(weather: DataFrame, *also: Column, by: Sequence[str] = ()) -> DataFrame:
     """The sums behind `national_weather`, which unlike means can be added up batch by batch."""
     products = (
         F.sum(F.col(variable) * F.col(weight)).alias(f"{variable}_sum")
         for variable, weight in WEIGHTS.items()
     )
     totals = (F.sum(total.removeprefix("total_")).alias(total) for total in TOTALS)
-    return weather.groupBy(*VERSION_KEY).agg(*products, *totals, *also)
+    return weather.groupBy(*VERSION_KEY, *by).agg(*products, *totals, *also)
 
 
 def with_means(sums: DataFrame) -> DataFrame:

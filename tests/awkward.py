@@ -31,6 +31,9 @@ SCHEMAS = {
     "grid_cells": schemas.GRID_CELLS,
     "bidding_zones": schemas.BIDDING_ZONES,
     "postcode_centroids": schemas.POSTCODE_LINES,
+    "interconnectors": schemas.INTERCONNECTORS,
+    "zone_demand": schemas.ZONE_DEMAND,
+    "generation_history": schemas.GENERATION_HISTORY,
 }
 
 
@@ -66,6 +69,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
             (line, code, None if code == "77777" else 49.75 + line / 4, 8.25)
             for line, code in enumerate(codes)
         ],
+        "interconnectors": [
+            (line, *rng.choices((*ZONES, "XX"), k=2), rng.choice([None, 0.0, 1.5, 4.0]))
+            for line in range(20)
+        ],
+        "zone_demand": _with_hot_row(_hourly_versions(rng, FIRST_HOUR, [60.0, 50.0])),
+        "generation_history": _with_hot_row(_hourly_versions(rng, -350 * 24, [30.0, 5.0, 100.0])),
     }
 
 
@@ -127,6 +136,17 @@ def _generation(rng: random.Random) -> list[dict]:
     return rows
 
 
+def _hourly_versions(rng: random.Random, first_hour: int, usual: list[float]) -> list[tuple]:
+    rows = []
+    for zone in (*ZONES[:3], "XX"):
+        for hour in (*range(first_hour, first_hour + 30 * 24), first_hour + 0.5, None):
+            first = round(usual[0] * _wind(zone, hour or 0) / 22, 1)
+            for pulled in rng.choice([(0,)] * 8 + [(0, 0), (0, 1)]):
+                odd = (rng.choice([None, 0.0]) if rng.random() < 0.003 else mw for mw in usual[1:])
+                rows.append((zone, at(hour), at(LAST_HOUR + pulled), first + rng.randrange(2), *odd))
+    return rows
+
+
 def _payloads(rng: random.Random) -> list[tuple]:
     times = ("2026-10-25T00:00", "2026-10-25T01:00")
     locations = [location(*times, wind_speed_120m=[1, None], direct_radiation=[0.5, 2])] * 8 + [

@@ -23,6 +23,9 @@ TABLES = (
     "grid_cells",
     "bidding_zones",
     "postcode_centroids",
+    "interconnectors",
+    "zone_demand",
+    "generation_history",
 )
 
 

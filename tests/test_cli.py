@@ -1,7 +1,9 @@
 """The commands, from files on disk to their exit status."""
 
+import re
 from datetime import timedelta
 
+import duckdb
 import pytest
 
 from lullcast.cli import main
@@ -85,3 +87,57 @@ def test_refused_write_and_unknown_report_signal_failure(tmp_path, run, capsys):
     assert run("load-register --xml-dir ~/tables --postcodes ~/none.csv --out ~/units") == 1
     assert run("report --name unheard_of --tables ~/tables") == 1
     assert "lull_events" in capsys.readouterr().out
+
+
+def test_new_export_reaches_the_daily_job_and_other_tools(spark, tmp_path, run):
+    def export(name: str, tag: str, kw: str) -> None:
+        (tmp_path / kw).mkdir()
+        (tmp_path / kw / name).write_text(f"<All>{unit_xml(tag, kw=kw, lat='50', lon='8')}</All>")
+
+    def save_pull(hour: int) -> None:
+        body = document(*[location("2026-10-01T05:00")] * 2)
+        (tmp_path / f"saved/zone=DE/2026-10-01T0{hour}-00-00Z.json").write_text(body)
+
+    for folder in ("saved/zone=DE", "grids/zone=DE"):
+        (tmp_path / folder).mkdir(parents=True)
+    (tmp_path / "grids/zone=DE/grid.csv").write_text("lat,lon,wind_mw,solar_mw\n60,8,1,1\n50,8,1,1\n")
+    (tmp_path / "codes.csv").write_text("code,north,east\n")
+    report = ("DE", at(30), "2026-10-01T07:00:00+02:00", "Solar", "Actual Aggregated", 7.0)
+    write_tables(tmp_path / "tables", {"generation_reports": [report], "bidding_zones": [("DE", "DE")]})
+    export("EinheitenSolar_1.xml", "EinheitSolar", "4000")
+    export("EinheitenWind.xml", "EinheitWind", "5000")
+    roots = "--landing ~/landing --warehouse ~/warehouse"
+    files = f"--documents ~/saved --grids ~/grids {roots}"
+
+    save_pull(1)
+    assert run(f"refresh-grids --xml-dir ~/4000 --postcodes ~/codes.csv {files}") == 1
+    assert not (tmp_path / "warehouse").exists()
+    assert run(f"daily --tables ~/tables {files}") == 0
+    save_pull(2)
+    assert run(f"refresh-grids --xml-dir ~/5000 --postcodes ~/codes.csv {files}") == 0
+    save_pull(3)
+    assert run(f"daily --tables ~/tables {files}") == 0
+    assert run(f"publish --xml-dir ~/5000 --postcodes ~/codes.csv {roots}") == 0
+    (tmp_path / "pulls.csv").write_text(
+        "source_name,zone,ingest_ts,reason\nraw_weather,DE,2026-10-01T02:00:00Z,by hand\n"
+    )
+
+    def seen(columns: str, pattern: str) -> list[tuple]:
+        return duckdb.sql(f"select {columns} from '{tmp_path}/{pattern}'").fetchall()
+
+    joined = "total_wind_mw", "warehouse/forecast_vs_actual/**/*.parquet"
+    assert sorted(seen(*joined)) == [(2,), (5,), (5,)]
+    assert seen("lat, wind_mw", "grids/**/*.csv") == [(60, 0), (50, 5)]
+    assert seen("capacity_mw", "warehouse/register/units/**/*.parquet") == [(5,)]
+    assert seen("lat, wind_mw", "warehouse/capacity_grid/**/*.csv") == [(50, 5)]
+    assert run(f"withdraw --pulls ~/pulls.csv --tables ~/tables {roots}") == 0
+    assert sorted(seen(*joined)) == [(2,), (5,)]
+
+
+def test_freshness_reports_every_overdue_zone(spark, tmp_path, run, capsys):
+    zones = [f"zone{number}" for number in range(210)]
+    overdue = landed_generation(spark, [reading(0, zone=zone) for zone in zones])
+    generation_landing(spark, f"{tmp_path}/landing").append(overdue)
+    assert run(f"freshness --landing ~/landing --as-of {at(999).isoformat()} --out ~/ages") == 1
+    assert set(re.findall(r"zone\d+", capsys.readouterr().out)) == set(zones)
+    assert spark.read.parquet(f"{tmp_path}/ages").count() == len(zones) + 2

@@ -6,7 +6,7 @@ import pytest
 
 from lullcast import schemas
 from lullcast.ingest.forecasts import ingest_forecasts, validate_payloads
-from lullcast.ingest.generation import column_headers, ingest_generation
+from lullcast.ingest.generation import ingest_generation, rejections
 from lullcast.ingest.report import IngestReport
 from lullcast.ingest.requests import DayWindow, backfill_plan, forecast_requests, generation_windows
 from lullcast.quality.coverage import pull_totals
@@ -106,6 +106,16 @@ def test_rejected_pull_lands_once_its_zone_has_a_grid(spark, grid, tmp_path):
     assert ingest_forecasts(hourless, grid, root).refused
 
 
+def test_new_bad_pull_is_refused_beside_pulls_that_landed_before(spark, grid, tmp_path):
+    def is_refused(*pulls) -> bool:
+        return ingest_forecasts(payloads(spark, *pulls), grid, str(tmp_path)).refused
+
+    monday, wednesday = ((day, "DE", at(24 * day), document(GOOD)) for day in (1, 3))
+    tuesday = (2, "DE", at(48), '{"error": true}')
+    runs = [[], [monday], *[[monday, tuesday]] * 2, *[[monday, tuesday, wednesday]] * 2]
+    assert [is_refused(*pulls) for pulls in runs] == [True, False, True, True, False, False]
+
+
 @pytest.mark.parametrize("moves_done", [0, 2, 4])
 def test_retry_after_a_stop_lands_every_pull_once(spark, grid, tmp_path, moves_done):
     body = document(GOOD)
@@ -161,8 +171,9 @@ def test_reports_land_wide_and_dropped_rows_are_kept_aside(spark, zones, tmp_pat
     files = spark.read.parquet(landing.location.uri)
     landed = files.select("valid_time", SOLAR, "`Tidal.Wave`").toDF("time", "solar", "tidal")
     assert_rows(landed, "time solar tidal", [(at(576), 5.0, 6.0), (at(577), None, None)])
-    reasons = ["no_column", "empty_header", "unknown_zone", "bad_time", "outside_window"]
+    reasons = ["empty_header", "unknown_zone", "bad_time", "outside_window"]
     assert_rows(landing.rejected.read(), "reason", zip(reasons))
+    assert_rows(rejections(reports, zones), "reason row_count", [(why, 1) for why in reasons])
 
 
 @pytest.mark.parametrize(("window", "rows"), [(DayWindow.ELAPSED, 0), (DayWindow.CALENDAR, 1)])
@@ -172,9 +183,17 @@ def test_only_the_calendar_window_has_the_first_of_25_hours(spark, zones, tmp_pa
     assert (report.rows_written, report.refused) == (rows, rows == 0)
 
 
-def test_most_frequent_new_headers_get_the_columns(spark):
-    headers = ["a"] * 3 + ["b"] * 2 + ["c", SOLAR]
-    assert column_headers(frame(spark, "header string", zip(headers)), 2) == [SOLAR, "a", "b"]
+def test_every_header_is_landed_and_case_twins_stay_apart(spark, zones, tmp_path):
+    time, root = "2026-10-25T12:00:00+01:00", str(tmp_path)
+    headers = [f"Junk {number}" for number in range(150)] + ["Marine", "marine", "zone"]
+    first = [report_row(time, header, "", float(mw)) for mw, header in enumerate(headers)]
+    for rows in (first, [report_row(time, "MARINE", "", 153.0, zone="FR")]):
+        ingest_generation(frame(spark, schemas.GENERATION_REPORTS, rows), zones, root)
+    landing = generation_landing(spark, root)
+    files = spark.read.parquet(landing.location.uri, mergeSchema=True).drop(*schemas.STAMP_COLUMNS)
+    landed = {mw: name for row in files.collect() for name, mw in row.asDict().items()}
+    assert [landed[mw].partition("~")[0] for mw in range(154)] == [*headers, "MARINE"]
+    assert landed[150] == "Marine" and landing.rejected.read() is None
 
 
 def test_windows_differ_when_clocks_go_forward(spark, zones):

@@ -3,20 +3,27 @@
 from collections import Counter
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lullcast import schemas
 from lullcast.plans import compaction, daily
-from lullcast.plans.build import build_warehouse, summarize_models
-from lullcast.plans.refresh import refresh_warehouse
+from lullcast.plans.build import build_tables, build_warehouse, summarize_models
+from lullcast.plans.refresh import refresh_from_landing, refresh_warehouse
+from lullcast.plans.withdrawal import WITHDRAWN_PULLS, failing_pulls, withdraw_pulls
 from lullcast.quality.coverage import folder_totals
-from lullcast.sources.folders import Selection
-from lullcast.sources.landing import generation_landing, weather_landing
-from lullcast.sources.stored import Versions
+from lullcast.sources.files import Location
+from lullcast.sources.landing import EmptyWriteError, generation_landing, weather_landing
+from lullcast.sources.swap import Swap
 from lullcast.sources.tables import Tables
+from lullcast.streaming.job import weather_stream
+from lullcast.streaming.models import NationalWeatherJob
 from lullcast.warehouse.store import Warehouse
 from tests.awkward import write_tables
 from tests.samples import (
+    arrow_table,
     at,
     cell_hour,
     document,
@@ -54,7 +61,7 @@ def pulled(spark, tmp_path):
 
 
 def test_failed_build_skips_the_join_and_can_be_run_again(spark, roots):
-    with stop_at(Versions, "commit"):
+    with stop_at(Swap, "commit"):
         build_warehouse(spark, *roots)
     assert not Warehouse(spark, roots[1]).forecast_vs_actual.exists()
     build_warehouse(spark, *roots)
@@ -67,7 +74,7 @@ def test_failed_build_skips_the_join_and_can_be_run_again(spark, roots):
 
 
 def test_daily_job_gives_the_same_rows_after_a_stop(pulled, roots):
-    with stop_at(Versions, "commit", after=2):
+    with stop_at(Swap, "commit", after=2):
         daily.run_daily(pulled, *roots)
     run = daily.run_daily(pulled, *roots, accepted_zones=["FR"])
     assert (run.weather.rows_written, run.generation.rows_written) == (0, 0)
@@ -79,13 +86,13 @@ def test_daily_job_gives_the_same_rows_after_a_stop(pulled, roots):
 
 def test_ingest_is_retried_three_times_and_then_blocks_the_rest(pulled, monkeypatch):
     steps = Mock()
-    steps.ingest_forecasts.side_effect = [OSError, OSError, OSError, "landed"]
+    steps.ingest_forecasts.side_effect = [OSError, OSError, OSError, Mock()]
     steps.ingest_generation.side_effect = OSError
     for step in ("ingest_forecasts", "ingest_generation", "build_warehouse"):
         monkeypatch.setattr(daily, step, getattr(steps, step))
     with pytest.raises(OSError):
         daily.run_daily(pulled, "unused", "unused", retry_delay_seconds=0)
-    called = [name for name, _, _ in steps.mock_calls]
+    called = [name for name, _, _ in steps.mock_calls if "." not in name]
     assert called == ["ingest_forecasts"] * 4 + ["ingest_generation"] * 4
 
 
@@ -95,7 +102,7 @@ def test_refresh_continues_a_build_through_stops_and_replays(spark, roots, commi
     root = roots[1]
     forecasts = weather(spark, [cell_hour(5), cell_hour(5, pulled=1), cell_hour(400, pulled=1)])
     revision = generation(spark, [reading(5, pulled=48, onshore=11.0)])
-    with stop_at(Versions, "commit", after=commits_done):
+    with stop_at(Swap, "commit", after=commits_done):
         refresh_warehouse(forecasts, revision, root)
     assert len(refresh_warehouse(forecasts, revision, root)) == 2
     assert not refresh_warehouse(forecasts, revision, root)
@@ -119,33 +126,75 @@ def fragmented(spark, tmp_path):
 
 
 def files_read(landing) -> set[str]:
-    scans = landing.scans(landing.schema, Selection())
-    return {path for scan in scans for (path,) in rows_of(scan, "_metadata.file_path")}
+    return set(landing.read().inputFiles())
+
+
+def write_as_another_tool(landing, name: str, pulled: float) -> None:
+    row = {"valid_time": [at(1)], "ingest_ts": [at(pulled)], "wind_mw": [2.0], "solar_mw": [2.0]}
+    pq.write_table(pa.table(row), f"{landing.location.uri}/zone=DE/ingest_date=2026-10-01/{name}")
 
 
 def test_compaction_keeps_every_row_and_column(spark, fragmented, tmp_path):
     rows, old_files = rows_of(fragmented.read()), data_files(tmp_path)
-    with stop_at(Versions, "commit"):
+    with stop_at(Swap, "commit"):
         compaction.compact(fragmented)
-    assert len(files_read(fragmented)) == 8
+    assert data_files(tmp_path) == old_files
 
-    done = compaction.compact(fragmented)
-    assert (done.rows, done.files_before, done.files_after) == (204, 8, 2)
+    assert compaction.compact(fragmented) == compaction.Compaction(2, 204, 8, 2)
+    assert len(data_files(tmp_path / "openmeteo/weather_forecast")) == 2
     assert rows_of(fragmented.read()) == rows
     assert_rows(
         folder_totals(fragmented.read()),
         "zone row_count distinct_rows wind_speed_120m_sum file_count",
         [("01", 4, 1, 80.0, 1), ("DE", 200, 1, 4000.0, 1)],
     )
-    assert spark.read.parquet(*files_read(fragmented)).where("rain > 0").count() == 51
-    assert old_files.items() < data_files(tmp_path).items()
+    assert spark.read.parquet(fragmented.location.uri).where("rain > 0").count() == 51
+    assert set(old_files.values()) < set(data_files(tmp_path).values())
+
+
+@pytest.mark.parametrize("moves_done", [2, 3, 5, 6])
+def test_stopped_compaction_loses_and_doubles_no_row(fragmented, moves_done):
+    rows = rows_of(fragmented.read())
+    with stop_at(Location, "move_to", after=moves_done):
+        compaction.compact(fragmented)
+    assert rows_of(fragmented.read()) == rows
+    assert len(files_read(fragmented)) == 2
+
+
+def test_file_that_arrives_during_a_compaction_stays(fragmented, monkeypatch):
+    monkeypatch.setattr(
+        compaction, "check_same_rows", lambda *_: write_as_another_tool(fragmented, "new.parquet", 3)
+    )
+    compaction.compact(fragmented)
+    assert (fragmented.read().count(), len(files_read(fragmented))) == (205, 3)
+
+
+def test_every_reader_sees_each_row_once_around_compactions(spark, fragmented, tmp_path):
+    def streamed(job: str) -> list[tuple]:
+        national = NationalWeatherJob(spark, f"{tmp_path}/{job}")
+        national.catch_up(weather_stream(spark, fragmented.location.uri))
+        return rows_of(national.read().where("zone != '01'"), "zone", "ingest_ts", "total_wind_mw")
+
+    odd_zone = "Å 1/%"
+    late = weather(spark, [cell_hour(1), cell_hour(1, zone=odd_zone)])
+    fragmented.append(late)
+    assert streamed("early") == [("DE", at(0), 402.0), (odd_zone, at(0), 2.0)]
+    for _ in range(2):
+        fragmented.append(late)
+        compaction.compact(fragmented)
+    fragmented.append(weather(spark, [cell_hour(1, pulled=2)]))
+    write_as_another_tool(fragmented, "theirs.parquet", 3)
+
+    expected = [("DE", at(0), 406.0), ("DE", at(2), 2.0), ("DE", at(3), 2.0), (odd_zone, at(0), 6.0)]
+    assert streamed("early") == streamed("started afterwards") == expected
+    assert fragmented.read().count() == spark.read.parquet(fragmented.location.uri).count() == 212
 
 
-def test_only_days_with_late_pulls_are_compacted_again(spark, fragmented):
+def test_only_folders_with_late_pulls_are_compacted_again(spark, fragmented):
     second_day = weather(spark, [cell_hour(30, pulled=24)])
     for _ in range(2):
         fragmented.append(second_day)
-    assert compaction.compact(fragmented).days == (at(0).date(), at(24).date())
+    assert compaction.compact(fragmented).folders == 3
     assert compaction.compact(fragmented) == compaction.Compaction()
 
     late = [cell_hour(30, pulled=25), cell_hour(30, pulled=25, zone="FR"), cell_hour(60, pulled=48)]
@@ -153,9 +202,8 @@ def test_only_days_with_late_pulls_are_compacted_again(spark, fragmented):
     rows = rows_of(fragmented.read())
     assert len(rows) == 209
     assert compaction.compact(fragmented, last_day=at(0).date()) == compaction.Compaction()
-    assert compaction.compact(fragmented) == compaction.Compaction((at(24).date(),), 4, 3, 2)
+    assert compaction.compact(fragmented) == compaction.Compaction(1, 3, 2, 1)
     assert rows_of(fragmented.read()) == rows
-    assert fragmented.read(Selection(["DE"], first_day=at(24).date())).count() == 4
 
 
 def test_large_folder_of_identical_rows_is_split(fragmented, tmp_path):
@@ -168,3 +216,72 @@ def test_compaction_check_notices_rows_in_the_wrong_folder(spark):
     before = frame(spark, "_folder string, _rows bigint", [("a", 2), ("b", 1)])
     with pytest.raises(compaction.CompactionError):
         compaction.check_same_rows(before, frame(spark, "_folder string, _rows bigint", [("a", 3)]))
+
+
+def test_views_show_later_pulls_in_other_sessions_too(spark, roots):
+    build_warehouse(spark, *roots)
+    weather_landing(spark, roots[0]).append(weather(spark, [cell_hour(5, pulled=24, zone="01")]))
+    for session in (spark, spark.newSession()):
+        assert_rows(session.table("staging_weather"), "zone", [("01",), ("DE",)])
+    assert spark.table("weather_national").count() == 1
+    refresh_from_landing(spark, *roots)
+    assert spark.table("weather_national").count() == 2
+
+
+def test_day_of_only_bad_pulls_is_retried_and_blocks_the_build(pulled, roots, tmp_path, caplog):
+    daily.run_daily(pulled, *roots)
+    old_files = data_files(tmp_path / "warehouse")
+    payloads = [*rows_of(pulled.forecast_payloads), (2, "DE", at(26), '{"error": true}')]
+    pq.write_table(
+        arrow_table(schemas.FORECAST_PAYLOADS, payloads), f"{pulled.folder}/forecast_payloads.parquet"
+    )
+    with pytest.raises(EmptyWriteError):
+        daily.run_daily(pulled, *roots, retry_delay_seconds=0)
+    assert caplog.text.count("refused an empty write") == 4
+    assert data_files(tmp_path / "warehouse") == old_files
+    assert_rows(weather_landing(pulled.spark, roots[0]).rejected.read(), "pull_id", [(2,)])
+
+
+def test_refresh_finds_a_late_pull_and_opens_no_file_that_is_done(spark, roots, tmp_path):
+    forecasts = weather_landing(spark, roots[0])
+    forecasts.append(weather(spark, [cell_hour(5, pulled=72, zone=zone) for zone in "abcdef %"]))
+    refresh_from_landing(spark, *roots)
+    for file in data_files(tmp_path / "landing"):
+        file.write_bytes(b"made unreadable for the test")
+    old_files = data_files(tmp_path / "warehouse/weather_national")
+
+    forecasts.append(weather(spark, [cell_hour(5, pulled=-24)]))
+    assert len(refresh_from_landing(spark, *roots)) == 1
+    assert not refresh_from_landing(spark, *roots)
+    assert_rows(Warehouse(spark, roots[1]).forecast_vs_actual.read(), "ingest_ts", [(at(-24),), (at(0),)])
+    new_files = data_files(tmp_path / "warehouse/weather_national")
+    assert len(old_files.keys() - new_files.keys()) == 1 < len(old_files)
+
+
+@pytest.mark.parametrize("commits_done", [None, 2, 3])
+def test_withdrawn_actual_gives_way_and_stays_out(spark, tmp_path, commits_done):
+    pulls = [(5, 0), (6, 0), (7, 0), (5, 1), (5, 1), (5, 30), (None, 2)]
+    forecasts = weather(spark, [cell_hour(*pull) for pull in pulls] + [cell_hour(5, zone="de")])
+    sound = [reading(5, pulled=24, onshore=1.0), reading(6, pulled=24, onshore=2.0000001)]
+    reported = generation(spark, sound + [reading(hour, 48, onshore=2.0) for hour in (5, 6, 7, None)])
+    failing = failing_pulls(forecasts, reported, frame(spark, schemas.BIDDING_ZONES, [("DE", "DE_LU")]))
+    reasons = {0: "unknown_zone", 1: "repeated_key", 2: "null_valid_time", 30: "stale"}
+    expected = [(at(pulled), reason) for pulled, reason in reasons.items()]
+    assert_rows(failing, "ingest_ts reason", [*expected, (at(48), "null_valid_time")])
+
+    root = str(tmp_path)
+    joined = build_tables(forecasts, reported, root).forecast_vs_actual
+    if commits_done:
+        with stop_at(Swap, "commit", after=commits_done):
+            withdraw_pulls(failing, reported, root)
+    else:
+        assert_rows(
+            withdraw_pulls(failing, reported, root).where(F.col("ingest_ts") == at(0)),
+            "valid_time change old_wind_mw new_wind_mw",
+            [(at(5), "restated", 2.0, 1.0), (at(7), "removed", 2.0, None)],
+        )
+    assert withdraw_pulls(frame(spark, WITHDRAWN_PULLS, []), reported, root).isEmpty()
+    for later_job in (refresh_warehouse, build_tables):
+        later_job(forecasts, reported, root)
+        left = [(at(5), at(0), 1.0), (at(6), at(0), 2.0000001)]
+        assert_rows(joined.read(), "valid_time ingest_ts actual_wind_mw", left)

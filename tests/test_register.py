@@ -14,7 +14,8 @@ from lullcast.register.sampling import sampling_points
 from lullcast.register.units import postcode_centroids
 from lullcast.session import temporary_settings
 from lullcast.sources.csv_files import read_grid, read_postcodes
-from lullcast.sources.register_xml import parse_records, read_records, scan_export
+from lullcast.sources.register_files import read_records, scan_export
+from lullcast.sources.register_xml import parse_records
 from tests.samples import at, frame, unit_xml
 from tests.support import assert_rows, data_folder, rows_of
 
@@ -37,6 +38,7 @@ def test_fields_are_read_as_an_xml_parser_reads_them(spark):
     templates = [
         *("<R/>", "<R></R>", "<R><F/><F>2</F></R>", "<R><F> 01\r\n</F></R>", "<R><f>1</f></R>"),
         *("<R><X><F>1</F></X></R>", '<R a="1"><F b="2">3</F></R >', "<R><R/><F>1</F></R>"),
+        *("<R><f>1</f><F>2</F></R>", "<R><f>1</F></R>"),
         "<R><F>ä&amp;&#65;<![CDATA[</R>]]><!-- note -->z</F></R>",
         '<?xml version="1.0"?>\n<!-- note --><R><F>1</F></R>\n<!-- note -->',
         *("", "text", "<R><F>1</F>", "<R><F>1</X></R>", "<R><F>1</F><X>a & b</X></R>"),
@@ -59,17 +61,22 @@ def test_fields_are_read_as_an_xml_parser_reads_them(spark):
 
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "utf-16", "utf-16-be"])
 def test_split_files_give_every_record_once(spark, tmp_path, encoding):
-    codes = [f" 0{number}ü" for number in range(25)]
-    records = [unit_xml(plz=code) for code in codes]
-    records[5:5] = [unit_xml("EinheitWind"), "<EinheitSolar/>", unit_xml(plz="cut off")[:-20]]
-    for name in (SOLAR_FILE, "EinheitenSolar_old.xml"):
-        body = "\n".join(records)
-        (tmp_path / name).write_text(f"<?xml version='1.0'?><All>{body}</All>", encoding=encoding)
+    records = [unit_xml(plz=f" 0{number}ü&#13;") for number in range(25)]
+    records[5:5] = [
+        unit_xml("EinheitWind"),
+        "<EinheitSolar/>",
+        f"<!-- {unit_xml(plz='old')}{unit_xml(plz='older')} -->",
+        unit_xml(plz="<![CDATA[</EinheitSolar><EinheitSolar>]]><!-- </EinheitSolar> -->&lt;"),
+        "<EinheitSolar><postleitzahl>1</postleitzahl><Postleitzahl>2</Postleitzahl></EinheitSolar >",
+    ]
+    text = "<?xml version='1.0'?><All>" + "\n".join(records) + "</All>"
+    for name in (SOLAR_FILE, "EinheitenSolar_2.xml", "EinheitenSolar_old.xml"):
+        (tmp_path / name).write_text(text, encoding=encoding)
+    codes = [unit.findtext("Postleitzahl") for unit in ElementTree.fromstring(text).iter("EinheitSolar")]
+    expected = [(name, code) for name in (SOLAR_FILE, "EinheitenSolar_2.xml") for code in codes]
     with temporary_settings(spark, TINY_SPLITS):
-        scanned = scan_export(spark, str(tmp_path))
-        assert scanned.rdd.getNumPartitions() > 10
-        assert_rows(scanned, "file_name plz_text", [(SOLAR_FILE, code) for code in [*codes, None]])
-        assert read_records(spark, str(tmp_path)).select("record_id").distinct().count() == 27
+        assert_rows(scan_export(spark, str(tmp_path)), "file_name plz_text", expected)
+        assert read_records(spark, str(tmp_path)).select("record_id").distinct().count() == 2 * 28
 
 
 def test_scan_agrees_with_sparks_xml_source(spark, tmp_path):
@@ -86,8 +93,8 @@ def test_cut_off_file_is_refused_and_an_empty_one_is_not(spark, tmp_path):
     (tmp_path / WIND_FILE).write_text("<?xml version='1.0'?><All />")
     assert scan_export(spark, str(tmp_path)).isEmpty()
     (tmp_path / SOLAR_FILE).write_text("<All>" + unit_xml() * 99, encoding="utf-16")
-    with pytest.raises(ValueError, match="not a complete"):
-        scan_export(spark, str(tmp_path))
+    with pytest.raises(Exception, match="not a complete"):
+        scan_export(spark, str(tmp_path)).count()
 
 
 def test_load_keeps_locates_and_counts(spark, centroids, tmp_path):
@@ -172,6 +179,8 @@ def test_built_grid_replaces_the_earlier_one_and_reads_back(spark, tmp_path):
     rows = [("wind", 47.25, 8.0, 2.0), ("solar", 47.7, 8.2, 0.5), ("solar", 47.2, 900.0, 1.0)]
     grid = build_grid(units(spark, *rows), str(tmp_path))
     expected = [(0, 47.0, 900.0, 0.0, 1.0), (1, 47.5, 8.0, 2.0, 0.5)]
+    (file,) = tmp_path.rglob("*.csv")
+    assert file.read_text().startswith("lat,lon,wind_mw,solar_mw\n47.0,900.0,")
     for cells in (grid, read_grid(spark, str(tmp_path), "DE")):
         assert_rows(cells, "cell_no lat lon wind_mw solar_mw", expected)
 

@@ -14,7 +14,8 @@ from lullcast.quality.coverage import pull_spans
 from lullcast.sources.files import Location
 from lullcast.sources.folders import Selection
 from lullcast.sources.landing import EmptyWriteError, generation_landing, weather_landing
-from lullcast.sources.stored import StoredTable, Versions
+from lullcast.sources.stored import StoredTable
+from lullcast.sources.swap import Swap
 from lullcast.sources.tables import Tables
 from lullcast.sources.workspace import shared_folder
 from lullcast.warehouse.staging import stage_generation
@@ -115,10 +116,8 @@ def numbers(spark, *values) -> DataFrame:
 def test_replacing_leaves_only_the_new_rows(spark, table):
     with pytest.raises(FileNotFoundError):
         table.read()
-    first = table.replace(numbers(spark, 1, 25, None, -3))
+    assert_rows(table.replace(numbers(spark, 1, 25, None, -3)), "n", zip([1, 25, None, -3]))
     assert_rows(table.replace(numbers(spark, 2)), "n", [(2,)])
-    assert_rows(first, "n", zip([1, 25, None, -3]))
-    assert len(table.superseded()) == 4
     assert table.replace(numbers(spark)).dtypes == [("n", "int")]
     assert table.read().isEmpty()
 
@@ -139,31 +138,58 @@ def test_numbered_batch_is_applied_once(spark, table):
         table.merge(numbers(spark, 2), lambda rows: rows, 0)
 
 
-def test_newest_of_many_commits_is_found(spark, tmp_path):
-    versions = Versions(Location(spark, str(tmp_path)))
-    assert versions.current() is None
-    for number in range(20):
-        versions.commit({"number": number})
-        assert versions.current() == {"number": number}
+@pytest.mark.parametrize("part", [None, "n div 10"])
+def test_other_tools_see_just_the_current_rows_and_disk_use_stays_flat(spark, tmp_path, part):
+    table = StoredTable(spark, f"{tmp_path}/table", part and F.expr(part))
+    for run in range(3):
+        table.replace(numbers(spark, run, 25).coalesce(1))
+        table.merge(numbers(spark, 9), lambda rows: rows.coalesce(1))
+        assert sorted(pq.read_table(tmp_path / "table")["n"].to_pylist()) == [run, 9, 25]
+        assert len(data_files(tmp_path)) == (2 if part else 1)
 
 
-def test_stopped_write_leaves_the_earlier_table(spark, table):
+def test_files_of_an_earlier_run_are_retired_but_not_removed(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/table")
     table.replace(numbers(spark, 1))
-    with stop_at(Location, "move_to"):
+    pq.write_table(pa.table({"n": pa.array([2], pa.int32())}), tmp_path / "table/run-0.parquet")
+    assert_rows(table.replace(numbers(spark, 3)), "n", [(3,)])
+    assert [file.name for file in data_files(tmp_path / ".table.books/retired")] == ["run-0.parquet"]
+
+
+def test_folder_with_other_content_is_not_taken_over(spark, table, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        table.replace(numbers(spark, 1))
+
+
+@pytest.mark.parametrize("moves_done", range(2, 10))
+def test_stopped_merge_leaves_the_table_wholly_old_or_wholly_new(spark, table, moves_done):
+    table.replace(numbers(spark, 1, 15, 25))
+    with stop_at(Location, "move_to", after=moves_done):
+        table.replace_parts(numbers(spark, 2, 35), ["0", "1", "3"])
+    assert_rows(table.read(), "n", zip([1, 15, 25] if moves_done < 3 else [2, 25, 35]))
+
+
+@pytest.mark.parametrize("moves_done", [0, 2, 3, 4, 5])
+def test_stopped_replacement_loses_nothing(spark, table, tmp_path, moves_done):
+    table.replace(numbers(spark, 1))
+    with stop_at(Location, "move_to", after=moves_done):
         table.replace(numbers(spark, 2))
-    assert_rows(table.read(), "n", [(1,)])
+    if moves_done < 4:
+        assert pq.read_table(tmp_path)["n"].to_pylist() == [1]
+    assert_rows(table.read(), "n", [(1 if moves_done < 3 else 2,)])
 
 
 def test_merge_does_not_undo_another_writer(spark, table, tmp_path, monkeypatch):
-    new_folder = Versions.new_folder
+    staging = Swap.staging
 
-    def after_another_write(versions):
+    def after_another_write(swap):
         monkeypatch.undo()
         StoredTable(spark, str(tmp_path)).replace(numbers(spark, 7))
-        return new_folder(versions)
+        return staging(swap)
 
-    table.replace(numbers(spark, 1))
-    monkeypatch.setattr(Versions, "new_folder", after_another_write)
+    table.replace(numbers(spark, 25))
+    monkeypatch.setattr(Swap, "staging", after_another_write)
     with pytest.raises(RuntimeError, match="another writer"):
         table.merge(numbers(spark, 2), DataFrame.distinct)
     assert_rows(table.read(), "n", [(7,)])

@@ -69,7 +69,7 @@ def test_stream_gives_the_batch_result(tables, tmp_path, monkeypatch, job_class,
 
 
 def test_pull_delivered_in_every_batch_lands_once(tables, tmp_path, monkeypatch):
-    job = ForecastIngestJob(tables.spark, f"{tmp_path}/job", tables.grid_cells, str(tmp_path))
+    job = ForecastIngestJob(tables.spark, f"{tmp_path}/job", tables, str(tmp_path))
     run_with_a_replay(job, scattered_streams(tables, ["forecast_payloads"], tmp_path), monkeypatch)
     landed = stage_weather(job.read())
     assert_same_rows(landed, sql_tables(tables.folder), statement("forecast_ingest"))

@@ -39,12 +39,14 @@ def fill_gaps(actuals: DataFrame, max_bridged_hours: int = MAX_BRIDGED_HOURS) ->
     )
 
 
-def flatlines(actuals: DataFrame, min_hours: int = MIN_FLATLINE_HOURS) -> DataFrame:
-    """Stretches in which wind output repeats one positive value, which real wind never does."""
-    wind = F.round("actual_wind_mw", MW_DECIMALS)
+def flatlines(
+    actuals: DataFrame, min_hours: int = MIN_FLATLINE_HOURS, technology: str = "wind"
+) -> DataFrame:
+    """Stretches in which output repeats one positive value, which real wind or sun never does."""
+    mw = F.round(f"actual_{technology}_mw", MW_DECIMALS)
     runs = find_runs(
-        actuals, ["zone"], "valid_time", F.when(wind > 0, wind), wind, lambda step: step <= HOUR
+        actuals, ["zone"], "valid_time", F.when(mw > 0, mw), mw, lambda step: step <= HOUR
     )
     return runs.where(elapsed("first_time", "last_time") >= min_hours * HOUR).select(
-        "zone", "first_time", "last_time", "readings", F.col("state").alias("wind_mw")
+        "zone", "first_time", "last_time", "readings", F.col("state").alias(f"{technology}_mw")
     )

@@ -12,7 +12,7 @@ from lullcast.operators.versions import greatest_per_key
 from lullcast.schemas import INSTANT_KEY
 
 MIN_FIT_HOURS = 24
-TRIM_SCORE = 3.0
+TRIM_SCORE = 4.0
 FLAG_SCORE = 4.0
 # Departures below this share of capacity are not worth a look, however unusual they are.
 MIN_DEPARTURE = 0.03
@@ -20,6 +20,10 @@ MIN_DEPARTURE = 0.03
 MAX_POSSIBLE_FACTOR = 1.05
 OUTAGE_SHARE = 0.1
 
+_ROBUST_PASSES = 2
+# Turns a median absolute deviation into the standard deviation of normal noise.
+_MAD_TO_SIGMA = 1.4826
+_LEAST_NOISE = 1e-4
 _TECHNOLOGIES = ("wind", "solar")
 _SERIES = ["zone", "technology"]
 _HOUR = ["zone", "hour_start"]
@@ -29,9 +33,10 @@ def find_anomalies(power: DataFrame, actuals: DataFrame, grid: DataFrame) -> Dat
     """The flagged hours of each zone and technology, with what was expected and how far off it is.
 
     The weather of an hour is its newest forecast of at most a day's lead. Each series gets its own
-    yield (real over forecast output) and noise, fitted once and then again without the outliers,
-    so that faults do not hide behind the noise they add. `score` is the departure in standard
-    deviations of that noise, null without weather or for a series too short to fit.
+    yield (real over forecast output) and noise. They are first taken from medians, twice, which
+    faults in up to a third of the hours cannot sway, and then fitted to the hours that agree with
+    those. `score` is the departure in standard deviations of that noise, null without weather or
+    for a series of fewer than 24 usable hours.
 
     Two kinds are faults whatever the weather: "impossible" (a reading below 0 or above capacity)
     and "stuck" (part of a flatline). The others are "outage" (next to nothing), "shortfall" (as in
@@ -39,7 +44,10 @@ def find_anomalies(power: DataFrame, actuals: DataFrame, grid: DataFrame) -> Dat
     """
     hours = materialize(_series_hours(power, actuals, grid))
     usable = hours.where(F.col("fault").isNull() & (F.col("forecast") > 0))
-    typical = usable.join(_fit(usable), _SERIES).where(F.abs(_score()) <= TRIM_SCORE)
+    typical = usable
+    for _ in range(_ROBUST_PASSES):
+        scored = usable.join(_robust_fit(typical), _SERIES)
+        typical = materialize(scored.where(F.abs(_score()) <= TRIM_SCORE).select(*usable.columns))
 
     actual = F.col("actual_factor")
     is_unusual = (F.abs(_score()) > FLAG_SCORE) & (F.abs(actual - _expected()) > MIN_DEPARTURE)
@@ -83,7 +91,7 @@ def _series_hours(power: DataFrame, actuals: DataFrame, grid: DataFrame) -> Data
             F.lit(technology).alias("technology"),
             F.col(f"{technology}_factor").alias("forecast"),
             F.try_divide(f"mean_{technology}", installed).alias("actual_factor"),
-            fault.when(F.col("stuck") == technology, "stuck").alias("fault"),
+            fault.when(F.array_contains("stuck", technology), "stuck").alias("fault"),
         )
 
     return (
@@ -97,12 +105,16 @@ def _series_hours(power: DataFrame, actuals: DataFrame, grid: DataFrame) -> Data
 
 def _stuck_hours(actuals: DataFrame) -> DataFrame:
     hours = F.sequence(period("first_time", HOUR), period("last_time", HOUR))
+    wind, solar = (
+        flatlines(actuals, technology=technology).select(
+            "zone", F.lit(technology).alias("technology"), F.explode(hours).alias("hour")
+        )
+        for technology in _TECHNOLOGIES
+    )
     return (
-        flatlines(actuals)
-        .withColumn("hour", F.explode(hours))
-        .select("zone", F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"))
-        .distinct()
-        .withColumn("stuck", F.lit("wind"))
+        wind.union(solar)
+        .groupBy("zone", F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"))
+        .agg(F.collect_set("technology").alias("stuck"))
     )
 
 
@@ -111,10 +123,18 @@ def _noise_shape() -> Column:
     return F.sqrt(F.abs("forecast") + 0.02)
 
 
+def _robust_fit(hours: DataFrame) -> DataFrame:
+    ratio = F.col("actual_factor") / F.col("forecast")
+    yields = hours.groupBy(*_SERIES).agg(F.percentile_approx(ratio, 0.5).alias("yield"))
+    deviation = F.abs(F.col("actual_factor") - _expected()) / _noise_shape()
+    noise = F.greatest(_MAD_TO_SIGMA * F.percentile_approx(deviation, 0.5), F.lit(_LEAST_NOISE))
+    return hours.join(yields, _SERIES).groupBy(*_SERIES, "yield").agg(noise.alias("noise"))
+
+
 def _fit(hours: DataFrame) -> DataFrame:
     x, y = F.col("forecast") / _noise_shape(), F.col("actual_factor") / _noise_shape()
     slope = F.try_divide(F.avg(x * y), mean_square(x))
-    noise = F.sqrt(F.greatest(mean_square(y) - slope * F.avg(x * y), F.lit(1e-8)))
+    noise = F.sqrt(F.greatest(mean_square(y) - slope * F.avg(x * y), F.lit(_LEAST_NOISE**2)))
     return (
         hours.groupBy(*_SERIES)
         .agg(F.count("*").alias("hours"), slope.alias("yield"), noise.alias("noise"))

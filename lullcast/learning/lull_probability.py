@@ -17,8 +17,6 @@ log = logging.getLogger(__name__)
 # The time scale, in lead days, on which trust in a forecast fades.
 FADING_DAYS = 5
 RIDGE_PENALTY = 1e-3
-# The fit ends when no coefficient moves by more than this.
-TOLERANCE = 1e-2
 
 _FACTORS = ("capacity_factor", "solar_factor")
 
@@ -32,9 +30,7 @@ def lull_examples(pairs: DataFrame) -> DataFrame:
 def train_lull_model(examples: DataFrame, model_path: str) -> None:
     """Fit a logistic regression, which takes a handful of passes, and store it at a new path."""
     labelled = examples.select(_features(), F.col("was_low").cast("double").alias("label"))
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=RIDGE_PENALTY, tol=TOLERANCE
-    )
+    regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY)
     regression.fit(labelled).save(model_path)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lullcast.derived import Derived
-from lullcast.lulls import backup, calm, events, return_periods
+from lullcast.forecasts.power import power_forecast
+from lullcast.lulls import backup, calm, climate, events, return_periods
 
 
 def lull_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,16 @@ def storage_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lull_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long and deep a lull each zone must expect once in ten and in fifty years."""
-    return return_periods.return_levels(Derived(spark, data_dir).factors)
+    data = Derived(spark, data_dir)
+    archive = climate.archive_factors(data.generation_history)
+    return return_periods.return_levels(climate.with_archive(data.factors, archive, data.grid_cells))
+
+
+def outlook_vs_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How weak each coming day of a zone's newest forecast is, against that month in past years."""
+    data = Derived(spark, data_dir)
+    power = power_forecast(climate.newest_pulls(data.weather))
+    return climate.outlook_vs_climate(power, climate.archive_factors(data.generation_history))
 
 
 def calm_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,22 @@
--- uses: low_spells
-with zones as (
+-- uses: capacity_factors, archive_factors
+with hours as (
+    select zone, hour_start, capacity_factor from capacity_factors
+    union all
+    select * from archive_factors anti join capacity_factors using (zone, hour_start)
+), low_spells as (
+    select zone, count(*) as duration_hours, avg(capacity_factor) as mean_factor
+    from (
+        select *, epoch(hour_start) / 3600
+            - row_number() over (partition by zone order by hour_start) as run
+        from hours
+        where round(capacity_factor, 9) < 0.1
+    )
+    group by zone, run
+), zones as (
     select zone, both_mw, count(*) / 8766 as years
-    from capacity_factors
+    from hours
     join zone_capacity using (zone)
+    where both_mw > 0
     group by all
 ), tails as (
     select zone, both_mw, years, kind, threshold,

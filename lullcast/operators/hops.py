@@ -1,126 +1,38 @@
 """Breadth-first search on one graph, repeated for many snapshots with different sources."""
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullcast.operators.reuse import materialize
 
-# Up to this many links, about 1 MB, the graph is sent to every task.
-MAX_BROADCAST_LINKS = 50_000
-# A task searches as many snapshots at a time as keep its matrices below this many entries.
-_MATRIX_ENTRIES = 2_000_000
-
-# Tasks get this module's functions with their closure, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_KEY = ["snapshot", "node"]
 
 
-def nearest_sources(
-    states: DataFrame, links: DataFrame, max_broadcast_links: int = MAX_BROADCAST_LINKS
-) -> DataFrame:
+def nearest_sources(states: DataFrame, links: DataFrame) -> DataFrame:
     """For each non-source of a snapshot, the `hops` to its nearest `source`, ties to the least.
 
     `states` has one row per bigint `snapshot` and text `node`, with `is_source`. `links` has the
     two ends of each undirected link. Paths may cross nodes that the snapshot lacks. `hops` and
     `source` are null where no source can be reached.
 
-    A small graph is searched inside tasks, many snapshots at a time. A larger one is searched with
-    one join per step.
+    All snapshots advance together, by one join per step. A snapshot leaves the search once all its
+    non-sources are reached.
     """
     links = links.toDF("a", "b")
-    first_links = links.limit(max_broadcast_links + 1).collect()
-    if len(first_links) <= max_broadcast_links:
-        return _search_in_tasks(states, links, [tuple(link) for link in first_links])
-    return _search_by_joins(states, links)
-
-
-def _search_by_joins(states: DataFrame, links: DataFrame) -> DataFrame:
-    key = ["snapshot", "node"]
     steps = materialize(links.union(links.select("b", "a")).toDF("node", "_next"))
-    sources = states.where("is_source")
-    frontier = materialize(sources.selectExpr(*key, "0 as hops", "node as source"))
+    seekers = waiting = states.where(~F.col("is_source")).select(*_KEY)
+    frontier = states.where("is_source").selectExpr(*_KEY, "0 as hops", "node as source")
     reached = recent = frontier
     while not frontier.isEmpty():
         arrivals = (
-            frontier.join(steps, "node")
+            frontier.join(waiting, "snapshot", "left_semi")
+            .join(steps, "node")
             .groupBy("snapshot", F.col("_next").alias("node"))
             .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
         )
         # In an undirected graph a step can only lead back into the last two frontiers.
-        newly_reached = materialize(arrivals.join(recent, key, "left_anti"))
+        newly_reached = materialize(arrivals.join(recent, _KEY, "left_anti"))
+        waiting = materialize(waiting.join(newly_reached, _KEY, "left_anti"))
         recent, frontier = frontier.union(newly_reached), newly_reached
         reached = reached.union(frontier)
-    return states.where(~F.col("is_source")).select(*key).join(reached, key, "left")
-
-
-def _search_in_tasks(
-    states: DataFrame, links: DataFrame, pairs: list[tuple[str, str]]
-) -> DataFrame:
-    graph = states.sparkSession.sparkContext.broadcast(pairs)
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        network = _Network(graph.value)
-        for batch in batches:
-            for start in range(0, len(batch), network.snapshots_at_a_time):
-                yield network.search(batch.iloc[start : start + network.snapshots_at_a_time])
-
-    # Only linked nodes are gathered, so a snapshot's lists are bounded by the size of the graph.
-    linked = links.select(F.explode(F.array("a", "b")).alias("node"))
-    is_source = F.col("is_source")
-    reached = (
-        states.join(linked, "node", "left_semi")
-        .groupBy("snapshot")
-        .agg(
-            F.collect_list(F.when(is_source, F.col("node"))).alias("sources"),
-            F.collect_list(F.when(~is_source, F.col("node"))).alias("seekers"),
-        )
-        .where((F.size("sources") > 0) & (F.size("seekers") > 0))
-        .mapInPandas(search, "snapshot bigint, node string, hops int, source string")
-    )
-    return states.where(~is_source).drop("is_source").join(reached, ["snapshot", "node"], "left")
-
-
-class _Network:
-    """A graph as arrays, with nodes numbered in name order."""
-
-    def __init__(self, pairs: list[tuple[str, str]]):
-        self.names = pd.Index(sorted({name for pair in pairs for name in pair}), dtype=object)
-        both_ways = sorted([*pairs, *((b, a) for a, b in pairs)])
-        origins = self.names.get_indexer([a for a, _ in both_ways])
-        self._neighbours = self.names.get_indexer([b for _, b in both_ways])
-        self._first_neighbour = np.searchsorted(origins, np.arange(len(self.names)))
-        self.snapshots_at_a_time = max(1, _MATRIX_ENTRIES // max(1, len(both_ways)))
-
-    def search(self, snapshots: pd.DataFrame) -> pd.DataFrame:
-        """The seekers that reach a source. A cost is hops * nodes + source, so least is best."""
-        nodes = len(self.names)
-        unreached = nodes * nodes
-        cost = np.full((len(snapshots), nodes), unreached, dtype=np.int64)
-        rows, sources = self._places(snapshots["sources"])
-        cost[rows, sources] = sources
-        rows, seekers = self._places(snapshots["seekers"])
-        # A snapshot is finished once all its seekers are reached or the search stops spreading.
-        unfinished = np.arange(len(snapshots))
-        while len(unfinished):
-            known = cost[unfinished]
-            nearby = np.minimum.reduceat(known[:, self._neighbours], self._first_neighbour, axis=1)
-            cost[unfinished] = np.minimum(known, nearby + nodes)
-            spreading = unfinished[(nearby + nodes < known).any(axis=1)]
-            unfinished = np.intersect1d(spreading, rows[cost[rows, seekers] == unreached])
-        hops, source = np.divmod(cost[rows, seekers], nodes)
-        found = {
-            "snapshot": snapshots["snapshot"].to_numpy()[rows],
-            "node": self.names[seekers],
-            "hops": hops.astype(np.int32),
-            "source": self.names[source],
-        }
-        return pd.DataFrame(found)[hops < nodes]
-
-    def _places(self, lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        entries = lists.reset_index(drop=True).explode()
-        return entries.index.to_numpy(), self.names.get_indexer(entries)
+    return seekers.join(reached, _KEY, "left")

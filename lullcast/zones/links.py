@@ -24,6 +24,15 @@ def zone_links(bidding_zones: DataFrame) -> DataFrame:
     )
 
 
+def line_limits(interconnectors: DataFrame) -> DataFrame:
+    """Per pair of zones, the `limit_mw` of all lines between them. An unknown limit adds nothing."""
+    return (
+        interconnectors.where((F.col("zone_a") != F.col("zone_b")) & (F.col("limit_mw") > 0))
+        .groupBy(F.least(*PAIR).alias("zone_a"), F.greatest(*PAIR).alias("zone_b"))
+        .agg(F.sum("limit_mw").alias("limit_mw"))
+    )
+
+
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link as two rows (zone, neighbour), with the link's other columns."""
     forth = F.struct(F.col("zone_a").alias("zone"), F.col("zone_b").alias("neighbour"))

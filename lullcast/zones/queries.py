@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lullcast.derived import Derived
 from lullcast.zones import comovement, relief
+from lullcast.zones.links import line_limits
 
 
 def zone_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,12 @@ def nearest_relief_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_zone_relief_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each lull's shortfall the neighbouring zones could have supplied."""
+    """How much of each lull's shortfall the neighbours could have supplied over the lines."""
     data = Derived(spark, data_dir)
-    return relief.relief_dispatch(data.factors, data.links)
+    return relief.relief_dispatch(data.factors, line_limits(data.interconnectors))
+
+
+def lull_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether demand could be met in each lull, by the zone's other plants and by imports."""
+    data = Derived(spark, data_dir)
+    return relief.lull_adequacy(data.factors, data.zone_demand, line_limits(data.interconnectors))

@@ -1,18 +1,22 @@
 """Where help for a zone with low output could come from."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullcast.functions.clock import HOUR, period
 from lullcast.generation.factors import firm_mw, output_mw
 from lullcast.lulls.events import SPAN, lull_hours, observed_lulls
+from lullcast.operators.flows import share_out
 from lullcast.operators.hops import nearest_sources
 from lullcast.operators.reuse import materialize
+from lullcast.operators.versions import greatest_per_key
+from lullcast.schemas import INSTANT_KEY
 from lullcast.zones.links import PAIR, both_directions
 
 # A link without a stated `limit_mw` carries this share of the smaller zone's installed capacity.
 DEFAULT_LINK_SHARE = 0.05
 _COVERED_TOLERANCE_MW = 1e-6
+_HOUR = ["zone", "hour_start"]
 
 
 def nearest_relief(factors: DataFrame, links: DataFrame) -> DataFrame:
@@ -36,54 +40,74 @@ def relief_dispatch(
     """For each lull, how much of its shortfall the wind and solar of direct neighbours could cover.
 
     A zone is short of, or has to spare, the difference from a tenth of its capacity. `relief_mwh`
-    is an hourly dispatch that can really be run: no link is overloaded, no neighbour gives more
-    than it can spare among all who ask, and no zone takes more than it lacks. `ceiling_mwh` is
-    what the zone would get if no other asked, so the best possible dispatch lies between the two.
-    `links` may state each link's `limit_mw`.
+    is an hourly dispatch that covers as much as any can over all zones: no link is overloaded, no
+    neighbour gives more than it can spare, and no zone takes more than it lacks. `ceiling_mwh` is
+    what the zone would get if no other asked. `links` may state each link's `limit_mw`.
     """
-    hours = materialize(
-        factors.select(
-            "zone",
-            "hour_start",
-            "capacity_factor",
-            "is_low",
-            "installed_mw",
-            (firm_mw() - output_mw()).alias("shortfall_mw"),
-        )
+    hours = materialize(factors.withColumn("shortfall_mw", firm_mw() - output_mw()))
+    needs = materialize(lull_hours(observed_lulls(hours)).join(hours, _HOUR))
+    sizes = hours.groupBy("zone").agg(F.max("installed_mw"))
+    sized = links.join(sizes.toDF("zone_a", "a_mw"), "zone_a").join(
+        sizes.toDF("zone_b", "b_mw"), "zone_b"
     )
-    shortfall = F.col("shortfall_mw")
-    needs = lull_hours(observed_lulls(hours)).join(hours, ["zone", "hour_start"])
-    spare = hours.where(shortfall < 0).select(
-        F.col("zone").alias("neighbour"),
-        "hour_start",
-        (-shortfall).alias("spare_mw"),
-        F.col("installed_mw").alias("neighbour_mw"),
-    )
-    limit = F.least("installed_mw", "neighbour_mw") * link_share
+    limit = F.least("a_mw", "b_mw") * link_share
     if "limit_mw" in links.columns:
         limit = F.coalesce("limit_mw", limit)
-    request = F.when(F.col("spare_mw").isNull(), 0.0).otherwise(F.least(shortfall, limit))
-    # A neighbour that is asked for too much cuts every request by the same share.
-    asked = F.sum("request_mw").over(Window.partitionBy("neighbour", "hour_start"))
-    granted = F.col("request_mw") * F.least(F.try_divide("spare_mw", asked), F.lit(1.0))
-    unmet = shortfall - F.col("relief_mw")
+    return _per_lull(_dispatch(needs, hours, sized.withColumn("limit_mw", limit)))
+
+
+def lull_adequacy(factors: DataFrame, demand: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each lull, whether real demand could be met by the zone's own plants and by imports.
+
+    A zone is short of what its newest reported load exceeds its wind, solar and dispatchable output
+    by, and can spare what those exceed the load by. All zones that are short compete for imports,
+    in a lull or not. The columns are those of `relief_dispatch`, over the `judged_hours` with demand.
+    """
+    hours = materialize(factors)
+    reported = greatest_per_key(demand, INSTANT_KEY, ["ingest_ts", "load_mw", "dispatchable_mw"])
+    shortfall = F.col("load_mw") - F.col("dispatchable_mw") - output_mw()
+    balances = materialize(
+        hours.join(reported.withColumnRenamed("valid_time", "hour_start"), _HOUR)
+        .select(*_HOUR, shortfall.alias("shortfall_mw"))
+        .dropna()
+    )
+    needs = balances.withColumn("shortfall_mw", F.greatest("shortfall_mw", F.lit(0.0)))
+    served = _dispatch(needs, balances, lines)
+    in_lulls = lull_hours(observed_lulls(hours)).join(served, _HOUR, "left")
+    peak = F.max(F.col("shortfall_mw") - F.col("relief_mw")).alias("peak_unmet_mw")
+    return _per_lull(in_lulls, F.count("shortfall_mw").alias("judged_hours"), peak)
+
+
+def _dispatch(needs: DataFrame, balances: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `relief_mw` and `ceiling_mw` to the hours in `needs`, from the zones with a surplus."""
+    shortfall, snapshot = F.col("shortfall_mw"), period("hour_start", HOUR).alias("snapshot")
+    takers = needs.select(snapshot, F.col("zone").alias("taker"), shortfall.alias("need"))
+    givers = balances.select(snapshot, F.col("zone").alias("giver"), (-shortfall).alias("spare"))
+    directed = both_directions(links).select("zone", "neighbour", "limit_mw")
+    offers = materialize(
+        takers.where("need > 0")
+        .join(directed.toDF("taker", "giver", "limit"), "taker")
+        .join(givers.where("spare > 0"), ["snapshot", "giver"])
+    )
+    key = ["snapshot", "taker"]
+    alone = offers.groupBy(*key).agg(F.sum(F.least("limit", "spare")).alias("alone"))
     return (
-        needs.join(both_directions(links), "zone", "left")
-        .join(spare, ["neighbour", "hour_start"], "left")
-        .withColumn("request_mw", request)
-        .withColumn("granted_mw", granted)
-        .groupBy("zone", *SPAN, "hour_start", shortfall)
-        .agg(
-            F.least(F.sum("granted_mw"), shortfall).alias("relief_mw"),
-            F.least(F.sum(F.least("request_mw", "spare_mw")), shortfall).alias("ceiling_mw"),
-        )
-        .groupBy("zone", *SPAN)
-        .agg(
-            F.sum(shortfall).alias("shortfall_mwh"),
-            F.sum("relief_mw").alias("relief_mwh"),
-            F.sum("ceiling_mw").alias("ceiling_mwh"),
-            F.sum(unmet).alias("unmet_mwh"),
-            F.try_divide(F.sum("relief_mw"), F.sum(shortfall)).alias("relief_share"),
-            F.count_if(unmet < _COVERED_TOLERANCE_MW).alias("covered_hours"),
-        )
+        needs.select("*", snapshot, F.col("zone").alias("taker"))
+        .join(share_out(offers).join(alone, key), key, "left")
+        .fillna(0.0, ["received", "alone"])
+        .withColumn("relief_mw", F.least("received", shortfall))
+        .withColumn("ceiling_mw", F.least("alone", shortfall))
+    )
+
+
+def _per_lull(hours: DataFrame, *also: Column) -> DataFrame:
+    unmet = F.col("shortfall_mw") - F.col("relief_mw")
+    return hours.groupBy("zone", *SPAN).agg(
+        F.sum("shortfall_mw").alias("shortfall_mwh"),
+        F.sum("relief_mw").alias("relief_mwh"),
+        F.sum("ceiling_mw").alias("ceiling_mwh"),
+        F.sum(unmet).alias("unmet_mwh"),
+        F.try_divide(F.sum("relief_mw"), F.sum("shortfall_mw")).alias("relief_share"),
+        F.count_if(unmet < _COVERED_TOLERANCE_MW).alias("covered_hours"),
+        *also,
     )

@@ -1,5 +1,6 @@
 """The fitted models: accuracy on held-out hours, and recovery of planted patterns."""
 
+import itertools
 import random
 
 import pytest
@@ -17,6 +18,11 @@ from lullcast.warehouse.weather import national_weather
 from tests.samples import MICROSECOND, at, cell_hour, factors, frame, generation, reading, weather
 from tests.support import assert_rows, data_folder, rows_of
 
+POWER = (
+    "zone string, valid_time timestamp, ingest_ts timestamp, lead_day int, "
+    "wind_factor double, solar_factor double"
+)
+
 KEY = "zone valid_time ingest_ts"
 
 
@@ -90,8 +96,7 @@ def test_planted_faults_are_the_only_anomalies(spark):
     reported[:9] = [0.0, 0.25, 0.6, 7.0, *[0.3] * 5]
     power = frame(
         spark,
-        "zone string, valid_time timestamp, ingest_ts timestamp, lead_day int, "
-        "wind_factor double, solar_factor double",
+        POWER,
         [("DE", at(hour), at(hour), 0, factor) for hour, factor in enumerate(forecast)],
     )
     rows = [reading(hour, onshore=factor * 100) for hour, factor in enumerate(reported)]
@@ -103,6 +108,30 @@ def test_planted_faults_are_the_only_anomalies(spark):
     assert_rows(found, "zone hour_start kind", [*expected, ("no weather", at(0), "impossible")])
 
 
+@pytest.mark.parametrize("technology", ["wind", "solar"])
+def test_long_outages_and_curtailments_are_found(spark, technology):
+    rng, power, rows, planted = random.Random(5), [], [], {}
+    for percent, remaining in itertools.product((5, 15, 30), (0.0, 0.4)):
+        zone = f"{percent} percent at {remaining}"
+        planted[zone] = {at(hour) for hour in range(100, 100 + 5 * percent)}
+        for hour in range(500):
+            factor = rng.uniform(0.3, 0.9)
+            mw = 80 * factor * rng.gauss(1, 0.06) * (remaining if at(hour) in planted[zone] else 1)
+            power.append((zone, at(hour), at(hour), 0, factor, factor))
+            rows.append(reading(hour, zone=zone, onshore=mw, solar=mw))
+    rows += [reading(hour, zone="stuck", onshore=7.0, solar=7.0) for hour in range(5)]
+    planted["stuck"] = {at(hour) for hour in range(5)}
+    found = find_anomalies(
+        frame(spark, POWER, power),
+        latest_actuals(generation(spark, rows)),
+        frame(spark, schemas.GRID_CELLS, [(zone, 0, 50, 8, 100, 100) for zone in planted]),
+    )
+    flags = rows_of(found.where(f"technology = '{technology}'"), "zone", "hour_start")
+    for zone, faulty in planted.items():
+        flagged = {hour for other, hour in flags if other == zone}
+        assert len(flagged & faulty) >= 0.9 * max(len(flagged), len(faulty)), zone
+
+
 def test_regimes_separate_planted_patterns(spark):
     rng = random.Random(6)
     winds = {"DE": (5, 40, 20), "FR": (5, 10, 60)}

@@ -7,17 +7,20 @@ from datetime import timedelta
 
 import pytest
 
+from lullcast import schemas
 from lullcast.derived import Derived
 from lullcast.forecasts.cells import latest_by_cell
+from lullcast.forecasts.power import power_forecast
 from lullcast.forecasts.queries import latest_cell_forecast
-from lullcast.lulls import queries
+from lullcast.lulls import climate, queries
 from lullcast.lulls.backup import storage_need
 from lullcast.lulls.calm import calm_regions
 from lullcast.lulls.events import observed_lulls
 from lullcast.lulls.return_periods import HOURS_PER_YEAR, TAIL_HOURS, return_levels
 from lullcast.zones.comovement import lull_systems
+from lullcast.zones.links import line_limits
 from lullcast.zones.queries import cross_zone_relief_dispatch, nearest_relief_zone
-from lullcast.zones.relief import relief_dispatch
+from lullcast.zones.relief import lull_adequacy, relief_dispatch
 from tests import brute_force
 from tests.samples import at, cell_hour, factors, frame, weather
 from tests.support import assert_rows, data_folder, rows_of
@@ -166,3 +169,41 @@ def test_dispatch_covers_every_lull_within_its_bounds(spark):
     for lull in dispatch:
         assert 0 <= lull.relief_mwh <= lull.ceiling_mwh + 1e-6 <= lull.shortfall_mwh + 2e-6
         assert lull.relief_mwh + lull.unmet_mwh == pytest.approx(lull.shortfall_mwh)
+
+
+def test_zone_with_a_rich_neighbour_leaves_the_shared_one_to_others(spark):
+    levels = {"a": 0.06, "b": 0.06, "hub": 0.14, "rich": 0.9}
+    hours = factors(spark, {zone: [factor] * 24 for zone, factor in levels.items()})
+    links = frame(spark, "zone_a string, zone_b string", [("a", "hub"), ("b", "hub"), ("a", "rich")])
+    covered = [("a", 96.0, 24), ("b", 96.0, 24)]
+    assert_rows(relief_dispatch(hours, links), "zone relief_mwh covered_hours", covered)
+
+
+def test_demand_is_met_by_own_plants_first_and_then_over_the_lines(spark):
+    hours = factors(spark, {"a": [0.05] * 24, "b": [0.5] * 24, "unknown": [0.05] * 24})
+    loads = {0: 40.0, 1: 58.0, 2: 70.0, 3: None}
+    demand = [("a", at(hour), at(99), load, 50.0) for hour, load in loads.items()]
+    demand += [(zone, at(hour), at(98), 90.0, 50.0) for zone in "ab" for hour in loads]
+    lines = [(1, "a", "b", 3.0), (2, "b", "a", 3.0), (3, "a", "b", None), (4, "a", "a", 9.0)]
+    limits = line_limits(frame(spark, schemas.INTERCONNECTORS, lines))
+    assert_rows(
+        lull_adequacy(hours, frame(spark, schemas.ZONE_DEMAND, demand), limits),
+        "zone judged_hours covered_hours shortfall_mwh relief_mwh peak_unmet_mw",
+        [("a", 3, 2, 18.0, 9.0, 9.0), ("unknown", 0, 0, None, None, None)],
+    )
+
+
+def test_outlook_ranks_whole_days_among_those_of_their_month(spark):
+    year = -365 * 24
+    past = {year: 25.0, year + 24: 50.0, year - 365 * 24: 90.0, year + 31 * 24: 1.0, year + 48: 1.0}
+    history = [("DE", at(day + hour), at(0), mw, 0.0, 100.0) for day, mw in past.items() for hour in range(24)]
+    history.append(("DE", at(year + 48), at(1), 1.0, None, 100.0))
+    pulls = [("DE", -24), ("DE", 1), ("FR", 1)]
+    rows = [cell_hour(hour, pulled, zone, 45.0, 0.0) for zone, pulled in pulls for hour in range(71)]
+    outlook = climate.outlook_vs_climate(
+        power_forecast(climate.newest_pulls(weather(spark, rows))),
+        climate.archive_factors(frame(spark, schemas.GENERATION_HISTORY, history)),
+    )
+    day = at(24).date()
+    expected = [("DE", day, at(1), 0.5, 3, 0.55, 1 / 3), ("FR", day, at(1), 0.5, 0, None, None)]
+    assert_rows(outlook, " ".join(outlook.columns), expected)

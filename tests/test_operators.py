@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lullcast.functions.clock import HOUR
 from lullcast.operators.components import connected_components
+from lullcast.operators.flows import share_out
 from lullcast.operators.hops import nearest_sources
 from lullcast.operators.intervals import overlap_join
 from lullcast.operators.isotonic import isotonic_fit
@@ -144,8 +145,7 @@ def test_components_follow_long_chains_and_hubs(spark, rng, edges_per_chunk):
     assert {frozenset(members) for _, members in found} == brute_force.components(nodes, edges)
 
 
-@pytest.mark.parametrize("max_broadcast_links", [0, 1000])
-def test_both_searches_find_the_nearest_source(spark, rng, max_broadcast_links):
+def test_search_finds_the_nearest_source(spark, rng):
     links = [*itertools.pairwise("aBcÄefg"), ("B", "f"), ("x", "y")]
     states = [
         (snapshot, node, rng.random() < 0.3)
@@ -155,7 +155,6 @@ def test_both_searches_find_the_nearest_source(spark, rng, max_broadcast_links):
     found = nearest_sources(
         frame(spark, "snapshot bigint, node string, is_source boolean", states),
         frame(spark, "a string, b string", links),
-        max_broadcast_links,
     )
     assert_rows(found, "snapshot node hops source", brute_force.nearest_sources(states, links))
 
@@ -211,3 +210,21 @@ def test_subtotals_always_have_a_grand_total(spark):
         "grain zone day n",
         [("all", None, None, 5), ("zone", "a", None, 5), ("day", "a", 1, 2), ("day", "a", 2, 3)],
     )
+
+
+def test_shared_out_total_equals_the_least_cut(spark, rng):
+    offers, least_cuts = [], []
+    for snapshot in range(60):
+        amounts = {node: rng.uniform(0.1, 5) for node in "abcdeVWXYZ"}
+        links = {pair: rng.uniform(0, 4) for pair in rng.sample([*itertools.product("abcde", "VWXYZ")], 10)}
+        offers += [(snapshot, *pair, *map(amounts.get, pair), limit) for pair, limit in links.items()]
+        cuts = [
+            sum(amounts[taker] for taker in "abcde" if taker not in short)
+            + sum(min(amounts[g], sum(links.get((t, g), 0) for t in short)) for g in "VWXYZ")
+            for size in range(6)
+            for short in itertools.combinations("abcde", size)
+        ]
+        least_cuts.append((snapshot, min(cuts)))
+    schema = "snapshot bigint, taker string, giver string, need double, spare double, limit double"
+    totals = share_out(frame(spark, schema, offers)).groupBy("snapshot").agg(F.sum("received"))
+    assert_rows(totals.toDF("snapshot", "total"), "snapshot total", least_cuts)

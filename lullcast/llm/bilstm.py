@@ -31,7 +31,8 @@ class Sequences:
     def steps(self, direction: str) -> Iterator[np.ndarray]:
         """The items read at each step. Longer sequences come first, so no padding is needed."""
         order, bounds = np.argsort(-self.lengths, kind="stable"), bounds_of(self.lengths)
-        first, stride = (bounds[order], 1) if direction == "forward" else (bounds[order + 1] - 1, -1)
+        stride = 1 if direction == "forward" else -1
+        first = bounds[order] if stride > 0 else bounds[order + 1] - 1
         unfinished = np.searchsorted(-self.lengths[order], -np.arange(self.lengths.max()))
         return (first[:count] + stride * step for step, count in enumerate(unfinished))
 

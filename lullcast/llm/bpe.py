@@ -77,10 +77,12 @@ def round_trip(documents: DataFrame, ranks: Ranks, text: str = "text") -> DataFr
     @F.arrow_udf("ids array<int>, decoded binary")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in _id_lists(batches, encoder):
-            yield pa.StructArray.from_arrays([ids, _spell(ids, spellings.value)], ["ids", "decoded"])
+            decoded = _spell(ids, spellings.value)
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     results = {name: F.col(both)[name] for name in ("ids", "decoded")}
-    return documents.withColumn(both, there_and_back(valid_text(text))).withColumns(results).drop(both)
+    with_both = documents.withColumn(both, there_and_back(valid_text(text)))
+    return with_both.withColumns(results).drop(both)
 
 
 def merge_piece(piece: bytes, ranks: Ranks) -> list[int]:

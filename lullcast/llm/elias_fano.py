@@ -38,7 +38,8 @@ class EliasFano:
         high = np.zeros(ones.max(initial=-1) + 1, bool)
         high[ones] = True
         low = (values[:, None] >> np.arange(low_width)) & 1
-        return cls(count, low_width, ones[::_SAMPLE_STEP].astype(_SAMPLE_TYPE), _pack(low), _pack(high))
+        samples = ones[::_SAMPLE_STEP].astype(_SAMPLE_TYPE)
+        return cls(count, low_width, samples, _pack(low), _pack(high))
 
     @classmethod
     def from_bytes(cls, content: bytes | memoryview) -> "EliasFano":

@@ -77,8 +77,8 @@ def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
         return F.greatest(F.ceil(F.octet_length(content) / block_bytes), F.lit(1)).cast("int")
 
     def cut(content: Column) -> Column:
-        places = F.sequence(F.lit(0), count(content) - 1)
-        return F.transform(places, lambda at: F.substring(content, at * block_bytes + 1, block_bytes))
+        starts = F.sequence(F.lit(1), count(content) * block_bytes, F.lit(block_bytes))
+        return F.transform(starts, lambda start: F.substring(content, start, block_bytes))
 
     texts = documents.select(
         document_key(),

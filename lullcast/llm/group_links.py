@@ -116,7 +116,7 @@ def _forests(placed: DataFrame, evidence: DataFrame, test: PairTest) -> DataFram
 def _merge(
     tiles: np.ndarray, roots: np.ndarray, links: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """Union-find over all tiles at once: each row meets the next one, the next but one, and so on."""
+    """Union-find over all tiles at once: each row meets the next, the next but one, and so on."""
     left, distance = np.arange(len(tiles)), 1
     stops = np.searchsorted(tiles, tiles, side="right")
     while len(left := left[left + distance < stops[left]]):

@@ -7,8 +7,8 @@ from html.parser import HTMLParser
 
 # Element names by how the HTML standard displays and closes them.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rb rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rb rp "
+    "rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_SHOWN = frozenset("iframe noscript script select style svg template textarea title".split())
@@ -30,7 +30,7 @@ _MAX_PATH_NAMES = 64
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """`path` has the distinct tags, and the words of classes and ids, from the root down to here."""
+    """`path` has the distinct tags, and the words of classes and ids, from the root to here."""
 
     tag: str
     path: tuple[str, ...]
@@ -41,7 +41,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """`path` is that of the innermost element around all of the text, `element` its block element."""
+    """`path` is that of the innermost element around all the text, `element` its block element."""
 
     text: str
     path: tuple[str, ...]

@@ -38,7 +38,7 @@ class Swapper:
     def pairs(self, text: str) -> Iterator[tuple[str, str]]:
         """Each sentence with an identity term, in lower case, beside three variants of it.
 
-        In a variant all terms are swapped. The choice is a hash of the sentence, so it is repeatable.
+        In a variant all terms are swapped. The choice goes by a hash, so it is repeatable.
         """
         text = text.lower()
         if not self._mentions_group(text):

@@ -2,7 +2,8 @@
 
 As in BoilerNet (Leonhardt, Anand and Khosla), a page is the sequence of its leaf blocks, each a
 sparse vector of its tag path and its hashed words. Since the network reads the page from both ends,
-a short line can be kept for standing inside the article, and a long comment dropped for following it.
+a short line can be kept for standing inside the article, and a long comment dropped for coming
+after it.
 """
 
 import random
@@ -83,7 +84,7 @@ def train_labeller(
 
 
 def fit_labeller(labelled: Sequence[LabelledPage], seed: int = 0) -> BiLstm:
-    """Train on pages with a label per block. Half are shown without words, so that none is relied on."""
+    """Train on pages with a label per block. Half are shown without words, to rely on none."""
     rng = np.random.default_rng(seed)
     examples = [
         (block_vectors([blocks], with_words=rng.random() >= _WORD_DROPOUT), np.array(labels))
@@ -104,7 +105,8 @@ def block_vectors(pages: Sequence[list[Block]], with_words: bool = True) -> Sequ
     named = [names for page in pages for names in _describe(page)]
     owners = np.repeat(np.arange(len(named)), [len(names) for names in named])
     coded = pa.array(named, pa.list_(pa.string())).flatten().dictionary_encode()
-    hashes = np.array([zlib.crc32(name.encode()) for name in coded.dictionary.to_pylist()], np.int64)
+    distinct = coded.dictionary.to_pylist()
+    hashes = np.array([zlib.crc32(name.encode()) for name in distinct], np.int64)
     path_features = hashes[coded.indices.to_numpy()] % _PATH_FEATURES
 
     all_owners = np.append(owners, words.owners)

@@ -1,6 +1,6 @@
 """Near-duplicate groups by banded MinHash, with odd sketches to verify the candidates.
 
-1. Each text is reduced to its band buckets and a 128-byte odd sketch. Equal shingle sets become one.
+1. Each text is reduced to its band buckets and a 128-byte odd sketch. Equal sets become one.
 2. Sets in one bucket are compared by sketch, which leaves clusters of probable near copies.
 3. Only those clusters' texts are fetched, once each, and their links confirmed on the full sets.
 
@@ -113,7 +113,7 @@ def _signatures(texts: DataFrame, words_per_shingle: int, banding: Banding) -> D
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
-    """A numbered `node` per set that is not empty, with the least `key` of the texts that have it."""
+    """A numbered `node` per set that is not empty, with the least `key` of its texts."""
     return (
         signed.where("n_shingles > 0")
         .groupBy("digest")
@@ -129,7 +129,9 @@ def _least_key() -> Column:
     return F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
 
 
-def _probable_clusters(sets: DataFrame, min_percent: int, tile_rows: int, store: Store) -> DataFrame:
+def _probable_clusters(
+    sets: DataFrame, min_percent: int, tile_rows: int, store: Store
+) -> DataFrame:
     members = sets.select(
         F.explode("buckets").alias("group"), "node", F.lit(1 / tile_rows).alias("load")
     )
@@ -148,7 +150,7 @@ def _with_texts(clustered: DataFrame, texts: DataFrame, tile_rows: int) -> DataF
 
 
 def _verdicts(signed: DataFrame, sets: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    """Each side of a join is stored first, which lets Spark split the rows of a very large group."""
+    """Each side of a join is stored first, which lets Spark split the rows of a large group."""
     component = F.coalesce("component", "node").alias("component")
     placed = store(sets.join(components, "node", "left").select("digest", "key", component))
     leaders = store(placed.groupBy("component").agg(_least_key().alias("leader")))
@@ -183,7 +185,8 @@ def _exact_test(min_percent: int, words_per_shingle: int) -> PairTest:
     by_sketch = _sketch_test(min_percent)
 
     def prepare(rows: pa.RecordBatch):
-        plausible, sets = by_sketch(rows), odd_sketches.shingle_sets(rows["text"], words_per_shingle)
+        plausible = by_sketch(rows)
+        sets = odd_sketches.shingle_sets(rows["text"], words_per_shingle)
 
         def confirmed(first: int, second: int) -> bool:
             both = np.concatenate([sets[first], sets[second]])

@@ -94,7 +94,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda ids, new: F.concat(ids, new)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -102,13 +102,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _rank_within_length(rows: DataFrame, counts: dict[int, int], capacity: int) -> DataFrame:
-    """Add `rank`, from 0: the pieces in earlier blocks of that length plus those before in its own."""
+    """Add `rank`: the pieces in earlier blocks of that length, plus those before it in its own."""
     per_length = (counts.get(length, 0) // _PIECES_PER_BLOCK + 1 for length in range(capacity + 1))
     blocks = F.expr(f"array({', '.join(map(str, per_length))})")[F.col("length").cast("int")]
     blocked = rows.withColumn("block", F.pmod(F.xxhash64("row.doc_id", "row.piece"), blocks))
 
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("block"))
-    earlier = blocked.groupBy("length", "block").count().withColumn("earlier", so_far - F.col("count"))
+    sizes = blocked.groupBy("length", "block").count()
+    earlier = sizes.withColumn("earlier", so_far - F.col("count"))
     in_block = Window.partitionBy("length", "block").orderBy("row.doc_id", "row.piece")
     return blocked.join(earlier, ["length", "block"]).select(
         "length", "row", (F.col("earlier") + F.row_number().over(in_block) - 1).alias("rank")
@@ -124,7 +125,8 @@ def _slots_by_length(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:
     for pattern, repeats in sorted(plan.items(), reverse=True):
         offset = 0
         for length, per_sequence in Counter(pattern).items():
-            slots.append(dict(zip(_SLOT_COLUMNS, (length, ranks[length], sequence, per_sequence, offset))))
+            slot = length, ranks[length], sequence, per_sequence, offset
+            slots.append(dict(zip(_SLOT_COLUMNS, slot)))
             ranks[length] += per_sequence * repeats
             offset += per_sequence * length
         sequence += repeats

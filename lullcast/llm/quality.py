@@ -31,7 +31,7 @@ _SHAPES = 16
 def mark_quality(
     documents: DataFrame, target: DataFrame, keep: int | None = None, seed: int = 0
 ) -> DataFrame:
-    """Add `log_weight`, `sampling_key` (that plus Gumbel noise) and `kept`, for the top `keep` keys.
+    """Add `log_weight`, `sampling_key` (that plus Gumbel noise) and `kept`, for the top `keep`.
 
     `target` has a `text` for each example of what is wanted. By default `keep` is the number of
     target-like documents in the corpus, estimated as the sum of the weights, each capped at 1.
@@ -44,7 +44,8 @@ def mark_quality(
     """
     ratios = log_ratios(bucket_counts(target), bucket_counts(documents))
     key = F.when(whole_text() != "", F.col("log_weight") + _gumbel_noise(seed))
-    weighted = documents.withColumn("log_weight", log_weight(ratios)).withColumn("sampling_key", key)
+    weighted = documents.withColumn("log_weight", log_weight(ratios))
+    weighted = weighted.withColumn("sampling_key", key)
     with scratch_tables(documents.sparkSession, "importance") as store:
         keys = store(weighted.select("log_weight", "sampling_key")).dropna()
         if keep is None:
@@ -150,7 +151,7 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def _shapes(tokens: Tokens, hashes: np.ndarray) -> np.ndarray:
-    """Four bits per token: it is a word, starts in upper case, ends so, or repeats a word just before."""
+    """Four bits per token: is a word, starts in upper case, ends so, repeats a word just before."""
     first, last = tokens.content[tokens.starts], tokens.content[tokens.starts + tokens.lengths - 1]
     repeats = np.zeros(len(hashes), bool)
     for back in (1, 2):

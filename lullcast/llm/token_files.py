@@ -1,9 +1,9 @@
 """Token ids as binary files for training, with document boundaries in Elias-Fano form.
 
 A folder holds `shards/` and, written last, a Parquet `manifest/` with a row per shard. Taken by
-their `number`, the shards are one array of all ids in ascending `doc_id`. A shard is, little-endian:
+their `number`, the shards are one array of all ids in ascending `doc_id`. A shard, little-endian:
 
-    header       32 bytes: magic, number, count of ids, of documents, bytes per id, of the boundaries
+    header       32 bytes: magic, number, ids, documents, bytes per id, bytes of the boundaries
     ids          unsigned, of 16 bits if all of this shard's fit, else of 32
     boundaries   Elias-Fano: where each document starts, and where the last one ends
     doc_ids      deflated: a byte per document for "is null", then 64-bit differences
@@ -145,7 +145,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     shards = _shard_files(spark, folder).join(manifest, "file").select("start", "content")
-    return shards.mapInArrow(as_documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    return shards.mapInArrow(as_documents, schema)
 
 
 def _shard_rows(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:
@@ -182,4 +183,5 @@ def _manifest(files: DataFrame) -> DataFrame:
 
     header = parse(F.substring("content", 1, _HEADER_BYTES)).alias("header")
     shards = materialize(files.select("file", header).select("file", "header.*"))
-    return sum_before(shards, F.col("n_tokens"), "start", [], F.shiftright("number", 32), ["number"])
+    writing_task = F.shiftright("number", 32)
+    return sum_before(shards, F.col("n_tokens"), "start", [], writing_task, ["number"])

@@ -44,8 +44,8 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def batch_tokenizer(spark: SparkSession, tokenizer_path: str, end_id: int = END_ID) -> MapBatches:
     """A step for `mapInArrow` from `doc_id` and `valid_text` as `text` to `doc_id` and `ids`.
 
-    The ids are those of a `tokenizers` file, followed by `end_id`. The strings of special tokens are
-    ordinary text, and truncation and padding are off. The file is read once and broadcast.
+    The ids are those of a `tokenizers` file, followed by `end_id`. The strings of special tokens
+    are ordinary text, and truncation and padding are off. The file is read once and broadcast.
     """
     encoder = per_worker(spark, text_encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
     ending = np.array(end_id, ID_TYPE).tobytes()
@@ -60,7 +60,9 @@ def batch_tokenizer(spark: SparkSession, tokenizer_path: str, end_id: int = END_
     return tokenize
 
 
-def per_worker(spark: SparkSession, build: Callable[[Any], Encode], source: Any) -> Callable[[], Encode]:
+def per_worker(
+    spark: SparkSession, build: Callable[[Any], Encode], source: Any
+) -> Callable[[], Encode]:
     """Broadcast `source`, and give tasks the encoder built from it, once per Python worker.
 
     A worker keeps a broadcast value from task to task, and with it the words that it has learnt.

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullcast.llm.arrays import bounds_of, hash_spans, slices
@@ -105,8 +105,10 @@ def _all_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes).view(np.int64), lengths
 
 
-def _known_features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The same with places in `known` for hashes, each at most once per text and ordered by text."""
+def _known_features(
+    texts: pa.Array, known: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same with places in `known` for hashes, each at most once per text, ordered by text."""
     owners, hashes, lengths = _all_features(texts)
     may_be_known = np.zeros(_FILTER_SIZE, bool)
     may_be_known[known & (_FILTER_SIZE - 1)] = True
@@ -160,7 +162,7 @@ def _described(examples: DataFrame, features: np.ndarray) -> DataFrame:
 
 
 def _changes_by_swaps(examples: DataFrame, features: np.ndarray, swapper: Swapper) -> DataFrame:
-    """The features that swaps take from a sentence (`lost`) and give it (`gained`), and how often."""
+    """The features that swaps take from a sentence (`lost`) or give it (`gained`), with counts."""
 
     def entries(sentences: Sequence[str]) -> np.ndarray:
         owners, places, _ = _known_features(pa.array(sentences), features)
@@ -206,7 +208,7 @@ class _Indicators:
 def _fit(
     features: np.ndarray, examples: pa.Table, changes: pa.Table, counterfactual_weight: float
 ) -> ToxicityModel:
-    """Minimise the log loss, the mean squared change of logit under swaps, and the sum of weights."""
+    """Minimise the log loss, the mean squared change of logit under swaps, and the weights."""
     labels, lengths = examples["label"].to_numpy(), examples["length"].to_numpy()
     present = _Indicators(examples["places"], len(features))
     lost, gained = (_Indicators(changes[name], len(features)) for name in ("lost", "gained"))

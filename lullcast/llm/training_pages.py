@@ -39,9 +39,13 @@ _PHRASES = {
     "footer": ("© All rights reserved.", "Privacy policy", "Terms of use", "Imprint"),
 }
 _FURNITURE = frozenset(
-    "ad ads advert advertisement aside breadcrumb comment comments consent cookie dialog footer form "
-    "menu nav newsletter notice promo related share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement aside breadcrumb comment comments consent cookie dialog footer "
+    "form menu nav newsletter notice promo related share sidebar social sponsor sponsored "
+    "subscribe".split()
 )
+# The chances that a page's regions use their HTML5 element, and that they have a telling class.
+_STYLES = ((1, 0), (1, 0.5), (0.5, 1), (0, 1), (0, 0.5), (0, 0))
+_NEUTRAL_NAMES = ("article", "box", "content", "list", "main", "page", "post", "site")
 
 
 def label_by_markup(blocks: list[Block]) -> LabelledPage | None:
@@ -58,11 +62,11 @@ def compose_page(texts: Sequence[str], rng: random.Random) -> LabelledPage:
 
 
 class _Composer:
-    """Draws one page. How much its elements and class names give away is drawn once for the page."""
+    """Draws one page. How much its markup gives away is drawn once for the page."""
 
     def __init__(self, texts: Sequence[str], rng: random.Random):
         self._texts, self._rng = texts, rng
-        self._semantic, self._named = rng.choice([(1, 0), (1, 0.5), (0.5, 1), (0, 1), (0, 0.5), (0, 0)])
+        self._semantic, self._named = rng.choice(_STYLES)
 
     def page(self) -> _Part:
         before = self._some(notice=0.25, header=0.5, menu=0.8, advert=0.3)
@@ -70,12 +74,13 @@ class _Composer:
         columns = [self._region("wrapper", around)] if self._chance(0.3) else around
         columns.insert(self._rng.choice([0, len(columns)]), _join(self._some(sidebar=0.5)))
         if self._chance(0.12):
-            columns = [_inside("table", [_inside("tr", [_inside("td", [part]) for part in columns])])]
+            cells = [_inside("td", [part]) for part in columns]
+            columns = [_inside("table", [_inside("tr", cells)])]
         elif self._chance(0.5):
             columns = [self._region("wrapper", columns)]
         parts = before + columns + self._some(form=0.15, menu=0.15, footer=0.85, notice=0.15)
         if self._chance(0.06):
-            parts = [around[0] if self._chance(0.5) else _join(self._prose(self._rng.randint(1, 5)))]
+            parts = around[:1] if self._chance(0.5) else self._prose(self._rng.randint(1, 5))
         elif self._chance(0.3):
             parts = [self._region("wrapper", parts, "div")]
         return _inside("html", [_inside("body", parts)]) if self._chance(0.8) else _join(parts)
@@ -87,7 +92,8 @@ class _Composer:
             body.insert(self._rng.randint(0, len(body)), self._furniture(kind))
         if self._chance(0.3):
             tag, size = self._rng.choice(["div", "section"]), self._rng.choice([1, 3, 5, len(body)])
-            body = [self._region("article", body[at : at + size], tag) for at in range(0, len(body), size)]
+            sections = (body[at : at + size] for at in range(0, len(body), size))
+            body = [self._region("article", section, tag) for section in sections]
         title = [self._leaf(self._rng.choice(["h1", "h1", "h2"]), self._words(12), True)]
         if self._chance(0.15 * self._semantic):
             title = [_inside("header", title)]
@@ -103,18 +109,21 @@ class _Composer:
     def _paragraph(self, tag: str) -> _Part:
         if tag in ("ul", "ol", "table"):
             item = "td" if tag == "table" else "li"
-            items = [self._leaf(item, self._words(30), True) for _ in range(self._rng.randint(1, 5))]
+            count = self._rng.randint(1, 5)
+            items = [self._leaf(item, self._words(30), True) for _ in range(count)]
             return _inside(tag, [_inside("tr", items)] if tag == "table" else items)
         text = self._words(8 if tag in ("h2", "h3") or self._chance(0.1) else 2000)
         if self._chance(0.15):
             text += f' <a href="/">{self._words(4)}</a> {self._words(40)}'
         if self._chance(0.15):
-            text = "<{0}>{1}</{0}>".format(self._rng.choice(["b", "em", "i", "span", "strong"]), text)
+            emphasis = self._rng.choice(["b", "em", "i", "span", "strong"])
+            text = f"<{emphasis}>{text}</{emphasis}>"
         return (f"{text}<br>", [True]) if tag == "br" else self._leaf(tag, text, True)
 
     def _furniture(self, kind: str) -> _Part:
         def line(tags: str, most_words: int, stock: float = 0.25) -> _Part:
-            text = self._rng.choice(_PHRASES[kind]) if self._chance(stock) else self._words(most_words)
+            is_stock = self._chance(stock)
+            text = self._rng.choice(_PHRASES[kind]) if is_stock else self._words(most_words)
             return self._leaf(self._rng.choice(tags.split()), text, False)
 
         def links(most_words: int) -> _Part:
@@ -156,7 +165,7 @@ class _Composer:
         if by_class or self._chance(self._named):
             names = [self._rng.choice(words.split())]
             if self._chance(0.25):
-                names.append(self._rng.choice("article box content list main page post site".split()))
+                names.append(self._rng.choice(_NEUTRAL_NAMES))
         elif self._chance(0.5):
             names = ["".join(self._rng.choices("bcdfgkmxz", k=self._rng.randint(1, 3)))]
         return _inside(tag, parts, f' class="{"-".join(names)}"')

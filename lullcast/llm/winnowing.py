@@ -60,7 +60,8 @@ class Winnowing:
             if len(hashes) == _STRETCH:
                 return F.array(*hashes)
             leaving, entering = (F.get(codes, first + (len(hashes) - 1 + at)) for at in (0, self.k))
-            rolled = _rotate(hashes[-1], 1).bitwiseXOR(_rotate(leaving, self.k)).bitwiseXOR(entering)
+            change = _rotate(leaving, self.k).bitwiseXOR(entering)
+            rolled = _rotate(hashes[-1], 1).bitwiseXOR(change)
             return let(rolled, lambda latest: onward(first, [*hashes, latest]))
 
         stretches = F.transform(
@@ -108,7 +109,7 @@ def add_fingerprints(
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of their distinct hashes that two fingerprints have in common; 1 if both are empty."""
+    """The share of their distinct hashes that two fingerprints share; 1 if both are empty."""
     shared = F.size(F.array_intersect(first["hash"], second["hash"]))
     either = F.size(F.array_union(first["hash"], second["hash"]))
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))

@@ -34,7 +34,7 @@ class Tokens:
 
 
 def split_tokens(texts: pa.Array, with_symbols: bool = False) -> Tokens:
-    """The runs of letters and digits, and if asked for also the runs of other visible characters."""
+    """The runs of letters and digits and, if asked for, the runs of other visible characters."""
     content, bounds = flat_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
     kinds = _KIND_OF_BYTE[content]
     # Punctuation beyond ASCII: U+0080 to U+00BF, U+2000 to U+203F and U+3000 to U+303F.

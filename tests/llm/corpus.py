@@ -18,8 +18,8 @@ PAGES = "page_id bigint, html string, url string"
 
 # The names of the operators' working columns, and one that needs quoting.
 CLASHING = (
-    "key row rank slot slots block count value name place parts rows run site line lines node group "
-    "tile component digest sketch signature label leads identity earlier a.b"
+    "key row rank slot slots block count value name place parts rows run site line lines node "
+    "group tile component digest sketch signature label leads identity earlier a.b"
 ).split()
 
 
@@ -50,7 +50,7 @@ def odd_rows() -> list[tuple]:
         (None, "one"),
         (7, long),
         (8, long[:-1] + "!"),
-        (-(2**63) + 1, "日本語のテキスト 🙂 é    x\x00y İ <|endoftext|> it's  "),
+        (-(2**63) + 1, "日本語のテキスト 🙂 e\u0301 \u00a0 \u2003x\x00y İ <|endoftext|> it's  "),
         (2**63 - 1, "a" * 5000),
     ]
 

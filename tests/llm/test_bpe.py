@@ -23,8 +23,10 @@ from tests.samples import frame
 from tests.support import assert_rows
 
 RANKS = bpe.read_ranks(tokenizing.vocabulary_path(tokenizing.RANKS_FILE))
-TIKTOKEN = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
-AWKWARD_PARTS = [*" \n\t\r\x1c\x85\xa0  　'.1éa日🙂", "  ", " ", " the", "'s", "'ll"]
+TIKTOKEN = tiktoken.Encoding(
+    "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={}
+)
+AWKWARD_PARTS = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u3000'.1éa日🙂", "  ", " ", " the", "'s", "'ll"]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD_PARTS), max_size=25).map("".join), max_size=6)
 
 
@@ -67,7 +69,7 @@ def test_odd_rows_make_the_round_trip(spark):
 
 def test_bytes_that_are_no_text_are_replaced(spark):
     broken = spark.sql("select cast(x'61ff' as string) as text")
-    assert_rows(bpe.decode(bpe.encode(broken, RANKS), RANKS), "decoded", [("a�".encode(),)])
+    assert_rows(bpe.decode(bpe.encode(broken, RANKS), RANKS), "decoded", [("a\ufffd".encode(),)])
 
 
 def test_unknown_ids_decode_to_null(spark):

@@ -14,7 +14,7 @@ from tests.support import assert_rows, rows_of
 
 @pytest.mark.parametrize("block_bytes", [1, 3])
 def test_every_short_text_has_its_own_identity(spark, block_bytes):
-    texts = ["".join(signs) for size in range(5) for signs in itertools.product("a\0é", repeat=size)]
+    texts = ["".join(signs) for n in range(5) for signs in itertools.product("a\0é", repeat=n)]
     rows = list(enumerate(texts + texts[::3]))
     last, sizes = {text: doc_id for doc_id, text in rows}, Counter(text for _, text in rows)
     assert_rows(

@@ -47,7 +47,8 @@ def test_coarse_sketches_still_cut_exactly_at_the_threshold(spark):
     cleaned = remove_boilerplate_lines(corpus, min_sites=400, sketch_bits=6).where("doc_id = 0")
     assert cleaned.first().text.split("\n") == [f"on {n} sites" for n in spreads if n < 400]
     with scratch_tables(spark, "lines") as store:
-        found = rows_of(widespread_lines(hashed_lines(corpus, "source"), store, 400, 6), "exact", "sites")
+        widespread = widespread_lines(hashed_lines(corpus, "source"), store, 400, 6)
+        found = rows_of(widespread, "exact", "sites")
     assert [sites for exact, sites in found if exact] == list(range(400, 421))
     assert sum(not exact for exact, _ in found) == 1
 

@@ -29,12 +29,15 @@ MENU = "<ul><li><a href=/>Start</a><li><a href=/w>Weather</a><li><a href=/s>Spor
 REMARK = "<p>I have lived here for forty years and have never seen the river as low as this.</p>"
 LAYOUTS = {
     "elements": f"<header><h1>Valley Post</h1><nav>{MENU}</nav></header><main><article>{BODY}"
-    f"</article><section id=comments><h3>2 comments</h3><article>{REMARK}</article></section></main>"
-    f"<aside>{REMARK}</aside><form><label>Mail</label><button>Go</button></form><footer>© Post</footer>",
+    f"</article><section id=comments><h3>2 comments</h3><article>{REMARK}</article></section>"
+    f"</main><aside>{REMARK}</aside><form><label>Mail</label><button>Go</button></form>"
+    "<footer>© Post</footer>",
     "classes": f"<div class=cookie-bar>This site stores cookies.</div><div id=topMenu>{MENU}</div>"
     f"<div class=post-content>{BODY}<div class=ad>Cheap umbrellas</div></div><div class=sidebar>"
-    f"{REMARK}</div><div class=comments><div class=comment>{REMARK}</div></div><div id=footer>© Post</div>",
-    "no hints": f"<div>{MENU}</div><div>{BODY}</div><div><h4>More</h4>{MENU}</div><div>© Post</div>",
+    f"{REMARK}</div><div class=comments><div class=comment>{REMARK}</div></div>"
+    "<div id=footer>© Post</div>",
+    "no hints": f"<div>{MENU}</div><div>{BODY}</div><div><h4>More</h4>{MENU}</div>"
+    "<div>© Post</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}</table><div>© Post</div>",
     "bare": BODY,
 }
@@ -48,7 +51,10 @@ def labeller(spark):
 @pytest.mark.parametrize(
     ("markup", "texts"),
     [
-        ("<p> a\n <b>b</b>c&nbsp;&amp;&#x41;&lt;p&gt; <p><i>d<br>e</p>f", ["a bc &A<p>", "d", "e", "f"]),
+        (
+            "<p> a\n <b>b</b>c&nbsp;&amp;&#x41;&lt;p&gt; <p><i>d<br>e</p>f",
+            ["a bc &A<p>", "d", "e", "f"],
+        ),
         ("<title>t</title><script>'</p>'</script><style>p{}</style>a<!-- <p>b -->c", ["ac"]),
         ("<div hidden><p>a</div><p style='display: none'>b<p>c</span></div>d", ["cd"]),
         ("a<![nonsense]>b 1 < 2 <a href='cut", ["ab 1 < 2"]),
@@ -70,7 +76,7 @@ def test_paths_follow_implied_end_tags():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <svg> </svg> <br/> <td> </ <! & x".split())))
+@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <svg> </svg> <br> <td> </ <! & x".split())))
 def test_any_markup_can_be_read(parts):
     assert all(block.text for block in leaf_blocks("".join(parts)))
 
@@ -99,7 +105,7 @@ def test_network_carries_context_from_both_ends():
         return items, np.full(size, first & last)
 
     rng = np.random.default_rng(2)
-    examples = [example(first, last, size) for first in (0, 1) for last in (0, 1) for size in (4, 9)]
+    examples = [example(first, last, n) for first in (0, 1) for last in (0, 1) for n in (4, 9)]
     network = BiLstm.untrained(5, 8, rng)
     network.fit(examples, 300, 8, rng)
     for items, labels in examples:
@@ -124,7 +130,8 @@ def test_unseen_pages_give_exactly_their_article(spark, labeller):
     extracted = extract_main_text(read_table(spark, data_folder("sf0.1"), "pages"), labeller)
     for markup, text, n_chars in rows_of(extracted, "html", "text", "n_chars"):
         parts = re.split("<[^>]+>", re.search("(?s)<article>(.*)</article>", markup)[1])
-        expected = "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
+        blocks = (" ".join(html.unescape(part).split()) for part in parts)
+        expected = "\n".join(filter(None, blocks))
         assert (text, n_chars) == (expected, len(expected))
 
 

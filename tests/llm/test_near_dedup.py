@@ -67,7 +67,7 @@ def test_groups_equal_those_of_all_pairs(spark, percent, tile_rows):
     texts = chain + [edited(rng, template, rng.randrange(7)) for _ in range(120)]
     texts += [f"{template} {prose(rng, words)}" for words in (30, 40, 50, 300)]
     counted = [f"w{number}" for number in range(104)]
-    texts += [" ".join(counted), " ".join(counted[: percent + 4]), " ".join(counted[101 - percent :])]
+    texts += map(" ".join, [counted, counted[: percent + 4], counted[101 - percent :]])
     rng.shuffle(texts)
 
     sets = [shingles(text) for text in texts]
@@ -86,7 +86,8 @@ def test_groups_equal_those_of_all_pairs(spark, percent, tile_rows):
 
 def test_lone_links_are_found_in_a_group_of_many_tiles(spark):
     values = [0] * 150 + [1, *range(10, 400, 10), 201, 391]
-    members = frame(spark, "group bigint, node bigint, load double", [(7, n, 0.1) for n in range(192)])
+    one_group = [(7, node, 0.1) for node in range(len(values))]
+    members = frame(spark, "group bigint, node bigint, load double", one_group)
     evidence = frame(spark, "node bigint, value bigint", enumerate(values))
 
     def differ_by_at_most_one(rows):

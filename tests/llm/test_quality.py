@@ -20,11 +20,12 @@ def test_tokens_are_words_and_runs_of_symbols():
     found = split_tokens(pa.array(["“Größe”, 3x!!", "", "a¿b"]), with_symbols=True)
     spans = zip(found.owners, found.starts, found.lengths)
     tokens = [(owner, bytes(found.content[at : at + size]).decode()) for owner, at, size in spans]
-    assert tokens == [(0, word) for word in "“ Größe ”, 3x !!".split()] + [(2, word) for word in "a¿b"]
+    assert tokens == [*zip([0] * 5 + [2] * 3, "“ Größe ”, 3x !! a ¿ b".split())]
 
 
 def test_unseen_good_documents_stay_and_junk_goes(spark):
-    corpus, labels = (read_table(spark, data_folder("sf0.01"), name) for name in ("documents", "labels"))
+    folder = data_folder("sf0.01")
+    corpus, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     target = quality.good_examples(corpus, labels.where("doc_id % 2 = 0"))
     unseen = quality.mark_quality(corpus, target).join(labels.where("doc_id % 2 = 1"), "doc_id")
     shares = dict(rows_of(unseen.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
@@ -50,7 +51,8 @@ def test_draws_follow_the_weights(spark):
     corpus = documents(spark, enumerate(["good", "poor"] * 20_000))
     target = documents(spark, enumerate(["good", "good", "good", "poor"] * 5000))
     drawn = quality.mark_quality(corpus, target, keep=2000).where("kept")
-    (_, good_weight, good), (_, poor_weight, poor) = rows_of(drawn.groupBy("text", "log_weight").count())
+    counts = rows_of(drawn.groupBy("text", "log_weight").count())
+    (_, good_weight, good), (_, poor_weight, poor) = counts
     assert good + poor == 2000
     assert good / poor == pytest.approx(math.exp(good_weight - poor_weight), rel=0.15)
 
@@ -67,7 +69,8 @@ def test_kth_largest_is_exact(spark):
 def test_sample_is_bounded_and_skips_unclear_labels(spark):
     corpus = documents(spark, [(n, f"text {n}") for n in range(500)] + [(None, "no id")])
     unclear = [(0, 0), (0, 1), (1, None), (None, 0)]
-    labels = frame(spark, "doc_id bigint, label int", unclear + [(2, 0)] * 2 + [(n, 1) for n in range(3, 500)])
+    clear = [(2, 0)] * 2 + [(n, 1) for n in range(3, 500)]
+    labels = frame(spark, "doc_id bigint, label int", unclear + clear)
     sample = rows_of(labelled_sample(corpus, labels, {0: 20, 1: 20}), "label", "text")
     assert sample[0] == (0, "text 2") and [label for label, _ in sample[1:]] == [1] * 20
     again = labelled_sample(corpus.repartition(3), labels.repartition(5), {0: 20, 1: 20})

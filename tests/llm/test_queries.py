@@ -27,7 +27,9 @@ def sample():
     return folder, table["doc_id"].to_pylist(), table["text"].to_pylist()
 
 
-@pytest.mark.parametrize("name", ["exact_duplicates", "texts_without_boilerplate", "near_duplicates"])
+@pytest.mark.parametrize(
+    "name", ["exact_duplicates", "texts_without_boilerplate", "near_duplicates"]
+)
 def test_query_matches_its_statement(spark, name):
     folder = data_folder("sf0.01")
     assert_same_rows(getattr(queries, name)(spark, folder), sql_documents(folder), statement(name))

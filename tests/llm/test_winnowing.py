@@ -31,7 +31,8 @@ def gram_hash(tokens: list[str], k: int) -> int:
 def winnow(tokens: list[str], k: int, window: int) -> list[tuple[int, int]]:
     starts = range(max(len(tokens) - k + 1, bool(tokens)))
     hashes = [gram_hash(tokens[start : start + k], k) for start in starts]
-    windows = (starts[at : at + window] for at in range(max(len(starts) - window + 1, bool(tokens))))
+    count = max(len(starts) - window + 1, bool(tokens))
+    windows = (starts[at : at + window] for at in range(count))
     chosen = {min(members, key=lambda at: (hashes[at], -at)) for members in windows}
     return [(hashes[at], at) for at in sorted(chosen)]
 

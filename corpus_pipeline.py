@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir): `docs` is all that the stage before has kept, and `sf_dir`
-is the folder with the tables `documents` and `labels`, from which the two filters learn. All but the
-last return the columns of `docs`, whatever further columns it has, and no rows give no rows.
+is the folder with the tables `documents` and `labels`, from which the two filters learn. All but
+the last return the columns of `docs`, whatever further columns it has, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared folder and rereading it."""
+    """Apply the stages to `documents`; each result is written to the shared folder and reread."""
     folder = fresh_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

@@ -195,7 +195,7 @@ def _withdraw(
     tables: str | None = None,
     pulls: str | None = None,
 ) -> None:
-    """Withdraw the pulls named in --pulls and, given --tables with the zones, all that fail a test."""
+    """Withdraw the pulls in --pulls and, given --tables with the zones, all that fail a test."""
     landed = Derived(spark, landing)
     chosen = no_rows(spark, WITHDRAWN_PULLS)
     if pulls:

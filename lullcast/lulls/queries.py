@@ -44,7 +44,8 @@ def lull_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long and deep a lull each zone must expect once in ten and in fifty years."""
     data = Derived(spark, data_dir)
     archive = climate.archive_factors(data.generation_history)
-    return return_periods.return_levels(climate.with_archive(data.factors, archive, data.grid_cells))
+    factors = climate.with_archive(data.factors, archive, data.grid_cells)
+    return return_periods.return_levels(factors)
 
 
 def outlook_vs_climate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,8 @@ def build_warehouse(
     wholly old or wholly new, and the build can simply be run again.
     """
     staged = _staging_views(spark, landing_root)
-    warehouse = build_tables(staged["staging_weather"], staged["staging_generation"], warehouse_root)
-    return staged | _table_views(warehouse)
+    weather, generation = staged.values()
+    return staged | _table_views(build_tables(weather, generation, warehouse_root))
 
 
 def build_tables(weather: DataFrame, generation: DataFrame, warehouse_root: str) -> Warehouse:
@@ -55,7 +55,9 @@ def build_tables(weather: DataFrame, generation: DataFrame, warehouse_root: str)
     return warehouse
 
 
-def build_national_weather(spark: SparkSession, landing_root: str, warehouse_root: str) -> DataFrame:
+def build_national_weather(
+    spark: SparkSession, landing_root: str, warehouse_root: str
+) -> DataFrame:
     """Replace only the table `weather_national`, and return it."""
     weather = weather_landing(spark, landing_root).read()
     return _replace_national(Warehouse(spark, warehouse_root), weather)

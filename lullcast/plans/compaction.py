@@ -51,7 +51,8 @@ def compact(
     folders = Selection(None, first_day, last_day).folders(landing.location)
     if not folders:
         return Compaction()
-    rows = _with_file_columns(scan_folders(landing.location, folders, _full_schema(landing, folders)))
+    schema = _full_schema(landing, folders)
+    rows = _with_file_columns(scan_folders(landing.location, folders, schema))
     files_wanted = F.least(F.ceil(F.col("_bytes") / target_bytes), "_files")
     sizes = _folder_sizes(rows).withColumn("_wanted", files_wanted)
     before = materialize(sizes.where("_files > _wanted"))

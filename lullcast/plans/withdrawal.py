@@ -21,7 +21,7 @@ _PULL = ["source_name", *PULL_KEY]
 
 
 def failing_pulls(weather: DataFrame, generation: DataFrame, bidding_zones: DataFrame) -> DataFrame:
-    """The staged pulls that fail a data test, once for each `reason`. Each source is scanned once."""
+    """The staged pulls that fail a data test, once per `reason`. Each source is scanned once."""
     versions = materialize(
         label_sources(key_counts(weather, CELL_VERSION_KEY), key_counts(generation, VERSION_KEY))
     )

@@ -69,8 +69,8 @@ class CurrentUnits:
     """A unit table that later register records are merged into, in any order and any batches.
 
     It keeps every unit's newest record, even one that takes the unit out of operation. That is
-    what stops a late, older update from bringing the unit back. A batch only adds a layer of its own
-    records; once there are `max_layers`, they are folded into the bottom one.
+    what stops a late, older update from bringing the unit back. A batch only adds a layer of its
+    own records; once there are `max_layers`, they are folded into the bottom one.
     """
 
     _VERSION = ("changed_at", "sequence_no", "outcome", *UNIT_VALUES)

@@ -44,7 +44,7 @@ class IncompleteExportError(ValueError):
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The `read_records` of a whole export. One without the wind file is refused."""
     if not (Location(spark, folder) / WIND_FILE).exists():
-        raise IncompleteExportError(f"{folder} has no {WIND_FILE}; units and grids stay as they are")
+        raise IncompleteExportError(f"{folder} has no {WIND_FILE}; nothing was changed")
     return read_records(spark, folder)
 
 

@@ -20,7 +20,7 @@ _STATE = "_state"
 
 
 class StoredTable:
-    """A table that an expression may split into folders part=<value>, so a merge rewrites only some.
+    """A table that an expression may split into folders part=<value>, so a merge rewrites few.
 
     The values of `part` pass through the application, so they must be plain and modest in number:
     calendar weeks or hash buckets, not keys. A part may hold any number of files. `rebalance`

@@ -81,7 +81,7 @@ class Tables:
 
     @property
     def zone_demand(self) -> DataFrame:
-        """Landed demand, and what plants other than wind and solar could give: a row per pull and hour."""
+        """Landed demand and dispatchable capacity: a row per pull and hour."""
         return self._read("zone_demand", schemas.ZONE_DEMAND)
 
     @property

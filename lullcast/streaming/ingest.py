@@ -17,7 +17,7 @@ class ForecastIngestJob(StreamJob):
         self._landing_root = landing_root
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Land new pulls with the grid as it is now; the landing's record of pulls covers replays."""
+        """Land new pulls with the grid as it is now; the landing's books cover replays."""
         ingest_forecasts(batch, self._tables.grid_cells, self._landing_root)
 
     def read(self) -> DataFrame:

@@ -88,7 +88,7 @@ def _add_weather(national: StoredTable, weather: DataFrame, batch_id: int) -> se
     """Add rows to a table that keeps, beside the means, each file's `shares` of the sums.
 
     When a compacted file arrives, the shares of the files that it replaced are taken back. So a row
-    counts once whether the stream had seen none, some or all of them. The id stops a second addition.
+    counts once whether the stream had seen none, some or all of them. The id stops a replay.
     """
     sums = materialize(weighted_sums(weather, by=["file"]))
     share = F.struct("file", *SUMS)
@@ -99,7 +99,8 @@ def _add_weather(national: StoredTable, weather: DataFrame, batch_id: int) -> se
         summed = shares.groupBy(*VERSION_KEY).agg(*totals, F.collect_list(share).alias("shares"))
         return with_means(summed).select(*VERSION_KEY, *NATIONAL_VALUES, "shares")
 
-    return national.merge(sums.select(*VERSION_KEY, F.array(share).alias("shares")), add_up, batch_id)
+    changes = sums.select(*VERSION_KEY, F.array(share).alias("shares"))
+    return national.merge(changes, add_up, batch_id)
 
 
 def _without_replaced(shares: DataFrame, arrived: DataFrame) -> DataFrame:

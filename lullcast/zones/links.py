@@ -25,7 +25,7 @@ def zone_links(bidding_zones: DataFrame) -> DataFrame:
 
 
 def line_limits(interconnectors: DataFrame) -> DataFrame:
-    """Per pair of zones, the `limit_mw` of all lines between them. An unknown limit adds nothing."""
+    """Per pair of zones, the `limit_mw` of all their lines. An unknown limit adds nothing."""
     return (
         interconnectors.where((F.col("zone_a") != F.col("zone_b")) & (F.col("limit_mw") > 0))
         .groupBy(F.least(*PAIR).alias("zone_a"), F.greatest(*PAIR).alias("zone_b"))

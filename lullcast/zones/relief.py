@@ -61,7 +61,8 @@ def lull_adequacy(factors: DataFrame, demand: DataFrame, lines: DataFrame) -> Da
 
     A zone is short of what its newest reported load exceeds its wind, solar and dispatchable output
     by, and can spare what those exceed the load by. All zones that are short compete for imports,
-    in a lull or not. The columns are those of `relief_dispatch`, over the `judged_hours` with demand.
+    in a lull or not. The columns are those of `relief_dispatch`, taken over the `judged_hours`
+    for which demand is known, and the `peak_unmet_mw` of any of them.
     """
     hours = materialize(factors)
     reported = greatest_per_key(demand, INSTANT_KEY, ["ingest_ts", "load_mw", "dispatchable_mw"])

@@ -143,7 +143,8 @@ def _hourly_versions(rng: random.Random, first_hour: int, usual: list[float]) ->
             first = round(usual[0] * _wind(zone, hour or 0) / 22, 1)
             for pulled in rng.choice([(0,)] * 8 + [(0, 0), (0, 1)]):
                 odd = (rng.choice([None, 0.0]) if rng.random() < 0.003 else mw for mw in usual[1:])
-                rows.append((zone, at(hour), at(LAST_HOUR + pulled), first + rng.randrange(2), *odd))
+                stamps = zone, at(hour), at(LAST_HOUR + pulled)
+                rows.append((*stamps, first + rng.randrange(2), *odd))
     return rows
 
 

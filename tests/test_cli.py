@@ -100,10 +100,12 @@ def test_new_export_reaches_the_daily_job_and_other_tools(spark, tmp_path, run):
 
     for folder in ("saved/zone=DE", "grids/zone=DE"):
         (tmp_path / folder).mkdir(parents=True)
-    (tmp_path / "grids/zone=DE/grid.csv").write_text("lat,lon,wind_mw,solar_mw\n60,8,1,1\n50,8,1,1\n")
+    grid = "lat,lon,wind_mw,solar_mw\n60,8,1,1\n50,8,1,1\n"
+    (tmp_path / "grids/zone=DE/grid.csv").write_text(grid)
     (tmp_path / "codes.csv").write_text("code,north,east\n")
     report = ("DE", at(30), "2026-10-01T07:00:00+02:00", "Solar", "Actual Aggregated", 7.0)
-    write_tables(tmp_path / "tables", {"generation_reports": [report], "bidding_zones": [("DE", "DE")]})
+    tables = {"generation_reports": [report], "bidding_zones": [("DE", "DE_LU")]}
+    write_tables(tmp_path / "tables", tables)
     export("EinheitenSolar_1.xml", "EinheitSolar", "4000")
     export("EinheitenWind.xml", "EinheitWind", "5000")
     roots = "--landing ~/landing --warehouse ~/warehouse"

@@ -174,7 +174,8 @@ def test_dispatch_covers_every_lull_within_its_bounds(spark):
 def test_zone_with_a_rich_neighbour_leaves_the_shared_one_to_others(spark):
     levels = {"a": 0.06, "b": 0.06, "hub": 0.14, "rich": 0.9}
     hours = factors(spark, {zone: [factor] * 24 for zone, factor in levels.items()})
-    links = frame(spark, "zone_a string, zone_b string", [("a", "hub"), ("b", "hub"), ("a", "rich")])
+    pairs = [("a", "hub"), ("b", "hub"), ("a", "rich")]
+    links = frame(spark, "zone_a string, zone_b string", pairs)
     covered = [("a", 96.0, 24), ("b", 96.0, 24)]
     assert_rows(relief_dispatch(hours, links), "zone relief_mwh covered_hours", covered)
 
@@ -196,10 +197,11 @@ def test_demand_is_met_by_own_plants_first_and_then_over_the_lines(spark):
 def test_outlook_ranks_whole_days_among_those_of_their_month(spark):
     year = -365 * 24
     past = {year: 25.0, year + 24: 50.0, year - 365 * 24: 90.0, year + 31 * 24: 1.0, year + 48: 1.0}
-    history = [("DE", at(day + hour), at(0), mw, 0.0, 100.0) for day, mw in past.items() for hour in range(24)]
+    hours = [(day + hour, mw) for day, mw in past.items() for hour in range(24)]
+    history = [("DE", at(hour), at(0), mw, 0.0, 100.0) for hour, mw in hours]
     history.append(("DE", at(year + 48), at(1), 1.0, None, 100.0))
     pulls = [("DE", -24), ("DE", 1), ("FR", 1)]
-    rows = [cell_hour(hour, pulled, zone, 45.0, 0.0) for zone, pulled in pulls for hour in range(71)]
+    rows = [cell_hour(n, pulled, zone, 45.0, 0.0) for zone, pulled in pulls for n in range(71)]
     outlook = climate.outlook_vs_climate(
         power_forecast(climate.newest_pulls(weather(spark, rows))),
         climate.archive_factors(frame(spark, schemas.GENERATION_HISTORY, history)),

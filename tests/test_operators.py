@@ -216,8 +216,9 @@ def test_shared_out_total_equals_the_least_cut(spark, rng):
     offers, least_cuts = [], []
     for snapshot in range(60):
         amounts = {node: rng.uniform(0.1, 5) for node in "abcdeVWXYZ"}
-        links = {pair: rng.uniform(0, 4) for pair in rng.sample([*itertools.product("abcde", "VWXYZ")], 10)}
-        offers += [(snapshot, *pair, *map(amounts.get, pair), limit) for pair, limit in links.items()]
+        pairs = rng.sample([*itertools.product("abcde", "VWXYZ")], 10)
+        links = {pair: rng.uniform(0, 4) for pair in pairs}
+        offers += [(snapshot, *pair, *map(amounts.get, pair), links[pair]) for pair in pairs]
         cuts = [
             sum(amounts[taker] for taker in "abcde" if taker not in short)
             + sum(min(amounts[g], sum(links.get((t, g), 0) for t in short)) for g in "VWXYZ")

@@ -163,7 +163,7 @@ def test_stopped_compaction_loses_and_doubles_no_row(fragmented, moves_done):
 
 def test_file_that_arrives_during_a_compaction_stays(fragmented, monkeypatch):
     monkeypatch.setattr(
-        compaction, "check_same_rows", lambda *_: write_as_another_tool(fragmented, "new.parquet", 3)
+        compaction, "check_same_rows", lambda *_: write_as_another_tool(fragmented, "a.parquet", 3)
     )
     compaction.compact(fragmented)
     assert (fragmented.read().count(), len(files_read(fragmented))) == (205, 3)
@@ -185,7 +185,7 @@ def test_every_reader_sees_each_row_once_around_compactions(spark, fragmented, t
     fragmented.append(weather(spark, [cell_hour(1, pulled=2)]))
     write_as_another_tool(fragmented, "theirs.parquet", 3)
 
-    expected = [("DE", at(0), 406.0), ("DE", at(2), 2.0), ("DE", at(3), 2.0), (odd_zone, at(0), 6.0)]
+    expected = [("DE", at(0), 406), ("DE", at(2), 2), ("DE", at(3), 2), (odd_zone, at(0), 6)]
     assert streamed("early") == streamed("started afterwards") == expected
     assert fragmented.read().count() == spark.read.parquet(fragmented.location.uri).count() == 212
 
@@ -232,9 +232,8 @@ def test_day_of_only_bad_pulls_is_retried_and_blocks_the_build(pulled, roots, tm
     daily.run_daily(pulled, *roots)
     old_files = data_files(tmp_path / "warehouse")
     payloads = [*rows_of(pulled.forecast_payloads), (2, "DE", at(26), '{"error": true}')]
-    pq.write_table(
-        arrow_table(schemas.FORECAST_PAYLOADS, payloads), f"{pulled.folder}/forecast_payloads.parquet"
-    )
+    table = arrow_table(schemas.FORECAST_PAYLOADS, payloads)
+    pq.write_table(table, f"{pulled.folder}/forecast_payloads.parquet")
     with pytest.raises(EmptyWriteError):
         daily.run_daily(pulled, *roots, retry_delay_seconds=0)
     assert caplog.text.count("refused an empty write") == 4
@@ -253,7 +252,8 @@ def test_refresh_finds_a_late_pull_and_opens_no_file_that_is_done(spark, roots,
     forecasts.append(weather(spark, [cell_hour(5, pulled=-24)]))
     assert len(refresh_from_landing(spark, *roots)) == 1
     assert not refresh_from_landing(spark, *roots)
-    assert_rows(Warehouse(spark, roots[1]).forecast_vs_actual.read(), "ingest_ts", [(at(-24),), (at(0),)])
+    joined = Warehouse(spark, roots[1]).forecast_vs_actual.read()
+    assert_rows(joined, "ingest_ts", [(at(-24),), (at(0),)])
     new_files = data_files(tmp_path / "warehouse/weather_national")
     assert len(old_files.keys() - new_files.keys()) == 1 < len(old_files)
 
@@ -263,8 +263,10 @@ def test_withdrawn_actual_gives_way_and_stays_out(spark, tmp_path, commits_done)
     pulls = [(5, 0), (6, 0), (7, 0), (5, 1), (5, 1), (5, 30), (None, 2)]
     forecasts = weather(spark, [cell_hour(*pull) for pull in pulls] + [cell_hour(5, zone="de")])
     sound = [reading(5, pulled=24, onshore=1.0), reading(6, pulled=24, onshore=2.0000001)]
-    reported = generation(spark, sound + [reading(hour, 48, onshore=2.0) for hour in (5, 6, 7, None)])
-    failing = failing_pulls(forecasts, reported, frame(spark, schemas.BIDDING_ZONES, [("DE", "DE_LU")]))
+    faulty = [reading(hour, 48, onshore=2.0) for hour in (5, 6, 7, None)]
+    reported = generation(spark, sound + faulty)
+    zones = frame(spark, schemas.BIDDING_ZONES, [("DE", "DE_LU")])
+    failing = failing_pulls(forecasts, reported, zones)
     reasons = {0: "unknown_zone", 1: "repeated_key", 2: "null_valid_time", 30: "stale"}
     expected = [(at(pulled), reason) for pulled, reason in reasons.items()]
     assert_rows(failing, "ingest_ts reason", [*expected, (at(48), "null_valid_time")])

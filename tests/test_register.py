@@ -67,12 +67,14 @@ def test_split_files_give_every_record_once(spark, tmp_path, encoding):
         "<EinheitSolar/>",
         f"<!-- {unit_xml(plz='old')}{unit_xml(plz='older')} -->",
         unit_xml(plz="<![CDATA[</EinheitSolar><EinheitSolar>]]><!-- </EinheitSolar> -->&lt;"),
-        "<EinheitSolar><postleitzahl>1</postleitzahl><Postleitzahl>2</Postleitzahl></EinheitSolar >",
+        "<EinheitSolar><postleitzahl>1</postleitzahl><Postleitzahl>2</Postleitzahl>"
+        "</EinheitSolar >",
     ]
     text = "<?xml version='1.0'?><All>" + "\n".join(records) + "</All>"
     for name in (SOLAR_FILE, "EinheitenSolar_2.xml", "EinheitenSolar_old.xml"):
         (tmp_path / name).write_text(text, encoding=encoding)
-    codes = [unit.findtext("Postleitzahl") for unit in ElementTree.fromstring(text).iter("EinheitSolar")]
+    solar_units = ElementTree.fromstring(text).iter("EinheitSolar")
+    codes = [unit.findtext("Postleitzahl") for unit in solar_units]
     expected = [(name, code) for name in (SOLAR_FILE, "EinheitenSolar_2.xml") for code in codes]
     with temporary_settings(spark, TINY_SPLITS):
         assert_rows(scan_export(spark, str(tmp_path)), "file_name plz_text", expected)

@@ -88,7 +88,7 @@ def test_duration_curve_rounds_ranks_up_and_counts_equal_values(report):
 
 def test_reweighting_adds_up_twin_cells_and_keeps_the_weight_of_nulls(report):
     rows = [cell_hour(0, wind=wind, lat=lat) for wind, lat in [(8.0, 50), (None, 51), (99.0, 52)]]
-    cells = [("DE", n, lat, 8.0, mw, 0.0) for n, (lat, mw) in enumerate([(50, 1), (50, 2), (51, 1)])]
+    cells = [("DE", n, lat, 8, mw, 0) for n, (lat, mw) in enumerate([(50, 1), (50, 2), (51, 1)])]
     assert_rows(
         report("forecast_reweighting", rows, grid_cells=cells),
         "wind_speed_10m_weighted direct_radiation_weighted total_wind_mw unmatched_rows",
@@ -133,7 +133,8 @@ def test_hit_rates_are_null_where_nothing_was_low(report):
     rows = forecast([CALM, CALM, CALM, RATED, RATED]) + forecast([RATED], first_hour=24)
     assert_rows(
         report("lull_hit_rates", rows, output([9, 10, 50, 9] + [50] * 21)),
-        "lead_day hits misses false_alarms correct_negatives hit_rate false_alarm_ratio threat_score",
+        "lead_day hits misses false_alarms correct_negatives "
+        "hit_rate false_alarm_ratio threat_score",
         [(0, 1, 1, 2, 1, 0.5, 2 / 3, 0.25), (1, 0, 0, 0, 1, None, None, None)],
     )
 
@@ -159,7 +160,8 @@ def test_warning_must_overlap_the_lull_and_come_before_it(report):
 
 
 def test_sweep_ends_a_run_at_the_threshold_and_at_a_missing_hour(report):
-    sweep = report("lull_definition_sweep", generation=output([5] * 6 + [10] * 6 + [None] + [5] * 7))
+    hours = output([5] * 6 + [10] * 6 + [None] + [5] * 7)
+    sweep = report("lull_definition_sweep", generation=hours)
     assert sweep.count() == 20
     assert_rows(
         sweep.where("threshold_percent < 20 and min_hours < 24"),
@@ -176,7 +178,7 @@ def test_backup_mix_leaves_the_end_of_a_lull_outside(report):
     assert_rows(
         report("lull_backup_mix", generation=rows).where("series != 'solar'"),
         "zone series lull_hours other_hours lull_mean_mw other_mean_mw lull_peak_mw",
-        [("DE", "fossil_gas", 2, 0, 40.0, None, 50.0), ("DE", "wind_onshore", 24, 1, 5.0, 50.0, 5.0)],
+        [("DE", "fossil_gas", 2, 0, 40, None, 50), ("DE", "wind_onshore", 24, 1, 5, 50, 5)],
     )
 
 
@@ -249,7 +251,8 @@ def test_only_the_newest_pull_is_held_against_the_grid(report):
     rows = [cell_hour(0, 1, lat=lat) for lat in (50, 51, 53)] + [cell_hour(0, 0, lat=52)]
     cells = [("DE", lat, lat, 8.0, 2.0, mw) for lat, mw in [(50, 2), (51, 3), (52, 2)]]
     found = report("grid_weight_drift", rows, grid_cells=[*cells, ("FR", 0, 1, 1, 1, 1)])
-    assert_rows(found, "lat drift", [(51, "other_weights"), (52, "not_pulled"), (53, "not_in_grid")])
+    expected = [(51, "other_weights"), (52, "not_pulled"), (53, "not_in_grid")]
+    assert_rows(found, "lat drift", expected)
 
 
 def test_settling_ends_with_the_last_pull_that_changes_a_value(report):
@@ -288,17 +291,23 @@ def test_drift_counts_pulls_and_tells_headers_apart_by_case(report):
 
 def test_share_is_null_for_a_technology_without_capacity(report):
     exact = {"lat": "50", "lon": "8"}
-    units = [unit_xml(kw="3000", **exact), unit_xml(plz="1"), unit_xml("EinheitWind", kw="0", **exact)]
+    idle = unit_xml("EinheitWind", kw="0", **exact)
+    units = [unit_xml(kw="3000", **exact), unit_xml(plz="1"), idle]
     tables = {"register_records": records(*units), "postcode_centroids": [(1, "1", 50.0, 8.0)]}
     assert_rows(
         report("capacity_by_location_source", **tables),
         "technology location_source units capacity_share",
-        [("solar", "exact", 1, 0.75), ("solar", "plz_centroid", 1, 0.25), ("wind", "exact", 1, None)],
+        [
+            ("solar", "exact", 1, 0.75),
+            ("solar", "plz_centroid", 1, 0.25),
+            ("wind", "exact", 1, None),
+        ],
     )
 
 
 def test_units_without_a_valid_start_count_as_the_earliest(report):
-    unit = unit_xml(lat="50", lon="8").replace("><", "><Inbetriebnahmedatum>{}</Inbetriebnahmedatum><", 1)
+    start = "<Inbetriebnahmedatum>{}</Inbetriebnahmedatum>"
+    unit = unit_xml(lat="50", lon="8").replace("><", f">{start}<", 1)
     units = map(unit.format, ["2020-02-01", "2020-02-29", "2020-03-01", "2021-02-29"])
     assert_rows(
         report("installed_capacity_by_month", register_records=records(*units)),

@@ -153,7 +153,8 @@ def test_files_of_an_earlier_run_are_retired_but_not_removed(spark, tmp_path):
     table.replace(numbers(spark, 1))
     pq.write_table(pa.table({"n": pa.array([2], pa.int32())}), tmp_path / "table/run-0.parquet")
     assert_rows(table.replace(numbers(spark, 3)), "n", [(3,)])
-    assert [file.name for file in data_files(tmp_path / ".table.books/retired")] == ["run-0.parquet"]
+    retired = data_files(tmp_path / ".table.books/retired")
+    assert [file.name for file in retired] == ["run-0.parquet"]
 
 
 def test_folder_with_other_content_is_not_taken_over(spark, table, tmp_path):

@@ -82,7 +82,7 @@ def hash_sample(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
-    """The distinct `text` and `label` of at most `sizes[label]` documents for each label.
+    """The `text` and `label` of at most `sizes[label]` documents for each label.
 
     `labels` has `doc_id` and `label`. Ids with no label or with several are left out. Only the
     chosen ids, no more than the sizes add up to, are broadcast, and only their texts are shuffled.
@@ -103,7 +103,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, sizes: Mapping[int,
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
         .select("text", "label")
-        .distinct()
     )
 
 

@@ -59,7 +59,10 @@ def mark_quality(
 def good_examples(
     documents: DataFrame, labels: DataFrame, max_examples: int = MAX_TARGET_EXAMPLES
 ) -> DataFrame:
-    """A target: the texts of at most `max_examples` documents whose `labels.quality` is only 1."""
+    """A target: the texts of at most `max_examples` documents whose `labels.quality` is only 1.
+
+    Copies count each time, as they do in the raw corpus, so being copied lowers no text's weight.
+    """
     wanted = labels.select("doc_id", F.col("quality").alias("label"))
     return labelled_sample(documents, wanted, {1: max_examples}).select("text")
 

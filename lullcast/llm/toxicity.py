@@ -85,7 +85,7 @@ def train_toxicity(
     wanted = labels.select("doc_id", F.col("toxic").alias("label"))
     with scratch_tables(documents.sparkSession, "toxicity") as store:
         sizes = dict.fromkeys((0, 1), max_examples_per_label)
-        examples = store(labelled_sample(documents, wanted, sizes))
+        examples = store(labelled_sample(documents, wanted, sizes).distinct())
         features = _telling_features(examples)
         described = _described(examples, features)
         changes = _changes_by_swaps(examples, features, Swapper(identity_terms))

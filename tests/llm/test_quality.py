@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from lullcast.llm import quality
 from lullcast.llm.documents import labelled_sample, read_table
 from lullcast.llm.words import split_tokens
-from tests.llm.corpus import assert_clutter_survives, cluttered, documents, odd_rows, plan_of, prose
+from tests.llm.corpus import (
+    LABELS,
+    assert_clutter_survives,
+    cluttered,
+    documents,
+    odd_rows,
+    plan_of,
+    prose,
+)
 from tests.samples import frame
 from tests.support import assert_rows, data_folder, rows_of
 
@@ -32,6 +40,16 @@ def test_unseen_good_documents_stay_and_junk_goes(spark):
     assert shares[1] >= 0.97 and shares[0] <= 0.05
 
 
+def test_good_text_stays_even_if_a_third_of_all_rows_copy_it(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, 100) for _ in range(1600)] + [prose(rng, 100)] * 1000
+    junk = [prose(rng, 100).upper() for _ in range(400)]
+    corpus = documents(spark, enumerate(texts + junk))
+    labels = frame(spark, LABELS, [(n, int(n < len(texts))) for n in range(0, 3000, 2)])
+    kept = quality.mark_quality(corpus, quality.good_examples(corpus, labels)).where("kept")
+    assert_rows(kept, "doc_id", zip(range(len(texts))))
+
+
 def test_weight_is_the_ratio_of_both_models_over_the_whole_corpus(spark):
     rng = random.Random(1)
     texts = [prose(rng, 200) for _ in range(30)] + ["BUY!! " * 300] * 10

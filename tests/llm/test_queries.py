@@ -1,24 +1,18 @@
 """The whole-table queries, against SQL or the tokenizer libraries, and on empty tables."""
 
 import hashlib
-import inspect
 import zlib
 
 import pyarrow.parquet as pq
 import pytest
 
 from lullcast.llm import queries
+from lullcast.llm.__main__ import JOBS, main
 from lullcast.statements import statement
 from tests.llm.corpus import library_ids, odd_rows, sql_documents, write_corpus
 from tests.llm.test_bpe import TIKTOKEN
 from tests.support import assert_rows, assert_same_rows, data_folder, rows_of
 
-QUERIES = [
-    function
-    for _, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__
-]
-
 
 @pytest.fixture(scope="module")
 def sample():
@@ -69,6 +63,7 @@ def test_checksums_of_files_and_pieces(spark, sample):
     assert len({piece[4] for piece in pieces}) <= tokens // 2048 + 2
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert not query(spark, write_corpus(tmp_path)).collect()
+@pytest.mark.parametrize("job", JOBS)
+def test_empty_tables_give_no_rows(spark, tmp_path, job):
+    main([job, "--tables", write_corpus(tmp_path), "--out", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").isEmpty()

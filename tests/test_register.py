@@ -17,7 +17,7 @@ from lullcast.sources.csv_files import read_grid, read_postcodes
 from lullcast.sources.register_files import read_records, scan_export
 from lullcast.sources.register_xml import parse_records
 from tests.samples import at, frame, unit_xml
-from tests.support import assert_rows, data_folder, rows_of
+from tests.support import assert_rows, data_files, data_folder, rows_of
 
 WIND_FILE, SOLAR_FILE = "EinheitenWind.xml", "EinheitenSolar_10.xml"
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "333"}
@@ -141,19 +141,22 @@ def test_load_keeps_locates_and_counts(spark, centroids, tmp_path):
     assert_rows(load.set_aside, "record_id reason", zip([10, 11, 12, 13, 15], reasons))
 
 
-def test_updates_insert_replace_and_remove_in_any_order(spark, centroids, tmp_path):
+@pytest.mark.parametrize("max_layers", [1, 2, 9])
+def test_updates_insert_replace_and_remove_in_any_order(spark, centroids, tmp_path, max_layers):
     def unit(kw, status="35"):
         return unit_xml(kw=kw, status=status, plz="01067")
 
     export = [(n, unit_id, SOLAR_FILE, unit(n * 1000)) for n, unit_id in enumerate([1, 1, 2, 3])]
     newer = [(5, 2, at(2), unit(1, "31")), (6, 3, at(2), unit(6000)), (7, 1, at(2), "<Einheit")]
     late = [(8, 2, at(1), unit(8000)), (4, 3, at(2), unit(4000)), (9, 4, at(1), unit(9000))]
-    table = CurrentUnits(spark, str(tmp_path))
+    table = CurrentUnits(spark, str(tmp_path), max_layers)
     table.reset(frame(spark, schemas.REGISTER_RECORDS, export), centroids)
+    exported = data_files(tmp_path)
     for batch in (newer, late, late):
         table.merge(frame(spark, schemas.REGISTER_UPDATES, batch), centroids)
     expected = [(1, 1.0, None), (3, 6.0, at(2)), (4, 9.0, at(1))]
     assert_rows(table.read(), "unit_id capacity_mw changed_at", expected)
+    assert (exported.items() < data_files(tmp_path).items()) == (max_layers > 3)
 
 
 def test_last_line_of_a_postcode_wins(spark, tmp_path):

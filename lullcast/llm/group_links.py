@@ -23,29 +23,36 @@ PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndar
 _BYTES_PER_BATCH = 1 << 22
 
 
-def linked_components(
+def probable_components(
     members: DataFrame, evidence: DataFrame, test: PairTest, store: Store
+) -> DataFrame:
+    """A coarser `linked_components` in linear work: a group beyond one tile is linked untested."""
+    grouped = _in_groups(members, store)
+    tiled = grouped.where("tiles = 1").selectExpr("`group` as tile", "node", "node as component")
+    stars = grouped.where("tiles > 1").select("hub", "node")
+    return store(_components(store(_forests(tiled, evidence, test).union(stars))))
+
+
+def linked_components(
+    members: DataFrame, evidence: DataFrame, test: PairTest, store: Store, hub_by: str = "node"
 ) -> DataFrame:
     """The `component` of each `node` that is linked to another.
 
     `members` has a row per `group` and `node`, both bigint, and the share of a tile that the node
-    takes up as its `load`. `evidence` has a row per `node` with the columns that `test` reads.
+    takes up as its `load`. `evidence` has a row per `node` with the columns that `test` reads. The
+    member with the least `hub_by` sits in all of its group's tiles, so pick one that many link to.
     """
-    groups = store(
-        members.groupBy("group")
-        .agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("tiles"))
-        .where("size > 1")
-    )
-    grouped = store(members.join(groups.drop("size"), "group"))
+    grouped = _in_groups(members, store, hub_by)
     deals = F.sequence(F.lit(1), F.least(F.col("tiles"), F.lit(2)))
-    dealt = grouped.withColumn("deal", F.explode(deals)).select(
-        F.xxhash64("group", "deal", _share_out("tiles", "deal")).alias("tile"),
-        "node",
-        F.col("node").alias("component"),
+    everywhere = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.col("tiles") - 1))
+    dealt = (
+        grouped.withColumn("deal", F.explode(deals))
+        .withColumn("part", F.explode(everywhere.otherwise(F.array(_share_out("tiles", "deal")))))
+        .selectExpr("xxhash64(`group`, deal, part) as tile", "node", "node as component")
     )
     edges = store(_forests(dealt, evidence, test))
     components = store(_components(edges))
-    if groups.where("tiles > 1").isEmpty():
+    if grouped.where("tiles > 1").isEmpty():
         return components
 
     meetings = _stray_tiles(grouped.where("tiles > 1"), components, store)
@@ -53,6 +60,16 @@ def linked_components(
     return components if more.isEmpty() else store(_components(edges.union(more)))
 
 
+def _in_groups(members: DataFrame, store: Store, hub_by: str = "node") -> DataFrame:
+    """The members that are not alone, with the number of `tiles` of their group and its `hub`."""
+    groups = members.groupBy("group").agg(
+        F.count("*").alias("size"),
+        F.ceil(F.sum("load")).alias("tiles"),
+        F.min_by("node", hub_by).alias("hub"),
+    )
+    return store(members.join(store(groups.where("size > 1").drop("size")), "group"))
+
+
 def _share_out(tiles: str, salt: str) -> Column:
     return F.pmod(F.xxhash64("group", salt, "node"), F.col(tiles))
 

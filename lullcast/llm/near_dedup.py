@@ -2,7 +2,10 @@
 
 1. Each text is reduced to its band buckets and a 128-byte odd sketch. Equal sets become one.
 2. Sets in one bucket are compared by sketch, which leaves clusters of probable near copies.
-3. Only those clusters' texts are fetched, once each, and their links confirmed on the full sets.
+   A crowded bucket, as a passage that many texts share makes one, becomes a cluster as a whole.
+3. Only those clusters' texts are fetched. Large clusters shed the texts that have too many
+   shingles of their own to link with any other, without comparing pairs.
+4. Within each cluster, pairs that pass the sketches are confirmed on their full sets.
 
 No link is ever false. A pair exactly at the threshold is missed about once in a million times,
 and a more similar one far more rarely.
@@ -24,7 +27,7 @@ from lullcast.llm.documents import (
     unused_name,
     whole_text,
 )
-from lullcast.llm.group_links import PairTest, linked_components
+from lullcast.llm.group_links import PairTest, linked_components, probable_components
 from lullcast.llm.odd_sketches import Banding
 from lullcast.operators.reuse import materialize
 
@@ -83,10 +86,11 @@ def _near_duplicate_groups(
         clusters = _probable_clusters(sets, min_percent, tile_rows, store)
         candidates = store(_with_texts(sets.join(clusters, "node"), texts, tile_rows))
         components = linked_components(
-            candidates.select("group", "node", "load"),
+            _linkable(candidates, min_percent, words_per_shingle, store),
             candidates.select("node", "sketch", "text"),
             _exact_test(min_percent, words_per_shingle),
             store,
+            hub_by="private",
         )
         return materialize(_verdicts(signed, sets, components, store))
 
@@ -119,7 +123,7 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(
             _least_key().alias("key"),
-            *(F.any_value(column).alias(column) for column in ("buckets", "sketch")),
+            *(F.any_value(column).alias(column) for column in ("n_shingles", "buckets", "sketch")),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -136,7 +140,7 @@ def _probable_clusters(
         F.explode("buckets").alias("group"), "node", F.lit(1 / tile_rows).alias("load")
     )
     sketches = sets.select("node", "sketch")
-    clusters = linked_components(members, sketches, _sketch_test(min_percent), store)
+    clusters = probable_components(members, sketches, _sketch_test(min_percent), store)
     return clusters.withColumnRenamed("component", "group")
 
 
@@ -144,11 +148,44 @@ def _with_texts(clustered: DataFrame, texts: DataFrame, tile_rows: int) -> DataF
     load = F.greatest(F.octet_length("text") / _TILE_BYTES, F.lit(1 / tile_rows))
     return (
         clustered.join(texts, "key")
-        .select("group", "node", "sketch", "text", F.least(load, F.lit(1.0)).alias("load"))
+        .select("group", "node", "n_shingles", "sketch", "text")
         .dropDuplicates(["node"])
+        .withColumn("load", F.least(load, F.lit(1.0)))
     )
 
 
+def _linkable(
+    candidates: DataFrame, min_percent: int, words_per_shingle: int, store: Store
+) -> DataFrame:
+    """The members of all clusters, less those of large ones that provably link with nothing.
+
+    A shingle that no other text of the cluster has is `private`. It widens every union and is in no
+    intersection, and so are the private shingles of any partner, who has at least the `fewest`.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = odd_sketches.shingle_sets(texts, words_per_shingle)
+        return pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))
+
+    members = candidates.select("group", "node", "load", "n_shingles")
+    large = store(members.groupBy("group").agg(F.sum("load").alias("total")).where("total > 1"))
+    unshared = (
+        candidates.join(large, "group", "left_semi")
+        .select("group", "node", F.explode(shingles("text")).alias("shingle"))
+        .groupBy("group", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+    )
+    counts = unshared.groupBy("node").agg(F.count("*").alias("private"))
+    counted = store(members.join(counts, "node", "left").fillna(0, ["private"]))
+    fewest = store(counted.groupBy("group").agg(F.min("private").alias("fewest")))
+    most_shared = F.col("n_shingles") - F.col("private")
+    least_union = F.col("n_shingles") + F.col("fewest")
+    may_link = 100 * most_shared >= min_percent * least_union
+    return store(counted.join(fewest, "group").where(may_link))
+
+
 def _verdicts(signed: DataFrame, sets: DataFrame, components: DataFrame, store: Store) -> DataFrame:
     """Each side of a join is stored first, which lets Spark split the rows of a large group."""
     component = F.coalesce("component", "node").alias("component")

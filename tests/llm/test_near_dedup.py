@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lullcast.llm import odd_sketches
+from lullcast.llm import near_dedup, odd_sketches
 from lullcast.llm.documents import scratch_tables
 from lullcast.llm.group_links import linked_components
 from lullcast.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
@@ -84,6 +84,22 @@ def test_groups_equal_those_of_all_pairs(spark, percent, tile_rows):
     )
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    rng, compared = random.Random(4), []
+    passage = prose(rng, 200)
+    texts = [passage + "".join(f" own{n}-{word}" for word in range(30)) for n in range(2000)]
+
+    def counting(members, *others, **options):
+        compared.append(members.count())
+        return linked_components(members, *others, **options)
+
+    monkeypatch.setattr(near_dedup, "linked_components", counting)
+    assert mark_near_duplicates(documents(spark, enumerate(texts))).where("not kept").isEmpty()
+    marked = mark_near_duplicates(documents(spark, enumerate([*texts, f"{texts[7]} more"])), 90)
+    assert_rows(marked.where("not kept"), "doc_id component_id", [(2000, 7)])
+    assert compared == [0, 2]
+
+
 def test_lone_links_are_found_in_a_group_of_many_tiles(spark):
     values = [0] * 150 + [1, *range(10, 400, 10), 201, 391]
     one_group = [(7, node, 0.1) for node in range(len(values))]

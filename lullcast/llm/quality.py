@@ -21,7 +21,7 @@ from lullcast.llm.words import Tokens, split_tokens
 
 MAX_TARGET_EXAMPLES = 20_000
 BUCKETS = 1 << 14
-# Added to each bucket of both models, so that a bucket too rare to judge has a ratio near 1.
+# Added to each bucket of both models, so that a bucket with few counts has a ratio near 1.
 SMOOTHING = 500.0
 
 _SELECTION_BINS = 4096

@@ -21,12 +21,12 @@ def offer_view(
     spark, table = folder.spark, _table_name(folder)
     path = folder.qualified.replace("\\", "\\\\").replace("'", "\\'")
     refresh_views(folder)
-    with temporary_settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
-        spark.sql(
-            f"create table if not exists {table} ({schema}) using parquet "
-            f"partitioned by ({', '.join(partitions)}) location '{path}'"
-        )
     with single_listing_job(spark):
+        with temporary_settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+            spark.sql(
+                f"create table if not exists {table} ({schema}) using parquet "
+                f"partitioned by ({', '.join(partitions)}) location '{path}'"
+            )
         spark.sql(f"create or replace view {name} as select {', '.join(columns)} from {table}")
         return spark.table(name)
 

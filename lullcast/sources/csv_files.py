@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullcast.operators.prefix import sum_before
+from lullcast.operators.reuse import materialize
 from lullcast.schemas import CELL_COLUMNS, GRID_CELLS, GRID_CSV, POSTCODE_CSV
 from lullcast.session import single_listing_job
 from lullcast.sources.files import Location, named_writer
@@ -23,7 +24,7 @@ def read_postcodes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_grids(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells of all zones, from the CSV files in subfolders zone=<zone>."""
+    """The cells of all zones as they are now, from the CSV files in subfolders zone=<zone>."""
     root = Location(spark, folder)
     finish_swaps_in(root)
     if not root.exists():
@@ -77,5 +78,5 @@ def _numbered(lines: DataFrame, within: list[str]) -> DataFrame:
 
     The generated id only orders the lines of one split, which a task always reads front to back.
     """
-    in_order = lines.withColumn("_order", F.monotonically_increasing_id())
+    in_order = materialize(lines.withColumn("_order", F.monotonically_increasing_id()))
     return sum_before(in_order, F.lit(1), "line_no", within, F.col("_split"), ["_order"])

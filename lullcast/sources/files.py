@@ -1,10 +1,12 @@
 """Folder bookkeeping on whatever file system Spark itself reads from. No rows pass through here."""
 
+import os
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _PARALLEL_MOVES = 8
 # Starts the names of the table files that this process writes, and of no others.
 THIS_RUN = f"run-{uuid.uuid4().hex[:16]}"
+_HAS_SCHEME_OR_HOST = re.compile(r"[^/:]+:|//")
+_MOUNTED = re.compile(r"file:(?://)?(/(?!/).*)", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,16 @@ class Location:
         """The absolute URI, which is the same however the location was spelt."""
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The absolute path on a local or mounted disk; None on any other file system."""
+        uri = self.uri
+        if not _HAS_SCHEME_OR_HOST.match(uri):
+            base = _working_folder(self.spark).mounted_path
+            return base and os.path.normpath(os.path.join(base, uri))
+        mounted = _MOUNTED.fullmatch(uri)
+        return mounted and os.path.normpath(mounted[1])
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -142,3 +156,9 @@ def in_parallel(step: Callable, items: Iterable) -> None:
     """Do a step that mostly waits for the file system for each item, several at a time."""
     with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
         list(pool.map(step, items))
+
+
+@lru_cache(maxsize=8)
+def _working_folder(spark: SparkSession) -> Location:
+    """Where a path without a scheme starts, which depends on the default file system."""
+    return Location(spark, Location(spark, ".").qualified)

@@ -1,6 +1,6 @@
 """Reading and writing trees of Parquet folders zone=<zone>/ingest_date=<pull day>."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from os.path import commonprefix
@@ -13,10 +13,8 @@ from pyspark.sql.types import StructType
 from lullcast.functions.clock import utc_date
 from lullcast.schemas import FOLDER_KEY
 from lullcast.session import parallel_small_writes, single_listing_job
-from lullcast.sources.files import Location
-
-# How Spark writes an empty partition value, which it then reads back as null.
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+from lullcast.sources import small_files
+from lullcast.sources.files import Location, named_writer
 
 
 @dataclass(frozen=True)
@@ -56,7 +54,7 @@ EVERYTHING = Selection()
 def folder_value(name: str) -> str:
     """The value in a folder name like zone=DE."""
     value = name.partition("=")[2]
-    return "" if value == _EMPTY_VALUE else unquote(value)
+    return "" if value == small_files.EMPTY_VALUE else unquote(value)
 
 
 def scan_folders(base: Location, folders: list[str], schema: StructType | str) -> DataFrame:
@@ -70,12 +68,27 @@ def write_folders(rows: DataFrame, tree: Location) -> int:
 
     Rebalancing gives a small folder one file and splits a large one over many tasks.
     """
-    counted = Observation()
-    placed = (
-        rows.withColumn("ingest_date", utc_date("ingest_ts"))
-        .hint("rebalance", *FOLDER_KEY)
-        .observe(counted, F.count("*").alias("rows"))
-    )
+    placed = rows.withColumn("ingest_date", utc_date("ingest_ts")).hint("rebalance", *FOLDER_KEY)
+    return add_files(placed, tree)
+
+
+def add_files(
+    rows: DataFrame,
+    tree: Location,
+    prefix: str = "part",
+    rows_per_file: int = 0,
+    order: Sequence[str] = (),
+) -> int:
+    """Write each task's rows to new files in their own folders, and return the number of rows.
+
+    The files' names start with `prefix`, and their rows follow `order`. Without `rows_per_file`, a
+    task writes one file per folder.
+    """
+    ordered = rows.sortWithinPartitions(*FOLDER_KEY, *order)
     with parallel_small_writes(rows.sparkSession):
-        placed.write.partitionBy(*FOLDER_KEY).parquet(tree.uri)
-    return counted.get["rows"]
+        if small_files.can_write(rows, tree):
+            return small_files.write(ordered, tree, prefix, rows_per_file)
+        counted = Observation()
+        writer = named_writer(ordered.observe(counted, F.count("*").alias("rows")), prefix)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(tree.uri, "append", FOLDER_KEY)
+        return counted.get["rows"]

@@ -1,7 +1,5 @@
 """Updating the warehouse from new pulls alone, instead of rebuilding its whole history."""
 
-from urllib.parse import unquote
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +8,11 @@ from lullcast.operators.reuse import materialize
 from lullcast.operators.versions import greatest_per_key
 from lullcast.schemas import PULL_KEY, VERSION_KEY
 from lullcast.session import side_by_side
+from lullcast.sources.files import input_files
 from lullcast.sources.folders import EVERYTHING, Selection
 from lullcast.sources.landing import Landing, generation_landing, weather_landing
 from lullcast.sources.stored import StoredTable
+from lullcast.warehouse.actuals import ACTUAL_INPUTS
 from lullcast.warehouse.staging import (
     GENERATION_SOURCE,
     WEATHER_SOURCE,
@@ -34,14 +34,10 @@ def refresh_from_landing(
     """
     pull_month = F.regexp_extract("file", r"ingest_date=(\d+-\d+)", 1)
     done = StoredTable(spark, f"{warehouse_root}/done_files", pull_month)
-    landings = weather_landing(spark, landing_root), generation_landing(spark, landing_root)
-    weather_files, generation_files = (_new_files(landing, selection, done) for landing in landings)
-    changed = refresh_warehouse(
-        stage_weather(landings[0].read_paths(weather_files)),
-        stage_generation(landings[1].read_paths(generation_files)),
-        warehouse_root,
-    )
-    done.merge(_as_rows(spark, weather_files + generation_files), DataFrame.distinct)
+    weather, weather_files = _unread(weather_landing(spark, landing_root), selection, done)
+    reported, reported_files = _unread(generation_landing(spark, landing_root), selection, done)
+    changed = refresh_warehouse(stage_weather(weather), stage_generation(reported), warehouse_root)
+    done.merge(_as_rows(spark, weather_files + reported_files), DataFrame.distinct)
     return changed
 
 
@@ -62,9 +58,12 @@ def refresh_warehouse(weather: DataFrame, generation: DataFrame, warehouse_root:
         national = materialize(national_weather(pending(weather, WEATHER_SOURCE)))
         return warehouse.weather_national.merge(national, _one_per_version), national
 
-    reported = pending(generation, GENERATION_SOURCE)
-    (forecast_parts, national), reported_parts = side_by_side(
-        spark, merge_weather, lambda: warehouse.merge_actuals(reported)
+    def merge_generation() -> tuple[set[str], DataFrame]:
+        reported = materialize(pending(generation.select(*ACTUAL_INPUTS), GENERATION_SOURCE))
+        return warehouse.merge_actuals(reported), reported
+
+    (forecast_parts, national), (reported_parts, reported) = side_by_side(
+        spark, merge_weather, merge_generation
     )
     warehouse.rematch(forecast_parts | reported_parts)
     pulls = label_sources(national.select(*PULL_KEY), reported.select(*PULL_KEY))
@@ -72,13 +71,18 @@ def refresh_warehouse(weather: DataFrame, generation: DataFrame, warehouse_root:
     return forecast_parts | reported_parts
 
 
-def _new_files(landing: Landing, selection: Selection, done: StoredTable) -> list[str]:
+def _unread(
+    landing: Landing, selection: Selection, done: StoredTable
+) -> tuple[DataFrame, list[str]]:
+    """The rows and the names of the files that are not done."""
     landing.finish_interrupted()
-    listed = [unquote(uri) for uri in landing.read(selection).inputFiles()]
+    landed = landing.read(selection)
+    listed = input_files(landed)
     if not done.exists():
-        return listed
+        return landed, listed
     unread = _as_rows(landing.spark, listed).join(done.read(), "file", "left_anti")
-    return [row.file for row in unread.collect()]
+    files = [row.file for row in unread.collect()]
+    return landing.read_paths(files), files
 
 
 def _as_rows(spark: SparkSession, files: list[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -143,6 +144,12 @@ def named_writer(rows: DataFrame, prefix: str = THIS_RUN) -> DataFrameWriter:
     )
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """The paths of a scan's files, in one call to the JVM where `inputFiles` makes two per file."""
+    escaped = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    return [unquote(uri) for uri in escaped.mkString("\n").split("\n") if uri]
+
+
 def remove_own_files(folder: Location) -> None:
     """Remove the files that this run wrote below a folder, and the folders that this empties."""
     own = [file for depth in ("", "*/") for file in folder.matches(f"{depth}{THIS_RUN}-*")]

@@ -287,3 +287,18 @@ def test_withdrawn_actual_gives_way_and_stays_out(spark, tmp_path, commits_done)
         later_job(forecasts, reported, root)
         left = [(at(5), at(0), 1.0), (at(6), at(0), 2.0000001)]
         assert_rows(joined.read(), "valid_time ingest_ts actual_wind_mw", left)
+
+
+def test_refresh_reads_a_load_of_generation_once(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    reported = generation(spark, [reading(hour) for hour in range(6)])
+    load = reported.mapInArrow(counted, reported.schema)
+    refresh_warehouse(weather(spark, [cell_hour(5)]), load, str(tmp_path))
+    assert rows_read.value == 6
+    assert_rows(Warehouse(spark, str(tmp_path)).forecast_vs_actual.read(), "valid_time", [(at(5),)])

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: the values of the open blocks, newest first, and last the one before.
+_held_values: dict[tuple[SparkSession, str], list[str]] = {}
+_SETTINGS_LOCK = Lock()
+
 
 def build_session(
     app_name: str = "lullcast",
@@ -51,17 +56,32 @@ def build_session(
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block and put back those that it changed.
 
-    Other threads of the session see them too, so use this only for settings that tune speed.
+    Other threads of the session see them too, so use this only for settings that tune speed. Where
+    the blocks of several threads overlap, a setting lasts until the last of them ends.
     """
-    current = {key: spark.conf.get(key) for key in settings}
-    earlier = {key: value for key, value in current.items() if value != settings[key]}
+    with ExitStack() as held:
+        for key, value in settings.items():
+            held.enter_context(_held_setting(spark, key, value))
+        yield
+
+
+@contextmanager
+def _held_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        current = spark.conf.get(key)
+        if current != value:
+            spark.conf.set(key, value)
+        values = _held_values.setdefault((spark, key), [current])
+        values.insert(0, value)
     try:
-        for key in earlier:
-            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
+        with _SETTINGS_LOCK:
+            values.remove(value)
+            if len(values) == 1:
+                del _held_values[spark, key]
+            if values[0] != value:
+                spark.conf.set(key, values[0])
 
 
 def single_listing_job(spark: SparkSession) -> AbstractContextManager[None]:

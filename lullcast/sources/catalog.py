@@ -37,6 +37,8 @@ def refresh_views(folder: Location) -> None:
     if catalog.tableExists(table):
         with single_listing_job(folder.spark):
             catalog.refreshTable(table)
+            # Otherwise the next reader would list the folder, with a task for each subfolder.
+            folder.spark.table(table)
 
 
 def _table_name(folder: Location) -> str:

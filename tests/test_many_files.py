@@ -1,5 +1,6 @@
 """The cost per file of writing, moving and listing the landing folders."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lullcast.schemas import FOLDER_KEY
+from lullcast.session import single_listing_job
 from lullcast.sources import small_files
 from lullcast.sources.files import Location
 from lullcast.sources.folders import add_files
@@ -56,3 +58,14 @@ def test_only_paths_on_a_disk_count_as_mounted(spark):
         assert Location(spark, uri).mounted_path == "/a/b%20c"
     for uri in ("hdfs:///a", "s3a://bucket/a", "file://host/a", "//host/a"):
         assert Location(spark, uri).mounted_path is None
+
+
+def test_listing_stays_in_one_job_when_an_overlapping_listing_ends(spark):
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(threshold)
+    with ExitStack() as first:
+        first.enter_context(single_listing_job(spark))
+        with single_listing_job(spark):
+            first.close()
+            assert spark.conf.get(threshold) == "4"
+    assert spark.conf.get(threshold) == before

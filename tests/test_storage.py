@@ -217,3 +217,14 @@ def test_shared_folder_comes_from_the_session():
     session.conf.get.return_value = "hdfs:///shared"
     assert shared_folder(session) == "hdfs:///shared"
     assert Path(shared_folder(unconfigured_session("local[2]"))).is_dir()
+
+
+def test_reading_a_view_after_an_append_starts_no_task_per_folder(spark, landing):
+    landing.offer("landed_zones", {"zone": "zone"})
+    landing.append(weather(spark, [cell_hour(0, day * 24) for day in range(40)]))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "opening the view")
+    view = spark.table("landed_zones")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert view.count() == 40
+    assert not context.statusTracker().getJobIdsForGroup("opening the view")

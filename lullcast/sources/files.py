@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from urllib.parse import unquote
@@ -68,13 +69,22 @@ class Location:
 
     def exists(self) -> bool:
         """Whether anything is there."""
-        return self._fs.exists(self._path)
+        path = self.mounted_path
+        return os.path.exists(path) if path else self._fs.exists(self._path)
+
+    def is_folder(self) -> bool:
+        """Whether what is there is a folder."""
+        path = self.mounted_path
+        return os.path.isdir(path) if path else self._fs.getFileStatus(self._path).isDirectory()
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark's readers treat as hidden."""
         if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        if (path := self.mounted_path) and os.path.isdir(path):
+            found = os.listdir(path)
+        else:
+            found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def matches(self, pattern: str) -> list["Location"]:
@@ -108,23 +118,34 @@ class Location:
         """Rename this file or folder, never over something that exists."""
         if target.exists():
             raise FileExistsError(target.uri)
+        if (old := self.mounted_path) and (new := target.mounted_path):
+            _move_on_disk(old, new)
+            return
         self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
     def merge_into(self, target: "Location") -> None:
         """Move this folder's files to the same places under `target`. Safe to repeat."""
-        in_parallel(lambda name: (self / name).merge_as(target / name), self.names())
+        self.for_each(lambda name: (self / name).merge_as(target / name), self.names())
 
     def merge_as(self, target: "Location") -> None:
         """Become `target` in one move or, if that folder exists, add these files to it."""
         try:
             self.move_to(target)
         except FileExistsError:
-            if self._fs.getFileStatus(self._path).isDirectory():
+            if self.is_folder():
                 for name in self.names():
                     (self / name).merge_as(target / name)
 
+    def for_each(self, step: Callable, items: Iterable) -> None:
+        """Do a step on this file system for each item: several at a time, unless it is a disk."""
+        if self.mounted_path:
+            for item in items:
+                step(item)
+        else:
+            in_parallel(step, items)
+
 
 class StagingFolder:
     """A new folder for work in progress, which whoever named it may remove again."""
@@ -165,6 +186,14 @@ def in_parallel(step: Callable, items: Iterable) -> None:
         list(pool.map(step, items))
 
 
+def _move_on_disk(old: str, new: str) -> None:
+    """Move without the many calls to the JVM, and take along the checksum that Hadoop may keep."""
+    os.makedirs(os.path.dirname(new), exist_ok=True)
+    os.rename(old, new)
+    with suppress(FileNotFoundError):
+        os.rename(*("{}/.{}.crc".format(*os.path.split(path)) for path in (old, new)))
+
+
 @lru_cache(maxsize=8)
 def _working_folder(spark: SparkSession) -> Location:
     """Where a path without a scheme starts, which depends on the default file system."""

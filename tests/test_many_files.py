@@ -69,3 +69,15 @@ def test_listing_stays_in_one_job_when_an_overlapping_listing_ends(spark):
             first.close()
             assert spark.conf.get(threshold) == "4"
     assert spark.conf.get(threshold) == before
+
+
+def test_merging_folders_on_a_disk_needs_no_jvm_and_keeps_checksums(spark, tmp_path, monkeypatch):
+    for name in ("new/a/b/one", "new/a/b/.one.crc", "new/a/c/two", "tree/a/b/old"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    root = Location(spark, str(tmp_path))
+    assert root.exists()
+    monkeypatch.setattr(Location, "_path", property(lambda _: pytest.fail("asked the JVM")))
+    (root / "new").merge_into(root / "tree")
+    files = {str(file.relative_to(tmp_path)) for file in tmp_path.rglob("*") if file.is_file()}
+    assert files == {"tree/a/b/one", "tree/a/b/.one.crc", "tree/a/c/two", "tree/a/b/old"}

@@ -13,6 +13,7 @@ from lullcast.ingest.report import IngestReport
 from lullcast.ingest.requests import DayWindow
 from lullcast.plans.build import build_warehouse
 from lullcast.quality.data_tests import ACCEPTED_ZONES, run_data_tests
+from lullcast.session import bundled_small_reads
 from lullcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,8 @@ def run_daily(
         retry_delay_seconds,
     )
     models = build_warehouse(pulled.spark, landing_root, warehouse_root)
-    test_results = run_data_tests(models, accepted_zones).collect()
+    with bundled_small_reads(pulled.spark):
+        test_results = run_data_tests(models, accepted_zones).collect()
     for result in test_results:
         log.log(logging.INFO if result.passed else logging.WARNING, "%s", result)
     return DailyRun(weather, generation, models, test_results)

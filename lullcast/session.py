@@ -93,6 +93,11 @@ def single_listing_job(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def bundled_small_reads(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read hundreds of small files in a task; by default every 32 start a task of their own."""
+    return temporary_settings(spark, {"spark.sql.files.openCostInBytes": "256k"})
+
+
 def parallel_small_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """Do not merge tasks for holding few bytes: a small write costs by its number of files."""
     smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"

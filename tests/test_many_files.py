@@ -2,19 +2,21 @@
 
 from contextlib import ExitStack
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lullcast.plans import daily
 from lullcast.schemas import FOLDER_KEY
-from lullcast.session import single_listing_job
+from lullcast.session import single_listing_job, temporary_settings
 from lullcast.sources import small_files
 from lullcast.sources.files import Location
 from lullcast.sources.folders import add_files
 from lullcast.sources.landing import weather_landing
 from tests.samples import cell_hour, weather
-from tests.support import data_files, rows_of
+from tests.support import data_files, rows_of, stage_sizes
 
 
 def test_landing_on_a_mounted_disk_creates_just_one_file_per_folder(spark, tmp_path):
@@ -81,3 +83,23 @@ def test_merging_folders_on_a_disk_needs_no_jvm_and_keeps_checksums(spark, tmp_p
     (root / "new").merge_into(root / "tree")
     files = {str(file.relative_to(tmp_path)) for file in tmp_path.rglob("*") if file.is_file()}
     assert files == {"tree/a/b/one", "tree/a/b/.one.crc", "tree/a/c/two", "tree/a/b/old"}
+
+
+@pytest.fixture
+def many_days(spark, tmp_path):
+    """A landing root with 320 files of one row, read at Spark's default cost of opening a file."""
+    root = f"{tmp_path}/landing"
+    rows = weather(spark, [cell_hour(0, day * 24) for day in range(320)])
+    weather_landing(spark, root).append(rows)
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "4m"}):
+        yield root
+
+
+def test_daily_data_tests_read_many_small_files_in_few_tasks(spark, many_days, monkeypatch):
+    models = {"staging_weather": weather_landing(spark, many_days).read()}
+    monkeypatch.setattr(daily, "ingest_forecasts", Mock())
+    monkeypatch.setattr(daily, "ingest_generation", Mock())
+    monkeypatch.setattr(daily, "build_warehouse", lambda *_: models)
+    with stage_sizes(spark) as tasks:
+        assert daily.run_daily(Mock(spark=spark), many_days, "unused").succeeded
+    assert max(tasks) <= 5

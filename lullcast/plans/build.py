@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lullcast.functions.clock import LEAD_INTERVAL_SQL
 from lullcast.schemas import STAGED_SERIES, STAMP_COLUMNS, VERSION_KEY, WEATHER_COLUMNS
-from lullcast.session import side_by_side
+from lullcast.session import bundled_small_reads, side_by_side
 from lullcast.sources.landing import generation_landing, weather_landing
 from lullcast.warehouse.actuals import latest_actuals
 from lullcast.warehouse.matching import match_forecasts
@@ -46,11 +46,12 @@ def build_tables(weather: DataFrame, generation: DataFrame, warehouse_root: str)
     """Replace the warehouse's tables with those of the staged sources."""
     warehouse = Warehouse(weather.sparkSession, warehouse_root)
     reported = warehouse.not_withdrawn(generation, GENERATION_SOURCE)
-    national, actuals = side_by_side(
-        weather.sparkSession,
-        lambda: _replace_national(warehouse, weather),
-        lambda: warehouse.latest_actuals.replace(latest_actuals(reported)),
-    )
+    with bundled_small_reads(weather.sparkSession):
+        national, actuals = side_by_side(
+            weather.sparkSession,
+            lambda: _replace_national(warehouse, weather),
+            lambda: warehouse.latest_actuals.replace(latest_actuals(reported)),
+        )
     warehouse.forecast_vs_actual.replace(match_forecasts(national, actuals))
     return warehouse
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lullcast.operators.reuse import materialize
 from lullcast.operators.versions import greatest_per_key
 from lullcast.schemas import PULL_KEY, VERSION_KEY
-from lullcast.session import side_by_side
+from lullcast.session import bundled_small_reads, side_by_side
 from lullcast.sources.files import input_files
 from lullcast.sources.folders import EVERYTHING, Selection
 from lullcast.sources.landing import Landing, generation_landing, weather_landing
@@ -62,9 +62,10 @@ def refresh_warehouse(weather: DataFrame, generation: DataFrame, warehouse_root:
         reported = materialize(pending(generation.select(*ACTUAL_INPUTS), GENERATION_SOURCE))
         return warehouse.merge_actuals(reported), reported
 
-    (forecast_parts, national), (reported_parts, reported) = side_by_side(
-        spark, merge_weather, merge_generation
-    )
+    with bundled_small_reads(spark):
+        (forecast_parts, national), (reported_parts, reported) = side_by_side(
+            spark, merge_weather, merge_generation
+        )
     warehouse.rematch(forecast_parts | reported_parts)
     pulls = label_sources(national.select(*PULL_KEY), reported.select(*PULL_KEY))
     done.merge(pulls, DataFrame.distinct)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lullcast.plans import daily
+from lullcast.plans.build import build_warehouse
 from lullcast.schemas import FOLDER_KEY
 from lullcast.session import single_listing_job, temporary_settings
 from lullcast.sources import small_files
@@ -103,3 +104,10 @@ def test_daily_data_tests_read_many_small_files_in_few_tasks(spark, many_days, m
     with stage_sizes(spark) as tasks:
         assert daily.run_daily(Mock(spark=spark), many_days, "unused").succeeded
     assert max(tasks) <= 5
+
+
+def test_build_reads_many_small_files_in_few_tasks(spark, many_days, tmp_path):
+    with stage_sizes(spark) as tasks:
+        models = build_warehouse(spark, many_days, f"{tmp_path}/warehouse")
+    assert max(tasks) <= 5
+    assert models["weather_national"].count() == 320

@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 from lullcast.operators.reuse import materialize
 from lullcast.schemas import FOLDER_KEY
 from lullcast.session import single_listing_job
-from lullcast.sources.files import named_writer
-from lullcast.sources.folders import Selection, scan_folders
+from lullcast.sources.folders import Selection, add_files, scan_folders
 from lullcast.sources.landing import COMPACTED, Landing
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -65,7 +64,7 @@ def compact(
     tasks = max(landing.spark.sparkContext.defaultParallelism, math.ceil(size / target_bytes))
     regrouped = _regroup(rows.where(F.col("ingest_date").isin(days)), before, tasks)
     with landing.compactions.staging() as staged:
-        named_writer(regrouped, COMPACTED).partitionBy(*FOLDER_KEY).parquet(staged.uri)
+        add_files(regrouped, staged, COMPACTED, order=("ingest_ts", "valid_time"))
         copied = scan_folders(staged, [staged.uri], landing.schema)
         after = materialize(_folder_sizes(_with_file_columns(copied)))
         check_same_rows(before, after)
@@ -92,16 +91,17 @@ def _regroup(rows: DataFrame, folders: DataFrame, tasks: int) -> DataFrame:
     """Give each folder as many successive tasks as it should have files.
 
     Rows are dealt out by their old place, not by their values, so even identical ones are split.
+    The folders are fewer than the files that the application has listed, so they are broadcast and
+    the rows are shuffled only once.
     """
     file_no = F.pmod(F.xxhash64("_file", "_row_index"), "_wanted")
     task = F.pmod(F.hash("_folder") + file_no, F.lit(tasks)).cast("int")
     return (
-        rows.join(folders.select("_folder", "_wanted"), "_folder")
+        rows.join(F.broadcast(folders.select("_folder", "_wanted")), "_folder")
         .withColumn("_task", task)
         .drop("_wanted", *_FILE_COLUMNS)
         .repartitionById(tasks, "_task")
         .drop("_task")
-        .sortWithinPartitions(*FOLDER_KEY, "ingest_ts", "valid_time")
     )
 
 

@@ -13,7 +13,7 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
 from lullcast.sources.catalog import refresh_views
-from lullcast.sources.files import Location, StagingFolder, in_parallel, remove_own_files
+from lullcast.sources.files import Location, StagingFolder, remove_own_files
 
 WHOLE_FOLDER = {"": None}
 
@@ -61,8 +61,8 @@ class Swap:
         record = json.loads((self._pending / "swap.json").read_text())
         retired = self.retired / record["name"]
         dropped = [name for name in record["dropped"] if (self.target / name).exists()]
-        in_parallel(lambda name: (self.target / name).move_to(retired / name), dropped)
-        in_parallel(lambda entry: self._replace(retired, *entry), record["folders"].items())
+        self.target.for_each(lambda name: (self.target / name).move_to(retired / name), dropped)
+        self.target.for_each(lambda entry: self._replace(retired, *entry), record["folders"].items())
         self._pending.move_to(self._books / record["name"])
         refresh_views(self.target)
 

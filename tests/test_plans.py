@@ -302,3 +302,14 @@ def test_refresh_reads_a_load_of_generation_once(spark, tmp_path):
     refresh_warehouse(weather(spark, [cell_hour(5)]), load, str(tmp_path))
     assert rows_read.value == 6
     assert_rows(Warehouse(spark, str(tmp_path)).forecast_vs_actual.read(), "valid_time", [(at(5),)])
+
+
+def test_compaction_creates_one_file_per_folder_with_its_pulls_in_order(spark, tmp_path):
+    landing = weather_landing(spark, str(tmp_path))
+    for pulled in (2, 1):
+        landing.append(weather(spark, [cell_hour(hour, pulled) for hour in (9, 8)]))
+    compaction.compact(landing)
+    (file,) = tmp_path.glob("openmeteo/weather_forecast/*/*/*")
+    table = pq.ParquetFile(file).read()
+    stamps = list(zip(table["ingest_ts"].to_pylist(), table["valid_time"].to_pylist()))
+    assert stamps == [(at(pulled), at(hour)) for pulled in (1, 2) for hour in (8, 9)]

@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,7 @@ class StoredTable:
         self._spark = spark
         self._root = Location(spark, path)
         self._swap = Swap(self._root)
+        self._split_by = part
         self._is_split = part is not None
         self._rebalance = rebalance
         self._part = F.coalesce(F.lit(part).cast("string"), F.lit(_NULL_PART))
@@ -95,6 +96,27 @@ class StoredTable:
             self.replace_parts(resolve(stored.unionByName(changes)), parts, batch)
         return parts
 
+    def merge_groups(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        members: Callable[[DataFrame], DataFrame],
+        aggregate: Callable[[GroupedData], DataFrame],
+        batch: int | None = None,
+    ) -> set[str]:
+        """A `merge` that aggregates the `members` of stored rows and changes by `keys`.
+
+        The keys must decide the part. One shuffle into ranges of part and keys then serves both the
+        aggregate and the write, and still spreads a large part over many tasks.
+        """
+
+        def resolve(rows: DataFrame) -> DataFrame:
+            placed = members(rows).withColumn(_PART, self._part)
+            return aggregate(placed.repartitionByRange(_PART, *keys).groupBy(_PART, *keys))
+
+        table = StoredTable(self._spark, self._root.uri, self._split_by, rebalance=False)
+        return table.merge(changes, lambda rows: resolve(rows).drop(_PART), batch)
+
     def _is_replay(self, batch: int | None) -> bool:
         applied = self._state()["batch"]
         if batch is None or applied is None:

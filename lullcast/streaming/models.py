@@ -2,11 +2,10 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lullcast.generation.hourly import hourly_actuals
-from lullcast.operators.reuse import materialize
 from lullcast.schemas import VERSION_KEY
 from lullcast.session import side_by_side
 from lullcast.sources.landing import COMPACTED
@@ -90,17 +89,22 @@ def _add_weather(national: StoredTable, weather: DataFrame, batch_id: int) -> se
     When a compacted file arrives, the shares of the files that it replaced are taken back. So a row
     counts once whether the stream had seen none, some or all of them. The id stops a replay.
     """
-    sums = materialize(weighted_sums(weather, by=["file"]))
+    sums = weighted_sums(weather, by=["file"]).persist()
     share = F.struct("file", *SUMS)
 
-    def add_up(versions: DataFrame) -> DataFrame:
+    def valid_shares(versions: DataFrame) -> DataFrame:
+        return _without_replaced(versions.select(*VERSION_KEY, F.inline("shares")), sums)
+
+    def add_up(shares: GroupedData) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in SUMS)
-        shares = _without_replaced(versions.select(*VERSION_KEY, F.inline("shares")), sums)
-        summed = shares.groupBy(*VERSION_KEY).agg(*totals, F.collect_list(share).alias("shares"))
+        summed = shares.agg(*totals, F.collect_list(share).alias("shares"))
         return with_means(summed).select(*VERSION_KEY, *NATIONAL_VALUES, "shares")
 
     changes = sums.select(*VERSION_KEY, F.array(share).alias("shares"))
-    return national.merge(changes, add_up, batch_id)
+    try:
+        return national.merge_groups(changes, VERSION_KEY, valid_shares, add_up, batch_id)
+    finally:
+        sums.unpersist()
 
 
 def _without_replaced(shares: DataFrame, arrived: DataFrame) -> DataFrame:

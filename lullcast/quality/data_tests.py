@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lullcast.functions.clock import lead_seconds
 from lullcast.functions.stats import sum_where
 from lullcast.operators.reuse import materialize
+from lullcast.operators.spread import spread_by
 from lullcast.schemas import CELL_VERSION_KEY, INSTANT_KEY, VERSION_KEY
 from lullcast.session import side_by_side
 
@@ -67,6 +68,8 @@ def run_data_tests_before_build(
 
 def key_counts(rows: DataFrame, unique_key: Sequence[str]) -> DataFrame:
     """Per zone, instant and pull: its `copies`, which are all its rows, and its `repeated_keys`."""
+    if len(unique_key) > len(VERSION_KEY):
+        rows = spread_by(rows.select(*unique_key), VERSION_KEY)
     return (
         rows.groupBy(*unique_key)
         .count()

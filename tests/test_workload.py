@@ -5,6 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from lullcast.operators import spread
+from lullcast.quality.data_tests import key_counts
+from lullcast.schemas import CELL_VERSION_KEY
 from lullcast.sources import stored
 from lullcast.streaming.models import NationalWeatherJob
 from tests.samples import cell_hour, weather
@@ -37,3 +40,18 @@ def test_streamed_sums_are_added_and_stored_in_one_shuffle(spark, tmp_path, writ
         job.apply(rows.selectExpr("*", f"'file:/{batch_id}' as file"), batch_id)
     assert write_shuffles == [1, 1]
     assert_rows(job.read(), "wind_speed_10m_weighted total_wind_mw", [(20.0, 4.0)] * 3)
+
+
+@pytest.fixture
+def ten_tasks_of_cells(spark, monkeypatch):
+    """Two cells over 49 hours, of which the first hour is there twice."""
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    hours = [0, *range(49)]
+    return weather(spark, [cell_hour(hour, lat=lat) for hour in hours for lat in (50.0, 51.0)])
+
+
+def test_cell_keys_are_counted_in_more_tasks_as_they_grow(ten_tasks_of_cells):
+    counts = key_counts(ten_tasks_of_cells, CELL_VERSION_KEY)
+    assert shuffles(counts) == 1
+    assert counts.rdd.getNumPartitions() == 10
+    assert_rows(counts, "copies repeated_keys", [(4, 2), *[(2, 0)] * 48])

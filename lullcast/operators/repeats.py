@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullcast.operators.reuse import materialize
+from lullcast.operators.spread import spread_by
 
 # The most key hashes that are sent to every executor: some 50 MB as a hash table.
 MAX_BROADCAST_HASHES = 1_000_000
@@ -21,7 +22,8 @@ def split_by_repeats(
     split by an ordinary join.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+    hashes = spread_by(hashed.select("_hash"), ["_hash"])
+    repeated = materialize(hashes.groupBy("_hash").count().where("count > 1").drop("count"))
     strategy = "broadcast" if repeated.count() <= max_broadcast_hashes else "merge"
     unique, suspects = (
         hashed.join(repeated.hint(strategy), "_hash", how).drop("_hash")

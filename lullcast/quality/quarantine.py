@@ -10,6 +10,7 @@ from lullcast.operators.repeats import split_by_repeats
 from lullcast.operators.reuse import materialize
 from lullcast.quality.data_tests import LEAD_FLOOR_SECONDS
 from lullcast.schemas import CELL_VERSION_KEY, FOLDER_KEY, RADIATIONS, WEATHER_COLUMNS, WIND_SPEEDS
+from lullcast.session import unsorted_writes
 from lullcast.sources.stored import StoredTable
 
 MAX_WIND_KMH = 300
@@ -39,7 +40,8 @@ def split_weather(weather: DataFrame, bidding_zones: DataFrame, path: str) -> Sp
     """
     output = F.when(F.col("verdict") == "clean", "clean").otherwise("quarantine")
     outputs = StoredTable(weather.sparkSession, path, output, rebalance=False)
-    outputs.replace(with_verdicts(weather, bidding_zones))
+    with unsorted_writes(weather.sparkSession):
+        outputs.replace(with_verdicts(weather, bidding_zones))
     return SplitWeather(outputs.read(["clean"]), outputs.read(["quarantine"]))
 
 

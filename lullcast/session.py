@@ -104,6 +104,11 @@ def parallel_small_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, {smallest_task: "1k"})
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task keep a file open in each of a few folders, instead of sorting all its rows."""
+    return temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"})
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs, so that one's idle cores serve the others.
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 from lullcast.operators import spread
 from lullcast.quality.data_tests import key_counts
-from lullcast.schemas import CELL_VERSION_KEY
+from lullcast.quality.quarantine import split_weather
+from lullcast.schemas import BIDDING_ZONES, CELL_VERSION_KEY
 from lullcast.sources import stored
 from lullcast.streaming.models import NationalWeatherJob
-from tests.samples import cell_hour, weather
-from tests.support import assert_rows
+from tests.samples import cell_hour, frame, weather
+from tests.support import assert_rows, stage_sizes
 
 
 def shuffles(rows: DataFrame) -> int:
@@ -55,3 +56,13 @@ def test_cell_keys_are_counted_in_more_tasks_as_they_grow(ten_tasks_of_cells):
     assert shuffles(counts) == 1
     assert counts.rdd.getNumPartitions() == 10
     assert_rows(counts, "copies repeated_keys", [(4, 2), *[(2, 0)] * 48])
+
+
+def test_quarantine_looks_for_repeats_in_more_tasks_as_rows_grow(
+    spark, ten_tasks_of_cells, tmp_path
+):
+    zones = frame(spark, BIDDING_ZONES, [("DE", "DE_LU")])
+    with stage_sizes(spark) as tasks:
+        split = split_weather(ten_tasks_of_cells, zones, str(tmp_path))
+    assert 10 in tasks
+    assert_rows(split.summary(), "verdict row_count copies_dropped", [("clean", 98, 2)])

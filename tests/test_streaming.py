@@ -14,7 +14,7 @@ from lullcast.streaming.models import ForecastVsActualJob, HourlyActualsJob, Nat
 from lullcast.streaming.monitors import FreshnessGapJob, LullAlertJob
 from lullcast.warehouse.staging import stage_weather
 from tests.awkward import awkward_tables, write_tables
-from tests.samples import at, cell_hour, weather
+from tests.samples import at, cell_hour, generation, reading, weather
 from tests.support import Stop, assert_rows, assert_same_rows, sql_tables
 
 READERS = {
@@ -99,3 +99,11 @@ def test_alert_log_only_grows(spark, tmp_path):
     day = date(2026, 10, 3)
     expected = [(day, at(2), "raised"), (day, at(6), "withdrawn")]
     assert_rows(job.read(), "target_day ingest_ts change_kind", expected)
+
+
+def test_joined_stream_writes_no_checkpoint_of_a_batch(spark, tmp_path, monkeypatch):
+    forecasts = weather(spark, [cell_hour(5), cell_hour(5)]).withColumn("file", F.lit("file:/a"))
+    monkeypatch.setattr(type(forecasts), "checkpoint", lambda _: pytest.fail("wrote a checkpoint"))
+    job = ForecastVsActualJob(spark, str(tmp_path))
+    job.apply(job.combine(forecasts, generation(spark, [reading(5)])), 0)
+    assert_rows(job.read(), "total_wind_mw actual_wind_mw", [(4.0, 10.0)])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lullcast.functions.clock import lead_day
 from lullcast.functions.stats import error_scores, quantile_estimates
+from lullcast.operators.spread import spread_by
 from lullcast.operators.versions import greatest_per_key
 from lullcast.schemas import VARIABLES
 
@@ -16,8 +17,9 @@ CELL_HOUR = [*CELL, "valid_time"]
 
 def latest_by_cell(weather: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """The newest forecast of each cell and hour. Older versions never fill in its nulls."""
+    timed = weather.select(*CELL_HOUR, "ingest_ts", *variables).where("valid_time is not null")
     return (
-        weather.where(F.col("valid_time").isNotNull())
+        spread_by(timed, CELL_HOUR)
         .groupBy(*CELL_HOUR, "ingest_ts")
         .agg(*(F.max(variable).alias(variable) for variable in variables))
         .groupBy(*CELL_HOUR)

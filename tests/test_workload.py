@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from lullcast.forecasts.cells import latest_by_cell
 from lullcast.operators import spread
 from lullcast.quality.data_tests import key_counts
 from lullcast.quality.quarantine import split_weather
@@ -66,3 +67,10 @@ def test_quarantine_looks_for_repeats_in_more_tasks_as_rows_grow(
         split = split_weather(ten_tasks_of_cells, zones, str(tmp_path))
     assert 10 in tasks
     assert_rows(split.summary(), "verdict row_count copies_dropped", [("clean", 98, 2)])
+
+
+def test_newest_forecast_of_each_cell_takes_one_shuffle(spark, ten_tasks_of_cells):
+    revision = weather(spark, [cell_hour(0, pulled=1, wind=None)])
+    latest = latest_by_cell(ten_tasks_of_cells.union(revision))
+    assert shuffles(latest) == 1
+    assert_rows(latest, "versions wind_speed_10m", [(2, None), *[(1, 20.0)] * 97])

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 
 from lullcast.forecasts.cells import latest_by_cell
 from lullcast.operators import spread
+from lullcast.plans.withdrawal import failing_pulls
 from lullcast.quality.data_tests import key_counts
 from lullcast.quality.quarantine import split_weather
 from lullcast.schemas import BIDDING_ZONES, CELL_VERSION_KEY
 from lullcast.sources import stored
 from lullcast.streaming.models import NationalWeatherJob
-from tests.samples import cell_hour, frame, weather
+from tests.samples import cell_hour, frame, generation, weather
 from tests.support import assert_rows, stage_sizes
 
 
@@ -74,3 +75,11 @@ def test_newest_forecast_of_each_cell_takes_one_shuffle(spark, ten_tasks_of_cell
     latest = latest_by_cell(ten_tasks_of_cells.union(revision))
     assert shuffles(latest) == 1
     assert_rows(latest, "versions wind_speed_10m", [(2, None), *[(1, 20.0)] * 97])
+
+
+def test_failing_pulls_are_found_in_more_tasks_as_rows_grow(spark, ten_tasks_of_cells):
+    zones = frame(spark, BIDDING_ZONES, [("DE", "DE_LU")])
+    with stage_sizes(spark) as tasks:
+        failing = failing_pulls(ten_tasks_of_cells, generation(spark, []), zones)
+    assert max(tasks) >= 10
+    assert_rows(failing, "zone reason", [("DE", "repeated_key")])

@@ -65,8 +65,10 @@ def write(rows: DataFrame, tree: Location, prefix: str, rows_per_file: int) -> i
 
     os.makedirs(drafts)
     try:
-        write_drafts = _draft_writer(drafts, prefix, rows_per_file, codec)
-        accepted = rows.mapInArrow(write_drafts, "attempt string, row_count bigint").collect()
+        write_drafts = _draft_writer(drafts, rows.columns, prefix, rows_per_file, codec)
+        # `mapInArrow` would take a dot in a source header for a field of a struct.
+        numbered = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+        accepted = numbered.mapInArrow(write_drafts, "attempt string, row_count bigint").collect()
         attempts = [row.attempt for row in accepted if row.row_count]
         if attempts:
             spark.sparkContext.parallelize(attempts, len(attempts)).foreach(move_into_place)
@@ -75,7 +77,9 @@ def write(rows: DataFrame, tree: Location, prefix: str, rows_per_file: int) -> i
     return sum(row.row_count for row in accepted)
 
 
-def _draft_writer(drafts: str, prefix: str, rows_per_file: int, codec: str) -> Callable:
+def _draft_writer(
+    drafts: str, columns: list[str], prefix: str, rows_per_file: int, codec: str
+) -> Callable:
     """The work of one task, as closures so that executors need not import this package."""
 
     def folder_runs(batch: pa.RecordBatch) -> Iterator[tuple[str, int]]:
@@ -91,16 +95,16 @@ def _draft_writer(drafts: str, prefix: str, rows_per_file: int, codec: str) -> C
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
         """Slices of the batches, each with the folder and the number of its file."""
         current, seen = None, 0
-        for batch in batches:
+        for numbered in batches:
+            batch = pa.RecordBatch.from_arrays(numbered.columns, names=columns)
             values, start = batch.drop_columns(list(FOLDER_KEY)), 0
-            nullable = pa.RecordBatch.from_arrays(values.columns, names=values.schema.names)
             for folder, end in folder_runs(batch):
                 if folder != current:
                     current, seen = folder, 0
                 while start < end:
                     file_no, used = divmod(seen, rows_per_file) if rows_per_file else (0, 0)
                     length = min(end - start, (rows_per_file or end) - used)
-                    yield (folder, file_no), nullable.slice(start, length)
+                    yield (folder, file_no), values.slice(start, length)
                     start, seen = start + length, seen + length
 
     def row_groups(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -129,10 +133,10 @@ def _draft_writer(drafts: str, prefix: str, rows_per_file: int, codec: str) -> C
         attempt = f"{drafts}/{name}"
         # This fails on an executor that does not share the application's mount.
         os.mkdir(attempt)
-        for (folder, file_no), of_file in groupby(pieces(batches), itemgetter(0)):
+        for (folder, _), of_file in groupby(pieces(batches), itemgetter(0)):
             groups = row_groups(piece for _, piece in of_file)
             row_count += write_file(f"{attempt}/{len(places)}", groups)
-            places.append(f"{folder}/{prefix}-{name}-c{file_no:03}.{codec}.parquet")
+            places.append(f"{folder}/{prefix}-{name}-c{len(places):03}.{codec}.parquet")
         with open(f"{attempt}/{_PLACES}", "w") as listed:
             json.dump(places, listed)
         yield pa.record_batch({"attempt": [attempt], "row_count": [row_count]})

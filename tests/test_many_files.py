@@ -111,3 +111,10 @@ def test_build_reads_many_small_files_in_few_tasks(spark, many_days, tmp_path):
         models = build_warehouse(spark, many_days, f"{tmp_path}/warehouse")
     assert max(tasks) <= 5
     assert models["weather_national"].count() == 320
+
+
+def test_null_and_empty_zones_share_folders_without_losing_rows(spark, tmp_path):
+    stamps = [cell_hour(0, pulled, zone) for zone in (None, "") for pulled in (0, 24)]
+    rows = weather(spark, stamps).withColumn("a.`b`", F.lit(1.0)).repartition(1)
+    add_files(rows, Location(spark, str(tmp_path)))
+    assert spark.read.parquet(str(tmp_path)).toArrow()["a.`b`"].to_pylist() == [1.0] * 4

@@ -62,7 +62,9 @@ class Swap:
         retired = self.retired / record["name"]
         dropped = [name for name in record["dropped"] if (self.target / name).exists()]
         self.target.for_each(lambda name: (self.target / name).move_to(retired / name), dropped)
-        self.target.for_each(lambda entry: self._replace(retired, *entry), record["folders"].items())
+        self.target.for_each(
+            lambda entry: self._replace(retired, *entry), record["folders"].items()
+        )
         self._pending.move_to(self._books / record["name"])
         refresh_views(self.target)
 

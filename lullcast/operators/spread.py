@@ -1,12 +1,20 @@
-"""Sizing the tasks of an aggregate that has nearly as many groups as rows."""
+"""Sizing the tasks of joins, and of aggregates that have nearly as many groups as rows."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A few hundred MB in the hash tables of a task's aggregates.
 ROWS_PER_TASK = 1_000_000
+# The columns that `spread_alike` adds: a row's group, and its slice of that group.
+PLACE = ("_group", "_slice")
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks so many rows need; at least one for each core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,5 +24,22 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     hardly repeat, and sizes tasks by compressed bytes, which says little about their rows. After
     this, aggregates by these keys, or by these and more, need no further shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(rows.count() / ROWS_PER_TASK)), *keys)
+    return rows.repartition(tasks_for(rows.sparkSession, rows.count()), *keys)
+
+
+def spread_alike(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], group: Column
+) -> list[DataFrame]:
+    """Shuffle both sides of a join by a `group` that its keys decide, and add the PLACE columns.
+
+    Joined by these too, under `joins_in_place`, a group's result stays in one task. If a group has
+    too many rows for that, the groups are sliced by a hash of the keys.
+    """
+    sizes = left.select(*keys).union(right.select(*keys)).groupBy(group).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(1).first()
+    slices = F.lit(math.ceil(largest / ROWS_PER_TASK))
+    place = dict(zip(PLACE, (group, F.pmod(F.xxhash64(*keys), slices)), strict=True))
+    spark = left.sparkSession
+    # Before a join, Spark replaces a shuffle into fewer tasks than its default by one on all keys.
+    tasks = max(tasks_for(spark, total), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return [side.withColumns(place).repartition(tasks, *PLACE) for side in (left, right)]

@@ -109,6 +109,11 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"})
 
 
+def joins_in_place(spark: SparkSession) -> AbstractContextManager[None]:
+    """Join sides that are spread alike by some of the join's keys without shuffling them anew."""
+    return temporary_settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs, so that one's idle cores serve the others.
 

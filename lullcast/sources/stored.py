@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lullcast.operators.spread import tasks_for
 from lullcast.session import parallel_small_writes
 from lullcast.sources.catalog import offer_view
 from lullcast.sources.files import THIS_RUN, Location, named_writer
@@ -17,6 +18,8 @@ _PART = "part"
 _NULL_PART = "none"
 # Holds the schema and the last batch number. Parquet readers skip names that start like this.
 _STATE = "_state"
+# A merged row is wide, and held by both the aggregate and the writer: it weighs this many keys.
+_MERGED_ROW_WEIGHT = 4
 
 
 class StoredTable:
@@ -38,6 +41,15 @@ class StoredTable:
         self._rebalance = rebalance
         self._part = F.coalesce(F.lit(part).cast("string"), F.lit(_NULL_PART))
 
+    @property
+    def part(self) -> Column:
+        """The name of the part that a row belongs to."""
+        return self._part
+
+    def without_rebalance(self) -> "StoredTable":
+        """The same table, for writing rows whose tasks already hold few parts each."""
+        return StoredTable(self._spark, self._root.uri, self._split_by, rebalance=False)
+
     def exists(self) -> bool:
         """Whether the table has been written at least once."""
         return self._state() is not None
@@ -107,14 +119,16 @@ class StoredTable:
         """A `merge` that aggregates the `members` of stored rows and changes by `keys`.
 
         The keys must decide the part. One shuffle into ranges of part and keys then serves both the
-        aggregate and the write, and still spreads a large part over many tasks.
+        aggregate and the write, and still spreads a large part over many tasks. The more rows, the
+        more ranges, so that no task has to spill.
         """
 
         def resolve(rows: DataFrame) -> DataFrame:
             placed = members(rows).withColumn(_PART, self._part)
-            return aggregate(placed.repartitionByRange(_PART, *keys).groupBy(_PART, *keys))
+            tasks = tasks_for(self._spark, rows.count() * _MERGED_ROW_WEIGHT)
+            return aggregate(placed.repartitionByRange(tasks, _PART, *keys).groupBy(_PART, *keys))
 
-        table = StoredTable(self._spark, self._root.uri, self._split_by, rebalance=False)
+        table = self.without_rebalance()
         return table.merge(changes, lambda rows: resolve(rows).drop(_PART), batch)
 
     def _is_replay(self, batch: int | None) -> bool:

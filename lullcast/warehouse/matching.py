@@ -1,5 +1,7 @@
 """Matching national forecasts with what was really generated."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from lullcast.warehouse.weather import NATIONAL_VALUES
 INTERPOLATED = ("wind_speed_120m_weighted", "shortwave_radiation_weighted")
 
 
-def match_forecasts(national: DataFrame, actuals: DataFrame) -> DataFrame:
+def match_forecasts(national: DataFrame, actuals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every forecast version beside the newest actual of exactly its instant, with its lead."""
-    return national.join(actuals.drop("ingest_ts"), list(INSTANT_KEY)).select(
+    return national.join(actuals.drop("ingest_ts"), [*by, *INSTANT_KEY]).select(
         *VERSION_KEY, lead_seconds().alias("lead_seconds"), *NATIONAL_VALUES, *ACTUALS
     )
 

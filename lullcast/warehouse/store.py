@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullcast.functions.clock import WEEK, period
-from lullcast.schemas import PULL_KEY
+from lullcast.operators.spread import PLACE, spread_alike
+from lullcast.schemas import INSTANT_KEY, PULL_KEY
+from lullcast.session import joins_in_place
 from lullcast.sources.stored import StoredTable
 from lullcast.warehouse.actuals import current_generation, latest_actuals, newest_actuals
 from lullcast.warehouse.matching import match_forecasts
@@ -49,10 +51,16 @@ class Warehouse:
         return self.current_generation.merge(pulled, current_generation)
 
     def rematch(self, parts: Collection[str]) -> None:
-        """Bring some parts of `forecast_vs_actual` in line with the two tables that it joins."""
-        if parts or not self.forecast_vs_actual.exists():
+        """Bring some parts of `forecast_vs_actual` in line with the two tables that it joins.
+
+        One shuffle of each side by part serves both the join and the write.
+        """
+        table = self.forecast_vs_actual.without_rebalance()
+        if parts or not table.exists():
             national, actuals = self.weather_national.read(parts), self.latest_actuals.read(parts)
-            self.forecast_vs_actual.replace_parts(match_forecasts(national, actuals), parts)
+            sides = spread_alike(national, actuals, INSTANT_KEY, table.part)
+            with joins_in_place(national.sparkSession):
+                table.replace_parts(match_forecasts(*sides, by=PLACE), parts)
 
 
 def without_pulls(rows: DataFrame, listed: StoredTable, source_name: str) -> DataFrame:

@@ -11,10 +11,13 @@ from lullcast.plans.withdrawal import failing_pulls
 from lullcast.quality.data_tests import key_counts
 from lullcast.quality.quarantine import split_weather
 from lullcast.schemas import BIDDING_ZONES, CELL_VERSION_KEY
+from lullcast.session import temporary_settings
 from lullcast.sources import stored
 from lullcast.streaming.models import NationalWeatherJob
-from tests.samples import cell_hour, frame, generation, weather
-from tests.support import assert_rows, stage_sizes
+from lullcast.warehouse.store import Warehouse
+from lullcast.warehouse.weather import national_weather
+from tests.samples import cell_hour, frame, generation, reading, weather
+from tests.support import assert_rows, data_files, stage_sizes
 
 
 def shuffles(rows: DataFrame) -> int:
@@ -53,6 +56,40 @@ def ten_tasks_of_cells(spark, monkeypatch):
     return weather(spark, [cell_hour(hour, lat=lat) for hour in hours for lat in (50.0, 51.0)])
 
 
+def test_streamed_sums_are_added_in_more_tasks_as_they_grow(spark, ten_tasks_of_cells, tmp_path):
+    job = NationalWeatherJob(spark, str(tmp_path))
+    job.apply(ten_tasks_of_cells.selectExpr("*", "'file:/a' as file"), 0)
+    assert len(data_files(tmp_path)) >= 10
+    assert_rows(job.read(), "total_wind_mw", [(8.0,), *[(4.0,)] * 48])
+
+
+@pytest.fixture
+def unmatched(spark, tmp_path):
+    """A warehouse with a forecast and an actual for each of 50 hours of one part."""
+    warehouse, hours = Warehouse(spark, str(tmp_path)), range(50)
+    warehouse.weather_national.replace(national_weather(weather(spark, [*map(cell_hour, hours)])))
+    warehouse.merge_actuals(generation(spark, [*map(reading, hours)]))
+    return warehouse
+
+
+def test_matches_are_stored_without_being_shuffled_again(
+    spark, unmatched, tmp_path, write_shuffles
+):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    with temporary_settings(spark, settings):
+        unmatched.rematch(unmatched.weather_national.parts())
+    assert write_shuffles == [2]
+    assert len(data_files(tmp_path / "forecast_vs_actual")) == 1
+    assert_rows(unmatched.forecast_vs_actual.read(), "actual_wind_mw", [(10.0,)] * 50)
+
+
+def test_large_part_is_matched_in_several_tasks(unmatched, tmp_path, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    unmatched.rematch(unmatched.weather_national.parts())
+    assert len(data_files(tmp_path / "forecast_vs_actual")) > 4
+    assert_rows(unmatched.forecast_vs_actual.read(), "actual_wind_mw", [(10.0,)] * 50)
+
+
 def test_cell_keys_are_counted_in_more_tasks_as_they_grow(ten_tasks_of_cells):
     counts = key_counts(ten_tasks_of_cells, CELL_VERSION_KEY)
     assert shuffles(counts) == 1

@@ -68,13 +68,14 @@ def run_data_tests_before_build(
 
 def key_counts(rows: DataFrame, unique_key: Sequence[str]) -> DataFrame:
     """Per zone, instant and pull: its `copies`, which are all its rows, and its `repeated_keys`."""
-    if len(unique_key) > len(VERSION_KEY):
-        rows = spread_by(rows.select(*unique_key), VERSION_KEY)
-    return (
-        rows.groupBy(*unique_key)
-        .count()
-        .groupBy(*VERSION_KEY)
-        .agg(F.sum("count").alias("copies"), F.count_if(F.col("count") > 1).alias("repeated_keys"))
+    keys = spread_by(rows.select(*unique_key), VERSION_KEY).groupBy(*unique_key)
+    counts = keys.agg(F.count("*").alias("copies"))
+    is_repeated = F.col("copies") > 1
+    if len(unique_key) == len(VERSION_KEY):
+        # Grouping by the same key again would only hold every row in two more hash tables.
+        return counts.withColumn("repeated_keys", is_repeated.cast("bigint"))
+    return counts.groupBy(*VERSION_KEY).agg(
+        F.sum("copies").alias("copies"), F.count_if(is_repeated).alias("repeated_keys")
     )
 
 

@@ -10,7 +10,7 @@ from lullcast.operators import spread
 from lullcast.plans.withdrawal import failing_pulls
 from lullcast.quality.data_tests import key_counts
 from lullcast.quality.quarantine import split_weather
-from lullcast.schemas import BIDDING_ZONES, CELL_VERSION_KEY
+from lullcast.schemas import BIDDING_ZONES, CELL_VERSION_KEY, VERSION_KEY
 from lullcast.session import temporary_settings
 from lullcast.sources import stored
 from lullcast.streaming.models import NationalWeatherJob
@@ -120,3 +120,12 @@ def test_failing_pulls_are_found_in_more_tasks_as_rows_grow(spark, ten_tasks_of_
         failing = failing_pulls(ten_tasks_of_cells, generation(spark, []), zones)
     assert max(tasks) >= 10
     assert_rows(failing, "zone reason", [("DE", "repeated_key")])
+
+
+def test_generation_keys_are_counted_in_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    hours = [None, None, 0, 0, *range(96)]
+    counts = key_counts(generation(spark, [*map(reading, hours)]), VERSION_KEY)
+    assert shuffles(counts) == 1
+    assert counts.rdd.getNumPartitions() == 10
+    assert_rows(counts, "copies repeated_keys", [(2, 1), (3, 1), *[(1, 0)] * 95])
